@@ -5,12 +5,12 @@ minus a delay, shared by all keys. Whether it has passed a time ``T`` before a r
 only depends on the *first* arrival whose event time is at least ``T + delay``: every row
 that arrives after it sees a watermark at or past ``T``.
 
-Window ends lie on a grid (multiples of a step), so ``passage`` builds one row per grid
-point: the arrival order of the first row whose event time reaches that point plus the
-delay. Rows are aggregated per grid cell (a pre-aggregated shuffle), and a suffix minimum
-runs over the cell table, whose size is the time span divided by the step and does not
-grow with the number of rows. Rows then look up their window end in it with an equi-join
-that adaptive execution broadcasts when, at run time, the table is small.
+Window ends lie on a grid (multiples of a step), so ``passage`` builds one row per window
+end in use: the arrival order of the first row whose event time reaches that end plus the
+delay. Rows are aggregated per grid cell (a pre-aggregated shuffle), and a descending
+running minimum runs over the occupied cells and window ends only, a table bounded by the
+number of distinct windows, not by the number of rows. Rows then look up their window end
+with an equi-join that adaptive execution broadcasts when, at run time, the table is small.
 """
 
 from __future__ import annotations
@@ -26,25 +26,28 @@ def arrival_key(*cols: str) -> Column:
     return F.struct(*[F.col(c) for c in cols])
 
 
-def passage(df: DataFrame, time_ms: str, arrival: Column, delay_ms: int, step_ms: int) -> DataFrame:
-    """Table ``(grid, first_arrival)``: for every grid index ``g`` the smallest arrival key
-    among rows with event time ``>= g * step_ms + delay_ms``. Grid points beyond the greatest
-    event time are absent (the watermark never reaches them)."""
+def passage(df: DataFrame, time_ms: str, arrival: Column, delay_ms: int, step_ms: int,
+            needed: DataFrame) -> DataFrame:
+    """Table ``(grid, first_arrival)``: for every grid index ``g`` in ``needed`` (a column named
+    ``grid``), the smallest arrival key among rows with event time ``>= g * step_ms + delay_ms``;
+    NULL when no row gets there.
+
+    Rows are pre-aggregated per grid cell; the cells and the needed grid points are then merged
+    in one descending running minimum (a RANGE frame, so a cell counts for the grid point equal
+    to it). Only cells and grid points that occur are materialised, never the empty stretches
+    between them.
+    """
     cell = F.floor((F.col(time_ms) - F.lit(delay_ms)) / F.lit(step_ms)).cast("bigint")
-    per_cell = (df.where(F.col(time_ms).isNotNull())
-                .groupBy(cell.alias("cell"))
-                .agg(F.min(arrival).alias("cell_first")))
-    # Suffix minimum over the cells, then fill the grid points between present cells:
-    # grid point g takes the suffix minimum of the smallest present cell >= g.
-    down = Window.orderBy(F.col("cell").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    prev = Window.orderBy("cell")
-    cells = (per_cell
-             .withColumn("first_arrival", F.min("cell_first").over(down))
-             .withColumn("prev_cell", F.lag("cell").over(prev)))
-    grid = cells.select(
-        F.explode(F.sequence(F.coalesce(F.col("prev_cell") + 1, F.col("cell")), F.col("cell"))).alias("grid"),
-        "first_arrival")
-    return grid
+    cells = (df.where(F.col(time_ms).isNotNull())
+             .groupBy(cell.alias("grid"))
+             .agg(F.min(arrival).alias("_first"))
+             .withColumn("_q", F.lit(False)))
+    queries = (needed.select(F.col("grid").cast("bigint").alias("grid")).distinct()
+               .withColumn("_first", F.lit(None).cast(cells.schema["_first"].dataType))
+               .withColumn("_q", F.lit(True)))
+    down = Window.orderBy(F.col("grid").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    merged = cells.unionByName(queries).withColumn("first_arrival", F.min("_first").over(down))
+    return merged.where("_q").select("grid", "first_arrival")
 
 
 def passed_before(rows: DataFrame, table: DataFrame, grid_index: Column, arrival: Column, name: str) -> DataFrame:
@@ -75,8 +78,7 @@ def tag_lateness(rows: DataFrame, table: DataFrame, end_ms: Column, step_ms: int
     ``step_ms`` dividing both window ends and ``lateness_ms``."""
     if lateness_ms % step_ms:
         raise ValueError("lateness must be a multiple of the grid step")
-    g_end = (end_ms / F.lit(step_ms)).cast("bigint")
-    g_late = ((end_ms + F.lit(lateness_ms)) / F.lit(step_ms)).cast("bigint")
+    g_end, g_late = end_grid(end_ms, step_ms), end_grid(end_ms + F.lit(lateness_ms), step_ms)
     out = passed_before(rows, table, g_end, arrival, "_past_end")
     out = passed_before(out, table, g_late, arrival, "_past_late")
     tag = (F.when(F.col("_past_late"), F.lit("too_late"))
@@ -88,11 +90,23 @@ def tag_lateness(rows: DataFrame, table: DataFrame, end_ms: Column, step_ms: int
 def counted_windows(rows: DataFrame, table: DataFrame, end_ms: Column, step_ms: int, arrival: Column,
                     name: str = "counted") -> DataFrame:
     """Add ``name`` = the row counts in its window: the watermark had not reached the end."""
-    g_end = (end_ms / F.lit(step_ms)).cast("bigint")
-    out = passed_before(rows, table, g_end, arrival, "_past")
+    out = passed_before(rows, table, end_grid(end_ms, step_ms), arrival, "_past")
     return out.withColumn(name, ~F.col("_past")).drop("_past")
 
 
+def end_grid(end_ms: Column, step_ms: int) -> Column:
+    """Grid index of a window end (window ends are multiples of the step)."""
+    return (end_ms / F.lit(step_ms)).cast("bigint")
+
+
+def needed_ends(rows: DataFrame, end_ms: Column, step_ms: int, lateness_ms: int = 0) -> DataFrame:
+    """The grid points a lateness check looks up: window ends, and ends plus the lateness."""
+    ends = rows.select(end_grid(end_ms, step_ms).alias("grid"))
+    if lateness_ms:
+        ends = ends.unionByName(rows.select(end_grid(end_ms + F.lit(lateness_ms), step_ms).alias("grid")))
+    return ends
+
+
 def gcd_step(*values_ms: int) -> int:
     from math import gcd
     g = 0
@@ -102,4 +116,4 @@ def gcd_step(*values_ms: int) -> int:
 
 
 __all__: Sequence[str] = ["arrival_key", "passage", "passed_before", "first_reaching", "window_start_ms",
-                          "tag_lateness", "counted_windows", "gcd_step"]
+                          "tag_lateness", "counted_windows", "gcd_step", "end_grid", "needed_ends"]

@@ -264,3 +264,175 @@ def synthetic_readings(spark: SparkSession, data_dir: str, seed: int = 42) -> Da
 
     n = readings(spark, data_dir).count()
     return generate_readings(spark, n, seed)
+
+
+# --- reference SQL (DuckDB dialect) over the raw table, used to check the jobs above ----------
+
+SILVER_SQL = """
+SELECT seq, id, ts, vc,
+       CASE WHEN vc >= 50 THEN 'HIGH' WHEN vc <= 5 THEN 'LOW' ELSE 'NORMAL' END AS status
+FROM sensor_readings WHERE vc IS NOT NULL AND vc <= 120
+"""
+
+GOLD_BUCKETS_SQL = f"""
+WITH silver AS ({SILVER_SQL}),
+g AS (
+  SELECT id AS sensor_id, CAST(floor(ts / 1000) AS BIGINT) AS time_bucket, count(*) AS record_count,
+         min(vc) AS min_vc, max(vc) AS max_vc, CAST(sum(vc) AS BIGINT) AS s,
+         count(*) FILTER (WHERE status = 'HIGH') AS high_count,
+         count(*) FILTER (WHERE status = 'LOW') AS low_count
+  FROM silver GROUP BY 1, 2)
+SELECT sensor_id, time_bucket, record_count, min_vc, max_vc,
+       sign(s) * ((200 * abs(s) + record_count) // (2 * record_count)) / 100.0 AS avg_vc,
+       high_count, low_count
+FROM g
+"""
+
+REPORT_SQL = f"""
+WITH silver AS ({SILVER_SQL}),
+g AS (
+  SELECT id AS sensor_id, count(*) AS c, min(vc) AS mn, max(vc) AS mx, CAST(sum(vc) AS BIGINT) AS s,
+         count(*) FILTER (WHERE status = 'HIGH') AS h, count(*) FILTER (WHERE status = 'LOW') AS l
+  FROM silver GROUP BY id, floor(ts / 1000)),
+k AS (SELECT *, CAST(sign(s) * ((200 * abs(s) + c) // (2 * c)) AS BIGINT) AS cents FROM g),
+t AS (SELECT *, CAST(sign(cents * c) * (abs(cents * c) // 100) AS BIGINT) AS tr FROM k),
+r AS (
+  SELECT sensor_id, CAST(sum(c) AS BIGINT) AS record_count, min(mn) AS min_vc, max(mx) AS max_vc,
+         CAST(sum(tr) AS BIGINT) AS ts_, CAST(sum(s) AS BIGINT) AS ss, CAST(sum(h) AS BIGINT) AS high_count,
+         CAST(sum(l) AS BIGINT) AS low_count
+  FROM t GROUP BY sensor_id)
+SELECT sensor_id, record_count, min_vc, max_vc,
+       sign(ts_) * ((200 * abs(ts_) + record_count) // (2 * record_count)) / 100.0 AS avg_vc,
+       sign(ss) * ((200 * abs(ss) + record_count) // (2 * record_count)) / 100.0 AS weighted_avg_vc,
+       high_count, low_count
+FROM r
+"""
+
+ALERTS_SQL = f"""
+WITH silver AS ({SILVER_SQL})
+SELECT id AS sensor_id, count(*) FILTER (WHERE status = 'HIGH') AS high_count,
+       count(*) FILTER (WHERE status = 'LOW') AS low_count
+FROM silver GROUP BY id HAVING high_count + low_count > 0
+"""
+
+HIGH_WITH_MAX_SQL = f"""
+WITH silver AS ({SILVER_SQL}), m AS (SELECT id, max(vc) AS mx FROM silver GROUP BY id)
+SELECT s.seq, s.id AS sensor_id, s.ts, s.vc, s.status, coalesce(m.mx, -1) AS max_vc
+FROM silver s LEFT JOIN m ON s.id = m.id WHERE s.status = 'HIGH'
+"""
+
+LAYER_COUNTS_SQL = f"""
+WITH silver AS ({SILVER_SQL})
+SELECT 'bronze' AS layer, count(*) AS row_count FROM sensor_readings
+UNION ALL SELECT 'silver', count(*) FROM silver
+UNION ALL SELECT 'gold', count(*) FROM (SELECT DISTINCT id, floor(ts / 1000) FROM silver)
+"""
+
+PROFILE_SQL = f"""
+WITH silver AS ({SILVER_SQL})
+SELECT 'sensor' AS kind, id AS name, count(*) AS rows, max(vc) AS max_vc FROM sensor_readings GROUP BY id
+UNION ALL SELECT 'status', status, count(*), max(vc) FROM silver GROUP BY status
+"""
+
+LOAD_ROWS_SQL = """
+SELECT CAST(strftime(ingest_ts AT TIME ZONE 'UTC', '%Y%m%d%H') AS BIGINT) AS load_id, count(*) AS rows_added
+FROM sensor_readings GROUP BY 1
+"""
+
+AS_OF_SQL = """
+SELECT seq, id, ts, vc, CAST(strftime(ingest_ts AT TIME ZONE 'UTC', '%Y%m%d%H') AS BIGINT) AS load_id
+FROM sensor_readings
+WHERE CAST(strftime(ingest_ts AT TIME ZONE 'UTC', '%Y%m%d%H') AS BIGINT) <= 2025110312
+"""
+
+PRUNED_SCAN_SQL = """
+SELECT seq, ts, vc FROM sensor_readings
+WHERE id = 'WS-000000' AND ts >= 1762128000000 AND ts < 1762214400000 AND vc >= 50
+"""
+
+RUNNING_SUM_SQL = """
+SELECT seq, id, vc, sum(vc) OVER (PARTITION BY id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS running_vc
+FROM sensor_readings
+"""
+
+PREVIOUS_MAX_SQL = """
+SELECT seq, id, vc,
+       max(vc) OVER (PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max,
+       max(vc) OVER (PARTITION BY id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS running_max
+FROM sensor_readings
+"""
+
+COUNT_WINDOW_SUM_SQL = """
+WITH n AS (SELECT *, (row_number() OVER (PARTITION BY id ORDER BY seq) + 2) // 3 AS group_no FROM sensor_readings)
+SELECT id, group_no, min(seq) AS first_seq, max(seq) AS last_seq, sum(vc) AS sum_vc
+FROM n GROUP BY id, group_no HAVING count(*) = 3
+"""
+
+COUNT_WINDOW_AVG_SQL = """
+WITH n AS (SELECT *, (row_number() OVER (PARTITION BY id ORDER BY seq) + 2) // 3 AS group_no FROM sensor_readings)
+SELECT id, group_no, avg(vc) AS avg_vc FROM n GROUP BY id, group_no HAVING count(*) = 3
+"""
+
+SUM_CHANGELOG_SQL = """
+WITH r AS (
+  SELECT id, seq, coalesce(vc, 0) AS d,
+         sum(coalesce(vc, 0)) OVER (PARTITION BY id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS total,
+         row_number() OVER (PARTITION BY id ORDER BY seq) AS pos
+  FROM sensor_readings)
+SELECT id, seq, 1 AS change_no, '+I' AS row_kind, total FROM r WHERE pos = 1
+UNION ALL SELECT id, seq, 1, '-U', total - d FROM r WHERE pos > 1 AND d <> 0
+UNION ALL SELECT id, seq, 2, '+U', total FROM r WHERE pos > 1 AND d <> 0
+"""
+
+EXPIRING_SUM_SQL = """
+WITH o AS (
+  SELECT seq, id, vc, ingest_ts, lag(ingest_ts) OVER (PARTITION BY id ORDER BY ingest_ts, seq) AS prev
+  FROM sensor_readings),
+m AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR ingest_ts - prev > INTERVAL 1 HOUR THEN 1 ELSE 0 END)
+            OVER (PARTITION BY id ORDER BY ingest_ts, seq ROWS UNBOUNDED PRECEDING) AS seg
+  FROM o)
+SELECT seq, id, sum(vc) OVER (PARTITION BY id, seg ORDER BY ingest_ts, seq ROWS UNBOUNDED PRECEDING) AS running_vc
+FROM m
+"""
+
+EVENT_SESSIONS_SQL = """
+WITH o AS (SELECT id, ts, vc, seq, lag(ts) OVER (PARTITION BY id ORDER BY ts, seq) AS prev FROM sensor_readings),
+m AS (SELECT *, sum(CASE WHEN prev IS NULL OR ts - prev > 3000 THEN 1 ELSE 0 END)
+               OVER (PARTITION BY id ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS s FROM o)
+SELECT id, make_timestamp(min(ts) * 1000) AS session_start, make_timestamp((max(ts) + 3000) * 1000) AS session_end,
+       count(*) AS readings, sum(vc) AS sum_vc
+FROM m GROUP BY id, s
+"""
+
+INGEST_SESSIONS_SQL = """
+WITH o AS (SELECT id, epoch_us(ingest_ts) AS t, vc, seq,
+                  lag(epoch_us(ingest_ts)) OVER (PARTITION BY id ORDER BY ingest_ts, seq) AS prev
+           FROM sensor_readings),
+m AS (SELECT *, sum(CASE WHEN prev IS NULL OR t - prev > 5000000 THEN 1 ELSE 0 END)
+               OVER (PARTITION BY id ORDER BY t, seq ROWS UNBOUNDED PRECEDING) AS s FROM o)
+SELECT id, make_timestamp(min(t)) AS session_start, make_timestamp(max(t) + 5000000) AS session_end,
+       count(*) AS readings, sum(vc) AS sum_vc
+FROM m GROUP BY id, s
+"""
+
+INGEST_TUMBLE_SQL = """
+WITH w AS (SELECT id, vc, (epoch_us(ingest_ts) // 10000000) * 10000000 AS s FROM sensor_readings)
+SELECT id, make_timestamp(s) AS window_start, make_timestamp(s + 10000000) AS window_end,
+       count(*) AS readings, sum(vc) AS sum_vc
+FROM w GROUP BY id, s
+"""
+
+INGEST_HOP_SQL = """
+WITH w AS (
+  SELECT id, vc, (epoch_us(ingest_ts) // 10000000) * 10000000 - k * 10000000 AS s
+  FROM sensor_readings, range(0, 6) AS r(k))
+SELECT id, make_timestamp(s) AS window_start, make_timestamp(s + 60000000) AS window_end,
+       count(*) AS readings, sum(vc) AS sum_vc
+FROM w GROUP BY id, s
+"""
+
+ROUTE_SQL = """
+SELECT seq, id, vc, CASE WHEN vc IS NULL THEN NULL WHEN vc % 2 = 0 THEN 'even' ELSE 'odd' END AS route
+FROM sensor_readings
+"""
