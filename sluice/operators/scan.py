@@ -33,15 +33,9 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
 
 
 def _key_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join on keys, NULL-safe, keeping one copy of each key column."""
-    r = right
-    for k in keys:
-        r = r.withColumnRenamed(k, f"_r_{k}")
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(r[f"_r_{k}"])
-        cond = c if cond is None else cond & c
-    return left.join(r, cond, "left").drop(*[f"_r_{k}" for k in keys])
+    """Left equi-join on keys. A plain equality keeps the join on the (key, block) hash
+    partitioning the rows already have, so the rows are not shuffled again."""
+    return left.join(right, list(keys), "left")
 
 
 def _combine(how: str, carry: Column, local: Column) -> Column:
@@ -56,30 +50,43 @@ def _combine(how: str, carry: Column, local: Column) -> Column:
     raise ValueError(how)
 
 
-def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], block: Column,
-            value: Column, how: str, name: str, inclusive: bool = True) -> DataFrame:
-    """Add ``name`` = ``how`` (sum, max, min or count) of ``value`` over the rows of the key
-    up to this row (``inclusive``) or strictly before it, in ``order``.
+def running_many(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], block: Column,
+                 specs: Sequence[tuple[Column, str, str, bool]]) -> DataFrame:
+    """Several running aggregates over one ordering in a single two-level pass.
 
-    NULL values are skipped; a sum, max or min over no values is NULL and a count is 0.
-    ``block`` must be non-decreasing along ``order`` within a key.
+    ``specs`` lists ``(value, how, name, inclusive)``; ``how`` is sum, max, min or count. Each adds
+    ``name`` = that aggregate of ``value`` over the key's rows up to this row (``inclusive``) or
+    strictly before it. NULL values are skipped; a sum, max or min over no values is NULL and a
+    count is 0. ``block`` must be non-decreasing along ``order`` within a key, and keys must not
+    be NULL.
     """
-    agg = _AGGS[how]
     keys = list(keys)
-    data = df.withColumn(BLOCK, block).withColumn("_v", value)
-    per_block = data.groupBy(*keys, BLOCK).agg(agg("_v").alias("_bv"))
+    inside = Window.partitionBy(*keys, BLOCK).orderBy(*_cols(order))
+    data = df.withColumn(BLOCK, block)
+    for i, (value, how, _, inclusive) in enumerate(specs):
+        end = 0 if inclusive else -1
+        data = (data.withColumn(f"_v{i}", value)
+                .withColumn(f"_l{i}", _AGGS[how](f"_v{i}").over(inside.rowsBetween(Window.unboundedPreceding, end))))
+    per_block = data.groupBy(*keys, BLOCK).agg(
+        *[_AGGS[how](f"_v{i}").alias(f"_b{i}") for i, (_, how, _, _) in enumerate(specs)])
     before = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_block.select(*keys, BLOCK, agg("_bv").over(before).alias("_carry")) if how != "count" else \
-        per_block.select(*keys, BLOCK, F.sum("_bv").over(before).alias("_carry"))
-    end = 0 if inclusive else -1
-    inside = Window.partitionBy(*keys, BLOCK).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, end)
-    local = agg("_v").over(inside)
-    data = data.withColumn("_local", local)
+    carry = per_block.select(*keys, BLOCK, *[
+        (F.sum(f"_b{i}") if how == "count" else _AGGS[how](f"_b{i}")).over(before).alias(f"_c{i}")
+        for i, (_, how, _, _) in enumerate(specs)])
     joined = _key_join(data, carry, keys + [BLOCK])
-    result = _combine(how, joined["_carry"], joined["_local"])
-    if how == "count":
-        result = result.cast("bigint")
-    return joined.withColumn(name, result).drop("_v", "_local", "_carry", BLOCK)
+    for i, (_, how, name, _) in enumerate(specs):
+        result = _combine(how, F.col(f"_c{i}"), F.col(f"_l{i}"))
+        if how == "count":
+            result = result.cast("bigint")
+        joined = joined.withColumn(name, result)
+    drop = [BLOCK] + [f"_{p}{i}" for i in range(len(specs)) for p in ("v", "l", "c")]
+    return joined.drop(*drop)
+
+
+def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], block: Column,
+            value: Column, how: str, name: str, inclusive: bool = True) -> DataFrame:
+    """One running aggregate (see :func:`running_many`)."""
+    return running_many(df, keys, order, block, [(value, how, name, inclusive)])
 
 
 def ordinal(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], block: Column,
@@ -88,19 +95,44 @@ def ordinal(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], b
     return running(df, keys, order, block, F.lit(1), "count", name)
 
 
-def neighbour(df: DataFrame, keys: Sequence[str], pos: str, columns: Sequence[str], offset: int,
-              prefix: str) -> DataFrame:
-    """Add the ``columns`` of the row at position ``pos + offset`` of the same key, named
-    ``prefix + column``; NULL where there is no such row.
+def neighbours(df: DataFrame, keys: Sequence[str], pos: str, columns: Sequence[str], offsets: Sequence[int],
+               prefix=lambda off: f"n{off}_" if off >= 0 else f"m{-off}_") -> DataFrame:
+    """Add the ``columns`` of the rows at positions ``pos + offset`` of the same key, named
+    ``prefix(offset) + column``; NULL where there is no such row.
 
-    This is ``lag``/``lead`` as an equi-join on (key, position), which spreads a hot key over
-    every task instead of ordering it in one.
+    This is ``lag``/``lead`` without ordering a key in one task: every row is sent, tagged,
+    to the positions that read it, and one group-by on (key, position) gathers each row with
+    its neighbours. Groups hold at most ``1 + len(offsets)`` entries.
     """
     keys = list(keys)
-    other = df.select(*[F.col(k).alias(f"_n_{k}") for k in keys],
-                      (F.col(pos) - F.lit(offset)).alias("_n_pos"),
-                      *[F.col(c).alias(prefix + c) for c in columns])
-    cond = df[pos] == other["_n_pos"]
-    for k in keys:
-        cond = cond & df[k].eqNullSafe(other[f"_n_{k}"])
-    return df.join(other, cond, "left").drop("_n_pos", *[f"_n_{k}" for k in keys])
+    own = [c for c in df.columns]
+    self_struct = F.struct(*[F.col(c) for c in own])
+    vals = F.struct(*[F.col(c) for c in columns])
+    entries = [F.struct(F.lit(0).alias("o"), F.col(pos).alias("t"), self_struct.alias("row"),
+                        F.lit(None).cast(vals_type(df, columns)).alias("v"))]
+    for off in offsets:
+        entries.append(F.struct(F.lit(off).alias("o"), (F.col(pos) - F.lit(off)).alias("t"),
+                                F.lit(None).cast(self_struct_type(df)).alias("row"), vals.alias("v")))
+    sent = df.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.explode(F.array(*entries)).alias("e"))
+    gathered = sent.groupBy(*[f"_k_{k}" for k in keys], F.col("e.t").alias("_t")).agg(
+        F.max(F.when(F.col("e.o") == 0, F.col("e.row"))).alias("_row"),
+        *[F.max(F.when(F.col("e.o") == off, F.col("e.v"))).alias(f"_v{i}") for i, off in enumerate(offsets)])
+    out = gathered.where(F.col("_row").isNotNull())
+    return out.select(*[F.col("_row")[c].alias(c) for c in own],
+                      *[F.col(f"_v{i}")[c].alias(prefix(off) + c)
+                        for i, off in enumerate(offsets) for c in columns])
+
+
+def vals_type(df: DataFrame, columns: Sequence[str]) -> str:
+    return "struct<" + ",".join(f"`{c}`:{df.schema[c].dataType.simpleString()}" for c in columns) + ">"
+
+
+def self_struct_type(df: DataFrame) -> str:
+    return vals_type(df, df.columns)
+
+
+def neighbour(df: DataFrame, keys: Sequence[str], pos: str, columns: Sequence[str], offset: int,
+              prefix: str) -> DataFrame:
+    """Add the ``columns`` of the row at position ``pos + offset`` of the same key, named
+    ``prefix + column``; NULL where there is no such row (see :func:`neighbours`)."""
+    return neighbours(df, keys, pos, columns, [offset], prefix=lambda off: prefix)

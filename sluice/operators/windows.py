@@ -63,24 +63,23 @@ def changelog(df: DataFrame, key: str, seq: str, pos: str, total: str, delta: Co
                     F.col("e.total").cast("bigint").alias("total")))
 
 
-def _previous_time(df: DataFrame, key: str, time: Column, tiebreak: str, block_width: int) -> DataFrame:
-    staged = df.withColumn("_t", time)
-    block = F.floor(F.col("_t") / F.lit(block_width))
-    numbered = scan.ordinal(staged, [key], ["_t", tiebreak], block, "_pos")
-    return scan.neighbour(numbered, [key], "_pos", ["_t"], -1, "_prev")
-
-
 def sessions(df: DataFrame, key: str, time: Column, tiebreak: str, gap: int, value: str = "vc",
              block_width: int | None = None) -> DataFrame:
     """Sessions per key: rows sorted by ``time`` whose neighbours differ by at most ``gap`` share
     one. Returns key, ``session_start_ms`` (first time), ``session_last_ms`` (last time),
-    ``readings`` and ``sum_vc`` (sum of ``value``)."""
+    ``readings`` and ``sum_vc`` (sum of ``value``).
+
+    The previous row's time is the running maximum of earlier times; a session starts where
+    the gap to it exceeds ``gap``, and the running maximum of start times names the session.
+    """
     width = block_width or max(gap * 1200, 1)
-    prev = _previous_time(df, key, time, tiebreak, width)
+    staged = df.withColumn("_t", time)
+    block = F.floor(F.col("_t") / F.lit(width))
+    order = ["_t", tiebreak]
+    prev = scan.running(staged, [key], order, block, F.col("_t"), "max", "_prev_t", inclusive=False)
     starts = prev.withColumn("_start", F.when(F.col("_prev_t").isNull() | (F.col("_t") - F.col("_prev_t") > gap),
                                               F.col("_t")))
-    block = F.floor(F.col("_t") / F.lit(width))
-    marked = scan.running(starts, [key], ["_t", tiebreak], block, F.col("_start"), "max", "_session")
+    marked = scan.running(starts, [key], order, block, F.col("_start"), "max", "_session")
     return (marked.groupBy(key, "_session")
             .agg(F.count("*").alias("readings"), F.sum(value).alias("sum_vc"), F.max("_t").alias("session_last_ms"))
             .select(key, F.col("_session").alias("session_start_ms"), "session_last_ms", "readings", "sum_vc"))
@@ -89,13 +88,24 @@ def sessions(df: DataFrame, key: str, time: Column, tiebreak: str, gap: int, val
 def expiring_running_sum(df: DataFrame, key: str, time_col: str, tiebreak: str, value: str,
                          ttl_seconds: int) -> DataFrame:
     """Running sum of ``value`` per key that restarts at a row more than ``ttl_seconds`` after the
-    key's previous row (state expiry on idle keys). Adds ``running_vc``."""
+    key's previous row (state expiry on idle keys). Adds ``running_vc``.
+
+    One pass gives the previous time and the key's running sum and count of values; a second
+    carries, from the latest restart, the sum and count before it, which are subtracted.
+    """
     ttl = ttl_seconds * 1_000_000
     width = 3_600_000_000
-    prev = _previous_time(df, key, F.unix_micros(time_col), tiebreak, width)
-    marked = prev.withColumn("_restart", F.when(F.col("_prev_t").isNull() | (F.col("_t") - F.col("_prev_t") > ttl),
-                                                F.col("_t")))
+    staged = df.withColumn("_t", F.unix_micros(time_col)).withColumn("_x", F.col(value).cast("bigint"))
     block = F.floor(F.col("_t") / F.lit(width))
-    marked = scan.running(marked, [key], ["_t", tiebreak], block, F.col("_restart"), "max", "_segment")
-    return scan.running(marked, [key, "_segment"], ["_t", tiebreak], block, F.col(value).cast("bigint"), "sum",
-                        "running_vc")
+    order = ["_t", tiebreak]
+    a = scan.running_many(staged, [key], order, block, [
+        (F.col("_t"), "max", "_prev_t", False),
+        (F.col("_x"), "sum", "_sum", True),
+        (F.col("_x"), "count", "_cnt", True)])
+    restart = F.col("_prev_t").isNull() | (F.col("_t") - F.col("_prev_t") > ttl)
+    base = F.struct(F.col("_t").alias("t"),
+                    (F.coalesce(F.col("_sum"), F.lit(0)) - F.coalesce(F.col("_x"), F.lit(0))).alias("s"),
+                    (F.col("_cnt") - F.when(F.col("_x").isNotNull(), 1).otherwise(0)).alias("c"))
+    b = scan.running(a, [key], order, block, F.when(restart, base), "max", "_base")
+    since = F.col("_cnt") - F.col("_base.c")
+    return b.withColumn("running_vc", F.when(since > 0, F.coalesce(F.col("_sum"), F.lit(0)) - F.col("_base.s")))

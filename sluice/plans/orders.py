@@ -16,7 +16,7 @@ from sluice.operators import scan
 from sluice.operators import watermark as WM
 from sluice.operators.records import encode_json
 from sluice.plans import messages as M
-from sluice.session import use_utc, work_dir
+from sluice.session import stage, use_utc, work_dir
 from sluice.sources.tables import read_table
 
 DELAY_MS = 3000
@@ -41,8 +41,13 @@ def order_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded
 
 
+def staged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid orders, decoded once and staged for jobs that read them several times."""
+    return stage(spark, M.orders(spark, data_dir), "orders")
+
+
 def _counted_tumbling(spark: SparkSession, data_dir: str, size_ms: int = WINDOW_MS) -> DataFrame:
-    o = M.orders(spark, data_dir).withColumn("_arr", _arrival())
+    o = staged_orders(spark, data_dir).withColumn("_arr", _arrival())
     o = o.withColumn("_start", WM.window_start_ms(F.col("ts_ms"), size_ms))
     table = WM.passage(o, "ts_ms", F.col("_arr"), DELAY_MS, size_ms,
                        WM.needed_ends(o, F.col("_start") + size_ms, size_ms))
@@ -73,7 +78,7 @@ def order_window_report(spark: SparkSession, data_dir: str, offset: str = "+08:0
 
 def order_hop_totals(spark: SparkSession, data_dir: str, size_ms: int = 60_000, slide_ms: int = 10_000) -> DataFrame:
     """Order count and money per user in 60 s windows sliding every 10 s, under the watermark."""
-    o = M.orders(spark, data_dir).withColumn("_arr", _arrival())
+    o = staged_orders(spark, data_dir).withColumn("_arr", _arrival())
     base = WM.window_start_ms(F.col("ts_ms"), slide_ms)
     n = size_ms // slide_ms
     o = o.withColumn("_start", F.explode(F.sequence(base - F.lit((n - 1) * slide_ms), base, F.lit(slide_ms))))
@@ -86,7 +91,7 @@ def order_hop_totals(spark: SparkSession, data_dir: str, size_ms: int = 60_000,
 
 
 def _tagged(spark: SparkSession, data_dir: str, lateness_ms: int) -> DataFrame:
-    o = M.orders(spark, data_dir).withColumn("_arr", _arrival())
+    o = staged_orders(spark, data_dir).withColumn("_arr", _arrival())
     o = o.withColumn("_start", WM.window_start_ms(F.col("ts_ms"), WINDOW_MS))
     step = WM.gcd_step(WINDOW_MS, lateness_ms)
     table = WM.passage(o, "ts_ms", F.col("_arr"), DELAY_MS, step,
@@ -147,41 +152,42 @@ SPAN_US = 5_000_000
 
 
 def timer_spans(o: DataFrame, span_us: int = SPAN_US) -> DataFrame:
-    """Assign each order (``uid, msg_id, arrival_ts``) the span it falls in: a span starts at the
-    arrival of an order outside any open span and lasts ``span_us``; later orders do not extend it.
+    """Assign each order (``uid, msg_id, arrival_ts, _m``) the span it falls in: a span starts at
+    the arrival of an order outside any open span and lasts ``span_us``; later orders do not
+    extend it. Adds ``_span`` (span start, epoch microseconds).
 
-    Orders further apart than a span can never share one, so each user's history is first cut
-    at such gaps; only the arrival times (longs) of one burst are folded in order.
+    Orders at least a span apart can never share one, so each user's history is first cut at
+    such gaps (the previous arrival is the running maximum of earlier ones); the rows of one
+    burst are then folded in arrival order.
     """
     t = o.withColumn("_t", F.unix_micros("arrival_ts"))
     block = F.floor(F.col("_t") / F.lit(HOUR_US))
-    t = scan.ordinal(t, ["uid"], ["_t", "msg_id"], block, "_pos")
-    t = scan.neighbour(t, ["uid"], "_pos", ["_t"], -1, "_prev")
+    order = ["_t", "msg_id"]
+    t = scan.running(t, ["uid"], order, block, F.col("_t"), "max", "_prev_t", inclusive=False)
     t = t.withColumn("_cut", F.when(F.col("_prev_t").isNull() | (F.col("_t") - F.col("_prev_t") >= span_us),
                                     F.col("_t")))
-    t = scan.running(t, ["uid"], ["_t", "msg_id"], block, F.col("_cut"), "max", "_burst")
-    bursts = (t.groupBy("uid", "_burst")
-              .agg(F.array_sort(F.collect_list(F.struct("_t", "msg_id"))).alias("_rows")))
-    init = F.struct(F.lit(-1).cast("bigint").alias("end"),
-                    F.array().cast("array<struct<msg_id:bigint,start:bigint>>").alias("out"))
-    folded = F.aggregate(
-        "_rows", init,
-        lambda acc, r: F.when(r["_t"] >= acc["end"],
-                              F.struct((r["_t"] + F.lit(span_us)).alias("end"),
-                                       F.array_append(acc["out"], F.struct(r["msg_id"].alias("msg_id"),
-                                                                           r["_t"].alias("start"))).alias("out")))
-        .otherwise(F.struct(acc["end"].alias("end"),
-                            F.array_append(acc["out"], F.struct(r["msg_id"].alias("msg_id"),
-                                                                (acc["end"] - F.lit(span_us)).alias("start")))
-                            .alias("out"))))
-    spans = bursts.select(F.explode(folded["out"]).alias("s")).select("s.msg_id", F.col("s.start").alias("_span"))
-    return o.join(spans, "msg_id")
+    t = scan.running(t, ["uid"], order, block, F.col("_cut"), "max", "_burst")
+    row = F.struct("_t", "msg_id", "arrival_ts", "_m")
+    bursts = t.groupBy("uid", "_burst").agg(F.array_sort(F.collect_list(row)).alias("_rows"))
+    out_type = "array<struct<msg_id:bigint,arrival_ts:timestamp,_m:bigint,start:bigint>>"
+    init = F.struct(F.lit(-1).cast("bigint").alias("end"), F.array().cast(out_type).alias("out"))
+
+    def step(acc, r):
+        opens = r["_t"] >= acc["end"]
+        start = F.when(opens, r["_t"]).otherwise(acc["end"] - F.lit(span_us))
+        entry = F.struct(r["msg_id"].alias("msg_id"), r["arrival_ts"].alias("arrival_ts"), r["_m"].alias("_m"),
+                         start.alias("start"))
+        return F.struct(F.when(opens, r["_t"] + F.lit(span_us)).otherwise(acc["end"]).alias("end"),
+                        F.array_append(acc["out"], entry).alias("out"))
+
+    folded = bursts.select("uid", F.explode(F.aggregate("_rows", init, step)["out"]).alias("s"))
+    return folded.select("uid", "s.msg_id", "s.arrival_ts", "s._m", F.col("s.start").alias("_span"))
 
 
 def order_timer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user 5 s spans opened by an order: every order emits its span's running total and
     each span's timer emits the final one at start + 5 s."""
-    o = M.orders(spark, data_dir).select("uid", "msg_id", "arrival_ts", _money().alias("_m"))
+    o = staged_orders(spark, data_dir).select("uid", "msg_id", "arrival_ts", _money().alias("_m"))
     s = timer_spans(o)
     w = Window.partitionBy("uid", "_span").orderBy("arrival_ts", "msg_id").rowsBetween(Window.unboundedPreceding, 0)
     rows = s.select("uid", F.timestamp_micros("_span").alias("span_start"), F.lit("row").alias("kind"), "msg_id",

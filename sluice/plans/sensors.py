@@ -202,9 +202,9 @@ def sensor_count_window_avg(spark: SparkSession, data_dir: str, n: int = 3) -> D
 def sensor_sum_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's updating total as +I, -U and +U rows (nothing when unchanged)."""
     r = readings(spark, data_dir).select("seq", "id", "vc")
-    r = scan.running(r, ["id"], ["seq"], seq_block(), F.coalesce(F.col("vc").cast("bigint"), F.lit(0)), "sum",
-                     "total")
-    r = scan.ordinal(r, ["id"], ["seq"], seq_block(), "pos")
+    r = scan.running_many(r, ["id"], ["seq"], seq_block(), [
+        (F.coalesce(F.col("vc").cast("bigint"), F.lit(0)), "sum", "total", True),
+        (F.lit(1), "count", "pos", True)])
     return W.changelog(r, "id", "seq", "pos", "total", F.coalesce(F.col("vc").cast("bigint"), F.lit(0)))
 
 

@@ -62,3 +62,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def stage(spark: SparkSession, df, name: str):
+    """Write ``df`` once as Parquet under the checkpoint root and read it back.
+
+    Jobs that read a decoded input several times (watermark tables, neighbour gathers, joins)
+    then scan compact columnar files instead of re-parsing the raw messages for every branch;
+    the written table also cuts the lineage, so a lost executor does not replay the parse.
+    """
+    path = work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
