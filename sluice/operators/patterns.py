@@ -154,3 +154,28 @@ def followed_by(events: DataFrame, key: str, ts: str, tiebreak: str, first: Colu
                .select(key, F.col("_win.i").alias(f"first_{tiebreak}"), F.col("_next.i").alias(f"second_{tiebreak}"),
                        F.col("_win.t").alias("first_ts"), F.col("_next.t").alias("second_ts")))
     return matches, timeouts
+
+
+def cloned_sightings(df: DataFrame, key: str, time: str, place: str, arrival: Column, within: int) -> DataFrame:
+    """Flag rows for which an earlier-arriving row has the same ``key``, another ``place`` and a
+    ``time`` at most ``within`` away (either direction). Adds boolean ``flagged``.
+
+    No pairs are formed. Rows are summarised per (key, time unit, place) by their earliest
+    arrival; each summary is offered to the ``2 * within + 1`` time units it covers; per
+    (key, time unit) the two earliest arrivals at distinct places are kept. A row is flagged
+    when the earliest arrival at a place other than its own came before it. A hot key is
+    spread over its time units, and each group holds at most one entry per place.
+    """
+    rows = df.withColumn("_arr", arrival)
+    per_place = (rows.groupBy(key, time, place).agg(F.min("_arr").alias("_first")))
+    offered = per_place.select(key, place, "_first",
+                               F.explode(F.sequence(F.col(time) - F.lit(within), F.col(time) + F.lit(within)))
+                               .alias("_at"))
+    best = (offered.groupBy(key, "_at", place).agg(F.min("_first").alias("_first"))
+            .groupBy(key, "_at")
+            .agg(F.slice(F.array_sort(F.collect_list(F.struct(F.col("_first").alias("a"), F.col(place).alias("p")))),
+                         1, 2).alias("_top")))
+    j = rows.join(best.withColumnRenamed("_at", time), [key, time], "left")
+    other = F.filter(F.col("_top"), lambda e: e["p"] != F.col(place))
+    first_other = F.get(other, 0)["a"]
+    return j.withColumn("flagged", F.coalesce(first_other < F.col("_arr"), F.lit(False))).drop("_top", "_arr")
