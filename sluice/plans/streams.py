@@ -114,3 +114,8 @@ SELECT strftime(ingest_ts AT TIME ZONE 'UTC', '%Y-%m-%d %H') AS bucket, count(*)
 """
 
 PAGE_SUCCESS_SQL = "SELECT visit_id, ts, user_id, page, action FROM page_visits WHERE status = 'success'"
+
+# Once caught up, the mirror equals the current rows of the feed, and enrichment against a
+# dimension that did not change during the run equals the static lookup.
+from sluice.plans.cdc import CDC_CURRENT_SQL as CDC_MIRROR_SQL  # noqa: E402
+from sluice.plans.traffic import ENRICH_STATIC_SQL as ENRICH_SQL  # noqa: E402
