@@ -25,6 +25,16 @@ def is_object(text: Column, doc: Column) -> Column:
     return doc.isNotNull() & text.rlike(r"^[ \t\r\n]*\{")
 
 
+def field(doc: Column, key: str) -> Column:
+    """The VARIANT value under a top-level key (NULL when absent)."""
+    return _field(doc, key)
+
+
+def as_text(value: Column) -> Column:
+    """A VARIANT scalar as text (a string's content, a number's digits)."""
+    return _as_string(value)
+
+
 def _field(doc: Column, key: str) -> Column:
     path = "$." + key if key.isidentifier() else "$['" + key + "']"
     return F.call_function("try_variant_get", doc, F.lit(path))
@@ -66,3 +76,24 @@ def json_number(doc: Column, key: str) -> Column:
 def first_present(doc: Column, keys: list[str], reader) -> Column:
     """Read the first key of ``keys`` that holds a usable value (the earlier key wins)."""
     return F.coalesce(*[reader(doc, k) for k in keys])
+
+
+def kind(value: Column) -> Column:
+    """JSON type name of a VARIANT value (``BIGINT``, ``STRING``, ``DECIMAL(3,1)``, ...)."""
+    return F.call_function("schema_of_variant", value)
+
+
+def typed(value: Column, value_kind: Column, wanted: str, text: Column | None = None) -> Column:
+    """A VARIANT value of known JSON type read as ``string``, ``integer`` or ``number``."""
+    text = _as_string(value) if text is None else text
+    if wanted == "string":
+        return F.when(value_kind == "STRING", text)
+    if wanted == "integer":
+        return (F.when(value_kind.isin(*INTEGER_TYPES),
+                       F.call_function("try_variant_get", value, F.lit("$"), F.lit("bigint")))
+                .when((value_kind == "STRING") & text.rlike(DIGITS), text.try_cast("bigint")))
+    if wanted == "number":
+        numeric = value_kind.isin(*INTEGER_TYPES, "DOUBLE", "FLOAT") | value_kind.startswith("DECIMAL")
+        return (F.when(numeric, F.call_function("try_variant_get", value, F.lit("$"), F.lit("double")))
+                .when((value_kind == "STRING") & text.rlike(NUMERIC_TEXT), text.try_cast("double")))
+    raise ValueError(wanted)

@@ -23,19 +23,34 @@ def decode_json(df: DataFrame, source: str, fields: Sequence[tuple[str, Sequence
     as BIGINT) or ``number`` (JSON numbers or numeric strings, as DOUBLE). A row is valid when
     the text is a JSON object and every ``required`` column is non-NULL; every decoded column of
     an invalid row is NULL, so invalid rows can be quarantined with ``where(~valid)``.
+
+    The text is parsed once (``try_parse_json``, NULL when invalid); each key is then read from
+    the parsed VARIANT once and its JSON type checked once, in separate projections so that no
+    step is evaluated twice per row.
     """
+    keys = list(dict.fromkeys(k for _, ks, _ in fields for k in ks))
+    alias = {k: f"_k{i}" for i, k in enumerate(keys)}
     text = F.col(source)
-    doc = J.parse(text)
-    staged = df.withColumn("_doc", doc)
-    decoded = {name: J.first_present(F.col("_doc"), list(keys), _READERS[kind]) for name, keys, kind in fields}
-    staged = staged.select(*keep, J.is_object(text, F.col("_doc")).alias("_obj"),
-                           *[expr.alias(name) for name, expr in decoded.items()])
+    parsed = df.select(*keep, text.alias("_text"), J.parse(text).alias("_doc"))
+    fields_ = parsed.select(*keep, J.is_object(F.col("_text"), F.col("_doc")).alias("_obj"),
+                            *[J.field(F.col("_doc"), k).alias(alias[k]) for k in keys])
+    kinds = fields_.select(*keep, "_obj", *[F.col(a) for a in alias.values()],
+                           *[J.kind(F.col(a)).alias(a + "_t") for a in alias.values()],
+                           *[J.as_text(F.col(a)).alias(a + "_s") for a in alias.values()])
+    decoded = {name: F.coalesce(*[J.typed(F.col(alias[k]), F.col(alias[k] + "_t"), kind, F.col(alias[k] + "_s"))
+                                  for k in ks])
+               for name, ks, kind in fields}
+    staged = kinds.select(*keep, "_obj", *[expr.alias(name) for name, expr in decoded.items()])
     ok = F.col("_obj")
     for name in required:
         ok = ok & F.col(name).isNotNull()
     ok = F.coalesce(ok, F.lit(False))
-    out = staged.select(*keep, *[F.when(ok, F.col(name)).alias(name) for name in decoded], ok.alias(valid))
-    return out
+    row = F.struct(*[F.col(c) for c in keep], *[F.when(ok, F.col(name)).alias(name) for name in decoded],
+                   ok.alias(valid))
+    # The decoded row leaves through a one-row generator: a later filter on ``valid`` or a
+    # field then stays above the decoding instead of being pushed into it, where it would
+    # repeat the whole parse for every condition.
+    return staged.select(F.inline(F.array(row)))
 
 
 def encode_json(df: DataFrame, columns: Sequence[tuple[str, Column]], name: str = "json") -> DataFrame:

@@ -65,19 +65,19 @@ def decode_sightings(raw: DataFrame) -> DataFrame:
 def orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid decoded orders."""
     use_utc(spark)
-    return decode_orders(read_table(spark, data_dir, "order_messages")).where("valid").drop("valid")
+    return decode_orders(read_table(spark, data_dir, "order_messages", spread=True)).where("valid").drop("valid")
 
 
 def pays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid decoded payment-flow events."""
     use_utc(spark)
-    return decode_pays(read_table(spark, data_dir, "pay_messages")).where("valid").drop("valid")
+    return decode_pays(read_table(spark, data_dir, "pay_messages", spread=True)).where("valid").drop("valid")
 
 
 def sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid decoded camera sightings."""
     use_utc(spark)
-    return decode_sightings(read_table(spark, data_dir, "car_sightings")).where("valid").drop("valid")
+    return decode_sightings(read_table(spark, data_dir, "car_sightings", spread=True)).where("valid").drop("valid")
 
 
 def quarantine(decoded: DataFrame, raw: DataFrame, path: str) -> None:

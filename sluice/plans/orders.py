@@ -35,7 +35,7 @@ def _money() -> F.Column:
 def order_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order message decoded, with invalid ones also written to a quarantine folder."""
     use_utc(spark)
-    raw = read_table(spark, data_dir, "order_messages")
+    raw = read_table(spark, data_dir, "order_messages", spread=True)
     decoded = M.decode_orders(raw)
     M.quarantine(decoded, raw, work_dir(spark, "order-quarantine"))
     return decoded

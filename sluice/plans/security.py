@@ -62,7 +62,7 @@ def _pay_flows(spark: SparkSession, data_dir: str):
 def pay_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment-flow message decoded; invalid ones also go to a quarantine folder."""
     use_utc(spark)
-    raw = read_table(spark, data_dir, "pay_messages")
+    raw = read_table(spark, data_dir, "pay_messages", spread=True)
     decoded = M.decode_pays(raw)
     M.quarantine(decoded, raw, work_dir(spark, "pay-quarantine"))
     return decoded
@@ -90,7 +90,7 @@ PAY_LITERAL = '"type":"pay"'
 
 def pay_messages_forward(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raw payment messages containing ``"type":"pay"``, forwarded unchanged to an output folder."""
-    raw = read_table(spark, data_dir, "pay_messages").select("msg_id", "value")
+    raw = read_table(spark, data_dir, "pay_messages", spread=True).select("msg_id", "value")
     kept = filter_contains(raw, "value", PAY_LITERAL)
     kept.write.mode("overwrite").parquet(out_dir or work_dir(spark, "pay-forward"))
     return kept

@@ -44,23 +44,23 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same count as one batch query."""
-    return word_counts(read_table(spark, data_dir, "text_lines"), " ")
+    return word_counts(read_table(spark, data_dir, "text_lines", spread=True), " ")
 
 
 def word_count_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count comma-separated tokens after dropping blocklisted ones."""
-    return word_counts(read_table(spark, data_dir, "text_lines"), ",", BLOCKED)
+    return word_counts(read_table(spark, data_dir, "text_lines", spread=True), ",", BLOCKED)
 
 
 def owner_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """``owner,item,item`` lines into one ``owner has item`` row per item."""
-    return expand_owner_items(read_table(spark, data_dir, "text_lines"), "line", ",", " has ", keep=["line_id"])
+    return expand_owner_items(read_table(spark, data_dir, "text_lines", spread=True), "line", ",", " has ", keep=["line_id"])
 
 
 def access_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse access-log lines; malformed lines keep NULL fields and also go to a quarantine folder."""
     use_utc(spark)
-    raw = read_table(spark, data_dir, "access_lines")
+    raw = read_table(spark, data_dir, "access_lines", spread=True)
     parsed = parse_access_log(raw, "line", keep=["line_id"])
     bad = parsed.where(~F.col("valid")).select("line_id")
     raw.join(bad, "line_id", "left_semi").write.mode("overwrite").parquet(work_dir(spark, "access-quarantine"))
@@ -70,14 +70,14 @@ def access_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def ip_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid hits per client address (a count folded per task, then per key)."""
     use_utc(spark)
-    parsed = parse_access_log(read_table(spark, data_dir, "access_lines"), "line")
+    parsed = parse_access_log(read_table(spark, data_dir, "access_lines", spread=True), "line")
     return parsed.where("valid").groupBy("ip").agg(F.count("*").alias("hits"))
 
 
 def text_line_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every line to UTF-8 text files and read the folder back, one row per line."""
     folder = out_dir or work_dir(spark, "text-lines")
-    T.write_lines(read_table(spark, data_dir, "text_lines").select("line"), folder)
+    T.write_lines(read_table(spark, data_dir, "text_lines", spread=True).select("line"), folder)
     return T.read_lines(spark, folder)
 
 

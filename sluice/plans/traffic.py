@@ -36,7 +36,7 @@ def current_monitors(spark: SparkSession, data_dir: str) -> DataFrame:
 def sighting_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sighting message decoded; undecodable ones also go to a quarantine folder."""
     use_utc(spark)
-    raw = read_table(spark, data_dir, "car_sightings")
+    raw = read_table(spark, data_dir, "car_sightings", spread=True)
     decoded = M.decode_sightings(raw)
     M.quarantine(decoded, raw, work_dir(spark, "sighting-quarantine"))
     return decoded

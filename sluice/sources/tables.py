@@ -9,9 +9,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Batch read of ``<data_dir>/<name>.parquet``; Catalyst prunes columns and pushes filters."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Batch read of ``<data_dir>/<name>.parquet``; Catalyst prunes columns and pushes filters.
+
+    With ``spread``, a scan that yields fewer splits than the session's parallelism (a small
+    file written as one row group) is spread round-robin over all cores before costly per-row
+    work such as JSON parsing. Large inputs already have many splits and are left alone.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def parquet_view(spark: SparkSession, name: str, path: str) -> DataFrame:
