@@ -36,7 +36,7 @@ def order_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order message decoded, with invalid ones also written to a quarantine folder."""
     use_utc(spark)
     raw = read_table(spark, data_dir, "order_messages", spread=True)
-    decoded = M.decode_orders(raw)
+    decoded = stage(spark, M.decode_orders(raw), "orders-decoded")
     M.quarantine(decoded, raw, work_dir(spark, "order-quarantine"))
     return decoded
 
@@ -105,6 +105,7 @@ def order_late_split(spark: SparkSession, data_dir: str, lateness_ms: int = 5000
     """Tag each order on_time, late or too_late; too-late orders also go to a side output."""
     tagged, _, _ = _tagged(spark, data_dir, lateness_ms)
     out = tagged.select("msg_id", "uid", "ts_ms", F.timestamp_millis("_start").alias("window_start"), "tag")
+    out = stage(spark, out, "late-split")
     out.where(F.col("tag") == "too_late").write.mode("overwrite").parquet(side_dir or work_dir(spark, "too-late"))
     return out
 

@@ -63,7 +63,7 @@ def pay_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment-flow message decoded; invalid ones also go to a quarantine folder."""
     use_utc(spark)
     raw = read_table(spark, data_dir, "pay_messages", spread=True)
-    decoded = M.decode_pays(raw)
+    decoded = stage(spark, M.decode_pays(raw), "pays-decoded")
     M.quarantine(decoded, raw, work_dir(spark, "pay-quarantine"))
     return decoded
 
@@ -81,8 +81,9 @@ def unpaid_order_timeouts(spark: SparkSession, data_dir: str, side_dir: str | No
     _, timeouts = _pay_flows(spark, data_dir)
     out = timeouts.select("user_id", F.col("first_msg_id").alias("create_msg_id"),
                           F.col("first_ts").alias("create_ts"), "timeout_ts")
-    out.write.mode("overwrite").parquet(side_dir or work_dir(spark, "unpaid-timeouts"))
-    return out
+    side = side_dir or work_dir(spark, "unpaid-timeouts")
+    out.write.mode("overwrite").parquet(side)
+    return spark.read.parquet(side)
 
 
 PAY_LITERAL = '"type":"pay"'

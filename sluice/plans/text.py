@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators.records import drop_blocked, expand_owner_items, parse_access_log, tokenize
-from sluice.session import use_utc, work_dir
+from sluice.session import stage, use_utc, work_dir
 from sluice.sources import text as T
 from sluice.sources.tables import read_table, stream_table
 
@@ -61,7 +61,7 @@ def access_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse access-log lines; malformed lines keep NULL fields and also go to a quarantine folder."""
     use_utc(spark)
     raw = read_table(spark, data_dir, "access_lines", spread=True)
-    parsed = parse_access_log(raw, "line", keep=["line_id"])
+    parsed = stage(spark, parse_access_log(raw, "line", keep=["line_id"]), "access-parsed")
     bad = parsed.where(~F.col("valid")).select("line_id")
     raw.join(bad, "line_id", "left_semi").write.mode("overwrite").parquet(work_dir(spark, "access-quarantine"))
     return parsed

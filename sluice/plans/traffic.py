@@ -37,7 +37,7 @@ def sighting_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sighting message decoded; undecodable ones also go to a quarantine folder."""
     use_utc(spark)
     raw = read_table(spark, data_dir, "car_sightings", spread=True)
-    decoded = M.decode_sightings(raw)
+    decoded = stage(spark, M.decode_sightings(raw), "sightings-decoded")
     M.quarantine(decoded, raw, work_dir(spark, "sighting-quarantine"))
     return decoded
 
@@ -68,27 +68,29 @@ def _cloned(spark: SparkSession, data_dir: str, sightings: DataFrame | None = No
                                      F.lit("cloned_plate").alias("violation"), "area_id")
 
 
-def write_violations(violations: DataFrame, path: str) -> None:
+def write_violations(spark: SparkSession, violations: DataFrame, path: str) -> DataFrame:
     """Store violations with a generated id derived from the sighting and the kind, one partition
-    per kind; rewriting a kind replaces it, so a re-run never duplicates a violation."""
+    per kind; rewriting a kind replaces it, so a re-run never duplicates a violation. Returns the
+    stored violations of the kinds just written, read back from the table."""
     with_id = violations.withColumn("violation_id", F.concat_ws("-", F.col("violation"), F.col("msg_id")))
     (with_id.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("violation").parquet(path))
+    return spark.read.parquet(path)
 
 
 def cloned_plate_violations(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Sightings of a plate seen, by an earlier-arriving message, at another checkpoint within
     5 seconds; stored in the violation table."""
     v = _cloned(spark, data_dir).drop("area_id")
-    write_violations(v, table or work_dir(spark, "violations"))
-    return v
+    stored = write_violations(spark, v, table or work_dir(spark, "violations"))
+    return stored.where(F.col("violation") == "cloned_plate").select(*v.columns)
 
 
 def speeding_violations(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Sightings faster than their checkpoint's limit (60.0 when unknown); stored as violations."""
     v = _speeding(spark, data_dir).drop("area_id", "dim_area_id")
-    write_violations(v.drop("limit_speed", "speed"), table or work_dir(spark, "violations"))
-    return v
+    stored = write_violations(spark, v, table or work_dir(spark, "violations"))
+    return stored.where(F.col("violation") == "speeding").select(*v.columns)
 
 
 def checkpoint_average_speed(spark: SparkSession, data_dir: str, size_s: int = 10, delay_s: int = 3) -> DataFrame:
