@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -129,3 +130,28 @@ def union_all(*dfs: DataFrame) -> DataFrame:
     for d in dfs[1:]:
         out = out.unionByName(d)
     return out
+
+
+def parse_delimited(df: DataFrame, column: str, fields: Sequence[tuple[str, str]], sep: str = ",",
+                    lenient: bool = True, keep: Sequence[str] = ()) -> DataFrame:
+    """``key,number`` style lines into typed columns. Lenient mode gives NULL for a bad field;
+    strict mode (``lenient=False``) fails the job on the first bad row, as an ANSI cast does."""
+    parts = F.split(F.col(column), re.escape(sep), -1)
+    cols = []
+    for i, (name, typ) in enumerate(fields):
+        raw = F.get(parts, i)
+        cols.append((raw.try_cast(typ) if lenient else raw.cast(typ)).alias(name))
+    return df.select(*keep, *cols)
+
+
+def sql_over(spark, views: dict[str, DataFrame], query: str) -> DataFrame:
+    """Register frames (batch or stream) as temporary views and run Spark SQL over them."""
+    for name, frame in views.items():
+        frame.createOrReplaceTempView(name)
+    return spark.sql(query)
+
+
+def insert_select(stream: DataFrame, predicate: Column, target: str, checkpoint: str):
+    """Continuous ``INSERT INTO target SELECT * FROM stream WHERE predicate`` into a Parquet table."""
+    return (stream.where(predicate).writeStream.format("parquet").option("path", target)
+            .option("checkpointLocation", checkpoint).start())

@@ -109,3 +109,19 @@ def expiring_running_sum(df: DataFrame, key: str, time_col: str, tiebreak: str,
     b = scan.running(a, [key], order, block, F.when(restart, base), "max", "_base")
     since = F.col("_cnt") - F.col("_base.c")
     return b.withColumn("running_vc", F.when(since > 0, F.coalesce(F.col("_sum"), F.lit(0)) - F.col("_base.s")))
+
+
+def running_profile(df: DataFrame, key: str, ts: str, tiebreak: str, item: str, history: int = 10) -> DataFrame:
+    """Per row: visits of the key so far (``visits``), visits of this item so far
+    (``item_visits``) and the last ``history`` items up to this row in order (``recent``).
+
+    The full history and map so far grow quadratically with a key's rows, so the per-row form
+    keeps a bounded recent history; the complete history is the final profile's job.
+    """
+    block = F.floor(F.unix_micros(ts) / F.lit(86_400_000_000))
+    out = scan.running_many(df, [key], [ts, tiebreak], block, [(F.lit(1), "count", "visits", True)])
+    out = scan.running_many(out, [key, item], [ts, tiebreak], block, [(F.lit(1), "count", "item_visits", True)])
+    out = scan.neighbours(out, [key], "visits", [item], [-o for o in range(1, history)])
+    recent = [F.col(f"m{o}_{item}") for o in range(history - 1, 0, -1)] + [F.col(item)]
+    return out.withColumn("recent", F.filter(F.array(*recent), lambda x: x.isNotNull())) \
+        .drop(*[f"m{o}_{item}" for o in range(1, history)])
