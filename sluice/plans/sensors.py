@@ -38,7 +38,7 @@ def sensor_silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = L.clean_readings(readings(spark, data_dir))
     path = work_dir(spark, "silver") + "/readings"
     silver.write.mode("overwrite").partitionBy("status").parquet(path)
-    return spark.read.parquet(path).select(*L.SILVER_COLUMNS)
+    return spark.read.schema(silver.schema).parquet(path).select(*L.SILVER_COLUMNS)
 
 
 def sensor_gold_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,8 @@ def sensor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def _bronze(spark: SparkSession, data_dir: str) -> str:
     """Land every reading in a new bronze table, one partition per load; return its path."""
     path = work_dir(spark, "bronze") + "/readings"
-    L.append_load(L.with_load_id(readings(spark, data_dir)), path)
+    raw = L.with_load_id(readings(spark, data_dir))
+    L.append_load(raw, path)
     return path
 
 

@@ -48,7 +48,7 @@ def sensor_hourly_files(spark: SparkSession, data_dir: str, root: str | None = N
     s = stream_table(spark, data_dir, "sensor_readings").withColumn(
         "bucket", F.date_format("ingest_ts", "yyyy-MM-dd HH"))
     _twice(lambda: J.append_to_table(s, f"{root}/files", f"{root}/checkpoint", ["bucket"], ONE_MIB_ROWS))
-    return spark.read.parquet(f"{root}/files").groupBy("bucket").agg(F.count("*").alias("rows"))
+    return spark.read.schema(s.schema).parquet(f"{root}/files").groupBy("bucket").agg(F.count("*").alias("rows"))
 
 
 def page_success_copy(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -58,7 +58,7 @@ def page_success_copy(spark: SparkSession, data_dir: str, root: str | None = Non
     s = (stream_table(spark, data_dir, "page_visits").where(F.col("status") == "success")
          .select("visit_id", "ts", "user_id", "page", "action"))
     _twice(lambda: J.append_to_table(s, f"{root}/table", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/table").select("visit_id", "ts", "user_id", "page", "action")
+    return spark.read.schema(s.schema).parquet(f"{root}/table").select("visit_id", "ts", "user_id", "page", "action")
 
 
 def cdc_mirror_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

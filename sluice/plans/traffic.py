@@ -75,7 +75,7 @@ def write_violations(spark: SparkSession, violations: DataFrame, path: str) -> D
     with_id = violations.withColumn("violation_id", F.concat_ws("-", F.col("violation"), F.col("msg_id")))
     (with_id.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("violation").parquet(path))
-    return spark.read.parquet(path)
+    return spark.read.schema(with_id.schema).parquet(path)
 
 
 def cloned_plate_violations(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:

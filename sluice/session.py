@@ -73,4 +73,4 @@ def stage(spark: SparkSession, df, name: str):
     """
     path = work_dir(spark, name)
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
