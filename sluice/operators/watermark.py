@@ -21,9 +21,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def arrival_key(*cols: str) -> Column:
-    """A comparable struct giving the arrival order of a row."""
-    return F.struct(*[F.col(c) for c in cols])
+ID_OFFSET = 1 << 63
+ID_SPAN = 10 ** 20
+
+
+def arrival_key(ts: str, row_id: str) -> Column:
+    """The arrival order ``(ts, row_id)`` of a row as one exact DECIMAL(38,0) number:
+    ``microseconds * 10^20 + (row_id + 2^63)``. Ordering is the same as the pair's, and unlike a
+    struct it fits the hash aggregate's mutable buffers, so ``min`` needs no sort."""
+    micros = F.unix_micros(F.col(ts)).cast("decimal(38,0)")
+    rid = F.col(row_id).cast("decimal(38,0)") + _dec(ID_OFFSET)
+    return (micros * _dec(ID_SPAN) + rid).cast("decimal(38,0)")
+
+
+def _dec(n: int) -> Column:
+    return F.expr(f"CAST('{n}' AS DECIMAL(38,0))")
+
+
+def arrival_id(key: Column) -> Column:
+    """The row id part of an :func:`arrival_key`."""
+    return (F.pmod(key, _dec(ID_SPAN)) - _dec(ID_OFFSET)).cast("bigint")
 
 
 def passage(df: DataFrame, time_ms: str, arrival: Column, delay_ms: int, step_ms: int,

@@ -124,7 +124,7 @@ def order_late_updates(spark: SparkSession, data_dir: str, lateness_ms: int = 10
     fired = WM.first_reaching(on_time, table, ((F.col("_start") + WINDOW_MS) / F.lit(step)).cast("bigint"), "_fire")
     fires = fired.select("uid", "_start",
                          F.when(F.col("_fire").isNull(), "final").otherwise("fire").alias("kind"),
-                         F.col("_fire.msg_id").alias("emit_msg_id"), F.col("_on_time").alias("total_money"))
+                         WM.arrival_id(F.col("_fire")).alias("emit_msg_id"), F.col("_on_time").alias("total_money"))
     late = tagged.where(F.col("tag") == "late")
     block = F.floor(F.unix_micros("arrival_ts") / F.lit(HOUR_US))
     late = scan.running(late, ["uid", "_start"], ["arrival_ts", "msg_id"], block, F.col("_m"), "sum", "_late_sum")
