@@ -134,9 +134,10 @@ def with_load_id(raw: DataFrame) -> DataFrame:
 def append_load(df: DataFrame, path: str) -> None:
     """Write readings (carrying ``load_id``) to bronze, replacing only the loads they hold.
 
-    Loads are clustered by ``load_id`` before the write so that each load lands in few files.
+    Each input task writes the loads it holds directly, with no shuffle, so an hour holding a
+    large share of the readings is still written by many tasks.
     """
-    (df.repartition("load_id").write.mode("overwrite")
+    (df.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("load_id").parquet(path))
 

@@ -38,6 +38,10 @@ def _key_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     return left.join(right, list(keys), "left")
 
 
+def _window(keys: Sequence[str]):
+    return Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
+
+
 def _combine(how: str, carry: Column, local: Column) -> Column:
     if how == "sum":
         return F.when(carry.isNull(), local).when(local.isNull(), carry).otherwise(carry + local)
@@ -69,7 +73,8 @@ def running_many(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
                 .withColumn(f"_l{i}", _AGGS[how](f"_v{i}").over(inside.rowsBetween(Window.unboundedPreceding, end))))
     per_block = data.groupBy(*keys, BLOCK).agg(
         *[_AGGS[how](f"_v{i}").alias(f"_b{i}") for i, (_, how, _, _) in enumerate(specs)])
-    before = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    # one row per block: the prefix over blocks is small even for a key with most of the rows
+    before = _window(keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_block.select(*keys, BLOCK, *[
         (F.sum(f"_b{i}") if how == "count" else _AGGS[how](f"_b{i}")).over(before).alias(f"_c{i}")
         for i, (_, how, _, _) in enumerate(specs)])

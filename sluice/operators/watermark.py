@@ -17,9 +17,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluice.operators import scan
+
 
 ID_OFFSET = 1 << 63
 ID_SPAN = 10 ** 20
@@ -43,6 +45,9 @@ def arrival_id(key: Column) -> Column:
     return (F.pmod(key, _dec(ID_SPAN)) - _dec(ID_OFFSET)).cast("bigint")
 
 
+GRID_BLOCK = 4096
+
+
 def passage(df: DataFrame, time_ms: str, arrival: Column, delay_ms: int, step_ms: int,
             needed: DataFrame) -> DataFrame:
     """Table ``(grid, first_arrival)``: for every grid index ``g`` in ``needed`` (a column named
@@ -50,9 +55,9 @@ def passage(df: DataFrame, time_ms: str, arrival: Column, delay_ms: int, step_ms
     NULL when no row gets there.
 
     Rows are pre-aggregated per grid cell; the cells and the needed grid points are then merged
-    in one descending running minimum (a RANGE frame, so a cell counts for the grid point equal
-    to it). Only cells and grid points that occur are materialised, never the empty stretches
-    between them.
+    in one descending running minimum (a cell sorts before a needed point of the same index, so
+    it counts for it). The running minimum is itself a two-level block scan, so no single task
+    orders the whole table, and only cells and grid points that occur are materialised.
     """
     cell = F.floor((F.col(time_ms) - F.lit(delay_ms)) / F.lit(step_ms)).cast("bigint")
     cells = (df.where(F.col(time_ms).isNotNull())
@@ -62,9 +67,11 @@ def passage(df: DataFrame, time_ms: str, arrival: Column, delay_ms: int, step_ms
     queries = (needed.select(F.col("grid").cast("bigint").alias("grid")).distinct()
                .withColumn("_first", F.lit(None).cast(cells.schema["_first"].dataType))
                .withColumn("_q", F.lit(True)))
-    down = Window.orderBy(F.col("grid").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    merged = cells.unionByName(queries).withColumn("first_arrival", F.min("_first").over(down))
-    return merged.where("_q").select("grid", "first_arrival")
+    merged = cells.unionByName(queries)
+    block = -F.floor(F.col("grid") / F.lit(GRID_BLOCK))
+    scanned = scan.running(merged, [], [F.col("grid").desc(), F.col("_q").asc()], block, F.col("_first"), "min",
+                           "first_arrival")
+    return scanned.where("_q").select("grid", "first_arrival")
 
 
 def passed_before(rows: DataFrame, table: DataFrame, grid_index: Column, arrival: Column, name: str) -> DataFrame:
