@@ -42,3 +42,49 @@ def running_sum_stream(df: DataFrame, key: str, order: str, value: str) -> DataF
 def process_keyed(df: DataFrame, key: str, processor, schema: str, time_mode: str = "None") -> DataFrame:
     """Run a user ``StatefulProcessor`` (value, list and map state, timers) per key."""
     return df.groupBy(key).transformWithStateInPandas(processor, schema, "append", time_mode)
+
+
+def timer_totals_stream(orders: DataFrame, span_seconds: int = 5) -> DataFrame:
+    """Per-user spans opened by an order and closed by a timer ``span_seconds`` later, on a stream
+    of valid orders (``uid, msg_id, arrival_ts, money``).
+
+    Each order emits a ``row`` with its span's running total. A span's timer emits ``timer`` with
+    the final total when the watermark on arrival time passes the span's end; an order arriving
+    at or after the end within the same micro-batch closes the span first. State per user: the
+    open span's start and total.
+    """
+    span_us = span_seconds * 1_000_000
+    out_schema = ("uid long, span_start timestamp, kind string, msg_id long, emit_ts timestamp, "
+                  "total_money long")
+    state_schema = "start_us long, total long"
+
+    def emit(uid, start_us, kind, msg_id, emit_ts, total):
+        return {"uid": uid, "span_start": pd.Timestamp(start_us, unit="us"), "kind": kind, "msg_id": msg_id,
+                "emit_ts": emit_ts, "total_money": total}
+
+    def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        uid = int(key[0])
+        out = []
+        if state.hasTimedOut:
+            start, total = state.get
+            out.append(emit(uid, start, "timer", None, pd.Timestamp(start + span_us, unit="us"), total))
+            state.remove()
+            yield pd.DataFrame(out, columns=["uid", "span_start", "kind", "msg_id", "emit_ts", "total_money"])
+            return
+        start, total = state.get if state.exists else (None, 0)
+        rows = pd.concat(list(pdfs)).sort_values(["arrival_ts", "msg_id"])
+        for r in rows.itertuples(index=False):
+            t = pd.Timestamp(r.arrival_ts)
+            t_us = (t.tz_localize(None) if t.tzinfo else t).value // 1000
+            if start is None or t_us >= start + span_us:
+                if start is not None:
+                    out.append(emit(uid, start, "timer", None, pd.Timestamp(start + span_us, unit="us"), total))
+                start, total = t_us, 0
+            total += 0 if pd.isna(r.money) else int(r.money)
+            out.append(emit(uid, start, "row", int(r.msg_id), t.tz_localize(None) if t.tzinfo else t, total))
+        state.update((start, total))
+        state.setTimeoutTimestamp((start + span_us) // 1000)
+        yield pd.DataFrame(out, columns=["uid", "span_start", "kind", "msg_id", "emit_ts", "total_money"])
+
+    return (orders.withWatermark("arrival_ts", "0 seconds").groupBy("uid")
+            .applyInPandasWithState(step, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout))
