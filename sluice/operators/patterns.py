@@ -129,53 +129,31 @@ def followed_by(events: DataFrame, key: str, ts: str, tiebreak: str, first: Colu
                 within_us: int) -> tuple[DataFrame, DataFrame]:
     """``first`` followed by ``second`` within the bound, other events allowed in between.
 
-    Each ``first`` looks up the next ``second`` after it (a reverse prefix minimum). Without one
-    inside the bound it times out at its time + within. Among the other firsts sharing one
-    second, the earliest matches and the rest are discarded. Returns (matches, timeouts):
+    Each ``first`` looks up the next ``second`` after it (a reverse prefix minimum over an exact
+    decimal encoding of ``(ts, tiebreak)``, which hash aggregation can carry). Without one inside
+    the bound it times out at its time + within. Among the other firsts sharing one second, the
+    earliest matches and the rest are discarded. Returns (matches, timeouts):
     ``key, first_<tiebreak>, second_<tiebreak>, first_ts, second_ts`` and
     ``key, first_<tiebreak>, first_ts, timeout_ts``.
     """
-    e = events.withColumn("_first", F.coalesce(first, F.lit(False))).withColumn(
-        "_second", F.coalesce(second, F.lit(False)))
-    nxt = F.when(F.col("_second"), F.struct(F.col(ts).alias("t"), F.col(tiebreak).alias("i")))
+    from sluice.operators.watermark import arrival_id, arrival_key, arrival_micros
+
+    e = (events.withColumn("_first", F.coalesce(first, F.lit(False)))
+         .withColumn("_second", F.coalesce(second, F.lit(False)))
+         .withColumn("_order", arrival_key(ts, tiebreak)))
     rev_block = -F.floor(F.unix_micros(ts) / F.lit(DAY_US))
-    e = scan.running(e, [key], [F.col(ts).desc(), F.col(tiebreak).desc()], rev_block, nxt, "min", "_next",
-                     inclusive=False)
-    firsts = e.where("_first").select(key, tiebreak, ts, "_next")
-    inside = F.col("_next").isNotNull() & (
-        (F.unix_micros("_next.t") - F.unix_micros(ts)) < F.lit(within_us))
+    e = scan.running(e, [key], [F.col(ts).desc(), F.col(tiebreak).desc()], rev_block,
+                     F.when(F.col("_second"), F.col("_order")), "min", "_next", inclusive=False)
+    firsts = e.where("_first").select(key, tiebreak, ts, "_order", "_next")
+    next_us = arrival_micros(F.col("_next"))
+    inside = F.col("_next").isNotNull() & ((next_us - F.unix_micros(ts)) < F.lit(within_us))
     timeouts = firsts.where(~inside).select(key, F.col(tiebreak).alias(f"first_{tiebreak}"),
                                             F.col(ts).alias("first_ts"),
-                                            (F.col(ts) + F.expr(f"make_dt_interval(0, 0, 0, {within_us / 1e6})"))
-                                            .alias("timeout_ts"))
+                                            F.timestamp_micros(F.unix_micros(ts) + F.lit(within_us)).alias("timeout_ts"))
     matches = (firsts.where(inside)
-               .groupBy(key, "_next")
-               .agg(F.min(F.struct(F.col(ts).alias("t"), F.col(tiebreak).alias("i"))).alias("_win"))
-               .select(key, F.col("_win.i").alias(f"first_{tiebreak}"), F.col("_next.i").alias(f"second_{tiebreak}"),
-                       F.col("_win.t").alias("first_ts"), F.col("_next.t").alias("second_ts")))
+               .groupBy(key, "_next").agg(F.min("_order").alias("_win"))
+               .select(key, arrival_id(F.col("_win")).alias(f"first_{tiebreak}"),
+                       arrival_id(F.col("_next")).alias(f"second_{tiebreak}"),
+                       F.timestamp_micros(arrival_micros(F.col("_win"))).alias("first_ts"),
+                       F.timestamp_micros(next_us).alias("second_ts")))
     return matches, timeouts
-
-
-def cloned_sightings(df: DataFrame, key: str, time: str, place: str, arrival: Column, within: int) -> DataFrame:
-    """Flag rows for which an earlier-arriving row has the same ``key``, another ``place`` and a
-    ``time`` at most ``within`` away (either direction). Adds boolean ``flagged``.
-
-    No pairs are formed. Rows are summarised per (key, time unit, place) by their earliest
-    arrival; each summary is offered to the ``2 * within + 1`` time units it covers; per
-    (key, time unit) the two earliest arrivals at distinct places are kept. A row is flagged
-    when the earliest arrival at a place other than its own came before it. A hot key is
-    spread over its time units, and each group holds at most one entry per place.
-    """
-    rows = df.withColumn("_arr", arrival)
-    per_place = (rows.groupBy(key, time, place).agg(F.min("_arr").alias("_first")))
-    offered = per_place.select(key, place, "_first",
-                               F.explode(F.sequence(F.col(time) - F.lit(within), F.col(time) + F.lit(within)))
-                               .alias("_at"))
-    best = (offered.groupBy(key, "_at", place).agg(F.min("_first").alias("_first"))
-            .groupBy(key, "_at")
-            .agg(F.slice(F.array_sort(F.collect_list(F.struct(F.col("_first").alias("a"), F.col(place).alias("p")))),
-                         1, 2).alias("_top")))
-    j = rows.join(best.withColumnRenamed("_at", time), [key, time], "left")
-    other = F.filter(F.col("_top"), lambda e: e["p"] != F.col(place))
-    first_other = F.get(other, 0)["a"]
-    return j.withColumn("flagged", F.coalesce(first_other < F.col("_arr"), F.lit(False))).drop("_top", "_arr")

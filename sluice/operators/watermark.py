@@ -40,6 +40,11 @@ def _dec(n: int) -> Column:
     return F.expr(f"CAST('{n}' AS DECIMAL(38,0))")
 
 
+def arrival_micros(key: Column) -> Column:
+    """The time part (epoch microseconds) of an :func:`arrival_key`."""
+    return F.floor(key / _dec(ID_SPAN)).cast("bigint")
+
+
 def arrival_id(key: Column) -> Column:
     """The row id part of an :func:`arrival_key`."""
     return (F.pmod(key, _dec(ID_SPAN)) - _dec(ID_OFFSET)).cast("bigint")
