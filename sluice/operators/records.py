@@ -110,13 +110,19 @@ def expand_owner_items(df: DataFrame, line: str, separator: str, joiner: str,
                     F.concat(F.col("_owner"), F.lit(joiner), F.col("_item")).alias("pair")))
 
 
-def route(df: DataFrame, tag: Column, name: str = "route") -> dict[str, DataFrame]:
-    """Tag every row and derive one side output per tag value; ``main`` keeps every row."""
+def route(df: DataFrame, tag: Column, values: Sequence[str], name: str = "route") -> dict[str, DataFrame]:
+    """Tag every row and derive one side output per tag value. ``main`` keeps every row (tagged);
+    each side output holds exactly the rows carrying its tag. Writing them in one pass is a
+    ``partitionBy(name)`` write of ``main``."""
     tagged = df.withColumn(name, tag)
-    return {"main": tagged, "tagged": tagged}
+    outputs = {"main": tagged}
+    for value in values:
+        outputs[value] = side_output(tagged, name, value)
+    return outputs
 
 
 def side_output(tagged: DataFrame, name: str, value: str) -> DataFrame:
+    """The rows of a tagged frame that carry one tag value."""
     return tagged.where(F.col(name) == value)
 
 

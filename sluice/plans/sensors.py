@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sluice.operators import layers as L
 from sluice.operators import scan
 from sluice.operators import windows as W
+from sluice.operators.records import route
 from sluice.session import use_utc, work_dir
 from sluice.sources.tables import read_table
 
@@ -253,10 +254,11 @@ def sensor_route_even_odd(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Tag readings even or odd by value, write both side outputs, return the main output."""
     r = readings(spark, data_dir).select("seq", "id", "vc")
     tag = F.when(F.col("vc").isNull(), None).when(F.pmod(F.col("vc"), F.lit(2)) == 0, "even").otherwise("odd")
-    tagged = r.withColumn("route", tag)
+    outputs = route(r, tag, ["even", "odd"])
     out_dir = out_dir or work_dir(spark, "routes")
-    tagged.where(F.col("route").isNotNull()).write.mode("overwrite").partitionBy("route").parquet(out_dir)
-    return tagged
+    # both side outputs in one pass: one folder per tag
+    outputs["main"].where(F.col("route").isNotNull()).write.mode("overwrite").partitionBy("route").parquet(out_dir)
+    return outputs["main"]
 
 
 def synthetic_readings(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
