@@ -16,6 +16,7 @@ from sluice.operators import scan
 from sluice.operators import watermark as WM
 from sluice.operators.records import encode_json
 from sluice.plans import messages as M
+from sluice.plans.messages import ORDERS_DECODED_SQL, VALID_ORDERS_SQL, VALID_PAYS_SQL
 from sluice.session import stage, use_utc, work_dir
 from sluice.sources.tables import read_table
 
@@ -223,7 +224,6 @@ def order_pay_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- reference SQL (DuckDB dialect); the watermark is written as a plain running maximum ------
 
-from sluice.plans.messages import ORDERS_DECODED_SQL, PAYS_DECODED_SQL, VALID_ORDERS_SQL, VALID_PAYS_SQL  # noqa: E402
 
 _WM = f"""
 SELECT *, coalesce(money, 0) AS m, floor(ts_ms / 5000) * 5000 AS s,

@@ -10,6 +10,7 @@ from sluice.functions.time import parse_strict
 from sluice.operators import patterns as P
 from sluice.operators.records import filter_contains
 from sluice.plans import messages as M
+from sluice.plans.messages import PAYS_DECODED_SQL, VALID_PAYS_SQL
 from sluice.session import stage, use_utc, work_dir
 from sluice.sources.tables import read_table
 
@@ -113,7 +114,6 @@ def daily_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- reference SQL (DuckDB dialect), written from the definitions -----------------------------
 
-from sluice.plans.messages import PAYS_DECODED_SQL, VALID_PAYS_SQL  # noqa: E402
 
 _LOGINS = """
 SELECT event_id, user_id, status,

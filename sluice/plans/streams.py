@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.plans import messages as M
-from sluice.plans.traffic import DIM_COLUMNS, current_monitors
+from sluice.plans.cdc import CDC_CURRENT_SQL
+from sluice.plans.traffic import DIM_COLUMNS, ENRICH_STATIC_SQL, current_monitors
 from sluice.session import use_utc, work_dir
 from sluice.sources.tables import stream_table
 from sluice.streaming import jobs as J
@@ -117,5 +118,5 @@ PAGE_SUCCESS_SQL = "SELECT visit_id, ts, user_id, page, action FROM page_visits
 
 # Once caught up, the mirror equals the current rows of the feed, and enrichment against a
 # dimension that did not change during the run equals the static lookup.
-from sluice.plans.cdc import CDC_CURRENT_SQL as CDC_MIRROR_SQL  # noqa: E402
-from sluice.plans.traffic import ENRICH_STATIC_SQL as ENRICH_SQL  # noqa: E402
+CDC_MIRROR_SQL = CDC_CURRENT_SQL
+ENRICH_SQL = ENRICH_STATIC_SQL

@@ -16,6 +16,7 @@ from sluice.operators import patterns as P
 from sluice.operators import watermark as WM
 from sluice.operators.aggregates import skew_safe_count
 from sluice.plans import messages as M
+from sluice.plans.messages import SIGHTINGS_DECODED_SQL, VALID_SIGHTINGS_SQL
 from sluice.session import stage, use_utc, work_dir
 from sluice.sources.tables import read_table
 
@@ -174,7 +175,6 @@ def traffic_daily_violation_summary(spark: SparkSession, data_dir: str) -> DataF
 
 # --- reference SQL (DuckDB dialect), written from the definitions -----------------------------
 
-from sluice.plans.messages import SIGHTINGS_DECODED_SQL, VALID_SIGHTINGS_SQL  # noqa: E402
 
 _CURRENT_MONITORS = """
 SELECT * EXCLUDE (rk) FROM (

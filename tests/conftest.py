@@ -1,12 +1,6 @@
-import os
-import sys
-
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
-
-from sluice.session import build_session  # noqa: E402
+from sluice.session import build_session
 
 
 @pytest.fixture(scope="session")
@@ -18,4 +12,6 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root():
+    import os
+
     return os.environ["TEST_DATA_DIR"]
