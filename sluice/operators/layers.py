@@ -134,10 +134,11 @@ def with_load_id(raw: DataFrame) -> DataFrame:
 def append_load(df: DataFrame, path: str) -> None:
     """Write readings (carrying ``load_id``) to bronze, replacing only the loads they hold.
 
-    Each input task writes the loads it holds directly, with no shuffle, so an hour holding a
-    large share of the readings is still written by many tasks.
+    The rows are rebalanced by ``load_id`` (the ``REBALANCE`` hint): each load lands in few files,
+    and adaptive execution splits a load holding a large share of the readings over several
+    tasks and merges small ones.
     """
-    (df.write.mode("overwrite")
+    (df.hint("rebalance", "load_id").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("load_id").parquet(path))
 

@@ -150,7 +150,7 @@ def sensor_layers_job(spark: SparkSession, data_dir: str, root: str | None = Non
                                   f"`{names['gold']}`.alerts")
 
     raw = L.with_load_id(readings(spark, data_dir))
-    (raw.select("seq", "ingest_ts", "id", "ts", "vc", "load_id")
+    (raw.select("seq", "ingest_ts", "id", "ts", "vc", "load_id").hint("rebalance", "load_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(bronze_t))
     bronze = spark.table(bronze_t)
     silver = L.clean_readings(bronze)
