@@ -125,3 +125,20 @@ def running_profile(df: DataFrame, key: str, ts: str, tiebreak: str, item: str,
     recent = [F.col(f"m{o}_{item}") for o in range(history - 1, 0, -1)] + [F.col(item)]
     return out.withColumn("recent", F.filter(F.array(*recent), lambda x: x.isNotNull())) \
         .drop(*[f"m{o}_{item}" for o in range(1, history)])
+
+
+def with_event_time(df: DataFrame, time_expr: Column, delay: str | None = None, name: str = "event_time") -> DataFrame:
+    """Derive the event-time column and, on a stream, declare a watermark ``delay`` behind the
+    greatest event time seen (``withWatermark``)."""
+    out = df.withColumn(name, time_expr)
+    if delay is not None and df.isStreaming:
+        out = out.withWatermark(name, delay)
+    return out
+
+
+def with_ingest_time(df: DataFrame, name: str = "ingest_ts") -> DataFrame:
+    """Stamp processing time as a column unless the rows already carry it, so processing-time
+    windows become ordinary windows over a recorded, replayable column."""
+    if name in df.columns:
+        return df
+    return df.withColumn(name, F.current_timestamp())

@@ -127,3 +127,16 @@ def test_custom_sequence_source(spark):
     register_sequence_source(spark)
     df = spark.read.format("sluice_sequence").option("rows", 10).option("partitions", 3).load()
     assert sorted(r.id for r in df.collect()) == list(range(10))
+
+
+def test_event_and_ingest_time_helpers(spark):
+    from sluice.operators.windows import tumble, with_event_time, with_ingest_time
+
+    df = spark.createDataFrame([("a", 1000), ("a", 4000), ("a", 6000)], "k string, ms long")
+    timed = with_event_time(df, F.timestamp_millis("ms"), "3 seconds")
+    out = sorted((r.window_start.second, r.n) for r in tumble(timed, ["k"], "event_time", "5 seconds",
+                                                             [F.count("*").alias("n")]).collect())
+    assert out == [(0, 2), (5, 1)]
+    assert "ingest_ts" in with_ingest_time(df).columns
+    stamped = df.withColumn("ingest_ts", F.lit(None).cast("timestamp"))
+    assert with_ingest_time(stamped).where("ingest_ts IS NULL").count() == 3
