@@ -18,8 +18,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     """
     df = spark.read.parquet(table_path(data_dir, name))
     if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        try:
+            cores = spark.sparkContext.defaultParallelism
+            splits = df.rdd.getNumPartitions()
+        except Exception:  # sessions without RDD access (Spark Connect) keep the scan as is
+            return df
+        if splits < cores:
             df = df.repartition(cores)
     return df
 
