@@ -167,7 +167,8 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_col: str = "d
     near_pairs = stage(spark, possible(near_pairs), "pairs")
     ends = hub_pairs.unionByName(near_pairs)
     ends = ends.select(F.col("a").alias("doc_id")).union(ends.select("b")).distinct()
-    sets = stage(spark, texts.join(ends, "doc_id", "left_semi").mapInArrow(
+    # one way at every size: the texts move to the ids, and only the ids are held in memory
+    sets = stage(spark, texts.join(ends.hint("shuffle_hash"), "doc_id", "left_semi").mapInArrow(
         _set_batches, "doc_id bigint, shingles array<bigint>"), "shingles")
     links = stage(spark, _confirmed(hub_pairs, sets, percent), "links")
     known = connected_components(spark, links)
