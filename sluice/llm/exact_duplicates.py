@@ -62,12 +62,13 @@ def screen(incoming: DataFrame, filters: DataFrame, buckets: int) -> DataFrame:
         _screen, "digest binary")
 
 
-def _same_bytes(docs: DataFrame, digests: DataFrame, text_col: str) -> DataFrame:
-    """Of ``digests``, those whose documents all have the same normalised text, byte by byte.
-    Grouping on the text itself merges copies before the shuffle."""
-    text = _normal(F.col(text_col))
-    texts = docs.select(F.unhex(F.sha2(text, 256)).alias("digest"), text.alias("text"))
-    return (texts.join(digests, "digest", "left_semi").groupBy("digest", "text").count()
+def _same_bytes(docs: DataFrame, found: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Of the digests in ``found`` (``digest``, ``doc_id``), those whose documents have the same normalised
+    text, byte by byte. Each side of a match sends one document, so a group's size does not matter. The texts
+    move to the ids by one plan at every size."""
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    texts = texts.join(found.hint("shuffle_hash"), "doc_id").select("digest", _normal(F.col("text")).alias("text"))
+    return (texts.where(F.col("digest") == F.unhex(F.sha2("text", 256))).groupBy("digest", "text").count()
             .groupBy("digest").count().where("count = 1").select("digest"))
 
 
@@ -83,7 +84,7 @@ def duplicate_groups(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id
     3. positives are joined with the snapshot exactly, and their texts are compared byte by byte.
 
     Rows that repeat an id count separately in ``group_size`` and share its decision. A row without id
-    stays only if its whole group has none. An empty table gives an empty result.
+    stays only if its whole group has none, and is compared by digest alone. An empty table gives an empty result.
     """
     rows = stage(spark, digest_rows(docs, id_col, text_col).withColumn(
         "old", F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0), "digests")
@@ -91,8 +92,9 @@ def duplicate_groups(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id
     batch = stage(spark, distinct_digests(rows.where("not old")), "batch")
     buckets = 1 + snapshot.count() // BUCKET_KEYS
     positives = screen(batch, build_filters(snapshot, buckets), buckets)
-    shared = stage(spark, positives.join(snapshot, "digest", "left_semi"), "positives")
-    shared = stage(spark, _same_bytes(docs, shared, text_col), "shared")
+    matches = batch.join(positives, "digest", "left_semi").join(snapshot.select("digest", F.col("best").alias("old")), "digest")
+    matches = matches.select("digest", F.explode(F.array(-F.col("best.minus_id"), -F.col("old.minus_id"))).alias("doc_id"))
+    shared = stage(spark, _same_bytes(docs, stage(spark, matches, "matches"), id_col, text_col), "shared")
     known = batch.join(shared, "digest", "left_semi").select(
         "digest", F.col("copies").alias("more"), F.col("best").alias("other"))
     merged = snapshot.join(known, "digest", "left").select(
