@@ -133,7 +133,8 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, id_col: str = "doc_i
     shared = positions.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a <> b")
     wanted = (positions.join(shared.select("key"), "key", "left_semi")
               .groupBy("doc_id").agg(F.collect_set("at").alias("wanted")))
-    suffixes = texts.join(wanted, "doc_id").mapInArrow(_suffixes, _SUFFIX)
+    # one way at every size: the texts move to the positions, and only those are held in memory
+    suffixes = texts.join(wanted.hint("shuffle_hash"), "doc_id").mapInArrow(_suffixes, _SUFFIX)
     ordered = suffixes.repartitionByRange("key", "after", "doc_id").sortWithinPartitions("key", "after", "doc_id")
     found = ordered.mapInArrow(_matches, "doc_id bigint, start_word int, end_word int, other_id bigint")
     found = found.groupBy("doc_id", "start_word", "end_word").agg(F.min("other_id").alias("other_id"))
