@@ -131,7 +131,8 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, id_col: str = "doc_i
     texts = texts.where("doc_id is not null")
     positions = stage(spark, texts.mapInArrow(_positions, "key bigint, doc_id bigint, at int"), "positions")
     shared = positions.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a <> b")
-    wanted = (positions.join(shared.select("key"), "key", "left_semi")
+    shared = stage(spark, shared.select("key"), "grams")  # read anew, so that Spark can split a frequent key's join
+    wanted = (positions.join(shared, "key", "left_semi")
               .groupBy("doc_id").agg(F.collect_set("at").alias("wanted")))
     # one way at every size: the texts move to the positions, and only those are held in memory
     suffixes = texts.join(wanted.hint("shuffle_hash"), "doc_id").mapInArrow(_suffixes, _SUFFIX)
