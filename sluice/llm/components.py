@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from sluice.session import stage
 
 
-def _with_least(edges: DataFrame) -> DataFrame:
-    """Each edge (u, v) with ``m``, the smallest v of its u. A minimum per node is pre-aggregated
-    and joined back, so a node with very many links is never gathered in one task."""
-    return edges.join(edges.groupBy("u").agg(F.min("v").alias("m")), "u")
+def _with_least(spark: SparkSession, edges: DataFrame) -> DataFrame:
+    """Each edge (u, v) with ``m``, the smallest v of its u. The minimum per node is pre-aggregated and
+    written before it is joined back, so that Spark can split the join of a node with very many links."""
+    return edges.join(stage(spark, edges.groupBy("u").agg(F.min("v").alias("m")), "least"), "u")
 
 
 def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
@@ -26,9 +26,9 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
     seen = None
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = (_with_least(both).where("v > u")
-                 .select(F.col("v").alias("u"), F.least("m", "u").alias("v")).distinct())
-        least = _with_least(large)
+        large = stage(spark, _with_least(spark, both).where("v > u").select(
+            F.col("v").alias("u"), F.least("m", "u").alias("v")).distinct(), "links")
+        least = _with_least(spark, large)
         small = (least.select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .unionByName(least.select("u", F.col("m").alias("v"))).where("u <> v").distinct())
         edges = stage(spark, small, "links")

@@ -161,6 +161,7 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_col: str = "d
     hubs = (members.join(central, "a").groupBy("region")
             .agg(F.max(F.struct("votes", (-F.col("a")).alias("hub"))).alias("top"))
             .select("region", (-F.col("top.hub")).alias("hub")))
+    hubs = stage(spark, hubs, "hubs")  # read anew, so that Spark can split a large region's join
     hub_pairs = members.join(hubs, "region").select(F.least("a", "hub").alias("a"), F.greatest("a", "hub").alias("b"))
     near_pairs = found.where("region is null").select("a", "b")
     hub_pairs = stage(spark, possible(hub_pairs), "pairs")
