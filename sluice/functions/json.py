@@ -11,13 +11,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
-DIGITS = r"^[0-9]+$"
-NUMERIC_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DIGITS = r"^[0-9]+\z"
+NUMERIC_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def parse(text: Column) -> Column:
-    """VARIANT of a JSON document, NULL when the text is not valid JSON."""
-    return F.call_function("try_parse_json", text)
+    """VARIANT of a JSON document, NULL when the text is not one valid JSON value.
+
+    The parser stops after the first value, so the text is parsed as the first element of an array that a
+    sentinel closes: anything after the value breaks the array or moves the sentinel."""
+    return F.call_function("try_parse_json", F.concat(F.lit("["), text, F.lit("\n,1]")))
+
+
+def only_value(parsed: Column) -> Column:
+    """The document itself, if nothing but white space follows it."""
+    second = F.call_function("try_variant_get", parsed, F.lit("$[1]"), F.lit("string"))
+    third = F.call_function("try_variant_get", parsed, F.lit("$[2]"))
+    return F.when((second == "1") & third.isNull(), F.call_function("try_variant_get", parsed, F.lit("$[0]")))
 
 
 def is_object(text: Column, doc: Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 def split_tokens(line: Column, separator: str) -> Column:
     """ARRAY<STRING> of tokens of ``line`` split on the literal ``separator``."""
     sep = re.escape(separator)
-    stripped = F.regexp_replace(line, f"({sep})+$", "")
+    stripped = F.regexp_replace(line, rf"(?:{sep})+\z", "")
     return (F.when(line.isNull(), F.lit(None).cast("array<string>"))
             .when(line == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
@@ -25,5 +25,5 @@ def split_tokens(line: Column, separator: str) -> Column:
 
 def split_runs(text: Column, separator: str = " ") -> Column:
     """Tokens of ``text`` trimmed of white space at both ends and split on runs of ``separator``."""
-    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
+    trimmed = F.regexp_replace(text, r"^\s+|\s+\z", "")
     return F.split(trimmed, f"(?:{re.escape(separator)})+", -1)

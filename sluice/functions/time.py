@@ -17,8 +17,15 @@ def epoch_ms(ts: Column) -> Column:
     return F.unix_millis(ts)
 
 
-def from_epoch_ms(ms: Column) -> Column:
-    return F.timestamp_millis(ms)
+#: The last millisecond of the year 9999; later times have no timestamp.
+LAST_MS = 253_402_300_799_999
+
+
+def from_epoch_ms(ms: Column | str) -> Column:
+    """TIMESTAMP of epoch milliseconds; NULL beyond the years that have one, so that a message with an absurd
+    time does not end a job."""
+    ms = F.col(ms) if isinstance(ms, str) else ms
+    return F.timestamp_millis(F.when(F.abs(ms) <= LAST_MS, ms).cast("bigint"))
 
 
 def utc_day_of_ms(ms: Column) -> Column:

@@ -1,8 +1,7 @@
 """Dimension enrichment and rule matching.
 
-Dimensions are reduced to their current version per key before any join. A dimension is
-broadcast only after its row count has been checked against a bound; beyond the bound the
-join falls back to an ordinary shuffle join, so nothing unbounded is ever broadcast.
+Dimensions are reduced to their current version per key before any join. Every join is a plain
+equi-join: Spark broadcasts a side whose measured size allows it and shuffles otherwise.
 """
 
 from __future__ import annotations
@@ -12,17 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``F.broadcast(dim)`` when ``dim`` has at most ``max_rows`` rows, else ``dim`` unchanged.
-
-    The count reads at most ``max_rows + 1`` rows (``limit`` stops the scan early)."""
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
-
 def latest_version(dim: DataFrame, key: str, version: str) -> DataFrame:
     """One row per key: the row with the greatest version (the last duplicate wins)."""
     others = [c for c in dim.columns if c not in (key,)]
@@ -30,12 +18,10 @@ def latest_version(dim: DataFrame, key: str, version: str) -> DataFrame:
     return dim.groupBy(key).agg(best.alias("_r")).select(key, *[F.col(f"_r.{c}").alias(c) for c in others])
 
 
-def enrich_static(df: DataFrame, dim: DataFrame, on: str, columns: Sequence[tuple[str, str]],
-                  max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def enrich_static(df: DataFrame, dim: DataFrame, on: str, columns: Sequence[tuple[str, str]]) -> DataFrame:
     """Left lookup of ``columns`` (dimension column, output name) in a dimension loaded once;
     a miss gives NULLs. Row count equals that of ``df`` (the dimension is unique on ``on``)."""
     d = dim.select(F.col(on).alias("_dim_key"), *[F.col(c).alias(a) for c, a in columns])
-    d = broadcast_if_small(d, max_rows)
     return df.join(d, df[on] == d["_dim_key"], "left").drop("_dim_key")
 
 
@@ -47,27 +33,27 @@ def rule_versions(rules: DataFrame, name: str, start: str) -> DataFrame:
     return rules.join(nxt, [name, start])
 
 
+#: Characters of a keyword's beginning that events are matched on before the whole keyword is.
+PREFIX = 3
+
+
 def match_rules(events: DataFrame, rules: DataFrame, text: str, ts: str, keyword: str = "keyword",
-                name: str = "rule", start: str = "valid_from", max_rows: int = 100_000) -> DataFrame:
+                name: str = "rule", start: str = "valid_from") -> DataFrame:
     """One row per (event, rule version in force at the event's time) whose keyword occurs in the
-    event's ``text`` (case-sensitive). A small rule set is broadcast and matched with
-    ``contains``; a large one is matched exactly by joining every substring of the text of a
-    keyword's length to the keyword (an equi-join, no pairwise comparison)."""
+    event's ``text`` (case-sensitive). Each event offers its distinct substrings of up to three characters,
+    which are joined with the beginnings of the keywords; the few matches are then tested in full."""
     versions = rule_versions(rules, name, start).where(F.col(keyword).isNotNull())
+    versions = versions.withColumn("_begin", F.substring(keyword, 1, PREFIX))
     live = events.where(F.col(text).isNotNull() & F.col(ts).isNotNull())
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))
+    parts = [F.transform(starts, _part(text, size)) for size in range(PREFIX + 1)]
+    offered = live.withColumn("_begin", F.explode(F.array_distinct(F.concat(*parts))))
     in_force = (F.col(ts) >= F.col(start)) & (F.col("valid_to").isNull() | (F.col(ts) < F.col("valid_to")))
-    n = versions.limit(max_rows + 1).count()
-    if n <= max_rows:
-        v = F.broadcast(versions)
-        return live.join(v, F.col(text).contains(F.col(keyword)) & in_force, "inner")
-    # The distinct keyword lengths are a short list of integers (at most the longest keyword).
-    lengths = sorted(r[0] for r in versions.select(F.length(keyword)).distinct().collect())
-    subs = (live.withColumn("_len", F.explode(F.array(*[F.lit(n) for n in lengths])))
-            .where(F.col("_len") <= F.length(text))
-            .withColumn("_i", F.explode(F.sequence(F.lit(1), F.length(text) - F.col("_len") + 1)))
-            .withColumn("_sub", F.substring(F.col(text), F.col("_i"), F.col("_len")))
-            .dropDuplicates([*events.columns, "_sub"]))
-    return subs.join(versions, (F.col("_sub") == F.col(keyword)) & in_force).drop("_len", "_i", "_sub")
+    return (offered.join(versions, "_begin").where(F.col(text).contains(F.col(keyword)) & in_force).drop("_begin"))
+
+
+def _part(text: str, size: int):
+    return lambda i: F.substring(F.col(text), i, F.lit(size))
 
 
 def lookup_with_default(df: DataFrame, value: Column, default) -> Column:

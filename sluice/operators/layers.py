@@ -143,6 +143,14 @@ def append_load(df: DataFrame, path: str) -> None:
      .partitionBy("load_id").parquet(path))
 
 
+BRONZE_SCHEMA = "seq bigint, ingest_ts timestamp, id string, ts bigint, vc int, load_id bigint"
+
+
+def read_bronze(spark: SparkSession, path: str) -> DataFrame:
+    """The bronze table with its declared types; ``load_id`` is BIGINT although it comes from folder names."""
+    return spark.read.schema(BRONZE_SCHEMA).parquet(path)
+
+
 def load_history(bronze: DataFrame) -> DataFrame:
     """Per load: rows and data files it added."""
     return (bronze.select("load_id", F.col("_metadata.file_path").alias("_file"))

@@ -15,11 +15,19 @@ from sluice.functions.time import parse_strict
 _READERS = {"string": J.json_string, "integer": J.json_integer, "number": J.json_number}
 
 
+def _first_key(values: Sequence[tuple[Column, Column]]) -> Column:
+    """The typed value of the first key that occurs; each entry is (raw value, typed value)."""
+    chosen = F.when(values[0][0].isNotNull(), values[0][1])
+    for raw, typed in values[1:]:
+        chosen = chosen.when(raw.isNotNull(), typed)
+    return chosen
+
+
 def decode_json(df: DataFrame, source: str, fields: Sequence[tuple[str, Sequence[str], str]],
                 required: Iterable[str], keep: Sequence[str] = (), valid: str = "valid") -> DataFrame:
     """Decode JSON text into typed columns.
 
-    ``fields`` lists ``(column, keys, kind)``: the first key holding a usable value wins and
+    ``fields`` lists ``(column, keys, kind)``: the first key that occurs wins, usable or not, and
     ``kind`` is ``string`` (JSON strings only), ``integer`` (JSON integers or digit strings,
     as BIGINT) or ``number`` (JSON numbers or numeric strings, as DOUBLE). A row is valid when
     the text is a JSON object and every ``required`` column is non-NULL; every decoded column of
@@ -32,14 +40,17 @@ def decode_json(df: DataFrame, source: str, fields: Sequence[tuple[str, Sequence
     keys = list(dict.fromkeys(k for _, ks, _ in fields for k in ks))
     alias = {k: f"_k{i}" for i, k in enumerate(keys)}
     text = F.col(source)
-    parsed = df.select(*keep, text.alias("_text"), J.parse(text).alias("_doc"))
+    # a repeated key does not spoil a message: its last value counts
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    parsed = df.select(*keep, text.alias("_text"), J.parse(text).alias("_parsed"))
+    parsed = parsed.select(*keep, "_text", J.only_value(F.col("_parsed")).alias("_doc"))
     fields_ = parsed.select(*keep, J.is_object(F.col("_text"), F.col("_doc")).alias("_obj"),
                             *[J.field(F.col("_doc"), k).alias(alias[k]) for k in keys])
     kinds = fields_.select(*keep, "_obj", *[F.col(a) for a in alias.values()],
                            *[J.kind(F.col(a)).alias(a + "_t") for a in alias.values()],
                            *[J.as_text(F.col(a)).alias(a + "_s") for a in alias.values()])
-    decoded = {name: F.coalesce(*[J.typed(F.col(alias[k]), F.col(alias[k] + "_t"), kind, F.col(alias[k] + "_s"))
-                                  for k in ks])
+    decoded = {name: _first_key([(F.col(alias[k]), J.typed(F.col(alias[k]), F.col(alias[k] + "_t"), kind,
+                                                           F.col(alias[k] + "_s"))) for k in ks])
                for name, ks, kind in fields}
     staged = kinds.select(*keep, "_obj", *[expr.alias(name) for name, expr in decoded.items()])
     ok = F.col("_obj")

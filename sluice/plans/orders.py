@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sluice.functions.time import from_epoch_ms
 from sluice.operators import scan
 from sluice.operators import watermark as WM
 from sluice.operators.records import encode_json
@@ -36,7 +37,7 @@ def _money() -> F.Column:
 def order_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order message decoded, with invalid ones also written to a quarantine folder."""
     use_utc(spark)
-    raw = read_table(spark, data_dir, "order_messages", spread=True)
+    raw = read_table(spark, data_dir, "order_messages")
     decoded = stage(spark, M.decode_orders(raw), "orders-decoded")
     M.quarantine(decoded, raw, work_dir(spark, "order-quarantine"))
     return decoded
@@ -60,8 +61,8 @@ def order_tumble_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     watermark passed their window are dropped."""
     c = _counted_tumbling(spark, data_dir)
     g = c.groupBy("uid", "_start").agg(F.count("*").alias("orders"), F.sum(_money()).alias("total_money"))
-    return g.select("uid", F.timestamp_millis("_start").alias("window_start"),
-                    F.timestamp_millis(F.col("_start") + WINDOW_MS).alias("window_end"), "orders", "total_money")
+    return g.select("uid", from_epoch_ms("_start").alias("window_start"),
+                    from_epoch_ms(F.col("_start") + WINDOW_MS).alias("window_end"), "orders", "total_money")
 
 
 def order_window_report(spark: SparkSession, data_dir: str, offset: str = "+08:00") -> DataFrame:
@@ -69,8 +70,8 @@ def order_window_report(spark: SparkSession, data_dir: str, offset: str = "+08:0
     c = _counted_tumbling(spark, data_dir)
     g = c.groupBy("uid", "_start").agg(F.sum(_money()).alias("total"))
     fmt = "yyyy-MM-dd HH:mm:ss"
-    start = F.timestamp_millis("_start")
-    end = F.timestamp_millis(F.col("_start") + WINDOW_MS)
+    start = from_epoch_ms("_start")
+    end = from_epoch_ms(F.col("_start") + WINDOW_MS)
     line = F.concat(F.date_format(F.from_utc_timestamp(start, offset), fmt), F.lit("->"),
                     F.date_format(F.from_utc_timestamp(end, offset), fmt), F.lit("->"),
                     F.col("uid").cast("string"), F.lit("-->"), F.col("total").cast("string"))
@@ -87,8 +88,8 @@ def order_hop_totals(spark: SparkSession, data_dir: str, size_ms: int = 60_000,
                        WM.needed_ends(o, F.col("_start") + size_ms, slide_ms))
     c = WM.counted_windows(o, table, F.col("_start") + size_ms, slide_ms, F.col("_arr")).where("counted")
     g = c.groupBy("uid", "_start").agg(F.count("*").alias("orders"), F.sum(_money()).alias("total_money"))
-    return g.select("uid", F.timestamp_millis("_start").alias("window_start"),
-                    F.timestamp_millis(F.col("_start") + size_ms).alias("window_end"), "orders", "total_money")
+    return g.select("uid", from_epoch_ms("_start").alias("window_start"),
+                    from_epoch_ms(F.col("_start") + size_ms).alias("window_end"), "orders", "total_money")
 
 
 def _tagged(spark: SparkSession, data_dir: str, lateness_ms: int) -> DataFrame:
@@ -105,7 +106,7 @@ def order_late_split(spark: SparkSession, data_dir: str, lateness_ms: int = 5000
                      side_dir: str | None = None) -> DataFrame:
     """Tag each order on_time, late or too_late; too-late orders also go to a side output."""
     tagged, _, _ = _tagged(spark, data_dir, lateness_ms)
-    out = tagged.select("msg_id", "uid", "ts_ms", F.timestamp_millis("_start").alias("window_start"), "tag")
+    out = tagged.select("msg_id", "uid", "ts_ms", from_epoch_ms("_start").alias("window_start"), "tag")
     out = stage(spark, out, "late-split")
     out.where(F.col("tag") == "too_late").write.mode("overwrite").parquet(side_dir or work_dir(spark, "too-late"))
     return out
@@ -133,8 +134,8 @@ def order_late_updates(spark: SparkSession, data_dir: str, lateness_ms: int = 10
     lates = late.select("uid", "_start", F.lit("late").alias("kind"), F.col("msg_id").alias("emit_msg_id"),
                         (F.coalesce(F.col("_on_time"), F.lit(0)) + F.col("_late_sum")).alias("total_money"))
     out = fires.unionByName(lates)
-    return out.select("uid", F.timestamp_millis("_start").alias("window_start"),
-                      F.timestamp_millis(F.col("_start") + WINDOW_MS).alias("window_end"), "kind", "emit_msg_id",
+    return out.select("uid", from_epoch_ms("_start").alias("window_start"),
+                      from_epoch_ms(F.col("_start") + WINDOW_MS).alias("window_end"), "kind", "emit_msg_id",
                       F.col("total_money").cast("bigint").alias("total_money"))
 
 
@@ -169,21 +170,19 @@ def timer_spans(o: DataFrame, span_us: int = SPAN_US) -> DataFrame:
     t = t.withColumn("_cut", F.when(F.col("_prev_t").isNull() | (F.col("_t") - F.col("_prev_t") >= span_us),
                                     F.col("_t")))
     t = scan.running(t, ["uid"], order, block, F.col("_cut"), "max", "_burst")
-    row = F.struct("_t", "msg_id", "arrival_ts", "_m")
-    bursts = t.groupBy("uid", "_burst").agg(F.array_sort(F.collect_list(row)).alias("_rows"))
-    out_type = "array<struct<msg_id:bigint,arrival_ts:timestamp,_m:bigint,start:bigint>>"
-    init = F.struct(F.lit(-1).cast("bigint").alias("end"), F.array().cast(out_type).alias("out"))
+    # only the arrival times of a burst are folded, and only span starts are kept from them
+    times = t.groupBy("uid", "_burst").agg(F.array_sort(F.collect_set("_t")).alias("_times"))
+    init = F.struct(F.lit(None).cast("bigint").alias("start"), F.array().cast("array<bigint>").alias("out"))
 
-    def step(acc, r):
-        opens = r["_t"] >= acc["end"]
-        start = F.when(opens, r["_t"]).otherwise(acc["end"] - F.lit(span_us))
-        entry = F.struct(r["msg_id"].alias("msg_id"), r["arrival_ts"].alias("arrival_ts"), r["_m"].alias("_m"),
-                         start.alias("start"))
-        return F.struct(F.when(opens, r["_t"] + F.lit(span_us)).otherwise(acc["end"]).alias("end"),
-                        F.array_append(acc["out"], entry).alias("out"))
+    def step(acc, time):
+        opens = acc["start"].isNull() | (time >= acc["start"] + F.lit(span_us))
+        return F.when(opens, F.struct(time.alias("start"), F.array_append(acc["out"], time).alias("out"))).otherwise(acc)
 
-    folded = bursts.select("uid", F.explode(F.aggregate("_rows", init, step)["out"]).alias("s"))
-    return folded.select("uid", "s.msg_id", "s.arrival_ts", "s._m", F.col("s.start").alias("_span"))
+    starts = times.select("uid", F.explode(F.aggregate("_times", init, step)["out"]).alias("_t"))
+    t = t.join(starts.withColumn("_opens", F.lit(True)), ["uid", "_t"], "left")
+    block = F.floor(F.col("_t") / F.lit(HOUR_US))
+    return scan.running(t, ["uid"], order, block, F.when(F.col("_opens"), F.col("_t")), "max", "_span").select(
+        "uid", "msg_id", "arrival_ts", "_m", "_span")
 
 
 def order_timer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,7 +214,7 @@ def order_pay_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and payment events, of different shapes, as one event stream (duplicates kept)."""
     o = M.orders(spark, data_dir).select(
         F.lit("order").alias("source"), "msg_id", F.col("uid").alias("user_id"),
-        F.timestamp_millis("ts_ms").alias("event_ts"), F.lit("order").alias("kind"), F.col("money").alias("amount"))
+        from_epoch_ms("ts_ms").alias("event_ts"), F.lit("order").alias("kind"), F.col("money").alias("amount"))
     p = M.pays(spark, data_dir).select(
         F.lit("pay").alias("source"), "msg_id", "user_id", F.col("ts").alias("event_ts"),
         F.col("type").alias("kind"), F.lit(None).cast("bigint").alias("amount"))

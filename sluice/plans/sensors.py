@@ -101,17 +101,17 @@ def sensor_bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
     path = _bronze(spark, data_dir)
     raw = L.with_load_id(readings(spark, data_dir))
     L.append_load(raw, path)  # a second write of the same loads replaces them
-    return spark.read.parquet(path).groupBy("load_id").agg(F.count("*").alias("rows_added"))
+    return L.read_bronze(spark, path).groupBy("load_id").agg(F.count("*").alias("rows_added"))
 
 
 def bronze_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load: rows and data files added to bronze."""
-    return L.load_history(spark.read.parquet(_bronze(spark, data_dir)))
+    return L.load_history(L.read_bronze(spark, _bronze(spark, data_dir)))
 
 
 def bronze_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per bronze data file, with per-load subtotals and a total."""
-    return L.file_stats(spark.read.parquet(_bronze(spark, data_dir)))
+    return L.file_stats(L.read_bronze(spark, _bronze(spark, data_dir)))
 
 
 AS_OF_LOAD = 2025110312
@@ -119,13 +119,13 @@ AS_OF_LOAD = 2025110312
 
 def bronze_as_of(spark: SparkSession, data_dir: str, as_of: int = AS_OF_LOAD) -> DataFrame:
     """Bronze as it stood after load ``as_of``."""
-    b = L.read_as_of(spark.read.parquet(_bronze(spark, data_dir)), as_of)
+    b = L.read_as_of(L.read_bronze(spark, _bronze(spark, data_dir)), as_of)
     return b.select("seq", "id", "ts", "vc", "load_id")
 
 
 def bronze_pruned_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings of sensor WS-000000 on 2025-11-03 UTC with vc >= 50; only seq, ts, vc are read."""
-    b = spark.read.parquet(_bronze(spark, data_dir))
+    b = L.read_bronze(spark, _bronze(spark, data_dir))
     pred = ((F.col("id") == "WS-000000") & (F.col("ts") >= 1762128000000) & (F.col("ts") < 1762214400000)
             & (F.col("vc") >= 50))
     return L.scan_pruned(b, ["seq", "ts", "vc"], pred)

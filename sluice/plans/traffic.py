@@ -37,7 +37,7 @@ def current_monitors(spark: SparkSession, data_dir: str) -> DataFrame:
 def sighting_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sighting message decoded; undecodable ones also go to a quarantine folder."""
     use_utc(spark)
-    raw = read_table(spark, data_dir, "car_sightings", spread=True)
+    raw = read_table(spark, data_dir, "car_sightings")
     decoded = stage(spark, M.decode_sightings(raw), "sightings-decoded")
     M.quarantine(decoded, raw, work_dir(spark, "sighting-quarantine"))
     return decoded
@@ -70,12 +70,14 @@ def _cloned(spark: SparkSession, data_dir: str, sightings: DataFrame | None = No
 
 
 def write_violations(spark: SparkSession, violations: DataFrame, path: str) -> DataFrame:
-    """Store violations with a generated id derived from the sighting and the kind, one partition
-    per kind; rewriting a kind replaces it, so a re-run never duplicates a violation. Returns the
-    stored violations of the kinds just written, read back from the table."""
+    """Append violations to the table under ``path``, one partition per kind. The generated id follows from
+    the sighting and the kind, and ids that the table holds are left out: it grows with every run on new
+    sightings, and a re-run adds nothing. Returns the whole table."""
     with_id = violations.withColumn("violation_id", F.concat_ws("-", F.col("violation"), F.col("msg_id")))
-    (with_id.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("violation").parquet(path))
+    with_id.limit(0).write.mode("append").partitionBy("violation").parquet(path)  # makes the folder
+    stored = spark.read.schema(with_id.schema).parquet(path).select("violation_id")
+    with_id.join(stored, "violation_id", "left_anti").select(with_id.columns).write.mode("append").partitionBy(
+        "violation").parquet(path)
     return spark.read.schema(with_id.schema).parquet(path)
 
 
@@ -164,7 +166,7 @@ def traffic_daily_violation_summary(spark: SparkSession, data_dir: str) -> DataF
     speeding = _speeding(spark, data_dir, s).select("msg_id", "car", "monitor_id", "action_time", "violation",
                                                      "area_id")
     v = cloned.unionByName(speeding)
-    v = v.join(E.broadcast_if_small(dims), "monitor_id", "left")
+    v = v.join(dims, "monitor_id", "left")
     v = v.select(utc_day_of_ms(F.col("action_time") * 1000).alias("day"),
                  F.coalesce(F.col("_dim_area"), F.col("area_id")).alias("area_id"), "violation", "car")
     return v.groupBy("day", "area_id").agg(

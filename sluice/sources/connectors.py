@@ -48,10 +48,12 @@ def upsert_jdbc(spark: SparkSession, df: DataFrame, url: str, table: str, keys:
                 staging: str, merge_sql: str, properties: dict | None = None) -> None:
     """Upsert into a keyed table: the last row per key goes to a staging table (a parallel JDBC
     write), then one ``MERGE`` statement, supplied for the target database's dialect, applies it."""
-    last_per_key(df, keys, order).write.format("jdbc").option("url", url).option("dbtable", staging) \
-        .mode("overwrite").save()
+    last_per_key(df, keys, order).write.jdbc(url, staging, mode="overwrite", properties=properties or {})
     jvm = spark.sparkContext._jvm
-    conn = jvm.java.sql.DriverManager.getConnection(url)
+    login = jvm.java.util.Properties()
+    for name, value in (properties or {}).items():
+        login.setProperty(name, value)
+    conn = jvm.java.sql.DriverManager.getConnection(url, login)
     try:
         stmt = conn.createStatement()
         stmt.executeUpdate(merge_sql)

@@ -4,28 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sluice.sources.schemas import SCHEMAS
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Batch read of ``<data_dir>/<name>.parquet``; Catalyst prunes columns and pushes filters.
-
-    With ``spread``, a scan that yields fewer splits than the session's parallelism (a small
-    file written as one row group) is spread round-robin over all cores before costly per-row
-    work such as JSON parsing. Large inputs already have many splits and are left alone.
-    """
-    df = spark.read.parquet(table_path(data_dir, name))
-    if spread:
-        try:
-            cores = spark.sparkContext.defaultParallelism
-            splits = df.rdd.getNumPartitions()
-        except Exception:  # sessions without RDD access (Spark Connect) keep the scan as is
-            return df
-        if splits < cores:
-            df = df.repartition(cores)
-    return df
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Batch read of ``<data_dir>/<name>.parquet``, a file or a folder of files, with the table's declared
+    schema; Catalyst prunes columns and pushes filters."""
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(table_path(data_dir, name))
 
 
 def parquet_view(spark: SparkSession, name: str, path: str) -> DataFrame:
@@ -36,16 +26,11 @@ def parquet_view(spark: SparkSession, name: str, path: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int = 1) -> DataFrame:
-    """A replayable file stream of the table's files, with the batch schema made explicit.
-
-    The watched folder is ``data_dir``; only files named like the table are picked up, and
-    new files dropped into the folder arrive as new micro-batches.
-    """
-    schema = spark.read.parquet(table_path(data_dir, name)).schema
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{name}.parquet*")
-            .option("maxFilesPerTrigger", max_files)
-            .parquet(data_dir))
+    """A replayable file stream of a table with a declared schema. The table may be one file or a folder of
+    files; new files in the folder arrive as new micro-batches."""
+    # a file stream takes a plain path for a folder; a pattern may match a file as well
+    pattern = table_path(data_dir, name).removesuffix("t") + "[t]"
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files).parquet(pattern)
 
 
 def stream_folder(spark: SparkSession, folder: str, schema, max_files: int = 1) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from sluice.operators import cdc as C
@@ -76,9 +76,11 @@ def batch_partitioned_writer(target: str, transform: Callable[[DataFrame, int],
     dynamic overwrite: a replayed batch replaces exactly its own output."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # a transform may look at the batch before it joins it
         out = transform(batch, batch_id).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
          .parquet(target))
+        batch.unpersist()
 
     return write
 
@@ -93,38 +95,38 @@ def fresh_lookup(load_dim: Callable[[], DataFrame], on: str, columns):
 
 
 class CachedDimension:
-    """A dimension kept in executor memory and reloaded once older than ``ttl_seconds``.
+    """Dimension rows of the keys that batches use, each reloaded once older than ``ttl_seconds``.
 
-    At most ``max_entries`` keys are held; sightings whose key is not among them are looked up in
-    the freshly read dimension instead, so every row is still enriched exactly.
+    At most ``max_entries`` keys are remembered, the last loaded ones first; keys beyond them are read from
+    the dimension with every batch, so every row is enriched whatever the bound. A key without a
+    dimension row is remembered as such.
     """
 
     def __init__(self, load_dim: Callable[[], DataFrame], on: str, ttl_seconds: float = 100.0,
                  max_entries: int = 1000, clock: Callable[[], float] = time.monotonic):
         self.load_dim, self.on, self.ttl, self.max_entries, self.clock = load_dim, on, ttl_seconds, max_entries, clock
-        self.cached: DataFrame | None = None
-        self.loaded_at = None
+        self.entries: dict[str, tuple[float, Row]] = {}
         self.loads = 0
 
-    def current(self) -> DataFrame:
+    def rows_for(self, batch: DataFrame) -> DataFrame:
+        """The dimension's rows for the keys of ``batch``, from the cache where it has them."""
         now = self.clock()
-        if self.cached is None or now - self.loaded_at > self.ttl:
-            if self.cached is not None:
-                self.cached.unpersist()
-            dim = self.load_dim()
-            self.cached = dim.orderBy(self.on).limit(self.max_entries).persist()
-            self.cached.count()
-            self.loaded_at = now
-            self.loads += 1
-        return self.cached
+        self.entries = {key: entry for key, entry in self.entries.items() if now - entry[0] <= self.ttl}
+        dim = self.load_dim()
+        known = batch.sparkSession.createDataFrame([row for _, row in self.entries.values()], dim.schema)
+        wanted = batch.select(self.on).where(F.col(self.on).isNotNull()).distinct()
+        missing = wanted.join(known.select(self.on), self.on, "left_anti")
+        fresh = missing.join(dim, self.on, "left").select(dim.columns)
+        found = fresh.limit(self.max_entries).collect()
+        if not found:
+            return known
+        self.loads += 1
+        loaded = {row[self.on]: (now, row) for row in found}
+        kept = list((loaded | {k: v for k, v in self.entries.items() if k not in loaded}).items())
+        self.entries = dict(kept[:self.max_entries])
+        return known.unionByName(fresh)
 
     def lookup(self, columns):
         def transform(batch: DataFrame, batch_id: int) -> DataFrame:
-            cached = self.current()
-            hit = E.enrich_static(batch, cached, self.on, columns)
-            names = [a for _, a in columns]
-            in_cache = batch.join(F.broadcast(cached.select(self.on)), self.on, "left_semi")
-            missed = batch.join(F.broadcast(cached.select(self.on)), self.on, "left_anti")
-            fresh = E.enrich_static(missed, self.load_dim(), self.on, columns)
-            return E.enrich_static(in_cache, cached, self.on, columns).unionByName(fresh).select(*hit.columns)
+            return E.enrich_static(batch, self.rows_for(batch), self.on, columns)
         return transform

@@ -21,19 +21,15 @@ def running_sum_stream(df: DataFrame, key: str, order: str, value: str) -> DataF
     state_schema = "total long, seen boolean"
 
     def step(k, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        total, seen = (state.get if state.exists else (0, False))
-        for pdf in pdfs:
-            pdf = pdf.sort_values(order)
-            vals = pdf[value]
-            running = []
-            for v in vals:
-                if pd.notna(v):
-                    total += int(v)
-                    seen = True
-                running.append(total if seen else None)
-            yield pd.DataFrame({key: pdf[key].astype(str), order: pdf[order].astype("int64"),
-                                value: vals.astype("Int64"), "running": pd.array(running, dtype="Int64")})
-        state.update((total, seen))
+        total, seen = state.get if state.exists else (0, False)
+        rows = pd.concat(list(pdfs)).sort_values(order)  # a micro-batch reaches a key in several parts
+        values = rows[value].astype("Int64")
+        running = values.fillna(0).cumsum() + total
+        known = values.notna().cummax() | seen
+        if len(rows):
+            state.update((int(running.iloc[-1]), bool(known.iloc[-1])))
+        yield pd.DataFrame({key: rows[key].astype(str), order: rows[order].astype("int64"), value: values,
+                            "running": running.where(known)})
 
     return df.groupBy(key).applyInPandasWithState(step, out_schema, state_schema, "append",
                                                   GroupStateTimeout.NoTimeout)

@@ -1,4 +1,4 @@
-"""Worked examples: small inputs with results derived by hand from each operator's definition."""
+"""Worked examples: inputs made up for these tests, with results derived by hand from each operator's definition."""
 
 import datetime as dt
 
@@ -12,130 +12,117 @@ from sluice.operators.records import parse_access_log, tokenize
 from sluice.plans import orders, security, traffic
 
 UTC = dt.timezone.utc
+EPOCH_S = 1_900_000_000  # a multiple of five seconds, so windows start at it
 
 
-def test_sensor_report_truncates_bucket_means(spark):
-    rows = [("s1", 1000, 10), ("s1", 2000, 13), ("s1", 3000, 100), ("s2", 1000, 20), ("s2", 2000, 22),
-            ("s2", 3000, 5), ("s3", 1000, 30), ("s3", 2000, 8), ("s3", 3000, 40), ("s4", 1000, 3),
-            ("s4", 2000, 150), ("s4", 3000, 7)]
+def test_sensor_report_over_buckets(spark):
+    # pond: bucket 1 holds 20 and 31 (sum 51), bucket 2 holds 45; weir: 60 is HIGH, 2 is LOW, 130 is implausible
+    rows = [("pond", 1100, 20), ("pond", 1900, 31), ("pond", 2500, 45), ("weir", 1000, 60), ("weir", 7000, 2),
+            ("weir", 8000, 130)]
     df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "seq bigint, id string, ts bigint, vc int")
     silver = L.clean_readings(df)
-    assert silver.count() == 11
+    assert silver.count() == 5
     report = {r.sensor_id: r for r in L.sensor_report(L.bucket_stats(silver)).collect()}
-    assert (report["s1"].record_count, report["s1"].min_vc, report["s1"].max_vc, report["s1"].avg_vc) == (3, 10, 100, 41.0)
-    assert report["s2"].avg_vc == 15.67 and report["s4"].avg_vc == 5.0 and report["s4"].record_count == 2
-    assert sorted(r.sensor_id for r in L.sensor_alerts(L.sensor_report(L.bucket_stats(silver))).collect()) == [
-        "s1", "s2", "s4"]
+    pond, weir = report["pond"], report["weir"]
+    assert (pond.record_count, pond.min_vc, pond.max_vc, pond.avg_vc) == (3, 20, 45, 32.0)
+    assert (weir.record_count, weir.avg_vc) == (2, 31.0)
+    assert [r.sensor_id for r in L.sensor_alerts(L.sensor_report(L.bucket_stats(silver))).collect()] == ["weir"]
 
 
 def test_truncating_mean_differs_from_exact_mean(spark):
-    # one bucket with mean 3.33 over 3 rows contributes trunc(9.99) = 9
-    df = spark.createDataFrame([(0, "x", 5, 3), (1, "x", 6, 3), (2, "x", 7, 4)], "seq bigint, id string, ts bigint, vc int")
+    # one bucket with mean 6.67 over 3 rows contributes trunc(20.01) = 20; one with 8.33 contributes trunc(24.99) = 24
+    df = spark.createDataFrame([(i, "x", 100 + i, v) for i, v in enumerate((8, 8, 9))], "seq bigint, id string, ts bigint, vc int")
     r = L.sensor_report(L.bucket_stats(L.clean_readings(df))).collect()[0]
-    assert r.avg_vc == 3.0 and r.weighted_avg_vc == 3.33
+    assert r.avg_vc == 8.0 and r.weighted_avg_vc == 8.33
 
 
 def test_access_log_line(spark):
-    df = spark.createDataFrame([("83.149.9.216 7 17/05/2015:10:05:30 GET /a",), ("x - 17/05/2015:10:05:30 GET /a",),
-                                ("10.0.0.1 1 31/13/2015:10:05:30 GET /a",), ("  10.0.0.1  1 17/05/2015:10:05:30 get /b \r",),
-                                ("",)], "line string")
-    rows = parse_access_log(df, "line").collect()
-    assert rows[0].ts_ms == 1431857130000 and rows[0].valid
+    lines = ["198.51.100.4 12 03/02/2024:23:59:58 POST /cart", "198.51.100.4 12 31/02/2024:00:00:00 GET /a",
+             "198.51.100.4 guest 03/02/2024:10:00:00 GET /a", "  203.0.113.9   5 01/01/2024:00:00:00 put /b ", "oops"]
+    rows = parse_access_log(spark.createDataFrame([(x,) for x in lines], "line string")).collect()
     assert [r.valid for r in rows] == [True, False, False, True, False]
-    assert rows[3].method == "get" and rows[3].path == "/b"
+    assert (rows[0].method, rows[0].path, rows[3].method, rows[3].path) == ("POST", "/cart", "put", "/b")
 
 
-def test_split_keeps_leading_and_inner_empty_tokens(spark):
-    df = spark.createDataFrame([("a  b ",), ("",), ("   ",), (" x",)], "line string")
-    words = [r.word for r in tokenize(df, "line", " ").collect()]
-    assert words == ["a", "", "b", "", "", "x"]
+def test_split_drops_trailing_empty_tokens_only(spark):
+    lines = [" red  blue ", "", "  ", "green \r", "end \n"]
+    words = [r.word for r in tokenize(spark.createDataFrame([(x,) for x in lines], "line string"), "line", " ").collect()]
+    assert words == ["", "red", "", "blue", "", "green", "\r", "end", "\n"]
 
 
-def _login_rows():
-    t = lambda s: f"2023-07-18 {s}"
-    return [("1", "fail", t("10:10:20")), ("1", "success", t("10:10:21")), ("1", "fail", t("10:10:22")),
-            ("1", "fail", t("10:13:25")), ("1", "fail", t("10:18:30")), ("1", "fail", t("10:18:30")),
-            ("2", "fail", t("10:10:21")), ("2", "fail", t("10:10:22")), ("2", "success", t("10:10:23")),
-            ("2", "fail", t("10:10:24"))]
-
-
-def test_failed_login_triples_fixture(spark):
-    rows = _login_rows()
+def test_failed_login_triples(spark):
+    # mira: a success breaks the first run, then three failures within 10 minutes; otto: the third comes too late
+    rows = [("mira", "fail", "08:00:00"), ("mira", "fail", "08:01:00"), ("mira", "success", "08:02:00"),
+            ("mira", "fail", "08:03:00"), ("mira", "fail", "08:04:30"), ("mira", "fail", "08:06:00"),
+            ("otto", "fail", "09:00:00"), ("otto", "fail", "09:04:00"), ("otto", "fail", "09:11:00")]
     folder = write_tables({"login_events": pa.table({
         "event_id": pa.array(range(len(rows)), pa.int64()), "user_id": [r[0] for r in rows],
-        "status": [r[1] for r in rows], "login_time": [r[2] for r in rows]})})
+        "status": [r[1] for r in rows], "login_time": [f"2024-03-05 {r[2]}" for r in rows]})})
     out = security.failed_login_triples(spark, folder).collect()
-    assert [(r.user_id, r.first_event_id) for r in out] == [("1", 2)]
-    assert out[0].end_time == dt.datetime(2023, 7, 18, 10, 18, 30)
+    assert [(r.user_id, r.first_event_id, r.end_time) for r in out] == [("mira", 3, dt.datetime(2024, 3, 5, 8, 6))]
 
 
-def test_payment_flow_fixture(spark):
-    # one user: create, create, pay, pay, other, other, create, pay, pay
-    ev = [("create", "10:10:10"), ("create", "10:14:10"), ("pay", "10:14:11"), ("pay", "10:14:11"),
-          ("other", "10:14:12"), ("other", "10:24:12"), ("create", "10:24:13"), ("pay", "10:34:15"),
-          ("pay", "10:44:15")]
-    values = [{"user_id": "1", "type": t, "ts": f"2023-07-18 {s}"} for t, s in ev]
+def test_paid_and_unpaid_orders(spark):
+    flow = [("create", "12:00:00"), ("other", "12:01:00"), ("pay", "12:05:00"), ("create", "12:30:00"), ("pay", "12:45:00")]
+    values = [{"user_id": "5", "type": kind, "ts": f"2024-03-05 {time}"} for kind, time in flow]
     folder = write_tables({"pay_messages": messages(values, range(len(values)))})
-    m = security.order_pay_matches(spark, folder).collect()
-    assert [(r.create_msg_id, r.pay_msg_id) for r in m] == [(0, 2)]
-    t = security.unpaid_order_timeouts(spark, folder).collect()
-    assert [(r.create_msg_id, r.timeout_ts) for r in t] == [(6, dt.datetime(2023, 7, 18, 10, 34, 13))]
+    assert [(r.create_msg_id, r.pay_msg_id) for r in security.order_pay_matches(spark, folder).collect()] == [(0, 2)]
+    late = security.unpaid_order_timeouts(spark, folder).collect()
+    assert [(r.create_msg_id, r.timeout_ts) for r in late] == [(3, dt.datetime(2024, 3, 5, 12, 40))]
 
 
-def test_card_location_change_fixture(spark):
-    base = dt.datetime(2018, 4, 13, 12, 41, tzinfo=UTC)
-    times = [0, 240, 245, 840, 845]
-    locs = ["Beijing", "Shanghai", "Shanghai", "Shanghai", "Shanghai"]
+def test_card_location_change(spark):
+    # five minutes between the towns count, the way back after more than ten does not
+    base, seconds, towns = dt.datetime(2024, 3, 5, tzinfo=UTC), [0, 300, 1000], ["Norwick", "Eastham", "Norwick"]
     folder = write_tables({"card_activity": pa.table({
-        "event_id": pa.array(range(5), pa.int64()),
-        "ts": pa.array([base + dt.timedelta(seconds=s) for s in times], pa.timestamp("us", tz="UTC")),
-        "card_id": ["c"] * 5, "location": locs, "action": ["purchase"] * 5})})
+        "event_id": pa.array(range(3), pa.int64()),
+        "ts": pa.array([base + dt.timedelta(seconds=s) for s in seconds], pa.timestamp("us", tz="UTC")),
+        "card_id": ["k1"] * 3, "location": towns, "action": ["purchase"] * 3})})
     out = security.card_location_change(spark, folder).collect()
-    assert [(r.end_event_id, r.start_location, r.end_location) for r in out] == [(1, "Beijing", "Shanghai")]
-
-
-def test_cloned_plates_fixture(spark):
-    def table(monitors):
-        vals = [{"action_time": 1715840360 + s, "monitor_id": m, "car": "A1", "speed": v}
-                for s, m, v in zip([0, 1, 2, 10, 13], monitors, [50, 55, 60, 50, 50])]
-        return write_tables({"car_sightings": messages(vals, range(5))})
-
-    assert traffic.cloned_plate_violations(spark, table(["0001"] * 5)).count() == 0
-    moved = traffic.cloned_plate_violations(spark, table(["0001", "0002", "0001", "0001", "0001"])).collect()
-    assert sorted(r.msg_id for r in moved) == [1, 2]
-
-
-def test_late_side_output_fixture(spark):
-    # 5 s windows, 3 s delay, 5 s lateness; event times relative to 11:19:00, in arrival order
-    offsets = [0, -47, 10, -41, -41, -72, 23, 19, -35, -12, -22, -21, -41, 7, 22, 1, -18, -45, -64, -36, -68, 20,
-               -53, -26, 11, -49]
-    t0 = int(dt.datetime(2024, 5, 16, 11, 19, tzinfo=UTC).timestamp() * 1000)
-    vals = [{"money": 1, "orderId": f"o{i}", "timeStamp": t0 + o * 1000, "uid": 1} for i, o in enumerate(offsets)]
-    folder = write_tables({"order_messages": messages(vals, range(len(vals)))})
-    tags = {r.msg_id: r.tag for r in orders.order_late_split(spark, folder).collect()}
-    accepted = sorted(offsets[i] for i, t in tags.items() if t != "too_late")
-    assert accepted == [0, 10, 19, 20, 22, 23]
-    assert tags[offsets.index(19)] == "late" and tags[offsets.index(11)] == "too_late"
-
-
-def test_late_updates_fixture(spark):
-    # every order uid 0, money 47; event seconds after 1764303500 in arrival order
-    secs = [30, 31, 32, 38, 33, 34, 45, 33, 48, 33]
-    vals = [{"money": 47, "orderId": f"o{i}", "timeStamp": (1764303500 + s) * 1000, "uid": 0}
-            for i, s in enumerate(secs)]
-    folder = write_tables({"order_messages": messages(vals, range(len(vals)))})
-    out = orders.order_late_updates(spark, folder).orderBy("window_start", "emit_msg_id").collect()
-    first = [(r.kind, r.emit_msg_id, r.total_money) for r in out if r.window_start.second == 30 - 0 or True]
-    w30 = [(r.kind, r.emit_msg_id, r.total_money) for r in out
-           if r.window_start == dt.datetime.fromtimestamp(1764303530, UTC).replace(tzinfo=None)]
-    assert w30 == [("fire", 3, 141), ("late", 4, 188), ("late", 5, 235), ("late", 7, 282)]
-    assert first
+    assert [(r.end_event_id, r.start_location, r.end_location) for r in out] == [(1, "Norwick", "Eastham")]
+
+
+def _sightings(rows):
+    values = [{"action_time": EPOCH_S + s, "monitor_id": m, "car": "ZX81", "speed": v} for s, m, v in rows]
+    return write_tables({"car_sightings": messages(values, range(len(rows)))})
+
+
+def test_cloned_plates_and_growing_table(spark, tmp_path):
+    first = _sightings([(0, "0001", 40), (4, "0002", 40), (12, "0001", 40), (13, "0001", 40), (15, "0003", 40)])
+    table = str(tmp_path / "violations")
+    for _ in range(2):  # a second run on the same sightings adds nothing
+        assert sorted(r.msg_id for r in traffic.cloned_plate_violations(spark, first, table).collect()) == [1, 4]
+    values = [{"action_time": EPOCH_S + 9 * s, "monitor_id": m, "car": "QL68", "speed": 40} for s, m in ((0, "0001"), (0, "0002"))]
+    later = messages(values, range(2)).set_column(0, "msg_id", pa.array([70, 71], pa.int64()))
+    grown = traffic.cloned_plate_violations(spark, write_tables({"car_sightings": later}), table).collect()
+    assert sorted(r.msg_id for r in grown) == [1, 4, 71]
+
+
+def _orders(rows):
+    values = [{"money": m, "orderId": f"o{i}", "timeStamp": (EPOCH_S + s) * 1000, "uid": 3} for i, (s, m) in enumerate(rows)]
+    return write_tables({"order_messages": messages(values, range(len(rows)))})
+
+
+def test_late_side_output(spark):
+    # before each order the watermark is the greatest earlier time less 3: none, -2, 9, 9, 17, 17
+    folder = _orders([(s, 1) for s in (1, 12, 4, 20, 11, 3)])
+    tags = [r.tag for r in orders.order_late_split(spark, folder).orderBy("msg_id").collect()]
+    assert tags[2] == tags[4] == "late" and tags[5] == "too_late"
+    assert not {"late", "too_late"} & {tags[0], tags[1], tags[3]}
+
+
+def test_late_orders_emit_the_window_again(spark):
+    # the order at 9 s closes the window of the first five seconds, the one at 19 s ends its ten seconds of lateness
+    folder = _orders([(1, 10), (2, 5), (9, 7), (3, 4), (19, 1), (4, 100)])
+    start = dt.datetime.fromtimestamp(EPOCH_S, UTC).replace(tzinfo=None)
+    out = orders.order_late_updates(spark, folder).where(F.col("window_start") == F.lit(start)).orderBy("emit_msg_id").collect()
+    assert [(r.kind, r.emit_msg_id, r.total_money) for r in out] == [("fire", 2, 15), ("late", 3, 19)]
 
 
 def test_consecutive_matches_skip_overlaps(spark):
-    # fail at minutes 0,1,2,3,4,5,6 -> candidates at every start; kept 0 and 3 (6 has no 3rd row)
-    base = dt.datetime(2025, 1, 1)
-    df = spark.createDataFrame([("u", i, base + dt.timedelta(minutes=i), "fail") for i in range(7)],
+    # five failures a minute apart in groups of two: 0-1 and 2-3; the last one stays alone
+    base = dt.datetime(2024, 3, 5)
+    df = spark.createDataFrame([("u", i, base + dt.timedelta(minutes=i), "fail") for i in range(5)],
                                "user_id string, event_id bigint, time timestamp, status string")
-    out = P.consecutive_matches(df, "user_id", "time", "event_id", F.col("status") == "fail", 3, 600_000_000)
-    assert sorted(r.first_event_id for r in out.collect()) == [0, 3]
+    out = P.consecutive_matches(df, "user_id", "time", "event_id", F.col("status") == "fail", 2, 600_000_000)
+    assert sorted(r.first_event_id for r in out.collect()) == [0, 2]

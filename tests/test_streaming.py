@@ -76,14 +76,17 @@ def test_mirror_keeps_delete_markers_across_batches(spark):
 def test_cached_dimension_reloads_after_ttl(spark):
     now = [0.0]
     dim = spark.createDataFrame([("m1", "r1"), ("m2", "r2")], "monitor_id string, road_id string")
-    cache = J.CachedDimension(lambda: dim, "monitor_id", ttl_seconds=100, max_entries=1, clock=lambda: now[0])
+    cache = J.CachedDimension(lambda: dim, "monitor_id", ttl_seconds=100, max_entries=10, clock=lambda: now[0])
     batch = spark.createDataFrame([("m1",), ("m2",), ("m3",)], "monitor_id string")
     enrich = cache.lookup([("road_id", "road")])
     got = sorted((r.monitor_id, r.road) for r in enrich(batch, 0).collect())
-    assert got == [("m1", "r1"), ("m2", "r2"), ("m3", None)]  # m2 is beyond the cache and read fresh
+    assert got == [("m1", "r1"), ("m2", "r2"), ("m3", None)]
     now[0] = 50.0
     enrich(batch, 1)
     assert cache.loads == 1
     now[0] = 151.0
     enrich(batch, 2)
     assert cache.loads == 2
+    small = J.CachedDimension(lambda: dim, "monitor_id", ttl_seconds=100, max_entries=1, clock=lambda: now[0])
+    for batch_id in range(2):  # keys beyond the cache's size are read from the dimension
+        assert sorted((r.monitor_id, r.road) for r in small.lookup([("road_id", "road")])(batch, batch_id).collect()) == got
