@@ -21,9 +21,9 @@ END = 0
 #: Patterns among which repeats are fitted, and the steps of the fit.
 PATTERNS = 8192
 STEPS = 400
-#: The part of the fitted repeats that is laid down. What is left keeps enough short pieces for the
-#: best-fit step to fill every gap.
-LAID = 0.5
+#: Parts of the fitted repeats that are tried; the plan with the fewest sequences is taken. What is not laid
+#: down keeps short pieces for the best-fit step, which fills the gaps with them.
+LAID = (0.6, 0.4, 0.2, 0.1)
 
 
 def read_definition(tokenizer_dir: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -84,8 +84,8 @@ def length_patterns(histogram: np.ndarray, limit: int = PATTERNS) -> np.ndarray:
         fits = (rest > 0) & (histogram[rest.clip(0)] > 0)
         some[:, parts - 1] = rest
         found.append(np.unique(np.sort(some[fits], axis=1)[:, ::-1], axis=0))
-    found = np.concatenate(found)
-    return found[draw.permutation(len(found))[:limit]]
+    more = np.concatenate(found[1:])  # all pairs that were drawn, and as many of the longer patterns as fit
+    return np.concatenate([found[0], more[draw.permutation(len(more))]])[:limit]
 
 
 def fit_repeats(patterns: np.ndarray, histogram: np.ndarray, steps: int = STEPS) -> np.ndarray:
@@ -105,17 +105,25 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray, steps: int = STEPS)
 def plan(histogram: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
     """Sequences as (lengths, repeats) that use every piece of the histogram exactly once.
 
-    A set part of the fitted repeats is rounded and laid down as far as the counts last. The rest is packed best-fit,
-    longest first, whole runs of equal pieces at a time. The work depends on the capacity alone.
+    Patterns are fitted to the histogram once; a part of their repeats is rounded and laid down, and the
+    residuals are packed best-fit. The work depends on the capacity alone.
     """
+    open_lengths = histogram.copy()
+    open_lengths[-1] = 0
+    patterns = length_patterns(open_lengths)
+    repeats = fit_repeats(patterns, open_lengths)
+    return min((_lay(histogram, patterns, part * repeats) for part in LAID), key=lambda made: sum(n for _, n in made))
+
+
+def _lay(histogram: np.ndarray, patterns: np.ndarray, repeats: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
+    """Lay the rounded repeats down as far as the counts last, and pack the rest best-fit, longest first, whole
+    runs of equal pieces at a time."""
     capacity, left = len(histogram) - 1, histogram.astype(np.int64).copy()
     made = [((capacity,), int(left[capacity]))] if left[capacity] else []
     left[capacity] = 0
-    patterns = length_patterns(left)
-    repeats = fit_repeats(patterns, left)
     for at in np.argsort(-repeats, kind="stable").tolist():
         lengths = tuple(x for x in patterns[at].tolist() if x)
-        count = min([round(LAID * float(repeats[at])), *(int(left[x]) // lengths.count(x) for x in lengths)])
+        count = min([round(float(repeats[at])), *(int(left[x]) // lengths.count(x) for x in lengths)])
         if count > 0:
             made.append((lengths, count))
             for x in lengths:
