@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.session import work_dir
+from sluice.session import stage, work_dir
 
 #: The line that opens every record. Archives are read in parts that begin behind it.
 VERSION = "WARC/1.1\r\n"
@@ -185,6 +185,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr(f"try_cast(regexp_extract(record_id, r'{page}', 1) as bigint)").alias("page_id"), "record_type", "whole",
         F.expr(f"try_cast(regexp_extract(refers_to, r'{page}', 1) as bigint)").alias("refers_to"),
         F.octet_length("payload").cast("bigint").alias("payload_bytes"), F.sha1("payload").alias("payload_digest"))
+    records = stage(spark, records, "records")  # the archives are read once
     visits = records.where("record_type = 'revisit'")
     origins = (records.where("record_type = 'response'")
                .join(visits.select(F.col("refers_to").alias("page_id")).distinct(), "page_id", "left_semi")
