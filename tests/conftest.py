@@ -1,10 +1,15 @@
+import os
+
 import pytest
 
 from sluice.session import build_session
 
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
 
 @pytest.fixture(scope="session")
 def spark():
+    os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))  # for Python workers
     session = build_session("local[*]", shuffle_partitions=8, app="sluice-tests")
     yield session
     session.stop()
@@ -12,6 +17,4 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root():
-    import os
-
     return os.environ["TEST_DATA_DIR"]
