@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluice.operators import scan
+
 OPS = {"r": "READ", "c": "CREATE", "u": "UPDATE", "d": "DELETE"}
 
 
@@ -80,6 +82,31 @@ def latest_changes(df: DataFrame) -> DataFrame:
             .agg(F.max_by(F.struct("op", "after"), F.col("_pos")).alias("_last"), F.max("_pos").alias("_pos")))
 
 
+def row_history(df: DataFrame) -> DataFrame:
+    """Every version of every row: ``table, id, version, name, age, valid_from, valid_to`` (null while current).
+
+    A version starts at a change that gives the row other values than the change before, or brings it back
+    after a delete; it ends at the key's next start or delete. Repeated records and updates that change
+    nothing start none. A key's changes are scanned in blocks, so a row that changes all the time is
+    no single task's work.
+    """
+    keys, block = ["table", "id"], F.col("_block")
+    changes = df.select(F.col("source.table").alias("table"), key_of(df).alias("id"), position().alias("at"),
+                        (F.col("op") == "d").alias("gone"), F.col("after").isNotNull().alias("has_image"),
+                        F.col("after.name").alias("name"), F.col("after.age").alias("age"),
+                        F.col("source.ts_ms").alias("changed")).where("id is not null and (gone or has_image)")
+    c = scan.running(scan.in_blocks(changes, keys, ["at"]), keys, ["at"], block,
+                     F.struct("at", "gone", "name", "age"), "max", "previous", inclusive=False)
+    lives = F.coalesce(~F.col("previous.gone"), F.lit(False))
+    same = F.col("name").eqNullSafe(F.col("previous.name")) & F.col("age").eqNullSafe(F.col("previous.age"))
+    c = c.select("*", lives.alias("lives"), (~F.col("gone") & ~(lives & same)).alias("starts"))
+    c = scan.running(c, keys, ["at"], block, F.when(F.col("starts"), 1), "count", "version")
+    opened = c.where("starts").select(*keys, "version", "name", "age", F.col("changed").alias("valid_from"))
+    closed = c.where("lives and (gone or starts)").select(
+        *keys, (F.col("version") - F.col("starts").cast("int")).alias("version"), F.col("changed").alias("valid_to"))
+    return opened.join(closed, [*keys, "version"], "left")
+
+
 def current_rows(df: DataFrame) -> DataFrame:
     """The keyed table the feed describes: each key's last change, dropped if it is a delete."""
     last = latest_changes(df)

@@ -14,18 +14,12 @@ from pyspark.sql import functions as F
 
 from sluice.operators import scan
 
-DAY_US = 86_400_000_000
-
-
-def day_block(ts: str) -> Column:
-    return F.floor(F.unix_micros(ts) / F.lit(DAY_US))
-
 
 def with_neighbours(df: DataFrame, key: str, ts: str, tiebreak: str, columns: Sequence[str],
                     offsets: Sequence[int]) -> DataFrame:
     """Number rows per key by (ts, tiebreak) as ``pos`` and attach ``columns`` of the rows at each
     offset, named ``n{offset}_{column}`` (``m`` for negative offsets)."""
-    out = scan.ordinal(df, [key], [ts, tiebreak], day_block(ts), "pos")
+    out = scan.ordinal(scan.in_blocks(df, [key], [ts, tiebreak]), [key], [ts, tiebreak], F.col("_block"), "pos")
     return scan.neighbours(out, [key], "pos", columns, offsets)
 
 
@@ -141,8 +135,9 @@ def followed_by(events: DataFrame, key: str, ts: str, tiebreak: str, first: Colu
     e = (events.withColumn("_first", F.coalesce(first, F.lit(False)))
          .withColumn("_second", F.coalesce(second, F.lit(False)))
          .withColumn("_order", arrival_key(ts, tiebreak)))
-    rev_block = -F.floor(F.unix_micros(ts) / F.lit(DAY_US))
-    e = scan.running(e, [key], [F.col(ts).desc(), F.col(tiebreak).desc()], rev_block,
+    e = scan.running(scan.in_blocks(e, [key], [ts, tiebreak]), [key], [F.col(ts).desc(), F.col(tiebreak).desc()],
+                     -F.col("_block"),  # backwards in time
+
                      F.when(F.col("_second"), F.col("_order")), "min", "_next", inclusive=False)
     firsts = e.where("_first").select(key, tiebreak, ts, "_order", "_next")
     next_us = arrival_micros(F.col("_next"))

@@ -2,7 +2,7 @@
 
 A plain ``Window.partitionBy(key).orderBy(...)`` puts every row of a key into one task. Here
 each key is split into *blocks*: a column that never decreases along the order (for example
-``seq div 65536`` or the hour of a timestamp). A scan then runs in two levels:
+``seq div 65536``, or the ranges of :func:`in_blocks`). A scan then runs in two levels:
 
 1. an aggregate per (key, block), which Spark pre-aggregates before the shuffle;
 2. a prefix over the small per-block table (one row per block), and a window inside each
@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluice.session import stage
+
 BLOCK = "_blk"
 
 _AGGS = {
@@ -88,6 +90,14 @@ def running_many(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
     return joined.drop(*drop)
 
 
+def in_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``df`` staged with a column ``_block`` for the scans of this module: ranges of (keys, order) with about
+    equally many rows each, however many of them one key or one hour holds."""
+    ranges = df.repartitionByRange(*keys, *order)
+    # written once, because another evaluation could draw the ranges elsewhere
+    return stage(df.sparkSession, ranges.withColumn("_block", F.spark_partition_id()), "blocks")
+
+
 def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], block: Column,
             value: Column, how: str, name: str, inclusive: bool = True) -> DataFrame:
     """One running aggregate (see :func:`running_many`)."""

@@ -63,8 +63,7 @@ def changelog(df: DataFrame, key: str, seq: str, pos: str, total: str, delta: Co
                     F.col("e.total").cast("bigint").alias("total")))
 
 
-def sessions(df: DataFrame, key: str, time: Column, tiebreak: str, gap: int, value: str = "vc",
-             block_width: int | None = None) -> DataFrame:
+def sessions(df: DataFrame, key: str, time: Column, tiebreak: str, gap: int, value: str = "vc") -> DataFrame:
     """Sessions per key: rows sorted by ``time`` whose neighbours differ by at most ``gap`` share
     one. Returns key, ``session_start_ms`` (first time), ``session_last_ms`` (last time),
     ``readings`` and ``sum_vc`` (sum of ``value``).
@@ -72,10 +71,8 @@ def sessions(df: DataFrame, key: str, time: Column, tiebreak: str, gap: int, val
     The previous row's time is the running maximum of earlier times; a session starts where
     the gap to it exceeds ``gap``, and the running maximum of start times names the session.
     """
-    width = block_width or max(gap * 1200, 1)
-    staged = df.withColumn("_t", time)
-    block = F.floor(F.col("_t") / F.lit(width))
-    order = ["_t", tiebreak]
+    order, block = ["_t", tiebreak], F.col("_block")
+    staged = scan.in_blocks(df.withColumn("_t", time), [key], order)
     prev = scan.running(staged, [key], order, block, F.col("_t"), "max", "_prev_t", inclusive=False)
     starts = prev.withColumn("_start", F.when(F.col("_prev_t").isNull() | (F.col("_t") - F.col("_prev_t") > gap),
                                               F.col("_t")))
@@ -94,10 +91,9 @@ def expiring_running_sum(df: DataFrame, key: str, time_col: str, tiebreak: str,
     carries, from the latest restart, the sum and count before it, which are subtracted.
     """
     ttl = ttl_seconds * 1_000_000
-    width = 3_600_000_000
-    staged = df.withColumn("_t", F.unix_micros(time_col)).withColumn("_x", F.col(value).cast("bigint"))
-    block = F.floor(F.col("_t") / F.lit(width))
-    order = ["_t", tiebreak]
+    order, block = ["_t", tiebreak], F.col("_block")
+    staged = scan.in_blocks(df.withColumn("_t", F.unix_micros(time_col)).withColumn("_x", F.col(value).cast("bigint")),
+                            [key], order)
     a = scan.running_many(staged, [key], order, block, [
         (F.col("_t"), "max", "_prev_t", False),
         (F.col("_x"), "sum", "_sum", True),
@@ -111,20 +107,19 @@ def expiring_running_sum(df: DataFrame, key: str, time_col: str, tiebreak: str,
     return b.withColumn("running_vc", F.when(since > 0, F.coalesce(F.col("_sum"), F.lit(0)) - F.col("_base.s")))
 
 
-def running_profile(df: DataFrame, key: str, ts: str, tiebreak: str, item: str, history: int = 10) -> DataFrame:
-    """Per row: visits of the key so far (``visits``), visits of this item so far
-    (``item_visits``) and the last ``history`` items up to this row in order (``recent``).
+def running_profile(df: DataFrame, key: str, ts: str, tiebreak: str, item: str) -> DataFrame:
+    """Per row: visits of the key so far (``visits``), visits of this item so far (``item_visits``; NULL is an
+    item like others) and the item before it (``previous_<item>``).
 
-    The full history and map so far grow quadratically with a key's rows, so the per-row form
-    keeps a bounded recent history; the complete history is the final profile's job.
+    A full history on every row would grow with the square of a key's rows; it follows from these
+    columns, and the final profile holds it once.
     """
-    block = F.floor(F.unix_micros(ts) / F.lit(86_400_000_000))
-    out = scan.running_many(df, [key], [ts, tiebreak], block, [(F.lit(1), "count", "visits", True)])
-    out = scan.running_many(out, [key, item], [ts, tiebreak], block, [(F.lit(1), "count", "item_visits", True)])
-    out = scan.neighbours(out, [key], "visits", [item], [-o for o in range(1, history)])
-    recent = [F.col(f"m{o}_{item}") for o in range(history - 1, 0, -1)] + [F.col(item)]
-    return out.withColumn("recent", F.filter(F.array(*recent), lambda x: x.isNotNull())) \
-        .drop(*[f"m{o}_{item}" for o in range(1, history)])
+    order, block = [ts, tiebreak], F.col("_block")
+    out = scan.in_blocks(df.withColumn("_item", F.struct(item)), [key], order)
+    out = scan.running_many(out, [key], order, block, [
+        (F.lit(1), "count", "visits", True), (F.struct(*order, item), "max", "_previous", False)])
+    out = scan.running(out, [key, "_item"], order, block, F.lit(1), "count", "item_visits")
+    return out.withColumn(f"previous_{item}", F.col("_previous")[item]).drop("_item", "_previous", "_block")
 
 
 def with_event_time(df: DataFrame, time_expr: Column, delay: str | None = None, name: str = "event_time") -> DataFrame:

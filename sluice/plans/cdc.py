@@ -37,6 +37,11 @@ def cdc_current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.current_rows(changes(spark, data_dir))
 
 
+def cdc_row_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The version history of every row that the feed describes."""
+    return C.row_history(changes(spark, data_dir))
+
+
 # --- reference SQL (DuckDB dialect) ------------------------------------------------------------
 
 CDC_FEED_SELECT_SQL = """
@@ -56,6 +61,23 @@ SELECT source."table", source.file, source.pos, source.row, 2, true, after.id, a
 FROM cdc_changes WHERE op = 'u'
 """
 
+CDC_HISTORY_SQL = """
+WITH k AS (
+  SELECT source."table" AS t, coalesce(after.id, before.id) AS id, op = 'd' AS gone, after.name AS name, after.age AS age,
+         source.ts_ms AS changed, row_number() OVER (
+           PARTITION BY source."table", coalesce(after.id, before.id)
+           ORDER BY source.file, source.pos, source.row, ts_ms) AS pos
+  FROM cdc_changes WHERE coalesce(after.id, before.id) IS NOT NULL AND (op = 'd' OR after IS NOT NULL)),
+p AS (SELECT *, lag(gone) OVER w AS was_gone, lag(name) OVER w AS old_name, lag(age) OVER w AS old_age
+      FROM k WINDOW w AS (PARTITION BY t, id ORDER BY pos)),
+s AS (SELECT *, NOT gone AND (was_gone IS NULL OR was_gone OR name IS DISTINCT FROM old_name
+                              OR age IS DISTINCT FROM old_age) AS starts FROM p),
+v AS (SELECT *, sum(CASE WHEN starts THEN 1 ELSE 0 END) OVER (PARTITION BY t, id ORDER BY pos) AS version,
+             first_value(CASE WHEN gone OR starts THEN changed END IGNORE NULLS) OVER (
+               PARTITION BY t, id ORDER BY pos ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS valid_to FROM s)
+SELECT t AS "table", id, CAST(version AS BIGINT) AS version, name, age, changed AS valid_from, valid_to FROM v WHERE starts
+"""
+
 CDC_CURRENT_SQL = """
 WITH d AS (SELECT DISTINCT * FROM cdc_changes),
 k AS (SELECT source."table" AS t, coalesce(after.id, before.id) AS id, op, after,

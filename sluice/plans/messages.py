@@ -80,6 +80,31 @@ def sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_sightings(read_table(spark, data_dir, "car_sightings")).where("valid").drop("valid")
 
 
+def message_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and UTC day of arrival: messages, undecodable ones, ones whose text had arrived before, and
+    valid ones that arrived over 3 seconds after their event time."""
+    use_utc(spark)
+    topics = [("orders", "order_messages", decode_orders, F.col("ts_ms"), 1_000),
+              ("payments", "pay_messages", decode_pays, F.unix_micros("ts"), 1),
+              ("sightings", "car_sightings", decode_sightings, F.col("action_time"), 1_000_000)]
+    day, zero, parts = F.to_date("arrival_ts").alias("day"), F.lit(0), []
+    for topic, table, decode, event, micros in topics:
+        raw = read_table(spark, data_dir, table)
+        # wrong event times may be huge, so they are compared as decimals
+        late = F.unix_micros("arrival_ts") - 3_000_000 > event.cast("decimal(20,0)") * F.lit(micros)
+        decoded = decode(raw).select(day, F.lit(1).alias("messages"), (~F.col("valid")).cast("int").alias("invalid"),
+                                     zero.alias("resent"), F.coalesce(F.col("valid") & late, F.lit(False)).cast("int").alias("late"))
+        # a text is re-sent as often as it arrives, less its first arrival
+        texts = raw.where("value is not null")
+        firsts = texts.groupBy(F.unhex(F.sha2("value", 256))).agg(F.min("arrival_ts").alias("arrival_ts"))
+        for rows, count in ((texts, 1), (firsts, -1)):
+            decoded = decoded.unionByName(rows.select(day, zero.alias("messages"), zero.alias("invalid"),
+                                                      F.lit(count).alias("resent"), zero.alias("late")))
+        sums = [F.sum(c).alias(c) for c in ("messages", "invalid", "resent", "late")]
+        parts.append(decoded.groupBy("day").agg(*sums).select(F.lit(topic).alias("topic"), "day", *decoded.columns[1:]))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def quarantine(decoded: DataFrame, raw: DataFrame, path: str) -> None:
     """Write the raw text of invalid messages to their own output."""
     bad = decoded.where(~F.col("valid")).select("msg_id")
@@ -169,3 +194,20 @@ FROM (
 VALID_ORDERS_SQL = f"SELECT * FROM ({ORDERS_DECODED_SQL}) WHERE valid"
 VALID_PAYS_SQL = f"SELECT * FROM ({PAYS_DECODED_SQL}) WHERE valid"
 VALID_SIGHTINGS_SQL = f"SELECT * FROM ({SIGHTINGS_DECODED_SQL}) WHERE valid"
+
+
+def _sql_quality(topic: str, table: str, decoded: str, event_us: str) -> str:
+    return f"""
+SELECT '{topic}' AS topic, day, messages, invalid, resent, late
+FROM (SELECT CAST(arrival_ts AS DATE) AS day, count(*) AS messages, count(*) FILTER (WHERE NOT valid) AS invalid,
+             count(*) FILTER (WHERE valid AND epoch_us(arrival_ts) - 3000000 > {event_us}) AS late
+      FROM ({decoded}) GROUP BY 1)
+JOIN (SELECT CAST(arrival_ts AS DATE) AS day, count(*) FILTER (WHERE value IS NOT NULL AND n > 1) AS resent
+      FROM (SELECT *, row_number() OVER (PARTITION BY value ORDER BY arrival_ts, msg_id) AS n FROM {table}) GROUP BY 1)
+USING (day)"""
+
+
+MESSAGE_QUALITY_SQL = " UNION ALL ".join([
+    _sql_quality("orders", "order_messages", ORDERS_DECODED_SQL, "CAST(ts_ms AS HUGEINT) * 1000"),
+    _sql_quality("payments", "pay_messages", PAYS_DECODED_SQL, "epoch_us(ts)"),
+    _sql_quality("sightings", "car_sightings", SIGHTINGS_DECODED_SQL, "CAST(action_time AS HUGEINT) * 1000000")])

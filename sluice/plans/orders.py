@@ -139,15 +139,9 @@ def order_late_updates(spark: SparkSession, data_dir: str, lateness_ms: int = 10
                       F.col("total_money").cast("bigint").alias("total_money"))
 
 
-def order_keyed_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order count and money total per user over the whole stream."""
-    o = M.orders(spark, data_dir)
-    return o.groupBy("uid").agg(F.count("*").alias("orders"), F.sum(_money()).alias("total_money"))
-
-
-def keyed_sum_stream(decoded_stream: DataFrame) -> DataFrame:
-    """The same totals over a stream of decoded orders, for update or complete output mode."""
-    return (decoded_stream.where("valid").groupBy("uid")
+def keyed_sum(decoded: DataFrame) -> DataFrame:
+    """Order count and money total per user over decoded orders, a table or a stream."""
+    return (decoded.where("valid").groupBy("uid")
             .agg(F.count("*").alias("orders"), F.sum(_money()).alias("total_money")))
 
 
@@ -163,9 +157,8 @@ def timer_spans(o: DataFrame, span_us: int = SPAN_US) -> DataFrame:
     such gaps (the previous arrival is the running maximum of earlier ones); the rows of one
     burst are then folded in arrival order.
     """
-    t = o.withColumn("_t", F.unix_micros("arrival_ts"))
-    block = F.floor(F.col("_t") / F.lit(HOUR_US))
-    order = ["_t", "msg_id"]
+    order, block = ["_t", "msg_id"], F.col("_block")
+    t = scan.in_blocks(o.withColumn("_t", F.unix_micros("arrival_ts")), ["uid"], order)
     t = scan.running(t, ["uid"], order, block, F.col("_t"), "max", "_prev_t", inclusive=False)
     t = t.withColumn("_cut", F.when(F.col("_prev_t").isNull() | (F.col("_t") - F.col("_prev_t") >= span_us),
                                     F.col("_t")))
@@ -180,7 +173,6 @@ def timer_spans(o: DataFrame, span_us: int = SPAN_US) -> DataFrame:
 
     starts = times.select("uid", F.explode(F.aggregate("_times", init, step)["out"]).alias("_t"))
     t = t.join(starts.withColumn("_opens", F.lit(True)), ["uid", "_t"], "left")
-    block = F.floor(F.col("_t") / F.lit(HOUR_US))
     return scan.running(t, ["uid"], order, block, F.when(F.col("_opens"), F.col("_t")), "max", "_span").select(
         "uid", "msg_id", "arrival_ts", "_m", "_span")
 

@@ -3,11 +3,12 @@ and a daily summary of all alerts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.time import parse_strict
 from sluice.operators import patterns as P
+from sluice.operators import scan
 from sluice.operators.records import filter_contains
 from sluice.plans import messages as M
 from sluice.plans.messages import PAYS_DECODED_SQL, VALID_PAYS_SQL
@@ -43,6 +44,24 @@ def failed_login_spans(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("end_ts").alias("end_time"))
 
 
+def login_breach_suspects(spark: SparkSession, data_dir: str, least: int = 3) -> DataFrame:
+    """Successful logins directly after ``least`` or more failed ones within 10 minutes, the sign of a guessed
+    password. A run of failures is named by the last other attempt before it."""
+    order = ["time", "event_id"]
+    attempts = logins(spark, data_dir).withColumn("failed", F.coalesce(F.col("status") == "fail", F.lit(False)))
+    attempts = scan.running(
+        scan.in_blocks(attempts, ["user_id"], order), ["user_id"], order, F.col("_block"),
+        F.when(~F.col("failed"), F.struct(*order)), "max", "other", inclusive=False)
+    attempts = attempts.withColumn("run", F.coalesce(F.col("other.event_id").cast("string"), F.lit("")))
+    successes = attempts.where("status = 'success'").select(
+        "user_id", "run", F.col("event_id").alias("success_event_id"), F.col("time").alias("success_time"))
+    recent = F.unix_micros("success_time") - F.unix_micros("time") < TEN_MINUTES_US
+    return (attempts.where("failed").join(successes, ["user_id", "run"]).where(recent)
+            .groupBy("user_id", "success_event_id", "success_time")
+            .agg(F.count("*").alias("attempts"), F.min("time").alias("first_fail_time")).where(F.col("attempts") >= least)
+            .select("user_id", "success_event_id", "attempts", "first_fail_time", "success_time"))
+
+
 def card_location_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two successive purchases on a card at different locations within 10 minutes."""
     use_utc(spark)
@@ -54,12 +73,33 @@ def card_location_change(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("location").alias("end_location"))
 
 
-def _pay_flows(spark: SparkSession, data_dir: str):
-    p = stage(spark, M.pays(spark, data_dir), "pays")
+def _pay_flows(spark: SparkSession, data_dir: str, pays: DataFrame | None = None):
+    p = pays or stage(spark, M.pays(spark, data_dir), "pays")
     return P.followed_by(p, "user_id", "ts", "msg_id", F.col("type") == "create", F.col("type") == "pay",
                          TEN_MINUTES_US)
 
 
+def payment_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day of creation: how many created orders were paid within 10 minutes, expired, or were discarded
+    because another order took the payment, and how long paying took."""
+    pays = stage(spark, M.pays(spark, data_dir), "pays")
+    matches, timeouts = _pay_flows(spark, data_dir, pays)
+
+    def steps(rows: DataFrame, ts: str, kind: str, seconds: Column) -> DataFrame:
+        return rows.select(F.to_date(ts).alias("day"), F.lit(kind).alias("kind"), seconds.cast("bigint").alias("seconds"))
+
+    took = F.unix_seconds("second_ts") - F.unix_seconds("first_ts")
+    rows = (steps(pays.where("type = 'create'"), "ts", "created", F.lit(None))
+            .unionByName(steps(matches, "first_ts", "paid", took))
+            .unionByName(steps(timeouts, "first_ts", "expired", F.lit(None))))
+    daily = rows.groupBy("day").agg(
+        *[F.count_if(F.col("kind") == kind).alias(kind) for kind in ("created", "paid", "expired")],
+        F.avg("seconds").alias("mean_seconds"), F.median("seconds").alias("median_seconds"))
+    return daily.select("day", "created", "paid", "expired",
+                        (F.col("created") - F.col("paid") - F.col("expired")).alias("discarded"),
+                        (F.col("paid") / F.col("created")).alias("paid_share"), "mean_seconds", "median_seconds")
+
+
 def pay_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment-flow message decoded; invalid ones also go to a quarantine folder."""
     use_utc(spark)
@@ -191,6 +231,26 @@ SELECT user_id, msg_id AS create_msg_id, ts AS create_ts, ts + INTERVAL 10 MINUT
 FROM c WHERE NOT inside
 """
 
+PAYMENT_FUNNEL_SQL = f"""
+WITH c AS (SELECT msg_id, CAST(ts AS DATE) AS day FROM ({VALID_PAYS_SQL}) WHERE type = 'create'),
+p AS (SELECT create_msg_id, epoch(pay_ts) - epoch(create_ts) AS seconds FROM ({ORDER_PAY_MATCHES_SQL})),
+x AS (SELECT create_msg_id FROM ({UNPAID_TIMEOUTS_SQL}))
+SELECT day, count(*) AS created, count(p.create_msg_id) AS paid, count(x.create_msg_id) AS expired,
+       count(*) FILTER (WHERE p.create_msg_id IS NULL AND x.create_msg_id IS NULL) AS discarded,
+       count(p.create_msg_id) / count(*) AS paid_share, avg(seconds) AS mean_seconds, median(seconds) AS median_seconds
+FROM c LEFT JOIN p ON p.create_msg_id = c.msg_id LEFT JOIN x ON x.create_msg_id = c.msg_id GROUP BY day
+"""
+
+LOGIN_BREACHES_SQL = f"""
+WITH n AS ({_NUMBERED_LOGINS}),
+b AS (SELECT *, coalesce(max(CASE WHEN NOT f THEN pos END) OVER (
+                PARTITION BY user_id ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS other FROM n)
+SELECT s.user_id, s.event_id AS success_event_id, count(*) AS attempts, min(x.time) AS first_fail_time,
+       s.time AS success_time
+FROM b s JOIN n x ON x.user_id = s.user_id AND x.pos > s.other AND x.pos < s.pos AND s.time - x.time < INTERVAL 10 MINUTE
+WHERE s.status = 'success' GROUP BY s.user_id, s.event_id, s.time HAVING count(*) >= 3
+"""
+
 PAY_DECODE_SQL = PAYS_DECODED_SQL
 
 PAY_FORWARD_SQL = """SELECT msg_id, value FROM pay_messages WHERE contains(value, '"type":"pay"')"""

@@ -64,6 +64,25 @@ def sensor_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.sensor_alerts(g)
 
 
+def sensor_alarm_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken runs of HIGH or of LOW silver readings per sensor, with start, end and extreme level;
+    ``ended`` tells whether the sensor has reported since."""
+    order, block = ["ts", "seq"], F.col("_block")
+    s = scan.in_blocks(L.clean_readings(readings(spark, data_dir)), ["id"], order)
+    newest = s.groupBy("id").agg(F.max(F.struct(*order)).alias("newest"))
+    s = scan.running(s, ["id"], order, block, F.struct(*order, "status"), "max", "previous", inclusive=False)
+    begins = F.col("previous").isNull() | (F.col("previous.status") != F.col("status"))
+    s = scan.running(s, ["id"], order, block, F.when(begins, F.struct(*order)), "max", "begin")
+    episodes = s.where("status <> 'NORMAL'").groupBy("id", "begin", "status").agg(
+        F.count("*").alias("readings"), F.max(F.struct(*order)).alias("end"), F.max("vc").alias("most"),
+        F.min("vc").alias("least"))
+    return episodes.join(newest, "id").select(
+        F.col("id").alias("sensor_id"), F.col("begin.seq").alias("first_seq"), "status",
+        F.col("begin.ts").alias("start_ts"), F.col("end.ts").alias("end_ts"), "readings",
+        F.when(F.col("status") == "HIGH", F.col("most")).otherwise(F.col("least")).alias("extreme_vc"),
+        (F.col("end") < F.col("newest")).alias("ended"))
+
+
 def sensor_high_with_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """HIGH silver readings with their sensor's overall maximum (-1 on a miss)."""
     return L.join_group_max(L.clean_readings(readings(spark, data_dir)))
@@ -318,6 +337,17 @@ SELECT id AS sensor_id, count(*) FILTER (WHERE status = 'HIGH') AS high_count,
 FROM silver GROUP BY id HAVING high_count + low_count > 0
 """
 
+ALARM_EPISODES_SQL = f"""
+WITH s AS (SELECT *, lag(status) OVER w AS before, lead(seq) OVER w AS later FROM ({SILVER_SQL})
+           WINDOW w AS (PARTITION BY id ORDER BY ts, seq)),
+e AS (SELECT *, sum(CASE WHEN before IS NULL OR before <> status THEN 1 ELSE 0 END)
+                OVER (PARTITION BY id ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS episode FROM s)
+SELECT id AS sensor_id, first(seq ORDER BY ts, seq) AS first_seq, status, min(ts) AS start_ts, max(ts) AS end_ts,
+       count(*) AS readings, CASE WHEN status = 'HIGH' THEN max(vc) ELSE min(vc) END AS extreme_vc,
+       bool_and(later IS NOT NULL) AS ended
+FROM e WHERE status <> 'NORMAL' GROUP BY id, episode, status
+"""
+
 HIGH_WITH_MAX_SQL = f"""
 WITH silver AS ({SILVER_SQL}), m AS (SELECT id, max(vc) AS mx FROM silver GROUP BY id)
 SELECT s.seq, s.id AS sensor_id, s.ts, s.vc, s.status, coalesce(m.mx, -1) AS max_vc

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from sluice.plans import messages as M
 from sluice.plans.cdc import CDC_CURRENT_SQL
+from sluice.plans.orders import ORDER_KEYED_SUM_SQL, ORDER_TIMER_SQL, SPAN_US, keyed_sum
 from sluice.plans.traffic import DIM_COLUMNS, ENRICH_STATIC_SQL, current_monitors
 from sluice.session import use_utc, work_dir
 from sluice.sources.tables import stream_table
 from sluice.streaming import jobs as J
+from sluice.streaming.stateful import timer_totals_stream
 
 ONE_MIB_ROWS = 20_000
 """Rows per file that keep a file near 1 MiB; files also roll with every micro-batch."""
@@ -36,11 +38,41 @@ def sensor_resumable_totals(spark: SparkSession, data_dir: str, root: str | None
     """Readings and value total per sensor, kept in checkpointed streaming state."""
     use_utc(spark)
     root = root or work_dir(spark, "sensor-totals")
-    _twice(lambda: J.publish_complete(J.keyed_totals(stream_table(spark, data_dir, "sensor_readings")),
-                                      f"{root}/totals", f"{root}/checkpoint"))
+    _twice(lambda: J.keep_table(J.keyed_totals(stream_table(spark, data_dir, "sensor_readings")),
+                                f"{root}/totals", f"{root}/checkpoint", ["id"]))
     return spark.read.parquet(f"{root}/totals").select("id", "readings", "total_vc")
 
 
+def order_keyed_sum(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Order count and money total per user, in a table that is updated with every micro-batch."""
+    use_utc(spark)
+    root = root or work_dir(spark, "order-totals")
+    _twice(lambda: J.keep_table(keyed_sum(M.decode_orders(stream_table(spark, data_dir, "order_messages"))),
+                                f"{root}/totals", f"{root}/checkpoint", ["uid"]))
+    return spark.read.parquet(f"{root}/totals").select("uid", "orders", "total_money")
+
+
+def order_timer_totals_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Per-user 5 s spans with running and final totals from keyed state and event-time timeouts. Orders must
+    arrive by ``arrival_ts``, as in a topic.
+
+    Spans whose timer has not fired when the input ends are closed in the result only: their state stays
+    open, so later input goes on with them.
+    """
+    use_utc(spark)
+    root = root or work_dir(spark, "order-timers")
+    orders = M.decode_orders(stream_table(spark, data_dir, "order_messages")).where("valid")
+    spans = timer_totals_stream(orders.select("uid", "msg_id", "arrival_ts", "money"))
+    _twice(lambda: J.append_to_table(spans, f"{root}/spans", f"{root}/checkpoint"))
+    rows = spark.read.parquet(f"{root}/spans")
+    still_open = (rows.groupBy("uid", "span_start")
+                  .agg(F.max_by("total_money", F.struct("emit_ts", "msg_id")).alias("total_money"),
+                       F.bool_or(F.col("kind") == "timer").alias("closed")).where("not closed"))
+    return rows.unionByName(still_open.select(
+        "uid", "span_start", F.lit("timer").alias("kind"), F.lit(None).cast("bigint").alias("msg_id"),
+        F.timestamp_micros(F.unix_micros("span_start") + SPAN_US).alias("emit_ts"), "total_money"))
+
+
 def sensor_hourly_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream readings into one folder per UTC ingest hour; rows per folder, read back through
     the sink's commit log (only files of committed batches are visible)."""
@@ -63,17 +95,13 @@ def page_success_copy(spark: SparkSession, data_dir: str, root: str | None = Non
 
 
 def cdc_mirror_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Stream the change feed into keyed mirror tables (one per source table) by upsert and delete."""
+    """Stream the change feed into a keyed mirror of its source tables by upsert and delete; the stored mirror
+    keeps a marker for each deleted row."""
     use_utc(spark)
     root = root or work_dir(spark, "cdc-mirror")
-    latest = J.cdc_mirror(stream_table(spark, data_dir, "cdc_changes"))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        J.mirror_rows(batch).write.mode("overwrite").partitionBy("table").parquet(f"{root}/mirror")
-
-    _twice(lambda: J.run_until_caught_up(latest.writeStream.outputMode("complete").foreachBatch(publish),
-                                         f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/mirror").select("table", "id", "name", "age")
+    _twice(lambda: J.keep_table(J.cdc_mirror(stream_table(spark, data_dir, "cdc_changes")),
+                                f"{root}/mirror", f"{root}/checkpoint", ["table", "id"]))
+    return J.mirror_rows(spark.read.parquet(f"{root}/mirror"))
 
 
 def _sighting_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,4 +147,6 @@ PAGE_SUCCESS_SQL = "SELECT visit_id, ts, user_id, page, action FROM page_visits
 # Once caught up, the mirror equals the current rows of the feed, and enrichment against a
 # dimension that did not change during the run equals the static lookup.
 CDC_MIRROR_SQL = CDC_CURRENT_SQL
+KEYED_SUM_SQL = ORDER_KEYED_SUM_SQL
+TIMER_TOTALS_SQL = ORDER_TIMER_SQL
 ENRICH_SQL = ENRICH_STATIC_SQL

@@ -9,6 +9,7 @@ from sluice.operators.records import drop_blocked, expand_owner_items, parse_acc
 from sluice.session import stage, use_utc, work_dir
 from sluice.sources import text as T
 from sluice.sources.tables import read_table, stream_table
+from sluice.streaming.jobs import keep_table
 
 BLOCKED = ["ba", "Ba", "lo"]
 """Tokens dropped before the comma-separated word count (exact matches only)."""
@@ -25,21 +26,13 @@ def word_counts(lines: DataFrame, separator: str = " ", blocked=()) -> DataFrame
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count space-separated words, reading the lines as a stream.
 
-    The stream runs until the available input is consumed; its complete result table is
-    written by each micro-batch (replacing the previous one) and read back.
+    The stream runs until the available input is consumed. Each micro-batch updates the counts of its
+    words in the result table, which is read back.
     """
     use_utc(spark)
     out = work_dir(spark, "word-count")
-    lines = stream_table(spark, data_dir, "text_lines")
-    counts = word_counts(lines, " ")
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/result")
-
-    q = (counts.writeStream.outputMode("complete").foreachBatch(publish)
-         .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination()
-    return spark.read.parquet(f"{out}/result")
+    keep_table(word_counts(stream_table(spark, data_dir, "text_lines"), " "), f"{out}/result", f"{out}/checkpoint", ["word"])
+    return spark.read.parquet(f"{out}/result").select("word", "num")
 
 
 def word_count_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +67,16 @@ def ip_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.where("valid").groupBy("ip").agg(F.count("*").alias("hits"))
 
 
+def access_page_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits, distinct addresses and distinct users per UTC day and page (the path before its first ``?``)."""
+    use_utc(spark)
+    hits = parse_access_log(read_table(spark, data_dir, "access_lines"), "line").where("valid")
+    return (hits.groupBy(F.to_date(F.timestamp_millis("ts_ms")).alias("day"),
+                         F.substring_index("path", "?", 1).alias("page"))
+            .agg(F.count("*").alias("hits"), F.count_distinct("ip").alias("visitors"),
+                 F.count_distinct("user_id").alias("users")))
+
+
 def text_line_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every line to UTF-8 text files and read the folder back, one row per line."""
     folder = out_dir or work_dir(spark, "text-lines")
@@ -122,4 +125,10 @@ ACCESS_LOG_SQL = _ACCESS
 
 IP_HITS_SQL = f"SELECT ip, count(*) AS hits FROM ({_ACCESS}) WHERE valid GROUP BY ip"
 
-TEXT_LINES_SQL = "SELECT line FROM text_lines"
+PAGE_TRAFFIC_SQL = f"""
+SELECT CAST(make_timestamp(ts_ms * 1000) AS DATE) AS day, string_split(path, '?')[1] AS page, count(*) AS hits,
+       count(DISTINCT ip) AS visitors, count(DISTINCT user_id) AS users
+FROM ({_ACCESS}) WHERE valid GROUP BY 1, 2
+"""
+
+TEXT_LINES_SQL ="SELECT line FROM text_lines"

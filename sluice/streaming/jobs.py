@@ -42,17 +42,26 @@ def append_to_table(stream: DataFrame, sink: str, checkpoint: str, partition_by:
     return run_until_caught_up(w, checkpoint)
 
 
-def publish_complete(result: DataFrame, target: str, checkpoint: str, partition_by: list[str] | None = None):
-    """Run a stateful aggregation in complete mode; each micro-batch replaces the published table
-    with the full result, so replaying a batch rewrites the same rows."""
+def keep_table(result: DataFrame, target: str, checkpoint: str, keys: list[str], buckets: int = 8):
+    """Keep the table at ``target`` equal to a stateful aggregation by ``keys``, continuously.
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        w = batch.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(target)
-
-    return run_until_caught_up(result.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    Each micro-batch brings the keys whose results changed. They replace their old rows, and only the
+    buckets that hold them are written again. Replaying a batch writes the same rows. Choose ``buckets`` so
+    that one of them is a few files; the table keeps the number for life.
+    """
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        new = batch.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")).persist()
+        touched = [row[0] for row in new.select("bucket").distinct().collect()]
+        if touched:
+            new.limit(0).write.mode("append").partitionBy("bucket").parquet(target)  # makes the folder
+            stored = batch.sparkSession.read.schema(new.schema).parquet(target).where(F.col("bucket").isin(touched))
+            changed = new.select(F.struct(*keys).alias("changed"))
+            rest = stored.join(changed, F.struct(*keys).eqNullSafe(F.col("changed")), "left_anti")
+            (rest.unionByName(new).repartition("bucket").write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(target))
+        new.unpersist()
+
+    return run_until_caught_up(result.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
 
 
 def keyed_totals(readings: DataFrame) -> DataFrame:

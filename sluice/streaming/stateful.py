@@ -82,5 +82,6 @@ def timer_totals_stream(orders: DataFrame, span_seconds: int = 5) -> DataFrame:
         state.setTimeoutTimestamp((start + span_us) // 1000)
         yield pd.DataFrame(out, columns=["uid", "span_start", "kind", "msg_id", "emit_ts", "total_money"])
 
-    return (orders.withWatermark("arrival_ts", "0 seconds").groupBy("uid")
+    # with no delay, orders of the same instant as the last batch's newest would count as late
+    return (orders.withWatermark("arrival_ts", "10 seconds").groupBy("uid")
             .applyInPandasWithState(step, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout))

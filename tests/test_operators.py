@@ -93,10 +93,10 @@ def test_running_profile_matches_model(spark):
     pages = ["home", "cart", "home", None, "cart", "home"]
     df = spark.createDataFrame([(1, i, base + dt.timedelta(hours=10 * i), p) for i, p in enumerate(pages)],
                                "user_id long, visit_id long, ts timestamp, page string")
-    rows = sorted(running_profile(df, "user_id", "ts", "visit_id", "page", 3).collect(), key=lambda r: r.visit_id)
+    rows = sorted(running_profile(df, "user_id", "ts", "visit_id", "page").collect(), key=lambda r: r.visit_id)
     assert [r.visits for r in rows] == [1, 2, 3, 4, 5, 6]
     assert [r.item_visits for r in rows] == [1, 1, 2, 1, 2, 3]
-    assert rows[-1].recent == ["cart", "home"]  # the NULL page is dropped from the recent list
+    assert [r.previous_page for r in rows] == [None, *pages[:-1]]
 
 
 def test_console_lines_and_bucketed_files(spark):

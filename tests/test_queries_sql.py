@@ -6,7 +6,7 @@ import os
 import pytest
 
 from oracle import assert_same
-from sluice.plans import cdc, orders, security, sensors, streams, text, traffic, visits
+from sluice.plans import cdc, messages, orders, security, sensors, streams, text, traffic, visits
 
 CASES = [
     (orders, "order_decode", "ORDER_DECODE_SQL"),
@@ -15,7 +15,8 @@ CASES = [
     (orders, "order_late_split", "ORDER_LATE_SPLIT_SQL"),
     (orders, "order_window_report", "ORDER_WINDOW_REPORT_SQL"),
     (orders, "order_hop_totals", "ORDER_HOP_SQL"),
-    (orders, "order_keyed_sum", "ORDER_KEYED_SUM_SQL"),
+    (streams, "order_keyed_sum", "KEYED_SUM_SQL"),
+    (streams, "order_timer_totals_stream", "TIMER_TOTALS_SQL"),
     (orders, "order_timer_totals", "ORDER_TIMER_SQL"),
     (orders, "order_json_encode", "ORDER_JSON_SQL"),
     (orders, "order_pay_union", "ORDER_PAY_UNION_SQL"),
@@ -28,6 +29,12 @@ CASES = [
     (security, "failed_login_spans", "FAILED_LOGIN_SPANS_SQL"),
     (security, "card_location_change", "CARD_LOCATION_CHANGE_SQL"),
     (security, "daily_alert_summary", "DAILY_ALERT_SUMMARY_SQL"),
+    (security, "login_breach_suspects", "LOGIN_BREACHES_SQL"),
+    (security, "payment_funnel_daily", "PAYMENT_FUNNEL_SQL"),
+    (messages, "message_quality_daily", "MESSAGE_QUALITY_SQL"),
+    (sensors, "sensor_alarm_episodes", "ALARM_EPISODES_SQL"),
+    (cdc, "cdc_row_history", "CDC_HISTORY_SQL"),
+    (text, "access_page_traffic", "PAGE_TRAFFIC_SQL"),
     (visits, "rule_matches", "RULE_MATCHES_SQL"),
     (visits, "visit_profile_final", "VISIT_PROFILE_SQL"),
     (streams, "page_success_copy", "PAGE_SUCCESS_SQL"),
@@ -87,3 +94,23 @@ CASES = [
 def test_job_matches_reference_sql(spark, data_root, folder, module, job, sql):
     data_dir = os.path.join(data_root, folder)
     assert_same(getattr(module, job)(spark, data_dir), getattr(module, sql), data_dir)
+
+
+@pytest.mark.parametrize("module,job,sql", [
+    (sensors, "sensor_event_sessions", "EVENT_SESSIONS_SQL"),
+    (sensors, "sensor_expiring_sum", "EXPIRING_SUM_SQL"),
+    (sensors, "sensor_alarm_episodes", "ALARM_EPISODES_SQL"),
+    (orders, "order_timer_totals", "ORDER_TIMER_SQL"),
+    (security, "failed_login_triples", "FAILED_LOGIN_TRIPLES_SQL"),
+    (security, "order_pay_matches", "ORDER_PAY_MATCHES_SQL"),
+    (security, "login_breach_suspects", "LOGIN_BREACHES_SQL"),
+    (cdc, "cdc_row_history", "CDC_HISTORY_SQL"),
+])
+def test_keys_may_span_blocks(spark, data_root, module, job, sql):
+    """Small inputs fit in one block; without merging of small partitions their keys are cut by several."""
+    data_dir = os.path.join(data_root, "sf0.001")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert_same(getattr(module, job)(spark, data_dir), getattr(module, sql), data_dir)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")

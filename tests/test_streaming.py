@@ -25,8 +25,8 @@ def test_copy_and_totals_survive_restarts(spark):
     def run():
         src = stream_folder(spark, os.path.join(inbox, "*"), SCHEMA)
         J.exactly_once_copy(src, f"{root}/copy", f"{root}/ck-copy")
-        J.publish_complete(J.keyed_totals(stream_folder(spark, os.path.join(inbox, "*"), SCHEMA)),
-                           f"{root}/totals", f"{root}/ck-totals")
+        J.keep_table(J.keyed_totals(stream_folder(spark, os.path.join(inbox, "*"), SCHEMA)),
+                     f"{root}/totals", f"{root}/ck-totals", ["id"])
 
     run()
     run()  # a restart with no new input changes nothing
