@@ -7,7 +7,7 @@ ms) and ``vc`` (water level). Sensor ids are compared exactly as written.
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from sluice.operators import layers as L
 from sluice.operators import scan
 from sluice.operators import windows as W
 from sluice.operators.records import route
-from sluice.session import use_utc, work_dir
+from sluice.session import table_dir, use_utc, work_dir
 from sluice.sources.tables import read_table
 
 SEQ_BLOCK = 1 << 16
@@ -37,7 +37,7 @@ def seq_block() -> F.Column:
 def sensor_silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write silver (partitioned by status, overwritten) and return it."""
     silver = L.clean_readings(readings(spark, data_dir))
-    path = work_dir(spark, "silver") + "/readings"
+    path = table_dir(spark, data_dir, "silver") + "/readings"
     silver.write.mode("overwrite").partitionBy("status").parquet(path)
     return spark.read.schema(silver.schema).parquet(path).select(*L.SILVER_COLUMNS)
 
@@ -45,7 +45,7 @@ def sensor_silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_gold_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write gold per-second buckets (overwritten) and return them."""
     gold = L.bucket_stats(L.clean_readings(readings(spark, data_dir)), bucket_ms=1000)
-    path = work_dir(spark, "gold") + "/buckets"
+    path = table_dir(spark, data_dir, "gold") + "/buckets"
     gold.write.mode("overwrite").parquet(path)
     return L.gold_view(spark.read.parquet(path))
 
@@ -107,30 +107,34 @@ def sensor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.group_profile(raw, L.clean_readings(raw))
 
 
-def _bronze(spark: SparkSession, data_dir: str) -> str:
-    """Land every reading in a new bronze table, one partition per load; return its path."""
-    path = work_dir(spark, "bronze") + "/readings"
-    raw = L.with_load_id(readings(spark, data_dir))
-    L.append_load(raw, path)
-    return path
+def _bronze_path(spark: SparkSession, data_dir: str) -> str:
+    return table_dir(spark, data_dir, "bronze") + "/readings"
+
+
+def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bronze table, after the loads that it lacks have been added; stored loads are not written again."""
+    path, raw = _bronze_path(spark, data_dir), L.with_load_id(readings(spark, data_dir))
+    L.append_load(raw.limit(0), path)  # makes the folder
+    stored = L.read_bronze(spark, path).select("load_id").distinct()
+    L.append_load(raw.join(stored, "load_id", "left_anti").select(raw.columns), path)
+    return L.read_bronze(spark, path)
 
 
 def sensor_bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append readings to bronze by load (a re-run load replaces itself); rows per load."""
-    path = _bronze(spark, data_dir)
-    raw = L.with_load_id(readings(spark, data_dir))
-    L.append_load(raw, path)  # a second write of the same loads replaces them
+    path = _bronze_path(spark, data_dir)
+    L.append_load(L.with_load_id(readings(spark, data_dir)), path)
     return L.read_bronze(spark, path).groupBy("load_id").agg(F.count("*").alias("rows_added"))
 
 
 def bronze_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load: rows and data files added to bronze."""
-    return L.load_history(L.read_bronze(spark, _bronze(spark, data_dir)))
+    return L.load_history(_bronze(spark, data_dir))
 
 
 def bronze_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per bronze data file, with per-load subtotals and a total."""
-    return L.file_stats(L.read_bronze(spark, _bronze(spark, data_dir)))
+    return L.file_stats(_bronze(spark, data_dir))
 
 
 AS_OF_LOAD = 2025110312
@@ -138,13 +142,13 @@ AS_OF_LOAD = 2025110312
 
 def bronze_as_of(spark: SparkSession, data_dir: str, as_of: int = AS_OF_LOAD) -> DataFrame:
     """Bronze as it stood after load ``as_of``."""
-    b = L.read_as_of(L.read_bronze(spark, _bronze(spark, data_dir)), as_of)
+    b = L.read_as_of(_bronze(spark, data_dir), as_of)
     return b.select("seq", "id", "ts", "vc", "load_id")
 
 
 def bronze_pruned_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings of sensor WS-000000 on 2025-11-03 UTC with vc >= 50; only seq, ts, vc are read."""
-    b = L.read_bronze(spark, _bronze(spark, data_dir))
+    b = _bronze(spark, data_dir)
     pred = ((F.col("id") == "WS-000000") & (F.col("ts") >= 1762128000000) & (F.col("ts") < 1762214400000)
             & (F.col("vc") >= 50))
     return L.scan_pruned(b, ["seq", "ts", "vc"], pred)
@@ -156,13 +160,15 @@ def sensor_layers_job(spark: SparkSession, data_dir: str, root: str | None = Non
 
     Namespaces and tables are created if absent. Bronze is written per load with dynamic
     partition overwrite, silver (by status) and gold are overwritten, so a re-run gives the
-    same tables. Returns the per-sensor report read back from its table.
+    same tables. The tables lie under ``root``, by default one folder per application and
+    ``data_dir``; ``names`` of the databases follow from it unless given. Returns the per-sensor
+    report read back from its table.
     """
     use_utc(spark)
-    root = root or work_dir(spark, "layers")
+    root = root or table_dir(spark, data_dir, "layers")
     if names is None:
-        run = uuid.uuid4().hex[:8]
-        names = {layer: f"{layer}_{run}" for layer in ("bronze", "silver", "gold")}
+        place = hashlib.sha256(root.encode()).hexdigest()[:12]
+        names = {layer: f"{layer}_{place}" for layer in ("bronze", "silver", "gold")}
     L.create_layers(spark, root, names)
     bronze_t, silver_t = f"`{names['bronze']}`.readings", f"`{names['silver']}`.readings"
     gold_t, report_t, alerts_t = (f"`{names['gold']}`.buckets", f"`{names['gold']}`.report",

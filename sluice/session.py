@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -66,6 +67,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def table_dir(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The folder of a table that a job keeps for ``data_dir``: one place for all calls of an application,
+    so that a later call replaces or extends the table instead of making another."""
+    source = hashlib.sha256(f"{spark.sparkContext.applicationId} {data_dir}".encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{source}"
+
+
 def stage(spark: SparkSession, df, name: str):
     """Write ``df`` once as Parquet under the checkpoint root and read it back.
 

@@ -60,3 +60,21 @@ def test_busy_user_takes_linear_time(spark):
     folder = write_tables({"order_messages": messages(values, range(len(values)))})
     out = orders.order_timer_totals(spark, folder)
     assert out.where("kind = 'timer'").count() == 4000 and out.where("total_money = 5 and kind = 'row'").count() == 4000
+
+
+def test_layer_tables_keep_their_place(spark, data_root, tmp_path):
+    rows = spark.read.parquet(os.path.join(data_root, "sf0.001", "sensor_readings.parquet"))
+    table, first_day = str(tmp_path / "sensor_readings.parquet"), "ingest_ts < timestamp'2025-11-03 00:00:00'"
+    rows.where(first_day).write.parquet(table)
+    before = {r.load_id: r.rows_added for r in sensors.bronze_load_history(spark, str(tmp_path)).collect()}
+    report = sensors.sensor_layers_job(spark, str(tmp_path)).count()
+    databases = spark.sql("show databases").count()
+    rows.where(f"not ({first_day})").write.mode("append").parquet(table)
+    after = {r.load_id: r.rows_added for r in sensors.bronze_load_history(spark, str(tmp_path)).collect()}
+    assert before.items() < after.items() and sum(after.values()) == rows.count()
+    again = {r.load_id: r.rows_added for r in sensors.sensor_bronze_append(spark, str(tmp_path)).collect()}
+    assert again == after
+    assert sensors.sensor_layers_job(spark, str(tmp_path)).count() >= report > 0
+    assert spark.sql("show databases").count() == databases
+    silver = [sensors.sensor_silver_clean(spark, str(tmp_path)).count() for _ in range(2)]
+    assert silver[0] == silver[1] == rows.where("vc <= 120").count()
