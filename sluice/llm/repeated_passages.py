@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sluice.llm.words import Words, find_words, grams, slices
+from sluice.llm.words import Words, find_words, grams, mix, slices
 from sluice.session import stage
 
 #: Shortest passage that is reported, in words.
@@ -81,9 +81,40 @@ def _common(codes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarra
     return np.where(same.all(axis=1), codes.shape[1], same.argmin(axis=1))
 
 
+def _repeated_windows(key: np.ndarray, doc: np.ndarray, after: np.ndarray,
+                      before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which passages of exactly MIN_WORDS words around each position also occur in another document: the fewest and
+    the most words from the position on in such a passage (0: none), and a document that shares the first one."""
+    fewest, most, other = np.zeros(len(key), np.int64), np.zeros(len(key), np.int64), np.zeros(len(key), np.int64)
+    back = np.zeros((_BEFORE + 1, len(key)), np.uint64)
+    for i in range(_BEFORE):
+        back[i + 1] = mix(back[i] + before[:, i])
+    ahead = key.view(np.uint64)
+    for size in range(1, _AFTER + 1):
+        ahead = mix(ahead + after[:, size - 1])
+        rest = MIN_WORDS - size
+        if rest > _BEFORE:
+            continue
+        whole = np.flatnonzero((after[:, size - 1] != 0) & (before[:, max(rest, 1) - 1] != 0) if rest else after[:, -1])
+        if not len(whole):
+            continue
+        window = mix(ahead[whole]) + back[rest][whole]
+        order = np.argsort(window)
+        new = np.concatenate(([True], window[order][1:] != window[order][:-1]))
+        row, group, first = whole[order], np.cumsum(new) - 1, np.flatnonzero(new)
+        low, high = (pick.reduceat(doc[row], first)[group] for pick in (np.minimum, np.maximum))
+        row, low, high = (x[low != high] for x in (row, low, high))
+        fresh = most[row] == 0
+        fewest[row[fresh]] = size
+        other[row[fresh]] = np.where(doc[row] == low, high, low)[fresh]
+        most[row] = size
+    return fewest, most, other
+
+
 def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One range of the sorted suffixes: each is compared with the nearest three of other documents on either side, in the
-    order of what follows and in that of what precedes, and the match is extended both ways."""
+    order of what follows and in that of what precedes, and the match is extended both ways. Where a gram has more
+    than two suffixes, the nearest ones may hide a match further off, so its windows are compared as well."""
     table = pa.Table.from_batches(list(batches)) if batches else None
     if not table or not table.num_rows:
         return
@@ -110,6 +141,16 @@ def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [pa.array(doc[mine]), pa.array((at[mine] - back).astype(np.int32)),
                  pa.array((at[mine] + ahead).astype(np.int32)), pa.array(doc[near])],
                 names=["doc_id", "start_word", "end_word", "other_id"])
+    begins = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
+    sizes = np.diff(np.append(begins, len(key)))
+    many = np.flatnonzero(np.repeat(sizes, sizes) > 2)
+    fewest, most, other = _repeated_windows(key[many], doc[many], after[many], before[many])
+    there = most > 0
+    at = at[many][there]
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(doc[many][there]), pa.array((at + fewest[there] - MIN_WORDS).astype(np.int32)),
+         pa.array((at + most[there]).astype(np.int32)), pa.array(other[there])],
+        names=["doc_id", "start_word", "end_word", "other_id"])
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -122,7 +163,8 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, id_col: str = "doc_i
     1. Of every 43 successive eight-word grams the position with the smallest hash is retained.
     2. Positions whose gram occurs in several documents get the words around them.
     3. These suffixes are sorted by gram and following words, dealt out by range, so that a passage in very
-       many documents is spread over tasks; neighbours are compared and extended left and right.
+       many documents is spread over tasks; neighbours are compared and extended left and right. Windows of 50
+       words, grouped by hash, find the matches between suffixes of one gram that are no neighbours.
 
     Null and empty texts have no passages. Rows without id are left out, and rows that share an id count as
     one document. An empty table gives an empty result.

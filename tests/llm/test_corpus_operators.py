@@ -182,8 +182,21 @@ def test_quality_classifier(spark):
     assert isotonic(np.array([1.0, 3, 2, 4]), np.ones(4)).tolist() == [1, 2.5, 2.5, 4]
 
 
-def test_repeated_passages(spark, docs):
-    owners, words = defaultdict(set), {i: WORD.findall(text or "") for i, text in documents()}
+def crossing_passages():
+    """Texts around one phrase that share more or fewer of the words before and after it, so that those most alike on
+    one side are often not the ones that share 50 words."""
+    draw, before, phrase, after = random.Random(8), prose(60, 31).split(), prose(10, 32).split(), prose(60, 33).split()
+    for i in range(150):
+        left = draw.randint(0, 45)
+        right = max(0, draw.randint(30, 48) - left)
+        yield i, " ".join([prose(40, 100 + i), *before[60 - left:], *phrase, *after[:right], prose(40, 300 + i)])
+
+
+@pytest.mark.parametrize("rows", [documents, crossing_passages])
+def test_repeated_passages(spark, rows):
+    rows = list(rows())
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)
+    owners, words = defaultdict(set), {i: WORD.findall(text or "") for i, text in rows}
     for i, own in words.items():
         for at in range(len(own) - 49):
             owners[tuple(own[at:at + 50])].add(i)
