@@ -19,6 +19,9 @@ MIN_WORDS = 50
 #: smallest hash among them is retained, so equal passages always share a retained position.
 GRAM = 8
 _BEFORE, _AFTER = MIN_WORDS - GRAM, MIN_WORDS
+#: Suffixes that are compared at a time.
+_ROWS = 1 << 15
+_FACTORS = np.random.default_rng(3).integers(0, 2**63, _BEFORE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SUFFIX = "key bigint, after binary, before binary, doc_id bigint, at int"
 
 
@@ -77,28 +80,44 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _common(codes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """How many leading words two rows of codes share."""
-    same = (codes[left] == codes[right]) & (codes[left] != 0)
-    return np.where(same.all(axis=1), codes.shape[1], same.argmin(axis=1))
-
-
-def _repeated_windows(key: np.ndarray, doc: np.ndarray, after: np.ndarray,
+    shared = np.zeros(len(left), np.int64)
+    for at in range(0, len(left), _ROWS):
+        part = slice(at, at + _ROWS)
+        mine = codes[left[part]]
+        same = (mine == codes[right[part]]) & (mine != 0)
+        shared[part] = np.where(same.all(axis=1), codes.shape[1], same.argmin(axis=1))
+    return shared
+
+
+def _codes(column: pa.ChunkedArray, size: int) -> np.ndarray:
+    """The word codes of a column whose values hold ``size`` of them each, copied once."""
+    codes, at = np.empty((len(column), size), np.uint32), 0
+    for chunk in filter(len, column.chunks):
+        values = np.frombuffer(chunk.buffers()[2], ">u4", size * (chunk.offset + len(chunk)))
+        codes[at:at + len(chunk)] = values[size * chunk.offset:].reshape(-1, size)
+        at += len(chunk)
+    return codes
+
+
+def _repeated_windows(rows: np.ndarray, key: np.ndarray, doc: np.ndarray, after: np.ndarray,
                       before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which passages of exactly MIN_WORDS words around each position also occur in another document: the fewest and
+    """Which passages of exactly MIN_WORDS words around each position in ``rows`` also occur in another document: the fewest and
     the most words from the position on in such a passage (0: none), and a document that shares the first one."""
-    fewest, most, other = np.zeros(len(key), np.int64), np.zeros(len(key), np.int64), np.zeros(len(key), np.int64)
-    back = np.zeros((_BEFORE + 1, len(key)), np.uint64)
+    doc, ahead, back = doc[rows], key[rows].view(np.uint64), np.zeros(len(rows), np.uint64)
+    fewest, most, other = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64)
     for i in range(_BEFORE):
-        back[i + 1] = mix(back[i] + before[:, i])
-    ahead = key.view(np.uint64)
+        back += before[rows, i] * _FACTORS[i]
     for size in range(1, _AFTER + 1):
-        ahead = mix(ahead + after[:, size - 1])
-        rest = MIN_WORDS - size
+        last, rest = after[rows, size - 1], MIN_WORDS - size
+        ahead = mix(ahead + last)
         if rest > _BEFORE:
             continue
-        whole = np.flatnonzero((after[:, size - 1] != 0) & (before[:, max(rest, 1) - 1] != 0) if rest else after[:, -1])
+        if rest < _BEFORE:  # the window moves on by a word
+            back -= before[rows, rest] * _FACTORS[rest]
+        whole = np.flatnonzero((last != 0) & (before[rows, rest - 1] != 0) if rest else last)
         if not len(whole):
             continue
-        window = mix(ahead[whole]) + back[rest][whole]
+        window = mix(ahead[whole]) + mix(back[whole])
         order = np.argsort(window)
         new = np.concatenate(([True], window[order][1:] != window[order][:-1]))
         row, group, first = whole[order], np.cumsum(new) - 1, np.flatnonzero(new)
@@ -119,8 +138,8 @@ def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if not table or not table.num_rows:
         return
     key, doc, at = (table[name].to_numpy() for name in ("key", "doc_id", "at"))
-    after, before = (np.frombuffer(b"".join(table[name].to_pylist()), ">u4").reshape(len(key), -1).astype(np.uint32)
-                     for name in ("after", "before"))
+    after, before = _codes(table["after"], _AFTER), _codes(table["before"], _BEFORE)
+    del table
     by_before = np.lexsort((doc, *(before[:, i] for i in range(15, -1, -1)), key))
     for order in (np.arange(len(key)), by_before):
         run = np.concatenate(([True], (doc[order][1:] != doc[order][:-1]) | (key[order][1:] != key[order][:-1])))
@@ -144,7 +163,7 @@ def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     begins = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
     sizes = np.diff(np.append(begins, len(key)))
     many = np.flatnonzero(np.repeat(sizes, sizes) > 2)
-    fewest, most, other = _repeated_windows(key[many], doc[many], after[many], before[many])
+    fewest, most, other = _repeated_windows(many, key, doc, after, before)
     there = most > 0
     at = at[many][there]
     yield pa.RecordBatch.from_arrays(
