@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.components import connected_components
-from sluice.llm.words import find_words, shingle_sets, slices
+from sluice.llm.words import find_words, mix, shingle_sets, slices
 from sluice.session import stage
 
 SHINGLE_WORDS = 5
@@ -64,20 +64,27 @@ def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["doc_id", "shingles"])
 
 
+def _names(labels: np.ndarray, values: int) -> np.ndarray:
+    """One number for each label's tree and leading hash values, the same in every task."""
+    text = labels[:, 1:].copy()
+    text[:, 2 * values:] = 0
+    name = mix(labels[:, 0].astype(np.uint64))
+    for part in text.view("<u8").T:
+        name = mix(name + part)
+    return name.view(np.int64)
+
+
 def _candidate_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One range of the sorted orders: pairs of neighbours (a, b), and for documents of large
-    regions (a, region, vote), where a vote says that the label is the region's most common one."""
+    """One range of the sorted orders: pairs of neighbours (a, b), and the members (a, region, label) of
+    regions that are large or may go on in another range."""
     table = pa.Table.from_batches(list(batches)) if batches else None
     if not table or not table.num_rows:
         return
     ids = table["doc_id"].to_numpy()
     width = 1 + 2 * DEPTH
     labels = np.frombuffer(b"".join(table["label"].to_pylist()), np.uint8).reshape(-1, width)
-    same = labels[1:] == labels[:-1]
-    new_region = np.concatenate(([True], ~same[:, :1 + 2 * MIN_DEPTH].all(axis=1)))
-    new_run = np.concatenate(([True], ~same.all(axis=1)))
-    first = np.flatnonzero(new_region)
-    sizes = np.diff(np.append(first, len(ids)))
+    new_region = np.concatenate(([True], (labels[1:, :1 + 2 * MIN_DEPTH] != labels[:-1, :1 + 2 * MIN_DEPTH]).any(axis=1)))
+    sizes = np.diff(np.append(np.flatnonzero(new_region), len(ids)))
     region = np.cumsum(new_region) - 1
     large = sizes[region] > FULL_REGION
     left, right = [], []
@@ -88,20 +95,31 @@ def _candidate_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     a, b = np.concatenate(left), np.concatenate(right)
     yield pa.RecordBatch.from_arrays(
         [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.nulls(len(a), pa.int64()),
-         pa.nulls(len(a), pa.int64())], names=["a", "b", "region", "vote"])
-    rows = np.flatnonzero(large)
-    if len(rows):
-        run = np.cumsum(new_run) - 1
-        runs = np.bincount(run)
-        longest = np.maximum.reduceat(runs[run], first)
-        vote = (runs[run] == longest[region])[rows].astype(np.int64)
-        # a region is named by its first document and label, whichever task holds it
-        name = [int.from_bytes(hashlib.blake2b(labels[i].tobytes() + ids[i].tobytes(), digest_size=8).digest(),
-                               "little", signed=True) for i in first[np.unique(region[rows])]]
-        names = np.array(name)[np.searchsorted(np.unique(region[rows]), region[rows])]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(ids[rows]), pa.nulls(len(rows), pa.int64()), pa.array(names), pa.array(vote)],
-            names=["a", "b", "region", "vote"])
+         pa.nulls(len(a), pa.int64())], names=["a", "b", "region", "label"])
+    rows = np.flatnonzero(large | (region == 0) | (region == region[-1]))
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(ids[rows]), pa.nulls(len(rows), pa.int64()), pa.array(_names(labels[rows], MIN_DEPTH)),
+         pa.array(_names(labels[rows], DEPTH))], names=["a", "b", "region", "label"])
+
+
+def _region_pairs(spark: SparkSession, members: DataFrame) -> DataFrame:
+    """Pairs within regions, whichever ranges hold their members (a, region, label): all pairs of a small
+    region, and each member of a large one with the region's hub."""
+    labels = members.groupBy("region", "label").agg(F.count("*").alias("n"))
+    regions = stage(spark, labels.groupBy("region").agg(
+        F.sum("n").alias("size"), F.max(F.struct("n", "label"))["label"].alias("label")).where("size > 1"), "regions")
+    # tables are written before they are joined, so that Spark can split a large region's join
+    small = (members.join(regions.where(F.col("size") <= FULL_REGION).select("region"), "region")
+             .groupBy("region").agg(F.collect_list("a").alias("all"))
+             .select("all", F.explode("all").alias("a")).select("a", F.explode("all").alias("b")).where("a < b"))
+    large = regions.where(F.col("size") > FULL_REGION)
+    votes = stage(spark, members.join(large, ["region", "label"], "left_semi").groupBy("a").agg(
+        F.count("*").alias("votes")), "votes")
+    hubs = stage(spark, members.join(large.select("region"), "region").join(votes, "a").groupBy("region").agg(
+        F.max(F.struct("votes", (-F.col("a")).alias("hub"))).alias("top"))
+        .select("region", (-F.col("top.hub")).alias("hub")), "hubs")
+    return members.join(hubs, "region").select(
+        F.least("a", "hub").alias("a"), F.greatest("a", "hub").alias("b")).unionByName(small)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -123,9 +141,10 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_col: str = "d
 
     1. Every document gets 24 labels of 8 MinHash values. Equal sets are one class from here on.
     2. Each tree is one sorted order of its labels, dealt out by range, so that no group is gathered
-       in one task. Neighbours that share at least 6 leading values are candidates. A region of up to
-       9 documents is compared in full. In a larger one each document is compared with its neighbour
-       and with the region's hub, the document that most often has the most common label.
+       in one task. Neighbours that share at least 6 leading values are candidates. They form regions,
+       which may go on over several ranges. A region of up to 9 documents is compared in full. In a
+       larger one each document is compared with its neighbour and with the region's one hub, the
+       document that most often has the most common label.
     3. Candidates are confirmed on their full sets: hub pairs first, then the neighbours that are
        not yet in one component.
 
@@ -145,7 +164,7 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_col: str = "d
         F.concat(F.lit(bytes([t])), F.expr(f"substring(labels, {t * size + 1}, {size})"))
         for t in range(TREES)])).alias("label"))
     ordered = trees.repartitionByRange("label", "doc_id").sortWithinPartitions("label", "doc_id")
-    found = stage(spark, ordered.mapInArrow(_candidate_batches, "a bigint, b bigint, region bigint, vote bigint"),
+    found = stage(spark, ordered.mapInArrow(_candidate_batches, "a bigint, b bigint, region bigint, label bigint"),
                   "candidates")
     sizes = classes.select("doc_id", "n")
 
@@ -156,13 +175,7 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_col: str = "d
                  .join(sizes.select(F.col("doc_id").alias("b"), F.col("n").alias("nb")), "b"))
         return pairs.where(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")).select("a", "b")
 
-    members = found.where("region is not null")
-    central = members.groupBy("a").agg(F.sum("vote").alias("votes"))
-    hubs = (members.join(central, "a").groupBy("region")
-            .agg(F.max(F.struct("votes", (-F.col("a")).alias("hub"))).alias("top"))
-            .select("region", (-F.col("top.hub")).alias("hub")))
-    hubs = stage(spark, hubs, "hubs")  # read anew, so that Spark can split a large region's join
-    hub_pairs = members.join(hubs, "region").select(F.least("a", "hub").alias("a"), F.greatest("a", "hub").alias("b"))
+    hub_pairs = _region_pairs(spark, found.where("region is not null").select("a", "region", "label"))
     near_pairs = found.where("region is null").select("a", "b")
     hub_pairs = stage(spark, possible(hub_pairs), "pairs")
     near_pairs = stage(spark, possible(near_pairs), "pairs")

@@ -109,6 +109,28 @@ def test_near_duplicates_linked_only_through_one_document(spark):
     assert {r.component_id for r in groups.collect()} == {0}
 
 
+def test_near_duplicates_of_one_document_in_many_ranges(spark):
+    """The copies of one document fill many tasks, most of which do not hold the document itself."""
+    words, draw, rows = prose(400, 9).split(), random.Random(9), []
+    for i in range(1000):
+        copy = list(words)
+        for at in range(20, 380, 72) if i != 123 else ():
+            copy[at + draw.randrange(60)] = f"new{i}"
+        rows.append((i, " ".join(copy)))
+    settings = {"spark.sql.shuffle.partitions": "200", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+                "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+                "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        groups = near_duplicate_groups(spark, spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert {r.component_id for r in groups} == {0}
+
+
 def test_packing(spark, docs):
     tokenizer = Tokenizer.from_str(read_definition())
     placed = place_pieces(spark, token_pieces(docs, read_definition())).collect()
