@@ -19,6 +19,8 @@ from sluice.session import work_dir
 
 #: The 16-bit id that ends every document: <|endoftext|> of byte-level BPE vocabularies.
 SEPARATOR = 50256
+#: Stands in the files for a separator that is spelled out in a text. No token has this id.
+SPELLED = 65535
 #: Ids per block of the scan.
 BLOCK = 4 << 20
 #: A document may open with its own id in this many digits to base 32768, which no separator equals.
@@ -32,13 +34,15 @@ def _header(doc_id: int | None) -> list[int]:
 
 def write_token_files(docs: DataFrame, path: str, definition: str) -> None:
     """Write ``doc_id`` (as header) and the ids of ``text`` of every document as flat little-endian 16-bit
-    files under ``path``, each document closed by the separator. Null text is empty. Spark's text writer puts
-    the separator behind each row, so the ids are neither shuffled nor indexed."""
+    files under ``path``, each document closed by the separator. Null text is empty. A separator that a text
+    spells out is written as ``SPELLED``, so that it ends no document. Spark's text writer puts the separator
+    behind each row, so the ids are neither shuffled nor indexed."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoder(definition)
         for batch in batches:
             for start, end, data, offsets in slices(batch.column(1)):
                 ids, at = bpe.encode(data, offsets)
+                ids = np.where(ids == SEPARATOR, SPELLED, ids)
                 names = batch.column(0).slice(start, end - start).to_pylist()
                 rows = [np.concatenate([_header(name), ids[a:b]]).astype("<u2").tobytes()
                         for name, a, b in zip(names, at[:-1].tolist(), at[1:].tolist(), strict=True)]

@@ -246,6 +246,15 @@ def test_token_files(spark, docs, tmp_path, block):
     assert sorted(r.ordinal for r in counts) == list(range(len(counts)))
 
 
+def test_token_files_with_a_separator_in_a_text(spark, tmp_path):
+    texts = ["one", "two<|endoftext|>three four", "<|endoftext|>", "five"]  # made up for this test
+    folder = str(tmp_path)
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(f"{folder}/documents.parquet")
+    tokenizer = Tokenizer.from_str(read_definition())
+    counts = sorted((r.doc_id, r.n_tokens) for r in token_files.document_tokens(spark, folder).collect())
+    assert counts == [(i, len(tokenizer.encode(text).ids)) for i, text in enumerate(texts)]
+
+
 def test_archives(spark, tmp_path):
     pages = [(i, f"http://site.example/{i}", text) for i, text in documents()] + [(None, None, "q"), (5, "again", "again")]
     archives.write_archive(spark.createDataFrame(pages, "page_id bigint, url string, html string"), str(tmp_path / "w"))
