@@ -27,8 +27,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return kept_documents(docs, near_duplicate_groups(spark, docs))
+    """One document of each group of near-duplicates, linked from a similarity of 80 % on."""
+    return kept_documents(docs, near_duplicate_groups(spark, docs, percent=80))
 
 
 def redact_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,10 +17,11 @@ from sluice.session import stage
 
 SHINGLE_WORDS = 5
 TREES = 24
-#: Hash values in a tree's label; neighbours must agree on the first MIN_DEPTH of them. A pair of
-#: similarity 0.85 shares so long a prefix in none of the trees with a probability of 1e-5.
+#: Hash values in a tree's label; neighbours must agree on the first MAX_SHARED of them, or on fewer
+#: if pairs at the wanted similarity would else share them in no tree with a probability above MISSED.
 DEPTH = 8
-MIN_DEPTH = 6
+MAX_SHARED = 6
+MISSED = 1e-4
 #: A region of at most this many documents is compared in full, a larger one through its hub.
 FULL_REGION = 9
 
@@ -74,16 +75,21 @@ def _names(labels: np.ndarray, values: int) -> np.ndarray:
     return name.view(np.int64)
 
 
-def _candidate_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One range of the sorted orders: pairs of neighbours (a, b), and the members (a, region, label) of
-    regions that are large or may go on in another range."""
+def _shared_values(percent: int) -> int:
+    """How many leading values neighbours must share, so that hardly any pair of ``percent`` % is missed."""
+    return max(n for n in range(1, MAX_SHARED + 1) if n == 1 or (1 - (percent / 100) ** n) ** TREES <= MISSED)
+
+
+def _candidate_batches(batches: Iterator[pa.RecordBatch], shared: int) -> Iterator[pa.RecordBatch]:
+    """One range of the sorted orders: pairs of neighbours (a, b), which share ``shared`` leading values, and
+    the members (a, region, label) of regions that are large or may go on in another range."""
     table = pa.Table.from_batches(list(batches)) if batches else None
     if not table or not table.num_rows:
         return
     ids = table["doc_id"].to_numpy()
     width = 1 + 2 * DEPTH
     labels = np.frombuffer(b"".join(table["label"].to_pylist()), np.uint8).reshape(-1, width)
-    new_region = np.concatenate(([True], (labels[1:, :1 + 2 * MIN_DEPTH] != labels[:-1, :1 + 2 * MIN_DEPTH]).any(axis=1)))
+    new_region = np.concatenate(([True], (labels[1:, :1 + 2 * shared] != labels[:-1, :1 + 2 * shared]).any(axis=1)))
     sizes = np.diff(np.append(np.flatnonzero(new_region), len(ids)))
     region = np.cumsum(new_region) - 1
     large = sizes[region] > FULL_REGION
@@ -98,7 +104,7 @@ def _candidate_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
          pa.nulls(len(a), pa.int64())], names=["a", "b", "region", "label"])
     rows = np.flatnonzero(large | (region == 0) | (region == region[-1]))
     yield pa.RecordBatch.from_arrays(
-        [pa.array(ids[rows]), pa.nulls(len(rows), pa.int64()), pa.array(_names(labels[rows], MIN_DEPTH)),
+        [pa.array(ids[rows]), pa.nulls(len(rows), pa.int64()), pa.array(_names(labels[rows], shared)),
          pa.array(_names(labels[rows], DEPTH))], names=["a", "b", "region", "label"])
 
 
@@ -141,7 +147,7 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_col: str = "d
 
     1. Every document gets 24 labels of 8 MinHash values. Equal sets are one class from here on.
     2. Each tree is one sorted order of its labels, dealt out by range, so that no group is gathered
-       in one task. Neighbours that share at least 6 leading values are candidates. They form regions,
+       in one task. Neighbours that share at least 6 leading values (5 for 80 %) are candidates. They form regions,
        which may go on over several ranges. A region of up to 9 documents is compared in full. In a
        larger one each document is compared with its neighbour and with the region's one hub, the
        document that most often has the most common label.
@@ -164,8 +170,9 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_col: str = "d
         F.concat(F.lit(bytes([t])), F.expr(f"substring(labels, {t * size + 1}, {size})"))
         for t in range(TREES)])).alias("label"))
     ordered = trees.repartitionByRange("label", "doc_id").sortWithinPartitions("label", "doc_id")
-    found = stage(spark, ordered.mapInArrow(_candidate_batches, "a bigint, b bigint, region bigint, label bigint"),
-                  "candidates")
+    shared = _shared_values(percent)
+    found = stage(spark, ordered.mapInArrow(lambda batches: _candidate_batches(batches, shared),
+                                            "a bigint, b bigint, region bigint, label bigint"), "candidates")
     sizes = classes.select("doc_id", "n")
 
     def possible(pairs: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_near_copies
 from sluice.llm import archives, fuse_filter, token_files
 from sluice.llm.exact_duplicates import duplicate_groups
 from sluice.llm.near_duplicates import near_duplicate_groups
@@ -131,6 +132,17 @@ def test_near_duplicates_of_one_document_in_many_ranges(spark):
     assert {r.component_id for r in groups} == {0}
 
 
+def test_pipeline_drops_near_copies_from_80_percent_on(spark):
+    words = prose(204, 12).split()
+    near, far = list(words), list(words)
+    for at in (40, 80, 120, 160):  # 180 of 220 shingles are common
+        near[at] = "changed"
+    for at in (30, 60, 90, 120, 150):  # 175 of 225
+        far[at] = "other"
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate([words, near, far])], "doc_id bigint, text string")
+    assert sorted(r.doc_id for r in drop_near_copies(spark, docs, "").collect()) == [0, 2]
+
+
 def test_packing(spark, docs):
     tokenizer = Tokenizer.from_str(read_definition())
     placed = place_pieces(spark, token_pieces(docs, read_definition())).collect()
