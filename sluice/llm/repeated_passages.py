@@ -22,6 +22,7 @@ _BEFORE, _AFTER = MIN_WORDS - GRAM, MIN_WORDS
 #: Suffixes that are compared at a time.
 _ROWS = 1 << 15
 _FACTORS = np.random.default_rng(3).integers(0, 2**63, _BEFORE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_FOUND = ["doc_id", "start_word", "end_word", "other_id", "window"]
 _SUFFIX = "key bigint, after binary, before binary, doc_id bigint, at int"
 
 
@@ -99,12 +100,11 @@ def _codes(column: pa.ChunkedArray, size: int) -> np.ndarray:
     return codes
 
 
-def _repeated_windows(rows: np.ndarray, key: np.ndarray, doc: np.ndarray, after: np.ndarray,
-                      before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which passages of exactly MIN_WORDS words around each position in ``rows`` also occur in another document: the fewest and
-    the most words from the position on in such a passage (0: none), and a document that shares the first one."""
-    doc, ahead, back = doc[rows], key[rows].view(np.uint64), np.zeros(len(rows), np.uint64)
-    fewest, most, other = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64)
+def _windows(rows: np.ndarray, key: np.ndarray, after: np.ndarray,
+             before: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The passages of exactly MIN_WORDS words around the positions in ``rows``, by the number of their words from the
+    position on: that number, the places in ``rows`` that have such a passage, and its hashes."""
+    ahead, back = key[rows].view(np.uint64), np.zeros(len(rows), np.uint64)
     for i in range(_BEFORE):
         back += before[rows, i] * _FACTORS[i]
     for size in range(1, _AFTER + 1):
@@ -115,9 +115,17 @@ def _repeated_windows(rows: np.ndarray, key: np.ndarray, doc: np.ndarray, after:
         if rest < _BEFORE:  # the window moves on by a word
             back -= before[rows, rest] * _FACTORS[rest]
         whole = np.flatnonzero((last != 0) & (before[rows, rest - 1] != 0) if rest else last)
-        if not len(whole):
-            continue
-        window = mix(ahead[whole]) + mix(back[whole])
+        if len(whole):
+            yield size, whole, mix(ahead[whole]) + mix(back[whole])
+
+
+def _repeated_windows(rows: np.ndarray, key: np.ndarray, doc: np.ndarray, after: np.ndarray,
+                      before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which passages of exactly MIN_WORDS words around each position in ``rows`` also occur in another document: the fewest and
+    the most words from the position on in such a passage (0: none), and a document that shares the first one."""
+    doc = doc[rows]
+    fewest, most, other = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64)
+    for size, whole, window in _windows(rows, key, after, before):
         order = np.argsort(window)
         new = np.concatenate(([True], window[order][1:] != window[order][:-1]))
         row, group, first = whole[order], np.cumsum(new) - 1, np.flatnonzero(new)
@@ -133,7 +141,8 @@ def _repeated_windows(rows: np.ndarray, key: np.ndarray, doc: np.ndarray, after:
 def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One range of the sorted suffixes: each is compared with the nearest three of other documents on either side, in the
     order of what follows and in that of what precedes, and the match is extended both ways. Where a gram has more
-    than two suffixes, the nearest ones may hide a match further off, so its windows are compared as well."""
+    than two suffixes, the nearest ones may hide a match further off, so its windows are compared as well. The first and
+    the last gram may go on in another range: the hashes of their windows are given for a comparison over all ranges."""
     table = pa.Table.from_batches(list(batches)) if batches else None
     if not table or not table.num_rows:
         return
@@ -158,8 +167,21 @@ def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             mine, near, back, ahead = mine[long], near[long], back[long], ahead[long]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(doc[mine]), pa.array((at[mine] - back).astype(np.int32)),
-                 pa.array((at[mine] + ahead).astype(np.int32)), pa.array(doc[near])],
-                names=["doc_id", "start_word", "end_word", "other_id"])
+                 pa.array((at[mine] + ahead).astype(np.int32)), pa.array(doc[near]), pa.nulls(len(mine), pa.int64())],
+                names=_FOUND)
+    edge = np.flatnonzero((key == key[0]) | (key == key[-1]))
+    for size, whole, window in _windows(edge, key, after, before):
+        order = np.lexsort((doc[edge[whole]], window))
+        row, window = edge[whole[order]], window[order]
+        first = np.concatenate(([True], window[1:] != window[:-1]))
+        last, group = np.append(first[1:], True), np.cumsum(first) - 1
+        # what several documents of this range share is found within it, and two of them, without place, stand for it in others
+        alone = (doc[row[first]] == doc[row[last]])[group]
+        row, window, alone = (x[alone | first | last] for x in (row, window, alone))
+        ends = (at[row] + size).astype(np.int32)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(doc[row]), pa.array(ends - np.int32(MIN_WORDS), mask=~alone), pa.array(ends, mask=~alone),
+             pa.nulls(len(row), pa.int64()), pa.array(window.view(np.int64))], names=_FOUND)
     begins = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
     sizes = np.diff(np.append(begins, len(key)))
     many = np.flatnonzero(np.repeat(sizes, sizes) > 2)
@@ -168,8 +190,7 @@ def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     at = at[many][there]
     yield pa.RecordBatch.from_arrays(
         [pa.array(doc[many][there]), pa.array((at + fewest[there] - MIN_WORDS).astype(np.int32)),
-         pa.array((at + most[there]).astype(np.int32)), pa.array(other[there])],
-        names=["doc_id", "start_word", "end_word", "other_id"])
+         pa.array((at + most[there]).astype(np.int32)), pa.array(other[there]), pa.nulls(len(at), pa.int64())], names=_FOUND)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -183,7 +204,8 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, id_col: str = "doc_i
     2. Positions whose gram occurs in several documents get the words around them.
     3. These suffixes are sorted by gram and following words, dealt out by range, so that a passage in very
        many documents is spread over tasks; neighbours are compared and extended left and right. Windows of 50
-       words, grouped by hash, find the matches between suffixes of one gram that are no neighbours.
+       words, grouped by hash, find the matches between suffixes of one gram that are no neighbours, also
+       where they are in different ranges.
 
     Null and empty texts have no passages. Rows without id are left out, and rows that share an id count as
     one document. An empty table gives an empty result.
@@ -198,7 +220,15 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, id_col: str = "doc_i
     # one way at every size: the texts move to the positions, and only those are held in memory
     suffixes = texts.join(wanted.hint("shuffle_hash"), "doc_id").mapInArrow(_suffixes, _SUFFIX)
     ordered = suffixes.repartitionByRange("key", "after", "doc_id").sortWithinPartitions("key", "after", "doc_id")
-    found = ordered.mapInArrow(_matches, "doc_id bigint, start_word int, end_word int, other_id bigint")
+    found = stage(spark, ordered.mapInArrow(
+        _matches, "doc_id bigint, start_word int, end_word int, other_id bigint, window bigint"), "matches")
+    edges = found.where("window is not null").drop("other_id")
+    owners = stage(spark, edges.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+                   .where("low <> high"), "windows")  # read anew, so that Spark can split a frequent window's join
+    across = edges.where("start_word is not null").join(owners, "window").select(
+        "doc_id", "start_word", "end_word", F.when(F.col("doc_id") == F.col("low"), F.col("high")).otherwise(F.col("low"))
+        .alias("other_id"))
+    found = found.where("window is null").drop("window").unionByName(across)
     found = found.groupBy("doc_id", "start_word", "end_word").agg(F.min("other_id").alias("other_id"))
     order = Window.partitionBy("doc_id").orderBy("start_word", "end_word")
     reach = F.max("end_word").over(order.rowsBetween(Window.unboundedPreceding, -1))

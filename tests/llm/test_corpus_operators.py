@@ -53,6 +53,20 @@ def docs(spark):
     return spark.createDataFrame([*rows, (None, "no id", None, None, None, None, None, None)], SCHEMA).repartition(4)
 
 
+@pytest.fixture
+def many_ranges(spark):
+    """Small tables are dealt out over very many tasks."""
+    settings = {"spark.sql.shuffle.partitions": "200", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+                "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+                "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 def by_id(frame):
     return {row.doc_id: row for row in frame.collect() if row.doc_id is not None}
 
@@ -110,7 +124,7 @@ def test_near_duplicates_linked_only_through_one_document(spark):
     assert {r.component_id for r in groups.collect()} == {0}
 
 
-def test_near_duplicates_of_one_document_in_many_ranges(spark):
+def test_near_duplicates_of_one_document_in_many_ranges(spark, many_ranges):
     """The copies of one document fill many tasks, most of which do not hold the document itself."""
     words, draw, rows = prose(400, 9).split(), random.Random(9), []
     for i in range(1000):
@@ -118,17 +132,7 @@ def test_near_duplicates_of_one_document_in_many_ranges(spark):
         for at in range(20, 380, 72) if i != 123 else ():
             copy[at + draw.randrange(60)] = f"new{i}"
         rows.append((i, " ".join(copy)))
-    settings = {"spark.sql.shuffle.partitions": "200", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-                "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-                "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        groups = near_duplicate_groups(spark, spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+    groups = near_duplicate_groups(spark, spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert {r.component_id for r in groups} == {0}
 
 
@@ -240,6 +244,13 @@ def test_repeated_passages(spark, rows):
     assert got == covered
 
 
+def test_repeated_passages_in_many_ranges(spark, many_ranges):
+    """Each passage is in two documents, which share one position; many pairs are in different tasks."""
+    rows = [(2 * i + k, prose(50, 1000 + i)) for i in range(333) for k in (0, 1)]
+    found = repeated_passages(spark, spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.start_word, r.end_word, r.other_id) for r in found) == [(i, 0, 50, i ^ 1) for i, _ in rows]
+
+
 def test_sentence_pieces_round_trip(spark, docs):
     source = SentencePieceProcessor(model_proto=read_model())
     encoded = encode_pieces(docs, read_model()).cache()
