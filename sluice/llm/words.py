@@ -18,6 +18,8 @@ SLICE_BYTES = 4 << 20
 
 _GAP = np.zeros(256, dtype=bool)
 _GAP[[9, 10, 11, 12, 13, 32]] = True
+#: Bytes between words of ASCII letters, digits and all characters beyond ASCII.
+PUNCTUATION = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
 _CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LOWER_CODES = _CODES.copy()
 _LOWER_CODES[65:91] = _CODES[97:123]
@@ -83,10 +85,10 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bo
     return mix((total[ends] - total[starts]) * _powers(_UNBASE, n + 1)[starts])
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
-    """All words of the texts; ``lower`` hashes A-Z as a-z."""
+def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False, gap: np.ndarray = _GAP) -> Words:
+    """All words of the texts; ``lower`` hashes A-Z as a-z, ``gap`` marks the bytes between words."""
     n = len(data)
-    inside = ~_GAP[data]
+    inside = ~gap[data]
     edge = np.zeros(n + 1, dtype=bool)
     edge[offsets] = True
     before = np.empty(n, dtype=bool)
