@@ -15,6 +15,7 @@ from sluice.session import use_utc, work_dir
 from sluice.sources.tables import stream_table
 from sluice.streaming import jobs as J
 from sluice.streaming.stateful import timer_totals_stream
+from sluice.streaming.tables import read_upserted
 
 ONE_MIB_ROWS = 20_000
 """Rows per file that keep a file near 1 MiB; files also roll with every micro-batch."""
@@ -40,7 +41,7 @@ def sensor_resumable_totals(spark: SparkSession, data_dir: str, root: str | None
     root = root or work_dir(spark, "sensor-totals")
     _twice(lambda: J.keep_table(J.keyed_totals(stream_table(spark, data_dir, "sensor_readings")),
                                 f"{root}/totals", f"{root}/checkpoint", ["id"]))
-    return spark.read.parquet(f"{root}/totals").select("id", "readings", "total_vc")
+    return read_upserted(spark, f"{root}/totals").select("id", "readings", "total_vc")
 
 
 def order_keyed_sum(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -49,7 +50,7 @@ def order_keyed_sum(spark: SparkSession, data_dir: str, root: str | None = None)
     root = root or work_dir(spark, "order-totals")
     _twice(lambda: J.keep_table(keyed_sum(M.decode_orders(stream_table(spark, data_dir, "order_messages"))),
                                 f"{root}/totals", f"{root}/checkpoint", ["uid"]))
-    return spark.read.parquet(f"{root}/totals").select("uid", "orders", "total_money")
+    return read_upserted(spark, f"{root}/totals").select("uid", "orders", "total_money")
 
 
 def order_timer_totals_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -101,7 +102,7 @@ def cdc_mirror_upsert(spark: SparkSession, data_dir: str, root: str | None = Non
     root = root or work_dir(spark, "cdc-mirror")
     _twice(lambda: J.keep_table(J.cdc_mirror(stream_table(spark, data_dir, "cdc_changes")),
                                 f"{root}/mirror", f"{root}/checkpoint", ["table", "id"]))
-    return J.mirror_rows(spark.read.parquet(f"{root}/mirror"))
+    return J.mirror_rows(read_upserted(spark, f"{root}/mirror"))
 
 
 def _sighting_stream(spark: SparkSession, data_dir: str) -> DataFrame:

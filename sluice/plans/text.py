@@ -10,6 +10,7 @@ from sluice.session import stage, use_utc, work_dir
 from sluice.sources import text as T
 from sluice.sources.tables import read_table, stream_table
 from sluice.streaming.jobs import keep_table
+from sluice.streaming.tables import read_upserted
 
 BLOCKED = ["ba", "Ba", "lo"]
 """Tokens dropped before the comma-separated word count (exact matches only)."""
@@ -32,7 +33,7 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     out = work_dir(spark, "word-count")
     keep_table(word_counts(stream_table(spark, data_dir, "text_lines"), " "), f"{out}/result", f"{out}/checkpoint", ["word"])
-    return spark.read.parquet(f"{out}/result").select("word", "num")
+    return read_upserted(spark, f"{out}/result").select("word", "num")
 
 
 def word_count_batch(spark: SparkSession, data_dir: str) -> DataFrame:

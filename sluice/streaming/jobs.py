@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sluice.operators import cdc as C
 from sluice.operators import enrich as E
+from sluice.streaming.tables import upsert
 
 
 def run_until_caught_up(writer, checkpoint: str):
@@ -42,24 +43,14 @@ def append_to_table(stream: DataFrame, sink: str, checkpoint: str, partition_by:
     return run_until_caught_up(w, checkpoint)
 
 
-def keep_table(result: DataFrame, target: str, checkpoint: str, keys: list[str], buckets: int = 8):
+def keep_table(result: DataFrame, target: str, checkpoint: str, keys: list[str]):
     """Keep the table at ``target`` equal to a stateful aggregation by ``keys``, continuously.
 
-    Each micro-batch brings the keys whose results changed. They replace their old rows, and only the
-    buckets that hold them are written again. Replaying a batch writes the same rows. Choose ``buckets`` so
-    that one of them is a few files; the table keeps the number for life.
+    Each micro-batch brings the keys whose results changed, and they replace their old rows. A stop at any moment
+    loses no key and repeats none; :func:`~sluice.streaming.tables.read_upserted` reads the table.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        new = batch.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")).persist()
-        touched = [row[0] for row in new.select("bucket").distinct().collect()]
-        if touched:
-            new.limit(0).write.mode("append").partitionBy("bucket").parquet(target)  # makes the folder
-            stored = batch.sparkSession.read.schema(new.schema).parquet(target).where(F.col("bucket").isin(touched))
-            changed = new.select(F.struct(*keys).alias("changed"))
-            rest = stored.join(changed, F.struct(*keys).eqNullSafe(F.col("changed")), "left_anti")
-            (rest.unionByName(new).repartition("bucket").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(target))
-        new.unpersist()
+        upsert(target, batch, keys, checkpoint, batch_id)
 
     return run_until_caught_up(result.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
 

@@ -3,11 +3,14 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from sluice.sources.tables import stream_folder
 from sluice.streaming import jobs as J
+from sluice.streaming import tables
+from sluice.streaming.tables import read_upserted
 
 SCHEMA = "id string, seq bigint, vc int"
 
@@ -34,10 +37,50 @@ def test_copy_and_totals_survive_restarts(spark):
     run()
     copied = sorted(r.seq for r in spark.read.parquet(f"{root}/copy").collect())
     assert copied == [1, 2, 3, 4]
-    totals = {r.id: (r.readings, r.total_vc) for r in spark.read.parquet(f"{root}/totals").collect()}
+    totals = {r.id: (r.readings, r.total_vc) for r in read_upserted(spark, f"{root}/totals").collect()}
     assert totals == {"a": (3, 8), "b": (1, None)}
 
 
+def test_stop_between_writing_and_publishing_loses_no_key(spark, tmp_path, monkeypatch):
+    """The second batch stops after its rows are written, at first for good and then when it is repeated."""
+    inbox, target = tmp_path / "in", str(tmp_path / "totals")
+    spark.createDataFrame([(str(i % 50), i, 1) for i in range(100)], SCHEMA).coalesce(1).write.parquet(str(inbox / "part1"))
+
+    def run():
+        J.keep_table(J.keyed_totals(stream_folder(spark, str(inbox / "*"), SCHEMA)), target, str(tmp_path / "ck"), ["id"])
+
+    def totals():
+        return {r.id: (r.readings, r.total_vc) for r in read_upserted(spark, target).collect()}
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    run()
+    first = {str(i): (2, 2) for i in range(50)}
+    assert totals() == first
+    spark.createDataFrame([("7", 100, 5), (None, 101, 3)], SCHEMA).coalesce(1).write.parquet(str(inbox / "part2"))
+    for _ in range(2):
+        with monkeypatch.context() as patch:
+            patch.setattr(tables, "publish", stop)
+            with pytest.raises(Exception, match="stopped"):
+                run()
+        assert totals() == first
+    run()
+    run()
+    assert totals() == first | {"7": (3, 7), None: (1, 3)}
+
+
+def test_upserts_keep_few_parts(spark, tmp_path):
+    target, expected = str(tmp_path / "t"), {}
+    for batch_id in range(12):
+        rows = [(key, batch_id) for key in range(batch_id, batch_id + 4)]
+        expected |= dict(rows)
+        tables.upsert(target, spark.createDataFrame(rows, "k int, v int"), ["k"], "a stream", batch_id)
+    tables.upsert(target, spark.createDataFrame([(0, 99)], "k int, v int"), ["k"], "a stream", 11)  # published already
+    assert {r.k: r.v for r in read_upserted(spark, target).collect()} == expected
+    assert len(tables._listing(spark, target)["parts"]) <= 4
+
+
 CDC_SCHEMA = ("topic string, before struct<id:bigint,name:string,age:int>, after struct<id:bigint,name:string,age:int>, "
               "source struct<db:string,table:string,file:string,pos:bigint,row:int,ts_ms:bigint>, op string, ts_ms bigint")
 
