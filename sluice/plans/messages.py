@@ -132,6 +132,11 @@ def _sql_num(key: str) -> str:
             f"THEN TRY_CAST({j} AS DOUBLE) END")
 
 
+def _sql_first(reader, first: str, second: str) -> str:
+    """The first key that occurs, usable or not."""
+    return f"CASE WHEN json_type(value, '$.{first}') IS NOT NULL THEN {reader(first)} ELSE {reader(second)} END"
+
+
 _OBJ = "obj"
 
 
@@ -150,10 +155,10 @@ FROM (
   SELECT *, coalesce(obj AND order_id IS NOT NULL AND uid IS NOT NULL AND ts_ms IS NOT NULL, false) AS ok
   FROM (
     SELECT msg_id, arrival_ts, obj,
-           CASE WHEN {_OBJ} THEN coalesce({_sql_str('orderId')}, {_sql_str('order_id')}) END AS order_id,
+           CASE WHEN {_OBJ} THEN {_sql_first(_sql_str, 'orderId', 'order_id')} END AS order_id,
            CASE WHEN {_OBJ} THEN {_sql_int('uid')} END AS uid,
            CASE WHEN {_OBJ} THEN {_sql_int('money')} END AS money,
-           CASE WHEN {_OBJ} THEN coalesce({_sql_int('timeStamp')}, {_sql_int('time_stamp')}) END AS ts_ms
+           CASE WHEN {_OBJ} THEN {_sql_first(_sql_int, 'timeStamp', 'time_stamp')} END AS ts_ms
     FROM {_safe('order_messages')}))
 """
 
@@ -164,7 +169,7 @@ FROM (
   SELECT *, coalesce(obj AND user_id IS NOT NULL AND type IS NOT NULL AND ts IS NOT NULL, false) AS ok
   FROM (
     SELECT msg_id, arrival_ts, obj,
-           CASE WHEN {_OBJ} THEN coalesce({_sql_int('user_id')}, {_sql_int('userId')}) END AS user_id,
+           CASE WHEN {_OBJ} THEN {_sql_first(_sql_int, 'user_id', 'userId')} END AS user_id,
            CASE WHEN {_OBJ} THEN {_sql_str('type')} END AS type,
            CASE WHEN {_OBJ} AND regexp_full_match({_sql_str('ts')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
                 THEN CAST(try_strptime({_sql_str('ts')}, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) END AS ts
@@ -181,13 +186,13 @@ FROM (
   SELECT *, coalesce(obj AND action_time IS NOT NULL AND monitor_id IS NOT NULL AND car IS NOT NULL, false) AS ok
   FROM (
     SELECT msg_id, arrival_ts, obj,
-           CASE WHEN {_OBJ} THEN coalesce({_sql_int('action_time')}, {_sql_int('actionTime')}) END AS action_time,
-           CASE WHEN {_OBJ} THEN coalesce({_sql_str('monitor_id')}, {_sql_str('monitorId')}) END AS monitor_id,
-           CASE WHEN {_OBJ} THEN coalesce({_sql_str('camera_id')}, {_sql_str('cameraId')}) END AS camera_id,
+           CASE WHEN {_OBJ} THEN {_sql_first(_sql_int, 'action_time', 'actionTime')} END AS action_time,
+           CASE WHEN {_OBJ} THEN {_sql_first(_sql_str, 'monitor_id', 'monitorId')} END AS monitor_id,
+           CASE WHEN {_OBJ} THEN {_sql_first(_sql_str, 'camera_id', 'cameraId')} END AS camera_id,
            CASE WHEN {_OBJ} THEN {_sql_str('car')} END AS car,
            CASE WHEN {_OBJ} THEN {_sql_num('speed')} END AS speed,
-           CASE WHEN {_OBJ} THEN coalesce({_sql_str('road_id')}, {_sql_str('roadId')}) END AS road_id,
-           CASE WHEN {_OBJ} THEN coalesce({_sql_str('area_id')}, {_sql_str('areaId')}) END AS area_id
+           CASE WHEN {_OBJ} THEN {_sql_first(_sql_str, 'road_id', 'roadId')} END AS road_id,
+           CASE WHEN {_OBJ} THEN {_sql_first(_sql_str, 'area_id', 'areaId')} END AS area_id
     FROM {_safe('car_sightings')}))
 """
 

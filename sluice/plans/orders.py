@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sluice.functions.time import from_epoch_ms
 from sluice.operators import scan
 from sluice.operators import watermark as WM
+from sluice.operators.anchored import anchored_spans
 from sluice.operators.records import encode_json
 from sluice.plans import messages as M
 from sluice.plans.messages import ORDERS_DECODED_SQL, VALID_ORDERS_SQL, VALID_PAYS_SQL
@@ -148,40 +149,10 @@ def keyed_sum(decoded: DataFrame) -> DataFrame:
 SPAN_US = 5_000_000
 
 
-def timer_spans(o: DataFrame, span_us: int = SPAN_US) -> DataFrame:
-    """Assign each order (``uid, msg_id, arrival_ts, _m``) the span it falls in: a span starts at
-    the arrival of an order outside any open span and lasts ``span_us``; later orders do not
-    extend it. Adds ``_span`` (span start, epoch microseconds).
-
-    Orders at least a span apart can never share one, so each user's history is first cut at
-    such gaps (the previous arrival is the running maximum of earlier ones); the rows of one
-    burst are then folded in arrival order.
-    """
-    order, block = ["_t", "msg_id"], F.col("_block")
-    t = scan.in_blocks(o.withColumn("_t", F.unix_micros("arrival_ts")), ["uid"], order)
-    t = scan.running(t, ["uid"], order, block, F.col("_t"), "max", "_prev_t", inclusive=False)
-    t = t.withColumn("_cut", F.when(F.col("_prev_t").isNull() | (F.col("_t") - F.col("_prev_t") >= span_us),
-                                    F.col("_t")))
-    t = scan.running(t, ["uid"], order, block, F.col("_cut"), "max", "_burst")
-    # only the arrival times of a burst are folded, and only span starts are kept from them
-    times = t.groupBy("uid", "_burst").agg(F.array_sort(F.collect_set("_t")).alias("_times"))
-    init = F.struct(F.lit(None).cast("bigint").alias("start"), F.array().cast("array<bigint>").alias("out"))
-
-    def step(acc, time):
-        opens = acc["start"].isNull() | (time >= acc["start"] + F.lit(span_us))
-        return F.when(opens, F.struct(time.alias("start"), F.array_append(acc["out"], time).alias("out"))).otherwise(acc)
-
-    starts = times.select("uid", F.explode(F.aggregate("_times", init, step)["out"]).alias("_t"))
-    t = t.join(starts.withColumn("_opens", F.lit(True)), ["uid", "_t"], "left")
-    return scan.running(t, ["uid"], order, block, F.when(F.col("_opens"), F.col("_t")), "max", "_span").select(
-        "uid", "msg_id", "arrival_ts", "_m", "_span")
-
-
-def order_timer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-user 5 s spans opened by an order: every order emits its span's running total and
-    each span's timer emits the final one at start + 5 s."""
-    o = staged_orders(spark, data_dir).select("uid", "msg_id", "arrival_ts", _money().alias("_m"))
-    s = timer_spans(o)
+def timer_totals(o: DataFrame) -> DataFrame:
+    """Every order (``uid, msg_id, arrival_ts, _m``) with its span's running total, and each span's final total at
+    its end. A row without ``msg_id`` stands for earlier orders of a span: it counts, but gives no row of its own."""
+    s = anchored_spans(o, "uid", "arrival_ts", "msg_id", SPAN_US)
     w = Window.partitionBy("uid", "_span").orderBy("arrival_ts", "msg_id").rowsBetween(Window.unboundedPreceding, 0)
     rows = s.select("uid", F.timestamp_micros("_span").alias("span_start"), F.lit("row").alias("kind"), "msg_id",
                     F.col("arrival_ts").alias("emit_ts"), F.sum("_m").over(w).alias("total_money"))
@@ -189,7 +160,14 @@ def order_timer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
               .select("uid", F.timestamp_micros("_span").alias("span_start"), F.lit("timer").alias("kind"),
                       F.lit(None).cast("bigint").alias("msg_id"),
                       F.timestamp_micros(F.col("_span") + SPAN_US).alias("emit_ts"), "total_money"))
-    return rows.unionByName(timers).withColumn("total_money", F.col("total_money").cast("bigint"))
+    return rows.where("msg_id is not null").unionByName(timers).withColumn(
+        "total_money", F.col("total_money").cast("bigint"))
+
+
+def order_timer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-user 5 s spans opened by an order: every order emits its span's running total and
+    each span's timer emits the final one at start + 5 s."""
+    return timer_totals(staged_orders(spark, data_dir).select("uid", "msg_id", "arrival_ts", _money().alias("_m")))
 
 
 def order_json_encode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

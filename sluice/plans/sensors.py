@@ -16,7 +16,7 @@ from sluice.operators import layers as L
 from sluice.operators import scan
 from sluice.operators import windows as W
 from sluice.operators.records import route
-from sluice.session import table_dir, use_utc, work_dir
+from sluice.session import stage, table_dir, use_utc, work_dir
 from sluice.sources.tables import read_table
 
 SEQ_BLOCK = 1 << 16
@@ -112,11 +112,13 @@ def _bronze_path(spark: SparkSession, data_dir: str) -> str:
 
 
 def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bronze table, after the loads that it lacks have been added; stored loads are not written again."""
+    """The bronze table, brought up to date: loads that it lacks, or holds with another number of readings because
+    more of them came in since, are written; all others stay as they are."""
     path, raw = _bronze_path(spark, data_dir), L.with_load_id(readings(spark, data_dir))
     L.append_load(raw.limit(0), path)  # makes the folder
-    stored = L.read_bronze(spark, path).select("load_id").distinct()
-    L.append_load(raw.join(stored, "load_id", "left_anti").select(raw.columns), path)
+    stored = L.read_bronze(spark, path).groupBy("load_id").count()
+    current = raw.groupBy("load_id").count().join(stored, ["load_id", "count"], "left_semi").select("load_id")
+    L.append_load(raw.join(stage(spark, current, "current-loads"), "load_id", "left_anti").select(raw.columns), path)
     return L.read_bronze(spark, path)
 
 

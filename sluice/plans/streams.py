@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from sluice.plans import messages as M
 from sluice.plans.cdc import CDC_CURRENT_SQL
-from sluice.plans.orders import ORDER_KEYED_SUM_SQL, ORDER_TIMER_SQL, SPAN_US, keyed_sum
+from sluice.plans.orders import ORDER_KEYED_SUM_SQL, ORDER_TIMER_SQL, keyed_sum, timer_totals
 from sluice.plans.traffic import DIM_COLUMNS, ENRICH_STATIC_SQL, current_monitors
 from sluice.session import use_utc, work_dir
 from sluice.sources.tables import stream_table
 from sluice.streaming import jobs as J
-from sluice.streaming.stateful import timer_totals_stream
+from sluice.streaming.stateful import timer_totals_stream, waiting_orders
 from sluice.streaming.tables import read_upserted
 
 ONE_MIB_ROWS = 20_000
@@ -53,25 +53,21 @@ def order_keyed_sum(spark: SparkSession, data_dir: str, root: str | None = None)
     return read_upserted(spark, f"{root}/totals").select("uid", "orders", "total_money")
 
 
-def order_timer_totals_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Per-user 5 s spans with running and final totals from keyed state and event-time timeouts. Orders must
-    arrive by ``arrival_ts``, as in a topic.
+def order_timer_totals_stream(spark: SparkSession, data_dir: str, root: str | None = None,
+                              disorder: str = "30 days") -> DataFrame:
+    """Per-user 5 s spans with running and final totals from keyed state and event-time timers.
 
-    Spans whose timer has not fired when the input ends are closed in the result only: their state stays
-    open, so later input goes on with them.
+    Orders may come in any order within ``disorder``: they wait in state until the watermark has passed them. The
+    default suits folders of files, which are read in no order of time; a topic needs seconds. When the input ends,
+    what still waits is closed in the result only. The state keeps it, so later input goes on from there.
     """
     use_utc(spark)
     root = root or work_dir(spark, "order-timers")
     orders = M.decode_orders(stream_table(spark, data_dir, "order_messages")).where("valid")
-    spans = timer_totals_stream(orders.select("uid", "msg_id", "arrival_ts", "money"))
+    spans = timer_totals_stream(orders.select("uid", "msg_id", "arrival_ts", "money"), disorder)
     _twice(lambda: J.append_to_table(spans, f"{root}/spans", f"{root}/checkpoint"))
-    rows = spark.read.parquet(f"{root}/spans")
-    still_open = (rows.groupBy("uid", "span_start")
-                  .agg(F.max_by("total_money", F.struct("emit_ts", "msg_id")).alias("total_money"),
-                       F.bool_or(F.col("kind") == "timer").alias("closed")).where("not closed"))
-    return rows.unionByName(still_open.select(
-        "uid", "span_start", F.lit("timer").alias("kind"), F.lit(None).cast("bigint").alias("msg_id"),
-        F.timestamp_micros(F.unix_micros("span_start") + SPAN_US).alias("emit_ts"), "total_money"))
+    return spark.read.schema(spans.schema).parquet(f"{root}/spans").unionByName(
+        timer_totals(waiting_orders(spark, f"{root}/checkpoint")))
 
 
 def sensor_hourly_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

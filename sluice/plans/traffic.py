@@ -54,12 +54,17 @@ def sighting_enrich_static(spark: SparkSession, data_dir: str) -> DataFrame:
     return e.select("msg_id", "monitor_id", "car", "speed", "dim_road_id", "dim_area_id", "limit_speed")
 
 
-def _speeding(spark: SparkSession, data_dir: str, sightings: DataFrame | None = None) -> DataFrame:
-    e = _enriched(spark, data_dir, sightings)
+def speeding(sightings: DataFrame, monitors: DataFrame) -> DataFrame:
+    """Sightings faster than their checkpoint's limit, with ``limit_speed``, ``dim_area_id`` and ``violation``."""
+    e = E.enrich_static(sightings, monitors, "monitor_id", DIM_COLUMNS)
     limit = F.coalesce(F.col("limit_speed"), F.lit(DEFAULT_LIMIT))
-    return (e.where(F.col("speed").isNotNull() & (F.col("speed") > limit))
-            .select("msg_id", "car", "monitor_id", "action_time", "speed", limit.alias("limit_speed"),
-                    F.lit("speeding").alias("violation"), "area_id", F.col("dim_area_id")))
+    return e.where(F.col("speed") > limit).withColumn("limit_speed", limit).withColumn("violation", F.lit("speeding"))
+
+
+def _speeding(spark: SparkSession, data_dir: str, sightings: DataFrame | None = None) -> DataFrame:
+    s = sightings if sightings is not None else M.sightings(spark, data_dir)
+    return speeding(s, current_monitors(spark, data_dir)).select(
+        "msg_id", "car", "monitor_id", "action_time", "speed", "limit_speed", "violation", "area_id", "dim_area_id")
 
 
 def _cloned(spark: SparkSession, data_dir: str, sightings: DataFrame | None = None, within: int = 5) -> DataFrame:

@@ -71,15 +71,20 @@ def mirror_rows(latest: DataFrame) -> DataFrame:
         "table", "id", F.col("_last.after.name").alias("name"), F.col("_last.after.age").alias("age"))
 
 
+def write_batch(rows: DataFrame, target: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Write the rows of a micro-batch under its own ``batch_id``: a repeated batch replaces what it wrote before."""
+    out = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", *partition_by)
+     .parquet(target))
+
+
 def batch_partitioned_writer(target: str, transform: Callable[[DataFrame, int], DataFrame]):
     """A ``foreachBatch`` function writing each micro-batch into its own ``batch_id`` partition with
     dynamic overwrite: a replayed batch replaces exactly its own output."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()  # a transform may look at the batch before it joins it
-        out = transform(batch, batch_id).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-         .parquet(target))
+        write_batch(transform(batch, batch_id), target, batch_id)
         batch.unpersist()
 
     return write

@@ -10,9 +10,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def running_sum_stream(df: DataFrame, key: str, order: str, value: str) -> DataFrame:
     """Per-row running total of ``value`` per ``key`` in ``order`` over a stream (state: the total
@@ -36,52 +40,94 @@ def running_sum_stream(df: DataFrame, key: str, order: str, value: str) -> DataF
 
 
 def process_keyed(df: DataFrame, key: str, processor, schema: str, time_mode: str = "None") -> DataFrame:
-    """Run a user ``StatefulProcessor`` (value, list and map state, timers) per key."""
+    """Run a user ``StatefulProcessor`` (value, list and map state, timers) per key. Such state needs the RocksDB
+    store, which the session is set to."""
+    df.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     return df.groupBy(key).transformWithStateInPandas(processor, schema, "append", time_mode)
 
 
-def timer_totals_stream(orders: DataFrame, span_seconds: int = 5) -> DataFrame:
-    """Per-user spans opened by an order and closed by a timer ``span_seconds`` later, on a stream
-    of valid orders (``uid, msg_id, arrival_ts, money``).
+class SpanTimers(StatefulProcessor):
+    """Per-key spans opened by a row and closed by a timer, for rows ``arrival_ts, msg_id, money`` in any order.
 
-    Each order emits a ``row`` with its span's running total. A span's timer emits ``timer`` with
-    the final total when the watermark on arrival time passes the span's end; an order arriving
-    at or after the end within the same micro-batch closes the span first. State per user: the
-    open span's start and total.
+    Rows wait in state until the watermark has passed them, because no earlier row can come then. They are
+    taken in order of time: each gives a ``row`` with its span's running total, and a span gives a ``timer`` with
+    the final total once the watermark has passed its end.
     """
-    span_us = span_seconds * 1_000_000
-    out_schema = ("uid long, span_start timestamp, kind string, msg_id long, emit_ts timestamp, "
-                  "total_money long")
-    state_schema = "start_us long, total long"
-
-    def emit(uid, start_us, kind, msg_id, emit_ts, total):
-        return {"uid": uid, "span_start": pd.Timestamp(start_us, unit="us"), "kind": kind, "msg_id": msg_id,
-                "emit_ts": emit_ts, "total_money": total}
 
-    def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        uid = int(key[0])
+    COLUMNS = ("uid", "span_start", "kind", "msg_id", "emit_ts", "total_money")
+
+    def __init__(self, span_us: int):
+        self.span_us = span_us
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.waiting = handle.getListState("waiting", "at bigint, msg_id bigint, money bigint")
+        self.span = handle.getValueState("span", "start bigint, total bigint")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        for part in rows:
+            at = part["arrival_ts"].astype("datetime64[us]").astype("int64")
+            money = part["money"].fillna(0).astype("int64")
+            self.waiting.appendList(list(zip(at.tolist(), part["msg_id"].tolist(), money.tolist(), strict=True)))
+            self._wake(int(at.min()))
+        yield pd.DataFrame(columns=self.COLUMNS)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        passed = timerValues.getCurrentWatermarkInMs() * 1000
+        waiting = sorted(self.waiting.get())
+        ready = [row for row in waiting if row[0] <= passed]
+        later = waiting[len(ready):]
+        start, total = self.span.get() or (None, 0)
         out = []
-        if state.hasTimedOut:
-            start, total = state.get
-            out.append(emit(uid, start, "timer", None, pd.Timestamp(start + span_us, unit="us"), total))
-            state.remove()
-            yield pd.DataFrame(out, columns=["uid", "span_start", "kind", "msg_id", "emit_ts", "total_money"])
-            return
-        start, total = state.get if state.exists else (None, 0)
-        rows = pd.concat(list(pdfs)).sort_values(["arrival_ts", "msg_id"])
-        for r in rows.itertuples(index=False):
-            t = pd.Timestamp(r.arrival_ts)
-            t_us = (t.tz_localize(None) if t.tzinfo else t).value // 1000
-            if start is None or t_us >= start + span_us:
-                if start is not None:
-                    out.append(emit(uid, start, "timer", None, pd.Timestamp(start + span_us, unit="us"), total))
-                start, total = t_us, 0
-            total += 0 if pd.isna(r.money) else int(r.money)
-            out.append(emit(uid, start, "row", int(r.msg_id), t.tz_localize(None) if t.tzinfo else t, total))
-        state.update((start, total))
-        state.setTimeoutTimestamp((start + span_us) // 1000)
-        yield pd.DataFrame(out, columns=["uid", "span_start", "kind", "msg_id", "emit_ts", "total_money"])
-
-    # with no delay, orders of the same instant as the last batch's newest would count as late
-    return (orders.withWatermark("arrival_ts", "10 seconds").groupBy("uid")
-            .applyInPandasWithState(step, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout))
+
+        def emit(kind, msg_id, at) -> None:
+            out.append((key[0], pd.Timestamp(start, unit="us"), kind, msg_id, pd.Timestamp(at, unit="us"), total))
+
+        for at, msg_id, money in ready:
+            if start is not None and at >= start + self.span_us:
+                emit("timer", None, start + self.span_us)
+                start, total = None, 0
+            start, total = at if start is None else start, total + money
+            emit("row", msg_id, at)
+        if start is not None and start + self.span_us <= passed:
+            emit("timer", None, start + self.span_us)
+            start = None
+        if start is None:
+            self.span.clear()
+        else:
+            self.span.update((start, total))
+            self._wake(start + self.span_us)
+        if ready:
+            self.waiting.clear()
+            if later:
+                self.waiting.put(later)
+        if later:
+            self._wake(later[0][0])
+        yield pd.DataFrame(out, columns=self.COLUMNS).astype({"msg_id": "Int64"})
+
+    def _wake(self, micros: int) -> None:
+        self.handle.registerTimer(-(-micros // 1000))
+
+    def close(self) -> None:
+        pass
+
+
+def timer_totals_stream(orders: DataFrame, disorder: str, span_seconds: int = 5) -> DataFrame:
+    """Per-user spans opened by an order and closed by a timer ``span_seconds`` later, on a stream of valid orders
+    (``uid, msg_id, arrival_ts, money``) that come at most ``disorder`` out of order (see :class:`SpanTimers`)."""
+    return process_keyed(orders.withWatermark("arrival_ts", disorder), "uid", SpanTimers(span_seconds * 1_000_000),
+                         "uid long, span_start timestamp, kind string, msg_id long, emit_ts timestamp, total_money long",
+                         "EventTime")
+
+
+def waiting_orders(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """What :func:`timer_totals_stream` still holds: orders that the watermark has not passed, and for each open span
+    one row without ``msg_id`` with its start and its total so far. Columns ``uid, msg_id, arrival_ts, _m``."""
+    def state(name: str) -> DataFrame:
+        return spark.read.format("statestore").option("stateVarName", name).load(checkpoint)
+
+    waiting = state("waiting").select("key.uid", "list_element.msg_id", F.timestamp_micros("list_element.at").alias("arrival_ts"),
+                                      F.col("list_element.money").alias("_m"))
+    return waiting.unionByName(state("span").select(
+        "key.uid", F.lit(None).cast("bigint").alias("msg_id"), F.timestamp_micros("value.start").alias("arrival_ts"),
+        F.col("value.total").alias("_m")))

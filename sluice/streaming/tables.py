@@ -102,11 +102,14 @@ def upsert(target: str, changes: DataFrame, keys: list[str], source: str, batch_
          "schema": new.schema.jsonValue()}))
 
 
-def read_upserted(spark: SparkSession, target: str) -> DataFrame:
-    """The current rows of a table that :func:`upsert` keeps."""
+def read_upserted(spark: SparkSession, target: str, empty: str | None = None) -> DataFrame:
+    """The current rows of a table that :func:`upsert` keeps. Before its first batch it is an error to read it, unless
+    ``empty`` gives the columns of an empty table."""
     listing = _listing(spark, target)
     if listing is None:
-        raise ValueError(f"no batch has been published to {target}")
+        if empty is None:
+            raise ValueError(f"no batch has been published to {target}")
+        return spark.createDataFrame([], empty)
     rows = _rows(spark, listing["parts"], StructType.fromJson(listing["schema"]))
     # a single part has one row per key already
     return (_newest(rows, listing["keys"]) if len(listing["parts"]) > 1 else rows).drop(_ORDER)

@@ -6,7 +6,7 @@ import os
 import pytest
 
 from oracle import assert_same
-from sluice.plans import cdc, messages, orders, security, sensors, streams, text, traffic, visits
+from sluice.plans import cdc, messages, orders, revenue, security, sensors, streams, text, traffic, violations, visits
 
 CASES = [
     (orders, "order_decode", "ORDER_DECODE_SQL"),
@@ -33,6 +33,8 @@ CASES = [
     (security, "payment_funnel_daily", "PAYMENT_FUNNEL_SQL"),
     (messages, "message_quality_daily", "MESSAGE_QUALITY_SQL"),
     (sensors, "sensor_alarm_episodes", "ALARM_EPISODES_SQL"),
+    (revenue, "order_revenue_daily", "REVENUE_SQL"),
+    (violations, "car_violation_record", "CAR_RECORD_SQL"),
     (cdc, "cdc_row_history", "CDC_HISTORY_SQL"),
     (text, "access_page_traffic", "PAGE_TRAFFIC_SQL"),
     (visits, "rule_matches", "RULE_MATCHES_SQL"),

@@ -1,29 +1,50 @@
-"""Stream forms give the batch results once all input has been consumed."""
+"""Stream forms give the batch results, however their input is cut, ordered or interrupted."""
 
+import datetime as dt
 import os
-import tempfile
-
-from oracle import rows
-from sluice.plans import messages as M
-from sluice.plans import orders
-from sluice.sources.tables import stream_table
-from sluice.streaming.stateful import timer_totals_stream
-
-
-def test_timer_totals_stream_matches_batch(spark, data_root):
-    data_dir = os.path.join(data_root, "sf0.001")
-    root = tempfile.mkdtemp(prefix="sluice-timers-")
-    decoded = M.decode_orders(stream_table(spark, data_dir, "order_messages")).where("valid")
-    q = (timer_totals_stream(decoded.select("uid", "msg_id", "arrival_ts", "money")).writeStream
-         .format("parquet").option("path", f"{root}/out").option("checkpointLocation", f"{root}/ck")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    got = spark.read.parquet(f"{root}/out").toPandas()
-    expect = orders.order_timer_totals(spark, data_dir).toPandas()
-    cols = ["uid", "span_start", "kind", "msg_id", "emit_ts", "total_money"]
-    got_rows, expect_rows = rows(got, cols), rows(expect, cols)
-    # spans still open when the input ends have not timed out yet on the stream; all else agrees
-    open_timers = {r for r in expect_rows if r[2] == "timer"} - set(got_rows)
-    assert set(got_rows) <= set(expect_rows)
-    assert set(expect_rows) - set(got_rows) == open_timers
-    assert len(open_timers) <= expect["uid"].nunique()
+import random
+
+import pytest
+
+from helpers import messages, write_tables
+from sluice.plans import orders, streams
+
+
+def same_rows(left, right):
+    left, right = (sorted(map(repr, df.select(left.columns).collect())) for df in (left, right))
+    assert left == right and left
+
+
+@pytest.mark.parametrize("disorder", ["30 days", "1 second"])
+def test_timer_totals_of_a_shuffled_folder(spark, data_root, tmp_path, disorder):
+    """Files come in any order, the job stops and goes on with more of them. With a short bound, only files in order of
+    time may come, and timers fire while the stream runs."""
+    source = os.path.join(data_root, "sf0.001")
+    rows, table = spark.read.parquet(f"{source}/order_messages.parquet"), str(tmp_path / "order_messages.parquet")
+    if disorder == "30 days":
+        parts = rows.randomSplit([1.0, 1.0, 1.0], seed=5)
+    else:
+        parts = [rows.where(f"day(arrival_ts) % 8 in {days}") for days in ("(1, 2)", "(3, 4, 5)", "(6, 7, 0)")]
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(table)
+        got = streams.order_timer_totals_stream(spark, str(tmp_path), str(tmp_path / "job"), disorder)
+        same_rows(got, orders.order_timer_totals(spark, str(tmp_path)))
+    fired = spark.read.parquet(str(tmp_path / "job" / "spans")).count()
+    assert fired == 0 if disorder == "30 days" else fired > 0
+
+
+def test_spans_of_a_user_who_is_never_idle(spark):
+    """The orders of one user fill many blocks; a step-by-step model gives the expected spans."""
+    draw, at, times = random.Random(2), 0, []
+    for _ in range(30_000):
+        at += draw.choice([0, 1, 1, 2, 4])
+        times.append(at)
+    folder = write_tables({"order_messages": messages(
+        [{"money": 1, "orderId": "a", "timeStamp": 0, "uid": 1 if i % 50 else i} for i in range(len(times))], times)})
+    got = {r.msg_id: r.span_start for r in orders.order_timer_totals(spark, folder).where("kind = 'row'").collect()}
+    start = None
+    for i, time in enumerate(times):
+        if i % 50:
+            start = time if start is None or time >= start + 5 else start
+        expected = start if i % 50 else time
+        assert got[i] == dt.datetime(2025, 11, 1) + dt.timedelta(seconds=expected)

@@ -3,8 +3,10 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import messages, write_tables
+from oracle import assert_same
 from sluice.plans import orders, sensors, streams, text
 from sluice.plans import messages as M
 
@@ -12,7 +14,7 @@ STREAMS = [
     (text.word_count, "text_lines"), (streams.order_exactly_once_copy, "order_messages"),
     (streams.page_success_copy, "page_visits"), (streams.sensor_resumable_totals, "sensor_readings"),
     (streams.sensor_hourly_files, "sensor_readings"), (streams.cdc_mirror_upsert, "cdc_changes"),
-    (streams.sighting_enrich_fresh, "car_sightings"), (streams.sighting_enrich_cached, "car_sightings"),
+    (streams.order_timer_totals_stream, "order_messages"), (streams.sighting_enrich_fresh, "car_sightings"), (streams.sighting_enrich_cached, "car_sightings"),
 ]
 
 
@@ -26,6 +28,22 @@ def test_streams_read_every_file_of_a_folder(spark, data_root, tmp_path, job, ta
     assert rows == sorted(map(repr, job(spark, source).collect())) and rows
 
 
+def test_bronze_takes_readings_that_come_later(spark, data_root, tmp_path):
+    """Half of the readings of every hour are added after bronze was first read."""
+    rows, table = spark.read.parquet(os.path.join(data_root, "sf0.001", "sensor_readings.parquet")), str(tmp_path / "sensor_readings.parquet")
+    loads = {}
+    for half in (0, 1):
+        rows.where(f"seq % 2 = {half}").write.mode("append").parquet(table)
+        here = spark.read.parquet(table).withColumn("load", F.date_format("ingest_ts", "yyyyMMddHH").cast("bigint"))
+        as_of, pruned = sensors.AS_OF_LOAD, "id = 'WS-000000' and vc >= 50 and date_format(timestamp_millis(ts), 'yyyyMMdd') = '20251103'"
+        assert sensors.bronze_as_of(spark, str(tmp_path)).count() == here.where(f"load <= {as_of}").count() > 0
+        assert sensors.bronze_pruned_scan(spark, str(tmp_path)).count() == here.where(pruned).count()
+        assert sensors.bronze_file_stats(spark, str(tmp_path)).where("level = 'total'").first()["rows"] == here.count()
+        before, loads = loads, {r.load_id: r.rows_added for r in sensors.bronze_load_history(spark, str(tmp_path)).collect()}
+        assert loads == {r.load: r["count"] for r in here.groupBy("load").count().collect()}
+    assert any(loads[load] > n for load, n in before.items())
+
+
 def test_malformed_orders(spark):
     good = '{"money":1,"orderId":"a","timeStamp":1000,"uid":7}'
     cases = [(good, True), (good + " junk", False), (good + good, False), (good + "\n ", True),
@@ -37,10 +55,13 @@ def test_malformed_orders(spark):
 
 
 def test_first_key_wins_even_if_unusable(spark):
-    texts = ['{"action_time":"abc","actionTime":5,"car":"K"}', '{"actionTime":5,"car":"K"}', '{"action_time":6,"actionTime":5,"car":"K"}']
+    texts = ['{"action_time":"abc","actionTime":5,"car":"K","monitor_id":"1"}', '{"actionTime":5,"car":"K","monitorId":"1"}',
+             '{"action_time":6,"actionTime":5,"car":"K","monitor_id":"1","camera_id":7,"cameraId":"c"}']
     folder = write_tables({"car_sightings": messages(texts, range(3))})
-    rows = M.decode_sightings(spark.read.parquet(f"{folder}/car_sightings.parquet")).orderBy("msg_id").collect()
-    assert rows[0].action_time is None and rows[2].action_time in (6, None)
+    decoded = M.decode_sightings(spark.read.parquet(f"{folder}/car_sightings.parquet"))
+    assert [(r.valid, r.action_time, r.camera_id) for r in decoded.orderBy("msg_id").collect()] == [
+        (False, None, None), (True, 5, None), (True, 6, None)]
+    assert_same(decoded, M.SIGHTINGS_DECODED_SQL, folder)
 
 
 def test_absurd_times_do_not_end_a_job(spark):
@@ -69,6 +90,7 @@ def test_layer_tables_keep_their_place(spark, data_root, tmp_path):
     before = {r.load_id: r.rows_added for r in sensors.bronze_load_history(spark, str(tmp_path)).collect()}
     report = sensors.sensor_layers_job(spark, str(tmp_path)).count()
     databases = spark.sql("show databases").count()
+    # the rest holds more readings of a load that is stored already
     rows.where(f"not ({first_day})").write.mode("append").parquet(table)
     after = {r.load_id: r.rows_added for r in sensors.bronze_load_history(spark, str(tmp_path)).collect()}
     assert before.items() < after.items() and sum(after.values()) == rows.count()
