@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.operators import scan
+from sluice.session import stage
 
 
 def with_neighbours(df: DataFrame, key: str, ts: str, tiebreak: str, columns: Sequence[str],
@@ -105,6 +106,45 @@ def spans(df: DataFrame, key: str, ts: str, tiebreak: str, cond: Column, lo: int
                         F.col("s.end_ts").alias("end_ts"))
 
 
+def longest_spans(df: DataFrame, key: str, ts: str, tiebreak: str, cond: Column, within_us: int) -> DataFrame:
+    """For each row meeting ``cond``, the longest contiguous span of such rows that starts there with
+    last - first < within, if it has two rows or more. Runs may have any length, and take time in proportion to it.
+
+    A span ends at the last row before its time is up, or before the first row that does not meet ``cond``. For the
+    former, every row also stands at the time when its span must end: a running maximum of positions over rows and ends
+    tells each end how far the key had come. Adds ``first`` and ``last``, the positions, to the columns of :func:`spans`.
+    """
+    rows = scan.in_blocks(df.select(key, ts, tiebreak, F.coalesce(cond, F.lit(False)).alias("_ok")), [key], [ts, tiebreak])
+    rows = scan.ordinal(rows, [key], [ts, tiebreak], F.col("_block"), "first")
+    rows = scan.running(rows, [key], [F.col("first").desc()], -F.col("_block"), F.when(~F.col("_ok"), F.col("first")),
+                        "min", "_break").where("_ok").drop("_ok", "_block")
+    rows = stage(df.sparkSession, rows, "runs")
+    at = F.unix_micros(ts)
+    ends = rows.select("*", (at + within_us).alias("_at"), F.lit(False).alias("_here"))  # before rows of the same time
+    marks = scan.in_blocks(ends.unionByName(rows.select("*", at.alias("_at"), F.lit(True).alias("_here"))), [key],
+                           ["_at", "_here", "first"])
+    reached = scan.running(marks, [key], ["_at", "_here", "first"], F.col("_block"),
+                           F.when(F.col("_here"), F.col("first")), "max", "_reached").where("not _here")
+    found = reached.withColumn("last", F.least("_reached", F.col("_break") - 1)).where("last > first")
+    lasts = rows.select(key, F.col("first").alias("last"), F.col(tiebreak).alias(f"last_{tiebreak}"), F.col(ts).alias("end_ts"))
+    return found.join(lasts, [key, "last"]).select(
+        key, F.col(tiebreak).alias(f"first_{tiebreak}"), f"last_{tiebreak}",
+        (F.col("last") - F.col("first") + 1).cast("int").alias("attempts"), F.col(ts).alias("start_ts"), "end_ts", "first", "last")
+
+
+def all_spans(longest: DataFrame, key: str, tiebreak: str) -> DataFrame:
+    """Every span of two rows or more inside those of :func:`longest_spans`. Their number grows with the square of the
+    rows within the time bound, so the longest ones alone serve better where that is large."""
+    starts = longest.select(key, f"first_{tiebreak}", "start_ts", "first",
+                            F.explode(F.sequence(F.col("first") + 1, F.col("last"))).alias("last"))
+    # a row that ends some span ends the longest one from its start, or starts one itself
+    rows = longest.select(key, "last", f"last_{tiebreak}", "end_ts").unionByName(longest.select(
+        key, F.col("first").alias("last"), F.col(f"first_{tiebreak}").alias(f"last_{tiebreak}"), F.col("start_ts").alias("end_ts")))
+    return starts.join(rows.dropDuplicates([key, "last"]), [key, "last"]).select(
+        key, f"first_{tiebreak}", f"last_{tiebreak}", (F.col("last") - F.col("first") + 1).cast("int").alias("attempts"),
+        "start_ts", "end_ts")
+
+
 def location_change(df: DataFrame, key: str, ts: str, tiebreak: str, attr: str, within_us: int) -> DataFrame:
     """Successive rows of a key whose ``attr`` differs (both non-NULL) within the bound; in each
     unbroken run of such rows keep the 1st, 3rd, 5th and so on."""

@@ -122,6 +122,24 @@ def running_profile(df: DataFrame, key: str, ts: str, tiebreak: str, item: str)
     return out.withColumn(f"previous_{item}", F.col("_previous")[item]).drop("_item", "_previous", "_block")
 
 
+def history_chunks(df: DataFrame, key: str, ts: str, tiebreak: str, item: str, size: int) -> DataFrame:
+    """Each key's items in order, in numbered rows of ``size`` items at most: ``chunk`` (from 1), ``before`` (items in
+    earlier chunks), ``history`` and ``item_counts`` (of this chunk, without null). Rows without a time come last.
+
+    One row would hold an unbounded history; the chunks' arrays, put together, are the same.
+    """
+    order = ["_untimed", ts, tiebreak]
+    rows = scan.in_blocks(df.select(key, ts, tiebreak, item, F.col(ts).isNull().alias("_untimed")), [key], order)
+    rows = scan.ordinal(rows, [key], order, F.col("_block"), "_pos").withColumn("chunk", F.ceil(F.col("_pos") / F.lit(size)))
+    chunks = rows.groupBy(key, "chunk").agg(F.array_sort(F.collect_list(F.struct("_pos", item))).alias("_items"))
+    chunks = chunks.select(key, "chunk", F.transform("_items", lambda x: x[item]).alias("history"))
+    known = F.array_compact("history")
+    counts = F.transform(F.array_distinct(known), lambda x: F.struct(
+        x, F.size(F.filter("history", lambda y: y == x)).cast("bigint")))
+    return chunks.select(key, "chunk", ((F.col("chunk") - 1) * size).alias("before"), "history",
+                         F.map_from_entries(counts).alias("item_counts"))
+
+
 def with_event_time(df: DataFrame, time_expr: Column, delay: str | None = None, name: str = "event_time") -> DataFrame:
     """Derive the event-time column and, on a stream, declare a watermark ``delay`` behind the
     greatest event time seen (``withWatermark``)."""

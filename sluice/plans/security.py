@@ -44,6 +44,26 @@ def failed_login_spans(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("end_ts").alias("end_time"))
 
 
+def _longest_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.longest_spans(logins(spark, data_dir), "user_id", "time", "event_id", F.col("status") == "fail", TEN_MINUTES_US)
+
+
+def login_fail_longest_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each failed login that another follows directly, the longest unbroken run of failures from it on that fits
+    in 10 minutes: one row per failure, however many there are."""
+    return _longest_failures(spark, data_dir).select(
+        "user_id", "first_event_id", "last_event_id", "attempts", F.col("start_ts").alias("start_time"),
+        F.col("end_ts").alias("end_time"))
+
+
+def login_fail_spans_any(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unbroken run of two or more failed logins of a user within 10 minutes, of any length, those inside longer
+    ones included."""
+    s = P.all_spans(_longest_failures(spark, data_dir), "user_id", "event_id")
+    return s.select("user_id", "first_event_id", "last_event_id", "attempts", F.col("start_ts").alias("start_time"),
+                    F.col("end_ts").alias("end_time"))
+
+
 def login_breach_suspects(spark: SparkSession, data_dir: str, least: int = 3) -> DataFrame:
     """Successful logins directly after ``least`` or more failed ones within 10 minutes, the sign of a guessed
     password. A run of failures is named by the last other attempt before it."""
@@ -195,6 +215,18 @@ WHERE z.time - a.time < INTERVAL 10 MINUTE
   AND (SELECT bool_and(f) FROM n x WHERE x.user_id = a.user_id AND x.pos BETWEEN a.pos AND a.pos + k.k - 1)
 """
 
+LOGIN_FAIL_SPANS_SQL = f"""
+WITH n AS ({_NUMBERED_LOGINS}), b AS (SELECT *, sum(CASE WHEN f THEN 0 ELSE 1 END) OVER (PARTITION BY user_id ORDER BY pos) AS run FROM n)
+SELECT a.user_id, a.event_id AS first_event_id, z.event_id AS last_event_id, CAST(z.pos - a.pos + 1 AS INTEGER) AS attempts,
+       a.time AS start_time, z.time AS end_time
+FROM b a JOIN b z ON z.user_id = a.user_id AND z.run = a.run AND z.pos > a.pos
+WHERE a.f AND z.f AND z.time - a.time < INTERVAL 10 MINUTE
+"""
+
+LOGIN_FAIL_LONGEST_SQL = f"""
+SELECT * FROM ({LOGIN_FAIL_SPANS_SQL}) QUALIFY attempts = max(attempts) OVER (PARTITION BY first_event_id)
+"""
+
 CARD_LOCATION_CHANGE_SQL = """
 WITH p AS (SELECT * FROM card_activity WHERE action = 'purchase' AND ts IS NOT NULL),
 n AS (SELECT *, lag(ts) OVER w AS pts, lag(location) OVER w AS ploc,

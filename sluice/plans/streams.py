@@ -7,16 +7,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.operators.windows import expiring_running_sum
 from sluice.plans import messages as M
 from sluice.plans.cdc import CDC_CURRENT_SQL
 from sluice.plans.orders import ORDER_KEYED_SUM_SQL, ORDER_TIMER_SQL, keyed_sum, timer_totals
+from sluice.plans.sensors import EXPIRING_SUM_SQL
 from sluice.plans.traffic import DIM_COLUMNS, ENRICH_STATIC_SQL, current_monitors
 from sluice.session import use_utc, work_dir
 from sluice.sources.tables import stream_table
 from sluice.streaming import jobs as J
-from sluice.streaming.stateful import timer_totals_stream, waiting_orders
+from sluice.streaming.stateful import expiring_sum_stream, held_rows, timer_totals_stream
 from sluice.streaming.tables import read_upserted
 
+IDLE_SECONDS = 3600
+"""A sensor idle for longer loses its running total."""
 ONE_MIB_ROWS = 20_000
 """Rows per file that keep a file near 1 MiB; files also roll with every micro-batch."""
 
@@ -66,8 +70,24 @@ def order_timer_totals_stream(spark: SparkSession, data_dir: str, root: str | No
     orders = M.decode_orders(stream_table(spark, data_dir, "order_messages")).where("valid")
     spans = timer_totals_stream(orders.select("uid", "msg_id", "arrival_ts", "money"), disorder)
     _twice(lambda: J.append_to_table(spans, f"{root}/spans", f"{root}/checkpoint"))
-    return spark.read.schema(spans.schema).parquet(f"{root}/spans").unionByName(
-        timer_totals(waiting_orders(spark, f"{root}/checkpoint")))
+    held = held_rows(spark, f"{root}/checkpoint", "span", "start", "total").toDF("uid", "msg_id", "arrival_ts", "_m")
+    return spark.read.schema(spans.schema).parquet(f"{root}/spans").unionByName(timer_totals(held))
+
+
+def sensor_expiring_sum_stream(spark: SparkSession, data_dir: str, root: str | None = None,
+                               disorder: str = "30 days") -> DataFrame:
+    """Running total per sensor, for every reading, from keyed state that a sensor idle for over an hour leaves.
+
+    Readings may come in any order within ``disorder``; what still waits at the end of the input is summed in the
+    result only, as in :func:`order_timer_totals_stream`.
+    """
+    use_utc(spark)
+    root = root or work_dir(spark, "sensor-expiring")
+    sums = expiring_sum_stream(stream_table(spark, data_dir, "sensor_readings"), disorder, IDLE_SECONDS)
+    _twice(lambda: J.append_to_table(sums, f"{root}/sums", f"{root}/checkpoint"))
+    held = held_rows(spark, f"{root}/checkpoint", "sum", "last", "total").toDF("id", "seq", "ingest_ts", "vc")
+    rest = expiring_running_sum(held, "id", "ingest_ts", "seq", "vc", IDLE_SECONDS).where("seq is not null")
+    return spark.read.schema(sums.schema).parquet(f"{root}/sums").unionByName(rest.select("seq", "id", "running_vc"))
 
 
 def sensor_hourly_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -146,4 +166,5 @@ PAGE_SUCCESS_SQL = "SELECT visit_id, ts, user_id, page, action FROM page_visits
 CDC_MIRROR_SQL = CDC_CURRENT_SQL
 KEYED_SUM_SQL = ORDER_KEYED_SUM_SQL
 TIMER_TOTALS_SQL = ORDER_TIMER_SQL
+EXPIRING_STREAM_SQL = EXPIRING_SUM_SQL
 ENRICH_SQL = ENRICH_STATIC_SQL

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators.enrich import match_rules
+from sluice.operators.windows import history_chunks, running_profile
 from sluice.session import use_utc
 from sluice.sources.tables import read_table
 
@@ -39,6 +40,25 @@ def visit_profile_final(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.coalesce(F.col("page_counts"), F.create_map().cast("map<string,bigint>")).alias("page_counts"))
 
 
+CHUNK_VISITS = 500
+"""Visits in one row of a user's history."""
+
+
+def visit_history_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's page history in visit order, in numbered rows of at most 500 pages, each with its page counts."""
+    use_utc(spark)
+    chunks = history_chunks(read_table(spark, data_dir, "page_visits"), "user_id", "ts", "visit_id", "page", CHUNK_VISITS)
+    return chunks.withColumnRenamed("item_counts", "page_counts")
+
+
+def visit_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every visit, the user's visits so far, those of this page among them, and the page before it."""
+    use_utc(spark)
+    v = read_table(spark, data_dir, "page_visits").select("visit_id", "user_id", "ts", "page")
+    return running_profile(v, "user_id", "ts", "visit_id", "page").select(
+        "visit_id", "user_id", "page", "visits", F.col("item_visits").alias("page_visits"), "previous_page")
+
+
 # --- reference SQL (DuckDB dialect) ------------------------------------------------------------
 
 RULE_MATCHES_SQL = """
@@ -59,3 +79,20 @@ c AS (SELECT user_id, map_from_entries(list(struct_pack(k := page, v := n))) AS
 SELECT h.user_id, h.visits, h.history, coalesce(c.page_counts, MAP {}) AS page_counts
 FROM h LEFT JOIN c ON h.user_id = c.user_id
 """
+
+HISTORY_CHUNKS_SQL = """
+WITH n AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts NULLS LAST, visit_id) - 1 AS pos FROM page_visits),
+g AS (SELECT user_id, pos // 500 + 1 AS chunk, list(page ORDER BY pos) AS history FROM n GROUP BY 1, 2),
+c AS (SELECT user_id, chunk, map_from_entries(list(struct_pack(k := page, v := num))) AS page_counts
+      FROM (SELECT user_id, pos // 500 + 1 AS chunk, page, count(*) AS num FROM n WHERE page IS NOT NULL GROUP BY ALL)
+      GROUP BY ALL)
+SELECT user_id, chunk, (chunk - 1) * 500 AS before, history, coalesce(page_counts, MAP {}) AS page_counts
+FROM g LEFT JOIN c USING (user_id, chunk)
+"""
+
+RUNNING_COUNTS_SQL = """
+SELECT visit_id, user_id, page, row_number() OVER w AS visits,
+       row_number() OVER (PARTITION BY user_id, page ORDER BY ts, visit_id) AS page_visits,
+       lag(page) OVER w AS previous_page
+FROM page_visits WINDOW w AS (PARTITION BY user_id ORDER BY ts, visit_id)
+"""

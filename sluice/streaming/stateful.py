@@ -46,42 +46,76 @@ def process_keyed(df: DataFrame, key: str, processor, schema: str, time_mode: st
     return df.groupBy(key).transformWithStateInPandas(processor, schema, "append", time_mode)
 
 
-class SpanTimers(StatefulProcessor):
-    """Per-key spans opened by a row and closed by a timer, for rows ``arrival_ts, msg_id, money`` in any order.
+class InOrder(StatefulProcessor):
+    """Takes each key's rows (``at``, a timestamp, ``row_id`` and ``value``) in order of time, however they come.
 
-    Rows wait in state until the watermark has passed them, because no earlier row can come then. They are
-    taken in order of time: each gives a ``row`` with its span's running total, and a span gives a ``timer`` with
-    the final total once the watermark has passed its end.
+    Rows wait in state until the watermark has passed them, because no earlier row can come then. A subclass
+    declares its own state in ``open`` and works in ``advance``.
     """
 
-    COLUMNS = ("uid", "span_start", "kind", "msg_id", "emit_ts", "total_money")
+    columns: tuple[str, ...]
 
-    def __init__(self, span_us: int):
-        self.span_us = span_us
+    def open(self, handle: StatefulProcessorHandle) -> None:
+        raise NotImplementedError
+
+    def advance(self, key, ready: list[tuple], passed: int) -> tuple[list[tuple], int | None]:
+        """Output rows after the ``ready`` rows (time in microseconds, id, value), now that the watermark has come to
+        ``passed``, and the time at which the key must be looked at again."""
+        raise NotImplementedError
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.waiting = handle.getListState("waiting", "at bigint, msg_id bigint, money bigint")
-        self.span = handle.getValueState("span", "start bigint, total bigint")
+        self.waiting = handle.getListState("waiting", "at bigint, row_id bigint, value bigint")
+        self.open(handle)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         for part in rows:
-            at = part["arrival_ts"].astype("datetime64[us]").astype("int64")
-            money = part["money"].fillna(0).astype("int64")
-            self.waiting.appendList(list(zip(at.tolist(), part["msg_id"].tolist(), money.tolist(), strict=True)))
+            at = part["at"].astype("datetime64[us]").astype("int64")
+            values = [None if pd.isna(value) else int(value) for value in part["value"]]
+            self.waiting.appendList(list(zip(at.tolist(), part["row_id"].tolist(), values, strict=True)))
             self._wake(int(at.min()))
-        yield pd.DataFrame(columns=self.COLUMNS)
+        yield pd.DataFrame(columns=self.columns)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         passed = timerValues.getCurrentWatermarkInMs() * 1000
-        waiting = sorted(self.waiting.get())
-        ready = [row for row in waiting if row[0] <= passed]
+        waiting = sorted(self.waiting.get(), key=lambda row: row[:2])
+        ready = [tuple(row) for row in waiting if row[0] <= passed]
         later = waiting[len(ready):]
+        out, again = self.advance(key[0], ready, passed)
+        if ready:
+            self.waiting.clear()
+            if later:
+                self.waiting.put(later)
+        for at in (again, later[0][0] if later else None):
+            if at is not None:
+                self._wake(at)
+        yield pd.DataFrame(out, columns=self.columns, dtype=object)
+
+    def _wake(self, micros: int) -> None:
+        self.handle.registerTimer(-(-micros // 1000))
+
+    def close(self) -> None:
+        pass
+
+
+class SpanTimers(InOrder):
+    """Spans opened by a row and closed by a timer: each row gives a ``row`` with its span's running total, and a span
+    gives a ``timer`` with the final total once the watermark has passed its end."""
+
+    columns = ("uid", "span_start", "kind", "msg_id", "emit_ts", "total_money")
+
+    def __init__(self, span_us: int):
+        self.span_us = span_us
+
+    def open(self, handle: StatefulProcessorHandle) -> None:
+        self.span = handle.getValueState("span", "start bigint, total bigint")
+
+    def advance(self, key, ready: list[tuple], passed: int) -> tuple[list[tuple], int | None]:
         start, total = self.span.get() or (None, 0)
         out = []
 
-        def emit(kind, msg_id, at) -> None:
-            out.append((key[0], pd.Timestamp(start, unit="us"), kind, msg_id, pd.Timestamp(at, unit="us"), total))
+        def emit(kind: str, msg_id: int | None, at: int) -> None:
+            out.append((key, pd.Timestamp(start, unit="us"), kind, msg_id, pd.Timestamp(at, unit="us"), total))
 
         for at, msg_id, money in ready:
             if start is not None and at >= start + self.span_us:
@@ -94,40 +128,66 @@ class SpanTimers(StatefulProcessor):
             start = None
         if start is None:
             self.span.clear()
-        else:
-            self.span.update((start, total))
-            self._wake(start + self.span_us)
-        if ready:
-            self.waiting.clear()
-            if later:
-                self.waiting.put(later)
-        if later:
-            self._wake(later[0][0])
-        yield pd.DataFrame(out, columns=self.COLUMNS).astype({"msg_id": "Int64"})
+            return out, None
+        self.span.update((start, total))
+        return out, start + self.span_us
 
-    def _wake(self, micros: int) -> None:
-        self.handle.registerTimer(-(-micros // 1000))
 
-    def close(self) -> None:
-        pass
+class ExpiringSums(InOrder):
+    """Running sums that start anew for a key idle for longer than a time to live; its state is removed then."""
+
+    columns = ("seq", "id", "running_vc")
+
+    def __init__(self, ttl_us: int):
+        self.ttl_us = ttl_us
+
+    def open(self, handle: StatefulProcessorHandle) -> None:
+        self.sum = handle.getValueState("sum", "last bigint, total bigint")
+
+    def advance(self, key, ready: list[tuple], passed: int) -> tuple[list[tuple], int | None]:
+        last, total = self.sum.get() or (None, None)
+        out = []
+        for at, seq, value in ready:
+            if last is not None and at - last > self.ttl_us:
+                total = None
+            last = at
+            total = total if value is None else (total or 0) + value
+            out.append((seq, key, total))
+        if last is None or passed - last > self.ttl_us:
+            self.sum.clear()
+            return out, None
+        self.sum.update((last, total))
+        return out, last + self.ttl_us + 1000
+
+
+def _held(spark: SparkSession, checkpoint: str, state: str) -> DataFrame:
+    """A state variable of the stream with this checkpoint, as a table."""
+    return spark.read.format("statestore").option("stateVarName", state).load(checkpoint)
+
+
+def held_rows(spark: SparkSession, checkpoint: str, state: str, at: str, value: str) -> DataFrame:
+    """What a stream of :class:`InOrder` still holds, as ``key, row_id, at, value``: the rows that the watermark has not
+    passed, and for each key with a ``state`` one row without id, made of its fields ``at`` and ``value``."""
+    waiting = _held(spark, checkpoint, "waiting").select(F.col("key.key"), "list_element.row_id", "list_element.at", "list_element.value")
+    carried = _held(spark, checkpoint, state).select(
+        F.col("key.key"), F.lit(None).cast("bigint").alias("row_id"), F.col("value")[at].alias("at"), F.col("value")[value].alias("value"))
+    return waiting.unionByName(carried).withColumn("at", F.timestamp_micros("at"))
 
 
 def timer_totals_stream(orders: DataFrame, disorder: str, span_seconds: int = 5) -> DataFrame:
     """Per-user spans opened by an order and closed by a timer ``span_seconds`` later, on a stream of valid orders
     (``uid, msg_id, arrival_ts, money``) that come at most ``disorder`` out of order (see :class:`SpanTimers`)."""
-    return process_keyed(orders.withWatermark("arrival_ts", disorder), "uid", SpanTimers(span_seconds * 1_000_000),
+    rows = orders.select(F.col("uid").alias("key"), F.col("msg_id").alias("row_id"), F.col("arrival_ts").alias("at"),
+                         F.coalesce("money", F.lit(0)).alias("value"))
+    return process_keyed(rows.withWatermark("at", disorder), "key", SpanTimers(span_seconds * 1_000_000),
                          "uid long, span_start timestamp, kind string, msg_id long, emit_ts timestamp, total_money long",
                          "EventTime")
 
 
-def waiting_orders(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """What :func:`timer_totals_stream` still holds: orders that the watermark has not passed, and for each open span
-    one row without ``msg_id`` with its start and its total so far. Columns ``uid, msg_id, arrival_ts, _m``."""
-    def state(name: str) -> DataFrame:
-        return spark.read.format("statestore").option("stateVarName", name).load(checkpoint)
-
-    waiting = state("waiting").select("key.uid", "list_element.msg_id", F.timestamp_micros("list_element.at").alias("arrival_ts"),
-                                      F.col("list_element.money").alias("_m"))
-    return waiting.unionByName(state("span").select(
-        "key.uid", F.lit(None).cast("bigint").alias("msg_id"), F.timestamp_micros("value.start").alias("arrival_ts"),
-        F.col("value.total").alias("_m")))
+def expiring_sum_stream(readings: DataFrame, disorder: str, ttl_seconds: int) -> DataFrame:
+    """Per reading (``id, seq, ingest_ts, vc``) its sensor's running sum, which a sensor idle for longer than
+    ``ttl_seconds`` loses (see :class:`ExpiringSums`)."""
+    rows = readings.select(F.col("id").alias("key"), F.col("seq").alias("row_id"), F.col("ingest_ts").alias("at"),
+                           F.col("vc").cast("bigint").alias("value"))
+    return process_keyed(rows.withWatermark("at", disorder), "key", ExpiringSums(ttl_seconds * 1_000_000),
+                         "seq long, id string, running_vc long", "EventTime")

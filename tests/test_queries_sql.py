@@ -17,6 +17,7 @@ CASES = [
     (orders, "order_hop_totals", "ORDER_HOP_SQL"),
     (streams, "order_keyed_sum", "KEYED_SUM_SQL"),
     (streams, "order_timer_totals_stream", "TIMER_TOTALS_SQL"),
+    (streams, "sensor_expiring_sum_stream", "EXPIRING_STREAM_SQL"),
     (orders, "order_timer_totals", "ORDER_TIMER_SQL"),
     (orders, "order_json_encode", "ORDER_JSON_SQL"),
     (orders, "order_pay_union", "ORDER_PAY_UNION_SQL"),
@@ -27,6 +28,8 @@ CASES = [
     (security, "pay_messages_forward", "PAY_FORWARD_SQL"),
     (security, "failed_login_triples", "FAILED_LOGIN_TRIPLES_SQL"),
     (security, "failed_login_spans", "FAILED_LOGIN_SPANS_SQL"),
+    (security, "login_fail_spans_any", "LOGIN_FAIL_SPANS_SQL"),
+    (security, "login_fail_longest_spans", "LOGIN_FAIL_LONGEST_SQL"),
     (security, "card_location_change", "CARD_LOCATION_CHANGE_SQL"),
     (security, "daily_alert_summary", "DAILY_ALERT_SUMMARY_SQL"),
     (security, "login_breach_suspects", "LOGIN_BREACHES_SQL"),
@@ -39,6 +42,8 @@ CASES = [
     (text, "access_page_traffic", "PAGE_TRAFFIC_SQL"),
     (visits, "rule_matches", "RULE_MATCHES_SQL"),
     (visits, "visit_profile_final", "VISIT_PROFILE_SQL"),
+    (visits, "visit_history_chunks", "HISTORY_CHUNKS_SQL"),
+    (visits, "visit_running_counts", "RUNNING_COUNTS_SQL"),
     (streams, "page_success_copy", "PAGE_SUCCESS_SQL"),
     (sensors, "sensor_layers_job", "REPORT_SQL"),
     (sensors, "sensor_bronze_append", "LOAD_ROWS_SQL"),
@@ -104,6 +109,8 @@ def test_job_matches_reference_sql(spark, data_root, folder, module, job, sql):
     (sensors, "sensor_alarm_episodes", "ALARM_EPISODES_SQL"),
     (orders, "order_timer_totals", "ORDER_TIMER_SQL"),
     (security, "failed_login_triples", "FAILED_LOGIN_TRIPLES_SQL"),
+    (security, "login_fail_spans_any", "LOGIN_FAIL_SPANS_SQL"),
+    (visits, "visit_history_chunks", "HISTORY_CHUNKS_SQL"),
     (security, "order_pay_matches", "ORDER_PAY_MATCHES_SQL"),
     (security, "login_breach_suspects", "LOGIN_BREACHES_SQL"),
     (cdc, "cdc_row_history", "CDC_HISTORY_SQL"),

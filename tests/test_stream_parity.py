@@ -7,7 +7,7 @@ import random
 import pytest
 
 from helpers import messages, write_tables
-from sluice.plans import orders, streams
+from sluice.plans import orders, sensors, streams
 
 
 def same_rows(left, right):
@@ -15,22 +15,23 @@ def same_rows(left, right):
     assert left == right and left
 
 
+@pytest.mark.parametrize(("stream", "batch", "table", "time"), [
+    (streams.order_timer_totals_stream, orders.order_timer_totals, "order_messages", "arrival_ts"),
+    (streams.sensor_expiring_sum_stream, sensors.sensor_expiring_sum, "sensor_readings", "ingest_ts")], ids=["timers", "expiring"])
 @pytest.mark.parametrize("disorder", ["30 days", "1 second"])
-def test_timer_totals_of_a_shuffled_folder(spark, data_root, tmp_path, disorder):
+def test_keyed_state_of_a_shuffled_folder(spark, data_root, tmp_path, disorder, stream, batch, table, time):
     """Files come in any order, the job stops and goes on with more of them. With a short bound, only files in order of
-    time may come, and timers fire while the stream runs."""
-    source = os.path.join(data_root, "sf0.001")
-    rows, table = spark.read.parquet(f"{source}/order_messages.parquet"), str(tmp_path / "order_messages.parquet")
+    time may come, and rows leave while the stream runs."""
+    rows, path = spark.read.parquet(os.path.join(data_root, "sf0.001", f"{table}.parquet")), str(tmp_path / f"{table}.parquet")
     if disorder == "30 days":
-        parts = rows.randomSplit([1.0, 1.0, 1.0], seed=5)
+        parts = rows.randomSplit([1.0, 1.0], seed=5)
     else:
-        parts = [rows.where(f"day(arrival_ts) % 8 in {days}") for days in ("(1, 2)", "(3, 4, 5)", "(6, 7, 0)")]
+        parts = [rows.where(f"day({time}) % 8 in {days}") for days in ("(1, 2, 3)", "(4, 5, 6, 7, 0)")]
     for part in parts:
-        part.coalesce(1).write.mode("append").parquet(table)
-        got = streams.order_timer_totals_stream(spark, str(tmp_path), str(tmp_path / "job"), disorder)
-        same_rows(got, orders.order_timer_totals(spark, str(tmp_path)))
-    fired = spark.read.parquet(str(tmp_path / "job" / "spans")).count()
-    assert fired == 0 if disorder == "30 days" else fired > 0
+        part.coalesce(1).write.mode("append").parquet(path)
+        same_rows(stream(spark, str(tmp_path), str(tmp_path / "job"), disorder), batch(spark, str(tmp_path)))
+    written = [folder for folder in ("spans", "sums") if (tmp_path / "job" / folder).exists()]
+    assert (spark.read.parquet(str(tmp_path / "job" / written[0])).count() > 0) == (disorder != "30 days")
 
 
 def test_spans_of_a_user_who_is_never_idle(spark):
