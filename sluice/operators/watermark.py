@@ -53,8 +53,20 @@ def arrival_id(key: Column) -> Column:
 GRID_BLOCK = 4096
 
 
+def cells(df: DataFrame, time_ms: str, arrival: Column, delay_ms: int, step_ms: int) -> DataFrame:
+    """``(grid, first)``: the first arrival per grid cell, by event time less the delay. The cells of a table are the
+    least values of the cells of its parts, in any order, so a stream can keep them."""
+    cell = F.floor((F.col(time_ms) - F.lit(delay_ms)) / F.lit(step_ms)).cast("bigint")
+    return df.where(F.col(time_ms).isNotNull()).groupBy(cell.alias("grid")).agg(F.min(arrival).alias("first"))
+
+
 def passage(df: DataFrame, time_ms: str, arrival: Column, delay_ms: int, step_ms: int,
             needed: DataFrame) -> DataFrame:
+    """:func:`cells_passage` of the rows of ``df``."""
+    return cells_passage(cells(df, time_ms, arrival, delay_ms, step_ms), needed)
+
+
+def cells_passage(reached: DataFrame, needed: DataFrame) -> DataFrame:
     """Table ``(grid, first_arrival)``: for every grid index ``g`` in ``needed`` (a column named
     ``grid``), the smallest arrival key among rows with event time ``>= g * step_ms + delay_ms``;
     NULL when no row gets there.
@@ -64,15 +76,11 @@ def passage(df: DataFrame, time_ms: str, arrival: Column, delay_ms: int, step_ms
     it counts for it). The running minimum is itself a two-level block scan, so no single task
     orders the whole table, and only cells and grid points that occur are materialised.
     """
-    cell = F.floor((F.col(time_ms) - F.lit(delay_ms)) / F.lit(step_ms)).cast("bigint")
-    cells = (df.where(F.col(time_ms).isNotNull())
-             .groupBy(cell.alias("grid"))
-             .agg(F.min(arrival).alias("_first"))
-             .withColumn("_q", F.lit(False)))
+    reached = reached.select("grid", F.col("first").alias("_first"), F.lit(False).alias("_q"))
     queries = (needed.select(F.col("grid").cast("bigint").alias("grid")).distinct()
-               .withColumn("_first", F.lit(None).cast(cells.schema["_first"].dataType))
+               .withColumn("_first", F.lit(None).cast(reached.schema["_first"].dataType))
                .withColumn("_q", F.lit(True)))
-    merged = cells.unionByName(queries)
+    merged = reached.unionByName(queries)
     block = -F.floor(F.col("grid") / F.lit(GRID_BLOCK))
     scanned = scan.running(merged, [], [F.col("grid").desc(), F.col("_q").asc()], block, F.col("_first"), "min",
                            "first_arrival")

@@ -83,44 +83,53 @@ def order_hop_totals(spark: SparkSession, data_dir: str, size_ms: int = 60_000,
     """Order count and money per user in 60 s windows sliding every 10 s, under the watermark."""
     o = staged_orders(spark, data_dir).withColumn("_arr", _arrival())
     base = WM.window_start_ms(F.col("ts_ms"), slide_ms)
+    reached = WM.cells(o, "ts_ms", F.col("_arr"), DELAY_MS, slide_ms)
     n = size_ms // slide_ms
     o = o.withColumn("_start", F.explode(F.sequence(base - F.lit((n - 1) * slide_ms), base, F.lit(slide_ms))))
-    table = WM.passage(o, "ts_ms", F.col("_arr"), DELAY_MS, slide_ms,
-                       WM.needed_ends(o, F.col("_start") + size_ms, slide_ms))
+    table = WM.cells_passage(reached, WM.needed_ends(o, F.col("_start") + size_ms, slide_ms))
     c = WM.counted_windows(o, table, F.col("_start") + size_ms, slide_ms, F.col("_arr")).where("counted")
     g = c.groupBy("uid", "_start").agg(F.count("*").alias("orders"), F.sum(_money()).alias("total_money"))
     return g.select("uid", from_epoch_ms("_start").alias("window_start"),
                     from_epoch_ms(F.col("_start") + size_ms).alias("window_end"), "orders", "total_money")
 
 
-def _tagged(spark: SparkSession, data_dir: str, lateness_ms: int) -> DataFrame:
-    o = staged_orders(spark, data_dir).withColumn("_arr", _arrival())
-    o = o.withColumn("_start", WM.window_start_ms(F.col("ts_ms"), WINDOW_MS))
+def tag_late(orders: DataFrame, lateness_ms: int,
+             reached: DataFrame | None = None) -> tuple[DataFrame, DataFrame, int]:
+    """Valid orders with their 5 s window's ``_start`` and a ``tag``: on_time, late or too_late. Also returns when the
+    watermark passed which time, and the grid step of these times. ``reached`` gives the watermark's cells if a stream
+    has kept them; otherwise they are taken from the orders."""
+    o = orders.withColumn("_arr", _arrival()).withColumn("_start", WM.window_start_ms(F.col("ts_ms"), WINDOW_MS))
     step = WM.gcd_step(WINDOW_MS, lateness_ms)
-    table = WM.passage(o, "ts_ms", F.col("_arr"), DELAY_MS, step,
-                       WM.needed_ends(o, F.col("_start") + WINDOW_MS, step, lateness_ms))
-    tagged = WM.tag_lateness(o, table, F.col("_start") + WINDOW_MS, step, lateness_ms, F.col("_arr"))
-    return tagged, table, step
+    reached = reached if reached is not None else WM.cells(o, "ts_ms", F.col("_arr"), DELAY_MS, step)
+    table = WM.cells_passage(reached, WM.needed_ends(o, F.col("_start") + WINDOW_MS, step, lateness_ms))
+    return WM.tag_lateness(o, table, F.col("_start") + WINDOW_MS, step, lateness_ms, F.col("_arr")), table, step
+
+
+def late_split(tagged: DataFrame) -> DataFrame:
+    """Each tagged order with its window."""
+    return tagged.select("msg_id", "uid", "ts_ms", from_epoch_ms("_start").alias("window_start"), "tag")
 
 
 def order_late_split(spark: SparkSession, data_dir: str, lateness_ms: int = 5000,
                      side_dir: str | None = None) -> DataFrame:
     """Tag each order on_time, late or too_late; too-late orders also go to a side output."""
-    tagged, _, _ = _tagged(spark, data_dir, lateness_ms)
-    out = tagged.select("msg_id", "uid", "ts_ms", from_epoch_ms("_start").alias("window_start"), "tag")
-    out = stage(spark, out, "late-split")
+    out = stage(spark, late_split(tag_late(staged_orders(spark, data_dir), lateness_ms)[0]), "late-split")
     out.where(F.col("tag") == "too_late").write.mode("overwrite").parquet(side_dir or work_dir(spark, "too-late"))
     return out
 
 
 def order_late_updates(spark: SparkSession, data_dir: str, lateness_ms: int = 10_000) -> DataFrame:
-    """Windows that stay open ``lateness_ms`` past the watermark.
+    """Totals of windows that stay open ``lateness_ms`` past the watermark (see :func:`late_updates`)."""
+    return late_updates(*tag_late(staged_orders(spark, data_dir), lateness_ms))
+
+
+def late_updates(tagged: DataFrame, table: DataFrame, step: int) -> DataFrame:
+    """Every total that a window emits, from the results of :func:`tag_late`.
 
     A window fires once, when the watermark first passes its end, with the total of its
     on-time orders; each late order then re-emits the full total; windows the watermark never
     passed emit a final total at end of input. Too-late orders are never counted.
     """
-    tagged, table, step = _tagged(spark, data_dir, lateness_ms)
     tagged = tagged.withColumn("_m", _money())
     on_time = (tagged.where(F.col("tag") == "on_time").groupBy("uid", "_start")
                .agg(F.sum("_m").alias("_on_time")))

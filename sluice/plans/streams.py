@@ -7,18 +7,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.operators import watermark as WM
 from sluice.operators.windows import expiring_running_sum
 from sluice.plans import messages as M
 from sluice.plans.cdc import CDC_CURRENT_SQL
-from sluice.plans.orders import ORDER_KEYED_SUM_SQL, ORDER_TIMER_SQL, keyed_sum, timer_totals
+from sluice.plans.orders import (
+    DELAY_MS,
+    ORDER_KEYED_SUM_SQL,
+    ORDER_LATE_SPLIT_SQL,
+    ORDER_LATE_UPDATES_SQL,
+    ORDER_TIMER_SQL,
+    WINDOW_MS,
+    keyed_sum,
+    late_split,
+    late_updates,
+    tag_late,
+    timer_totals,
+)
 from sluice.plans.sensors import EXPIRING_SUM_SQL
 from sluice.plans.traffic import DIM_COLUMNS, ENRICH_STATIC_SQL, current_monitors
-from sluice.session import use_utc, work_dir
+from sluice.session import stage, use_utc, work_dir
 from sluice.sources.tables import stream_table
 from sluice.streaming import jobs as J
 from sluice.streaming.stateful import expiring_sum_stream, held_rows, timer_totals_stream
-from sluice.streaming.tables import read_upserted
+from sluice.streaming.tables import read_upserted, upsert
 
+CELLS = "grid bigint, first decimal(38,0)"
 IDLE_SECONDS = 3600
 """A sensor idle for longer loses its running total."""
 ONE_MIB_ROWS = 20_000
@@ -90,6 +104,43 @@ def sensor_expiring_sum_stream(spark: SparkSession, data_dir: str, root: str | N
     return spark.read.schema(sums.schema).parquet(f"{root}/sums").unionByName(rest.select("seq", "id", "running_vc"))
 
 
+def _late_orders(spark: SparkSession, data_dir: str, root: str, lateness_ms: int) -> tuple[DataFrame, DataFrame, int]:
+    """Take the stream of orders in, keeping the watermark's cells up to date, and tag all orders by them.
+
+    The watermark moves with every arrival, not with every micro-batch: what it had reached when an order came
+    follows from the times of arrival, so neither the batches nor the order of files decide who is late.
+    """
+    step = WM.gcd_step(WINDOW_MS, lateness_ms)
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        orders = stage(spark, M.decode_orders(batch).where("valid").drop("valid"), "orders")
+        J.write_batch(orders, f"{root}/orders", batch_id)
+        new = WM.cells(orders, "ts_ms", WM.arrival_key("arrival_ts", "msg_id"), DELAY_MS, step)
+        known = read_upserted(spark, f"{root}/cells", CELLS).join(new.select("grid"), "grid", "left_semi")
+        upsert(f"{root}/cells", known.unionByName(new).groupBy("grid").agg(F.min("first").alias("first")), ["grid"],
+               "orders", batch_id)
+
+    _twice(lambda: J.run_until_caught_up(stream_table(spark, data_dir, "order_messages").writeStream.foreachBatch(take),
+                                         f"{root}/checkpoint"))
+    return tag_late(spark.read.parquet(f"{root}/orders").drop("batch_id"), lateness_ms, read_upserted(spark, f"{root}/cells"))
+
+
+def order_late_split_stream(spark: SparkSession, data_dir: str, root: str | None = None, lateness_ms: int = 5000) -> DataFrame:
+    """Tag each order of the stream on_time, late or too_late; the too-late ones are also written to ``too_late``."""
+    use_utc(spark)
+    root = root or work_dir(spark, "late-split")
+    out = stage(spark, late_split(_late_orders(spark, data_dir, root, lateness_ms)[0]), "late-split")
+    out.where(F.col("tag") == "too_late").write.mode("overwrite").parquet(f"{root}/too_late")
+    return out
+
+
+def order_late_updates_stream(spark: SparkSession, data_dir: str, root: str | None = None,
+                              lateness_ms: int = 10_000) -> DataFrame:
+    """Every total that the stream's 5 s windows emit while they stay open for late orders."""
+    use_utc(spark)
+    return late_updates(*_late_orders(spark, data_dir, root or work_dir(spark, "late-updates"), lateness_ms))
+
+
 def sensor_hourly_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream readings into one folder per UTC ingest hour; rows per folder, read back through
     the sink's commit log (only files of committed batches are visible)."""
@@ -166,5 +217,7 @@ PAGE_SUCCESS_SQL = "SELECT visit_id, ts, user_id, page, action FROM page_visits
 CDC_MIRROR_SQL = CDC_CURRENT_SQL
 KEYED_SUM_SQL = ORDER_KEYED_SUM_SQL
 TIMER_TOTALS_SQL = ORDER_TIMER_SQL
+LATE_SPLIT_STREAM_SQL = ORDER_LATE_SPLIT_SQL
+LATE_UPDATES_STREAM_SQL = ORDER_LATE_UPDATES_SQL
 EXPIRING_STREAM_SQL = EXPIRING_SUM_SQL
 ENRICH_SQL = ENRICH_STATIC_SQL

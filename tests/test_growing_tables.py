@@ -5,13 +5,14 @@ import os
 import pytest
 
 from oracle import assert_same
-from sluice.plans import revenue, violations
+from sluice.plans import revenue, streams, violations
 from sluice.streaming import tables
 
 
 @pytest.mark.parametrize(("job", "table", "sql"), [
     (revenue.order_revenue_daily, "order_messages", revenue.REVENUE_SQL),
-    (violations.car_violation_record, "car_sightings", violations.CAR_RECORD_SQL)], ids=["revenue", "violations"])
+    (violations.car_violation_record, "car_sightings", violations.CAR_RECORD_SQL),
+    (streams.order_late_split_stream, "order_messages", streams.LATE_SPLIT_STREAM_SQL)], ids=["revenue", "violations", "late"])
 def test_several_runs_equal_one(spark, data_root, tmp_path, monkeypatch, job, table, sql):
     """Messages come in three unordered files, one per run. The second run stops at each publication once."""
     source, root, publish = os.path.join(data_root, "sf0.001"), str(tmp_path / "job"), tables.publish
@@ -36,6 +37,6 @@ def test_several_runs_equal_one(spark, data_root, tmp_path, monkeypatch, job, ta
                     break
                 except Exception as error:
                     assert "stopped" in str(error)
-        assert len(stopped) == {0: 0, 1: 3 if table == "order_messages" else 1, 2: 0}[run]
+        assert len(stopped) == {0: 0, 1: 3 if job is revenue.order_revenue_daily else 1, 2: 0}[run]
     assert_same(result, sql, source)
     assert_same(job(spark, str(tmp_path), root), sql, source)

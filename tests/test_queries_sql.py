@@ -18,6 +18,8 @@ CASES = [
     (streams, "order_keyed_sum", "KEYED_SUM_SQL"),
     (streams, "order_timer_totals_stream", "TIMER_TOTALS_SQL"),
     (streams, "sensor_expiring_sum_stream", "EXPIRING_STREAM_SQL"),
+    (streams, "order_late_split_stream", "LATE_SPLIT_STREAM_SQL"),
+    (streams, "order_late_updates_stream", "LATE_UPDATES_STREAM_SQL"),
     (orders, "order_timer_totals", "ORDER_TIMER_SQL"),
     (orders, "order_json_encode", "ORDER_JSON_SQL"),
     (orders, "order_pay_union", "ORDER_PAY_UNION_SQL"),
