@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.operators.records import union_all
+
 SILVER_COLUMNS = ["seq", "id", "ts", "vc", "status"]
 GOLD_COLUMNS = ["sensor_id", "time_bucket", "record_count", "min_vc", "max_vc", "avg_vc", "high_count", "low_count"]
 REPORT_COLUMNS = ["sensor_id", "record_count", "min_vc", "max_vc", "avg_vc", "weighted_avg_vc", "high_count",
@@ -117,12 +119,8 @@ def group_profile(raw: DataFrame, silver: DataFrame) -> DataFrame:
 
 def layer_counts(tables: Sequence[tuple[str, DataFrame]]) -> DataFrame:
     """A labelled row count for each table, stacked with UNION ALL."""
-    parts = [df.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("layer"), "row_count")
-             for name, df in tables]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(*[df.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("layer"), "row_count")
+                       for name, df in tables])
 
 
 # --- bronze table ------------------------------------------------------------------------

@@ -16,7 +16,7 @@ from sluice.functions.time import from_epoch_ms
 from sluice.operators import scan
 from sluice.operators import watermark as WM
 from sluice.operators.anchored import anchored_spans
-from sluice.operators.records import encode_json
+from sluice.operators.records import co_map, encode_json
 from sluice.plans import messages as M
 from sluice.plans.messages import ORDERS_DECODED_SQL, VALID_ORDERS_SQL, VALID_PAYS_SQL
 from sluice.session import stage, use_utc, work_dir
@@ -191,13 +191,13 @@ def order_json_encode(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def order_pay_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and payment events, of different shapes, as one event stream (duplicates kept)."""
-    o = M.orders(spark, data_dir).select(
-        F.lit("order").alias("source"), "msg_id", F.col("uid").alias("user_id"),
-        from_epoch_ms("ts_ms").alias("event_ts"), F.lit("order").alias("kind"), F.col("money").alias("amount"))
-    p = M.pays(spark, data_dir).select(
-        F.lit("pay").alias("source"), "msg_id", "user_id", F.col("ts").alias("event_ts"),
-        F.col("type").alias("kind"), F.lit(None).cast("bigint").alias("amount"))
-    return o.unionByName(p)
+    order_columns = [
+        F.lit("order").alias("source"), F.col("msg_id"), F.col("uid").alias("user_id"), from_epoch_ms("ts_ms").alias("event_ts"),
+        F.lit("order").alias("kind"), F.col("money").alias("amount")]
+    pay_columns = [
+        F.lit("pay").alias("source"), F.col("msg_id"), F.col("user_id"), F.col("ts").alias("event_ts"),
+        F.col("type").alias("kind"), F.lit(None).cast("bigint").alias("amount")]
+    return co_map(M.orders(spark, data_dir), M.pays(spark, data_dir), order_columns, pay_columns)
 
 
 # --- reference SQL (DuckDB dialect); the watermark is written as a plain running maximum ------

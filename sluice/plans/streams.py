@@ -27,7 +27,8 @@ from sluice.plans.orders import (
 from sluice.plans.sensors import EXPIRING_SUM_SQL
 from sluice.plans.traffic import DIM_COLUMNS, ENRICH_STATIC_SQL, current_monitors
 from sluice.session import stage, use_utc, work_dir
-from sluice.sources.tables import stream_table
+from sluice.sources.latest import read_latest, register_latest
+from sluice.sources.tables import stream_table, table_path
 from sluice.streaming import jobs as J
 from sluice.streaming.stateful import expiring_sum_stream, held_rows, timer_totals_stream
 from sluice.streaming.tables import read_upserted, upsert
@@ -141,6 +142,21 @@ def order_late_updates_stream(spark: SparkSession, data_dir: str, root: str | No
     return late_updates(*_late_orders(spark, data_dir, root or work_dir(spark, "late-updates"), lateness_ms))
 
 
+LATEST_COLUMNS = "seq bigint, id string, ts bigint, vc int"
+
+
+def sensor_latest_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Each sensor's reading with the greatest time, then arrival number, whatever order they come in: from a stream
+    source and a sink of the library's own."""
+    root = root or work_dir(spark, "sensor-latest")
+    register_latest(spark)
+    stream = (spark.readStream.format("sluice_files").schema(LATEST_COLUMNS)
+              .load(table_path(data_dir, "sensor_readings")))
+    _twice(lambda: J.run_until_caught_up(stream.writeStream.format("sluice_latest").option("path", f"{root}/table")
+                                         .option("keys", "id").option("order", "ts,seq"), f"{root}/checkpoint"))
+    return read_latest(spark, f"{root}/table", LATEST_COLUMNS, ["id"], ["ts", "seq"]).select("id", "seq", "ts", "vc")
+
+
 def sensor_hourly_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream readings into one folder per UTC ingest hour; rows per folder, read back through
     the sink's commit log (only files of committed batches are visible)."""
@@ -217,6 +233,9 @@ PAGE_SUCCESS_SQL = "SELECT visit_id, ts, user_id, page, action FROM page_visits
 CDC_MIRROR_SQL = CDC_CURRENT_SQL
 KEYED_SUM_SQL = ORDER_KEYED_SUM_SQL
 TIMER_TOTALS_SQL = ORDER_TIMER_SQL
+LATEST_SQL = """
+SELECT id, seq, ts, vc FROM sensor_readings QUALIFY row_number() OVER (PARTITION BY id ORDER BY ts DESC, seq DESC) = 1
+"""
 LATE_SPLIT_STREAM_SQL = ORDER_LATE_SPLIT_SQL
 LATE_UPDATES_STREAM_SQL = ORDER_LATE_UPDATES_SQL
 EXPIRING_STREAM_SQL = EXPIRING_SUM_SQL

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.operators.aggregates import keyed_reduce
 from sluice.operators.records import drop_blocked, expand_owner_items, parse_access_log, tokenize
 from sluice.session import stage, use_utc, work_dir
 from sluice.sources import text as T
@@ -65,7 +66,7 @@ def ip_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid hits per client address (a count folded per task, then per key)."""
     use_utc(spark)
     parsed = parse_access_log(read_table(spark, data_dir, "access_lines"), "line")
-    return parsed.where("valid").groupBy("ip").agg(F.count("*").alias("hits"))
+    return keyed_reduce(parsed.where("valid"), ["ip"], [F.count("*").alias("hits")])
 
 
 def access_page_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

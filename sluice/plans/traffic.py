@@ -14,7 +14,7 @@ from sluice.functions.time import utc_day_of_ms
 from sluice.operators import enrich as E
 from sluice.operators import patterns as P
 from sluice.operators import watermark as WM
-from sluice.operators.aggregates import skew_safe_count
+from sluice.operators.aggregates import distinct_count, skew_safe_count, top_k
 from sluice.plans import messages as M
 from sluice.plans.messages import SIGHTINGS_DECODED_SQL, VALID_SIGHTINGS_SQL
 from sluice.session import stage, use_utc, work_dir
@@ -143,14 +143,14 @@ def plate_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def monitor_distinct_cars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact number of distinct plates per checkpoint (deduplicated per (monitor, plate) first)."""
     s = M.sightings(spark, data_dir)
-    return s.groupBy("monitor_id").agg(F.count_distinct("car").alias("distinct_cars"))
+    return distinct_count(s, ["monitor_id"], "car", name="distinct_cars")
 
 
 def top_speed_sightings(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` fastest sightings by speed, then msg_id; ranked 1..k."""
     s = M.sightings(spark, data_dir).where(F.col("speed").isNotNull())
-    top = s.orderBy(F.col("speed").desc(), F.col("msg_id").asc()).limit(k)
-    w = Window.orderBy(F.col("speed").desc(), F.col("msg_id").asc())
+    order = [F.col("speed").desc(), F.col("msg_id").asc()]
+    top, w = top_k(s, k, order), Window.orderBy(*order)
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "msg_id", "car", "monitor_id", "speed")
 
 

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.operators.records import decode_json
+
 
 def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str | None = None,
               lower: int | None = None, upper: int | None = None, partitions: int = 8,
@@ -69,13 +71,14 @@ def read_topic(spark: SparkSession, servers: str, topic: str, start: str = "late
             .select(F.col("value").cast("string").alias("value"), "timestamp", "partition", "offset"))
 
 
-def typed_json_stream(messages: DataFrame, schema: str, time_col: str | None = None,
-                      delay: str | None = None) -> DataFrame:
-    """A typed table over JSON messages (``value``), with an optional event-time watermark."""
-    out = messages.select(F.from_json("value", schema).alias("j")).select("j.*")
-    if time_col and delay:
-        out = out.withWatermark(time_col, delay)
-    return out
+def typed_json_stream(messages: DataFrame, fields: Sequence[tuple[str, Sequence[str], str]], required: Sequence[str] = (),
+                      time_col: str | None = None, delay: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed columns over JSON messages (``value``), with a ``valid`` flag and an optional event-time watermark.
+
+    Quoted numbers and other spellings of a key are taken as :func:`~sluice.operators.records.decode_json` does.
+    """
+    out = decode_json(messages, "value", fields, required, keep)
+    return out.withWatermark(time_col, delay) if time_col and delay else out
 
 
 def write_topic(df: DataFrame, servers: str, topic: str, checkpoint: str, as_json: bool = True):

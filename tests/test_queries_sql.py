@@ -18,6 +18,7 @@ CASES = [
     (streams, "order_keyed_sum", "KEYED_SUM_SQL"),
     (streams, "order_timer_totals_stream", "TIMER_TOTALS_SQL"),
     (streams, "sensor_expiring_sum_stream", "EXPIRING_STREAM_SQL"),
+    (streams, "sensor_latest_table", "LATEST_SQL"),
     (streams, "order_late_split_stream", "LATE_SPLIT_STREAM_SQL"),
     (streams, "order_late_updates_stream", "LATE_UPDATES_STREAM_SQL"),
     (orders, "order_timer_totals", "ORDER_TIMER_SQL"),
