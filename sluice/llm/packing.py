@@ -213,10 +213,12 @@ def place_pieces(spark: SparkSession, pieces: DataFrame, capacity: int = CAPACIT
 
 
 def packed_sequences(placed: DataFrame) -> DataFrame:
-    """The training sequences themselves: ``sequence_id``, ``n_ids`` and the joined ``ids``."""
-    parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))
+    """The training sequences themselves: ``sequence_id``, ``n_ids``, the joined ``ids`` (little-endian, 32 bits each)
+    and the ``doc_ids`` of their pieces in order."""
+    parts = F.sort_array(F.collect_list(F.struct("offset", "ids", "doc_id")))
     return placed.groupBy("sequence_id").agg(F.sum("length").alias("n_ids"), parts.alias("parts")).select(
-        "sequence_id", "n_ids", F.expr("aggregate(parts, X'', (all, part) -> concat(all, part.ids))").alias("ids"))
+        "sequence_id", "n_ids", F.expr("aggregate(parts, X'', (all, part) -> concat(all, part.ids))").alias("ids"),
+        F.col("parts.doc_id").alias("doc_ids"))
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, definition: str | None = None) -> DataFrame:

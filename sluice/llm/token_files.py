@@ -72,7 +72,8 @@ def count_tokens(spark: SparkSession, path: str, separator: int = SEPARATOR, hea
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                store, name = FileSystem.from_uri(re.sub("^file:/+", "file:///", row["path"]))
+                # the same places as Spark and as Arrow write them
+                store, name = FileSystem.from_uri(re.sub("^file:/+", "file:///", re.sub("^s3a:", "s3:", row["path"])))
                 first, size = row["block"] * block, row["size"]
                 with store.open_input_file(name) as file:
                     ids = np.frombuffer(file.read_at(2 * min(block + header, size - first), 2 * first), "<u2")
@@ -101,12 +102,14 @@ def count_tokens(spark: SparkSession, path: str, separator: int = SEPARATOR, hea
         F.coalesce(F.sum("number").over(earlier), F.lit(0)).alias("before"))
     ordinal = F.col("before") + F.col("number") + F.when(F.col("block") > 0, 1).otherwise(0)
     end = F.coalesce("finish", "next", "size")
-    return found.where("start is not null").join(edges, ["file", "block"]).select(
+    # documents are as many as the corpus has, so they are never sent to every task
+    return found.where("start is not null").hint("merge").join(edges, ["file", "block"]).select(
         "file", ordinal.alias("ordinal"), "start", (end - F.col("start") - header).alias("n_tokens"), "header")
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Token counts of all documents of ``data_dir``, from flat token files written for them."""
+    """Token counts of all documents of ``data_dir``, from flat token files written for them. A null text has none, a
+    null id stays null, and rows that repeat an id are counted each."""
     path = f"{work_dir(spark, 'tokens')}/flat"
     write_token_files(spark.read.parquet(os.path.join(data_dir, "documents.parquet")), path, read_definition())
     counts = count_tokens(spark, path, header=HEADER)

@@ -12,7 +12,8 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from corpus_pipeline import drop_near_copies
+from corpus_pipeline import STAGES, drop_near_copies
+from corpus_pipeline import run as run_pipeline
 from sluice.llm import archives, fuse_filter, token_files
 from sluice.llm.exact_duplicates import duplicate_groups
 from sluice.llm.near_duplicates import near_duplicate_groups
@@ -301,3 +302,27 @@ def test_arrow_text_slices_cover_all_rows():
     column = pa.array(["ab", None, "", "c" * 50, "d"] * 3)
     parts = list(slices(column, 10))
     assert [p[0] for p in parts] == [0, *(p[1] for p in parts[:-1])] and parts[-1][1] == len(column)
+
+
+def test_pipeline_ends_with_the_redacted_texts(spark, docs, tmp_path):
+    """Documents that fit in a sequence are decoded from the sequences again."""
+    mail = "write to ann.lee@mail.example.org today " + prose(80, 12)
+    rows = spark.createDataFrame([(50, mail, "en", "s", len(mail), None, "d", 1)], SCHEMA)
+    docs.where("text is null or length(text) < 4000").unionByName(rows).write.parquet(str(tmp_path / "documents.parquet"))
+    labels = [(i, int(i not in (3, 4))) for i in range(17)]
+    spark.createDataFrame(labels, "doc_id bigint, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    left = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    for _, step in STAGES[:-1]:
+        left = step(spark, left, str(tmp_path))
+    texts = [row.text or "" for row in left.collect()]
+    assert len(texts) > 3 and not any("ann.lee" in text for text in texts)
+    tokenizer, found, total = Tokenizer.from_str(read_definition()), Counter(), 0
+    for row in run_pipeline(spark, str(tmp_path)).collect():
+        ids = np.frombuffer(row.ids, "<u4")
+        assert len(ids) == row.n_ids <= 2048 and row.doc_ids
+        total += len(ids)
+        found.update(tokenizer.decode(part.tolist(), skip_special_tokens=False) for part in np.split(ids, np.flatnonzero(ids == END) + 1)
+                     for part in [part[part != END]])
+    assert total == sum(len(tokenizer.encode(text, add_special_tokens=False).ids) + 1 for text in texts)
+    found[""] -= found.total() - len(texts)  # nothing follows the last document of a sequence
+    assert +found == Counter(texts)
