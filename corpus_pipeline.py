@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sluice.llm.exact_duplicates import duplicate_groups
 from sluice.llm.near_duplicates import near_duplicate_groups
-from sluice.llm.packing import pack_documents
+from sluice.llm.packing import packed_sequences, place_pieces, read_definition, token_pieces
 from sluice.llm.private_data import redact
 from sluice.llm.quality_classifier import good_documents
 from sluice.llm.selection import kept_documents
@@ -38,8 +38,8 @@ def redact_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every document in the training sequences."""
-    return pack_documents(spark, docs)
+    """The training sequences: token ids of whole documents, or of pieces of long ones, and the documents' ids."""
+    return packed_sequences(place_pieces(spark, token_pieces(docs, read_definition())))
 
 
 STAGES = [
@@ -52,8 +52,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents of ``sf_dir``. Each result is written under the checkpoint folder and
-    read again, so a lost executor repeats the work of one stage at most."""
+    """Training sequences from the documents of ``sf_dir``, after all stages.
+
+    Each result is written under the checkpoint folder and read again, so a lost executor repeats the work of one
+    stage at most. Null texts count as empty. Rows that repeat an id are judged each, and of rows equal in id and text
+    one stays; further columns of ``documents`` pass through to the last stage. Empty tables give no sequences.
+    """
     docs = spark.read.parquet(os.path.join(sf_dir, "documents.parquet"))
     for name, step in STAGES:
         docs = stage(spark, step(spark, docs, sf_dir), name)
