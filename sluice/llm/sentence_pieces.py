@@ -19,6 +19,8 @@ from sluice.llm.words import slices
 _STOP = 0xFF
 #: Standing for "no piece": at the start of a part, and for characters without a piece.
 _OPEN = -1
+#: Verdicts on pairs of pieces that a worker remembers.
+JUDGED = 500_000
 
 
 def _dense(values: np.ndarray) -> np.ndarray:
@@ -73,6 +75,11 @@ class PieceEncoder(WordEncoder):
         pairs = np.array(sorted(pairs), dtype=np.int64).reshape(-1, 2)
         self.pair_keys, self.pair_ranks = pairs[:, 0], self.rank[pairs[:, 1]]
         self.judged: dict[int, bool] = {}
+        written = [text.encode() for text in self.texts]
+        for byte, at in enumerate(self.bytes.tolist()):
+            written[at] = bytes([byte])
+        #: The bytes of all pieces in a row, and where each piece's begin and end.
+        self.written, self.places = np.frombuffer(b"".join(written), np.uint8), np.cumsum([0, *map(len, written)])
         order = sorted(usable, key=lambda i: self.texts[i].encode())
         self.pieces = np.array(order)
         coded = [self.texts[i].encode() for i in order]
@@ -118,7 +125,9 @@ class PieceEncoder(WordEncoder):
         return apart
 
     def _follows(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Whether each ``right`` may follow ``left``; anything may follow no piece. Pairs are judged once."""
+        """Whether each ``right`` may follow ``left``; anything may follow no piece. The latest verdicts are kept."""
+        if len(self.judged) > JUDGED:
+            self.judged.clear()
         key, which = np.unique(np.where(left < 0, -1, left * len(self.rank) + right), return_inverse=True)
         known = [True if k < 0 else self.judged.get(k) for k in key.tolist()]
         new = np.array([i for i, value in enumerate(known) if value is None], dtype=np.int64)
@@ -196,11 +205,9 @@ class PieceEncoder(WordEncoder):
         more = np.concatenate(([0], np.cumsum(filled)))
         return self.encode(np.insert(data, offsets[:-1][filled], 32), offsets + more)
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of one document's ids."""
-        values = {int(b): bytes([i]) for i, b in enumerate(self.bytes)}
-        joined = b"".join(values.get(i) or self.texts[i].encode() for i in ids.tolist())
-        return joined.decode("utf-8", "replace")[1:]
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The bytes of one document's ids, without the added space."""
+        return self.written[ranges(self.places[ids], self.places[ids + 1] - self.places[ids])][1:].tobytes()
 
 
 @lru_cache(maxsize=2)
@@ -210,20 +217,25 @@ def piece_encoder(model: bytes) -> PieceEncoder:
 
 
 def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: ``doc_id`` and ``ids``, the pieces of its whole text. Null and empty texts have
-    no pieces; rows that repeat an id are encoded each; further columns are ignored."""
+    """One row per document: ``doc_id``, ``ids``, the pieces of its whole text, and ``whole``: whether decoding them gives
+    the text again. That fails only for texts with the model's own sign for a space. Null and empty texts have no
+    pieces and are whole; rows that repeat an id are encoded each; further columns are ignored."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = piece_encoder(model)
         for batch in batches:
             for start, end, data, offsets in slices(batch.column(1)):
                 ids, at = pieces.encode_texts(data, offsets)
+                whole = [pieces.decode(ids[a:b]) == data[c:d].tobytes() for a, b, c, d in zip(
+                    *(x.tolist() for x in (at[:-1], at[1:], offsets[:-1], offsets[1:])), strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(start, end - start), pa.ListArray.from_arrays(at.astype(np.int32), pa.array(ids))],
-                    names=["doc_id", "ids"])
+                    [batch.column(0).slice(start, end - start), pa.ListArray.from_arrays(at.astype(np.int32), pa.array(ids)),
+                     pa.array(whole)], names=["doc_id", "ids", "whole"])
 
-    text = F.replace(F.col(text_col).cast("string"), F.lit("▁"), F.lit(" "))  # the model's sign for a space
-    texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), text.alias("text"))
-    return texts.mapInArrow(encode, "doc_id bigint, ids array<int>")
+    given, sign = F.col(text_col).cast("string"), F.lit("▁")  # the model's sign for a space
+    texts = docs.select(F.struct(F.col(id_col).cast("bigint").alias("doc_id"), F.coalesce(F.contains(given, sign), F.lit(False))
+                                 .alias("signed")).alias("row"), F.replace(given, sign, F.lit(" ")).alias("text"))
+    encoded = texts.mapInArrow(encode, "doc_id struct<doc_id: bigint, signed: boolean>, ids array<int>, whole boolean")
+    return encoded.select("doc_id.doc_id", "ids", (F.col("whole") & ~F.col("doc_id.signed")).alias("whole"))
 
 
 def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
@@ -233,7 +245,7 @@ def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                texts = [pieces.decode(np.asarray(row.values)) if row.is_valid else "" for row in part.column(1)]
+                texts = [pieces.decode(np.asarray(row.values)).decode("utf-8", "replace") if row.is_valid else "" for row in part.column(1)]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(texts, pa.string())], names=["doc_id", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id bigint, text string")
@@ -246,5 +258,5 @@ def read_model(tokenizer_dir: str | None = None, name: str = "piece_bpe_32k.mode
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pieces of all documents of ``data_dir``."""
+    """The pieces of all documents of ``data_dir``, and whether each text came back whole from them."""
     return encode_pieces(spark.read.parquet(os.path.join(data_dir, "documents.parquet")), read_model())

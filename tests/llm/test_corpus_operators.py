@@ -257,6 +257,9 @@ def test_sentence_pieces_round_trip(spark, docs):
     encoded = encode_pieces(docs, read_model()).cache()
     assert {i: list(r.ids) for i, r in by_id(encoded).items()} == {i: source.encode(text or "") for i, text in documents()}
     assert {i: r.text for i, r in by_id(decode_pieces(encoded, read_model())).items()} == {i: t or "" for i, t in documents()}
+    assert all(r.whole for r in encoded.collect())
+    signs = spark.createDataFrame([(1, "a▁b"), (2, "a b")], "doc_id bigint, text string")
+    assert {r.doc_id: r.whole for r in encode_pieces(signs, read_model()).collect()} == {1: False, 2: True}
 
 
 @pytest.mark.parametrize("block", [1, 7, 1000])
