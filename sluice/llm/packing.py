@@ -33,9 +33,9 @@ def read_definition(tokenizer_dir: str | None = None, name: str = "byte_bpe_50k.
 
 
 def token_pieces(docs: DataFrame, definition: str, capacity: int = CAPACITY, id_col: str = "doc_id",
-                 text_col: str = "text") -> DataFrame:
+                 text_col: str = "text", bits: int = 32) -> DataFrame:
     """Every document as pieces of at most ``capacity`` ids: ``doc_id``, ``piece``, ``start``,
-    ``length`` and ``ids`` (little-endian, 32 bits each).
+    ``length`` and ``ids`` (little-endian, 32 or 16 ``bits`` each; an id that does not fit is an error).
 
     A document is the ids of its whole text (null: empty) and a closing 0. Only a longer one is cut,
     into full pieces behind a first one that takes the remainder.
@@ -45,7 +45,9 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int = CAPACITY, id_
         for batch in batches:
             for first, _, data, offsets in slices(batch.column(1)):
                 ids, at = bpe.encode(data, offsets)
-                ids = np.insert(ids, at[1:], END).astype("<u4")
+                if len(ids) and ids.max() >> bits:
+                    raise ValueError(f"the vocabulary needs more than {bits} bits")
+                ids = np.insert(ids, at[1:], END).astype(f"<u{bits // 8}")
                 at = at + np.arange(len(at))
                 size = np.diff(at)
                 count = -(-size // capacity)
@@ -54,7 +56,7 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int = CAPACITY, id_
                 head = size - (count - 1) * capacity
                 start = np.where(piece > 0, head[row] + (piece - 1) * capacity, 0)
                 length = np.where(piece > 0, capacity, head[row])
-                begin = np.append(at[row] + start, len(ids)).astype(np.int64) * 4
+                begin = np.append(at[row] + start, len(ids)).astype(np.int64) * (bits // 8)
                 values = pa.LargeBinaryArray.from_buffers(
                     pa.large_binary(), len(row), [None, pa.py_buffer(begin), pa.py_buffer(ids)])
                 yield pa.RecordBatch.from_arrays(
@@ -213,8 +215,8 @@ def place_pieces(spark: SparkSession, pieces: DataFrame, capacity: int = CAPACIT
 
 
 def packed_sequences(placed: DataFrame) -> DataFrame:
-    """The training sequences themselves: ``sequence_id``, ``n_ids``, the joined ``ids`` (little-endian, 32 bits each)
-    and the ``doc_ids`` of their pieces in order."""
+    """The training sequences themselves: ``sequence_id``, ``n_ids``, the joined ``ids`` of its pieces,
+    and their ``doc_ids`` in the same order."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids", "doc_id")))
     return placed.groupBy("sequence_id").agg(F.sum("length").alias("n_ids"), parts.alias("parts")).select(
         "sequence_id", "n_ids", F.expr("aggregate(parts, X'', (all, part) -> concat(all, part.ids))").alias("ids"),

@@ -321,7 +321,7 @@ def test_pipeline_ends_with_the_redacted_texts(spark, docs, tmp_path):
     assert len(texts) > 3 and not any("ann.lee" in text for text in texts)
     tokenizer, found, total = Tokenizer.from_str(read_definition()), Counter(), 0
     for row in run_pipeline(spark, str(tmp_path)).collect():
-        ids = np.frombuffer(row.ids, "<u4")
+        ids = np.frombuffer(row.ids, "<u2")
         assert len(ids) == row.n_ids <= 2048 and row.doc_ids
         total += len(ids)
         found.update(tokenizer.decode(part.tolist(), skip_special_tokens=False) for part in np.split(ids, np.flatnonzero(ids == END) + 1)
