@@ -38,8 +38,9 @@ def redact_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training sequences: token ids of whole documents, or of pieces of long ones, and the documents' ids."""
-    return packed_sequences(place_pieces(spark, token_pieces(docs, read_definition())))
+    """The training sequences: token ids (16 bits each) of whole documents, or of pieces of long ones, and the
+    documents' ids."""
+    return packed_sequences(place_pieces(spark, token_pieces(docs, read_definition(), bits=16)))
 
 
 STAGES = [
