@@ -22,7 +22,7 @@ TREES = 24
 DEPTH = 8
 MAX_SHARED = 6
 MISSED = 1e-4
-#: A region of at most this many documents is compared in full, a larger one through its hub.
+#: A region of at most this many documents is compared in full; a larger one is split by its next value.
 FULL_REGION = 9
 
 _RNG = np.random.default_rng(11)
@@ -80,9 +80,26 @@ def _shared_values(percent: int) -> int:
     return max(n for n in range(1, MAX_SHARED + 1) if n == 1 or (1 - (percent / 100) ** n) ** TREES <= MISSED)
 
 
+def _sizes(new: np.ndarray) -> np.ndarray:
+    """For each row the length of its run, where ``new`` marks the first row of every run."""
+    return np.diff(np.append(np.flatnonzero(new), len(new)))[np.cumsum(new) - 1]
+
+
+def _split_regions(labels: np.ndarray, new: np.ndarray, shared: int) -> np.ndarray:
+    """First rows of the parts of sorted regions: a region goes one value deeper until it can be compared in full."""
+    for depth in range(shared, DEPTH):
+        large = _sizes(new) > FULL_REGION
+        if not large.any():
+            break
+        at = 1 + 2 * depth
+        other = (labels[1:, at:at + 2] != labels[:-1, at:at + 2]).any(axis=1)
+        new = new | np.concatenate(([True], other & large[1:]))
+    return new
+
+
 def _candidate_batches(batches: Iterator[pa.RecordBatch], shared: int) -> Iterator[pa.RecordBatch]:
-    """One range of the sorted orders: pairs of neighbours (a, b), which share ``shared`` leading values, and
-    the members (a, region, label) of regions that are large or may go on in another range."""
+    """One range of the sorted orders: pairs (a, b) that share ``shared`` leading values and are neighbours or in
+    one part of a region, and the members (a, region, label) of regions that are large or may go on in another range."""
     table = pa.Table.from_batches(list(batches)) if batches else None
     if not table or not table.num_rows:
         return
@@ -90,12 +107,14 @@ def _candidate_batches(batches: Iterator[pa.RecordBatch], shared: int) -> Iterat
     width = 1 + 2 * DEPTH
     labels = np.frombuffer(b"".join(table["label"].to_pylist()), np.uint8).reshape(-1, width)
     new_region = np.concatenate(([True], (labels[1:, :1 + 2 * shared] != labels[:-1, :1 + 2 * shared]).any(axis=1)))
-    sizes = np.diff(np.append(np.flatnonzero(new_region), len(ids)))
     region = np.cumsum(new_region) - 1
-    large = sizes[region] > FULL_REGION
+    large = _sizes(new_region) > FULL_REGION
+    new_part = _split_regions(labels, new_region, shared)
+    part = np.where(_sizes(new_part) > FULL_REGION, -1 - np.arange(len(ids)), np.cumsum(new_part))
     left, right = [], []
     for step in range(1, FULL_REGION):
-        near = np.flatnonzero((region[step:] == region[:-step]) & ((step == 1) | ~large[step:]))
+        group = region if step == 1 else part
+        near = np.flatnonzero(group[step:] == group[:-step])
         left.append(ids[near])
         right.append(ids[near + step])
     a, b = np.concatenate(left), np.concatenate(right)
@@ -108,9 +127,47 @@ def _candidate_batches(batches: Iterator[pa.RecordBatch], shared: int) -> Iterat
          pa.array(_names(labels[rows], DEPTH))], names=["a", "b", "region", "label"])
 
 
-def _region_pairs(spark: SparkSession, members: DataFrame) -> DataFrame:
-    """Pairs within regions, whichever ranges hold their members (a, region, label): all pairs of a small
-    region, and each member of a large one with the region's hub."""
+def _own_label_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A label from each hash value on that a document (doc_id, labels) does not share with its hub (hub_labels)."""
+    for batch in batches:
+        mine, hub = (np.frombuffer(b"".join(batch[name].to_pylist()), "<u2").reshape(-1, TREES * DEPTH)
+                     for name in ("labels", "hub_labels"))
+        row, at = np.nonzero(mine != hub)
+        values = np.lib.stride_tricks.sliding_window_view(np.hstack((mine, mine[:, :DEPTH - 1])), DEPTH, axis=1)[row, at]
+        labels = np.hstack((at.astype(np.uint8)[:, None], np.ascontiguousarray(values).view(np.uint8)))
+        ends = np.arange(len(row) + 1, dtype=np.int32) * labels.shape[1]
+        yield pa.RecordBatch.from_arrays(
+            [batch["doc_id"].take(pa.array(row)), pa.Array.from_buffers(
+                pa.binary(), len(row), [None, pa.py_buffer(ends), pa.py_buffer(labels.tobytes())])],
+            names=["doc_id", "label"])
+
+
+def _own_value_pairs(spark: SparkSession, hub_pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs of documents in large regions that share a hash value which their hub (a, hub) does not have.
+
+    What a whole region shares, such as a template, cannot tell its documents apart; here every other value
+    starts an order of its own, and a frequent one is split by the values after it.
+    """
+    labels = classes.select("doc_id", "labels")
+    chosen = stage(spark, hub_pairs.where("a <> hub").groupBy("a").agg(F.min("hub").alias("hub"))
+                   .join(labels, F.col("a") == F.col("doc_id")).select("doc_id", "hub", "labels"), "members")
+    hubs = stage(spark, labels.join(chosen.select(F.col("hub").alias("doc_id")).distinct(), "doc_id")
+                 .select(F.col("doc_id").alias("hub"), F.col("labels").alias("hub_labels")), "hubs")
+    orders = chosen.join(hubs, "hub").select("doc_id", "labels", "hub_labels").mapInArrow(
+        _own_label_batches, "doc_id bigint, label binary")
+    return _sorted_candidates(spark, orders, 1).where("region is null").select("a", "b")
+
+
+def _sorted_candidates(spark: SparkSession, orders: DataFrame, shared: int) -> DataFrame:
+    """Candidates and region members from sorted labels (doc_id, label), dealt out by range."""
+    ordered = orders.repartitionByRange("label", "doc_id").sortWithinPartitions("label", "doc_id")
+    return stage(spark, ordered.mapInArrow(lambda batches: _candidate_batches(batches, shared),
+                                           "a bigint, b bigint, region bigint, label bigint"), "candidates")
+
+
+def _region_pairs(spark: SparkSession, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs within regions, whichever ranges hold their members (a, region, label): all pairs (a, b) of small
+    regions, and each member of a large one with the region's hub (a, hub)."""
     labels = members.groupBy("region", "label").agg(F.count("*").alias("n"))
     regions = stage(spark, labels.groupBy("region").agg(
         F.sum("n").alias("size"), F.max(F.struct("n", "label"))["label"].alias("label")).where("size > 1"), "regions")
@@ -124,8 +181,7 @@ def _region_pairs(spark: SparkSession, members: DataFrame) -> DataFrame:
     hubs = stage(spark, members.join(large.select("region"), "region").join(votes, "a").groupBy("region").agg(
         F.max(F.struct("votes", (-F.col("a")).alias("hub"))).alias("top"))
         .select("region", (-F.col("top.hub")).alias("hub")), "hubs")
-    return members.join(hubs, "region").select(
-        F.least("a", "hub").alias("a"), F.greatest("a", "hub").alias("b")).unionByName(small)
+    return small, stage(spark, members.join(hubs, "region").select("a", "hub").distinct(), "hubs")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -148,9 +204,10 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_col: str = "d
     1. Every document gets 24 labels of 8 MinHash values. Equal sets are one class from here on.
     2. Each tree is one sorted order of its labels, dealt out by range, so that no group is gathered
        in one task. Neighbours that share at least 6 leading values (5 for 80 %) are candidates. They form regions,
-       which may go on over several ranges. A region of up to 9 documents is compared in full. In a
-       larger one each document is compared with its neighbour and with the region's one hub, the
-       document that most often has the most common label.
+       which may go on over several ranges. A region of up to 9 documents is compared in full. A larger one is split
+       by its next values until its parts can be compared in full. Each of its documents is also compared with the
+       region's one hub, the document that most often has the most common label, and with those that share
+       a value which the hub does not have: so documents meet that have more in common than a template.
     3. Candidates are confirmed on their full sets: hub pairs first, then the neighbours that are
        not yet in one component.
 
@@ -169,10 +226,7 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_col: str = "d
     trees = classes.select("doc_id", F.explode(F.array(*[
         F.concat(F.lit(bytes([t])), F.expr(f"substring(labels, {t * size + 1}, {size})"))
         for t in range(TREES)])).alias("label"))
-    ordered = trees.repartitionByRange("label", "doc_id").sortWithinPartitions("label", "doc_id")
-    shared = _shared_values(percent)
-    found = stage(spark, ordered.mapInArrow(lambda batches: _candidate_batches(batches, shared),
-                                            "a bigint, b bigint, region bigint, label bigint"), "candidates")
+    found = _sorted_candidates(spark, trees, _shared_values(percent))
     sizes = classes.select("doc_id", "n")
 
     def possible(pairs: DataFrame) -> DataFrame:
@@ -182,9 +236,10 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_col: str = "d
                  .join(sizes.select(F.col("doc_id").alias("b"), F.col("n").alias("nb")), "b"))
         return pairs.where(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")).select("a", "b")
 
-    hub_pairs = _region_pairs(spark, found.where("region is not null").select("a", "region", "label"))
-    near_pairs = found.where("region is null").select("a", "b")
-    hub_pairs = stage(spark, possible(hub_pairs), "pairs")
+    small, with_hub = _region_pairs(spark, found.where("region is not null").select("a", "region", "label"))
+    near_pairs = found.where("region is null").select("a", "b").unionByName(_own_value_pairs(spark, with_hub, classes))
+    hub_pairs = stage(spark, possible(small.unionByName(with_hub.select(
+        F.least("a", "hub").alias("a"), F.greatest("a", "hub").alias("b")))), "pairs")
     near_pairs = stage(spark, possible(near_pairs), "pairs")
     ends = hub_pairs.unionByName(near_pairs)
     ends = ends.select(F.col("a").alias("doc_id")).union(ends.select("b")).distinct()

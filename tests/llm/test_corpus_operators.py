@@ -137,6 +137,25 @@ def test_near_duplicates_of_one_document_in_many_ranges(spark, many_ranges):
     assert {r.component_id for r in groups} == {0}
 
 
+def test_near_duplicates_among_documents_of_one_template(spark):
+    """Twins share 12 words beyond the template, which makes 82 % between strangers and 85 % between twins."""
+    draw = random.Random(8)
+
+    def words(n):
+        return [f"{draw.getrandbits(40):x}" for _ in range(n)]
+
+    template, texts = words(360), []
+    for _ in range(500):
+        other, both = words(28), words(12)
+        texts += [" ".join(template + other + both), " ".join(template + words(28) + both)]
+    ids = draw.sample(range(10_000), len(texts))
+    groups = near_duplicate_groups(spark, spark.createDataFrame(list(zip(ids, texts, strict=True)), "doc_id bigint, text string"))
+    component = {row.doc_id: row.component_id for row in groups.collect()}
+    twins = list(zip(ids[::2], ids[1::2], strict=True))
+    assert all(component[x] in (x, min(pair)) for pair in twins for x in pair)
+    assert sum(component[a] == component[b] for a, b in twins) >= 0.9 * len(twins)
+
+
 def test_pipeline_drops_near_copies_from_80_percent_on(spark):
     words = prose(204, 12).split()
     near, far = list(words), list(words)
