@@ -25,12 +25,14 @@ def parquet_view(spark: SparkSession, name: str, path: str) -> DataFrame:
     return df
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_bytes: int = 1 << 30) -> DataFrame:
     """A replayable file stream of a table with a declared schema. The table may be one file or a folder of
-    files; new files in the folder arrive as new micro-batches."""
+    files; new files in the folder arrive as new micro-batches.
+
+    A micro-batch takes files of up to ``max_bytes`` together, since each one costs seconds however little it holds."""
     # a file stream takes a plain path for a folder; a pattern may match a file as well
     pattern = table_path(data_dir, name).removesuffix("t") + "[t]"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files).parquet(pattern)
+    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_bytes).parquet(pattern)
 
 
 def stream_folder(spark: SparkSession, folder: str, schema, max_files: int = 1) -> DataFrame:
