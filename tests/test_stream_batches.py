@@ -4,12 +4,13 @@ import os
 
 import pytest
 
-from sluice.plans import revenue
+from sluice.plans import revenue, streams
 from sluice.streaming import jobs
 
 
 @pytest.mark.parametrize(("job", "table"), [
     (revenue.order_revenue_daily, "order_messages"),
+    (streams.cdc_mirror_upsert, "cdc_changes"),
 ], ids=lambda value: getattr(value, "__name__", ""))
 def test_small_files_share_a_batch(spark, data_root, tmp_path, monkeypatch, job, table):
     source, run, checkpoints = os.path.join(data_root, "sf0.001"), jobs.run_until_caught_up, []
