@@ -12,6 +12,7 @@ from sluice.streaming import jobs
     (revenue.order_revenue_daily, "order_messages"),
     (streams.cdc_mirror_upsert, "cdc_changes"),
     (streams.order_late_split_stream, "order_messages"),
+    (streams.order_keyed_sum, "order_messages"),
 ], ids=lambda value: getattr(value, "__name__", ""))
 def test_small_files_share_a_batch(spark, data_root, tmp_path, monkeypatch, job, table):
     source, run, checkpoints = os.path.join(data_root, "sf0.001"), jobs.run_until_caught_up, []
