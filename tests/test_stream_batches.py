@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from sluice.plans import revenue, streams
+from sluice.plans import revenue, streams, text
 from sluice.streaming import jobs
 
 
@@ -13,6 +13,7 @@ from sluice.streaming import jobs
     (streams.cdc_mirror_upsert, "cdc_changes"),
     (streams.order_late_split_stream, "order_messages"),
     (streams.order_keyed_sum, "order_messages"),
+    (text.word_count, "text_lines"),
 ], ids=lambda value: getattr(value, "__name__", ""))
 def test_small_files_share_a_batch(spark, data_root, tmp_path, monkeypatch, job, table):
     source, run, checkpoints = os.path.join(data_root, "sf0.001"), jobs.run_until_caught_up, []
