@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.operators import scan
@@ -194,26 +194,41 @@ def followed_by(events: DataFrame, key: str, ts: str, tiebreak: str, first: Colu
     return matches, timeouts
 
 
+def _two_earliest(seen: Column) -> Column:
+    """The earliest entry ``(a, p)`` of an array, and the earliest one whose ``p`` is another."""
+    ordered = F.array_sort(seen)
+    others = F.filter(ordered, lambda e: ~e["p"].eqNullSafe(F.get(ordered, 0)["p"]))
+    return F.concat(F.slice(ordered, 1, 1), F.slice(others, 1, 1))
+
+
+def _cell(at: Column, within: int) -> Column:
+    return F.floor(at / F.lit(max(64, 8 * within)))
+
+
+def in_cells(rows: DataFrame, time: str, within: int) -> DataFrame:
+    """Each row once for every cell of time (``_cell``) that reaches within ``within`` of it: mostly one, else two."""
+    first, last = (_cell(F.col(time) + F.lit(by), within) for by in (-within, within))
+    return rows.withColumn("_cell", F.explode(F.sequence(first, last)))
+
+
 def cloned_sightings(df: DataFrame, key: str, time: str, place: str, arrival: Column, within: int) -> DataFrame:
     """Flag rows for which an earlier-arriving row has the same ``key``, another ``place`` and a
     ``time`` at most ``within`` away (either direction). Adds boolean ``flagged``.
 
-    No pairs are formed. Rows are summarised per (key, time unit, place) by their earliest
-    arrival; each summary is offered to the ``2 * within + 1`` time units it covers; per
-    (key, time unit) the two earliest arrivals at distinct places are kept. A row is flagged
-    when the earliest arrival at a place other than its own came before it. A hot key is
-    spread over its time units, and each group holds at most one entry per place.
+    No pairs are formed. The two earliest arrivals at distinct places are kept per (key, time unit), and a window over
+    these summaries finds the two earliest around each time unit. A row is flagged when the earliest arrival at a
+    place other than its own came before it. Time is cut into cells, which also get the rows just outside them: a
+    hot key is spread over its cells, few rows are sent twice, and each window holds at most two entries per time unit.
     """
     rows = df.withColumn("_arr", arrival)
-    per_place = (rows.groupBy(key, time, place).agg(F.min("_arr").alias("_first")))
-    offered = per_place.select(key, place, "_first",
-                               F.explode(F.sequence(F.col(time) - F.lit(within), F.col(time) + F.lit(within)))
-                               .alias("_at"))
-    best = (offered.groupBy(key, "_at", place).agg(F.min("_first").alias("_first"))
-            .groupBy(key, "_at")
-            .agg(F.slice(F.array_sort(F.collect_list(F.struct(F.col("_first").alias("a"), F.col(place).alias("p")))),
-                         1, 2).alias("_top")))
-    j = rows.join(best.withColumnRenamed("_at", time), [key, time], "left")
+    near = in_cells(rows.select(key, time, place, "_arr"), time, within).repartition(key, "_cell")
+    seen = F.collect_list(F.struct(F.col("_first").alias("a"), F.col(place).alias("p")))
+    units = (near.groupBy(key, "_cell", time, place).agg(F.min("_arr").alias("_first"))
+             .groupBy(key, "_cell", time).agg(_two_earliest(seen).alias("_top")))
+    around = Window.partitionBy(key, "_cell").orderBy(time).rangeBetween(-within, within)
+    best = (units.withColumn("_near", F.collect_list("_top").over(around)).where(F.col("_cell") == _cell(F.col(time), within))
+            .select(key, time, _two_earliest(F.flatten("_near")).alias("_top")))
+    j = rows.join(best, [key, time], "left")
     other = F.filter(F.col("_top"), lambda e: e["p"] != F.col(place))
     first_other = F.get(other, 0)["a"]
     return j.withColumn("flagged", F.coalesce(first_other < F.col("_arr"), F.lit(False))).drop("_top", "_arr")
