@@ -15,6 +15,7 @@ from sluice.streaming import jobs
     (streams.order_keyed_sum, "order_messages"),
     (text.word_count, "text_lines"),
     (streams.sensor_resumable_totals, "sensor_readings"),
+    (streams.order_late_updates_stream, "order_messages"),
 ], ids=lambda value: getattr(value, "__name__", ""))
 def test_small_files_share_a_batch(spark, data_root, tmp_path, monkeypatch, job, table):
     source, run, checkpoints = os.path.join(data_root, "sf0.001"), jobs.run_until_caught_up, []
