@@ -85,7 +85,7 @@ def order_timer_totals_stream(spark: SparkSession, data_dir: str, root: str | No
     orders = M.decode_orders(stream_table(spark, data_dir, "order_messages")).where("valid")
     spans = timer_totals_stream(orders.select("uid", "msg_id", "arrival_ts", "money"), disorder)
     _twice(lambda: J.append_to_table(spans, f"{root}/spans", f"{root}/checkpoint"))
-    held = held_rows(spark, f"{root}/checkpoint", "span", "start", "total").toDF("uid", "msg_id", "arrival_ts", "_m")
+    held = held_rows(spark, f"{root}/checkpoint").toDF("uid", "msg_id", "arrival_ts", "_m")
     return spark.read.schema(spans.schema).parquet(f"{root}/spans").unionByName(timer_totals(held))
 
 
@@ -100,7 +100,7 @@ def sensor_expiring_sum_stream(spark: SparkSession, data_dir: str, root: str | N
     root = root or work_dir(spark, "sensor-expiring")
     sums = expiring_sum_stream(stream_table(spark, data_dir, "sensor_readings"), disorder, IDLE_SECONDS)
     _twice(lambda: J.append_to_table(sums, f"{root}/sums", f"{root}/checkpoint"))
-    held = held_rows(spark, f"{root}/checkpoint", "sum", "last", "total").toDF("id", "seq", "ingest_ts", "vc")
+    held = held_rows(spark, f"{root}/checkpoint").toDF("id", "seq", "ingest_ts", "vc")
     rest = expiring_running_sum(held, "id", "ingest_ts", "seq", "vc", IDLE_SECONDS).where("seq is not null")
     return spark.read.schema(sums.schema).parquet(f"{root}/sums").unionByName(rest.select("seq", "id", "running_vc"))
 

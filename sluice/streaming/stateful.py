@@ -16,6 +16,10 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+BUCKETS = 512
+"""Groups of keys that share their state in :class:`InOrder`. A stream's stored state holds for this number only."""
+STORED_ROWS = 10_000
+"""Rows that :class:`InOrder` stores together at most."""
 
 
 def running_sum_stream(df: DataFrame, key: str, order: str, value: str) -> DataFrame:
@@ -46,53 +50,82 @@ def process_keyed(df: DataFrame, key: str, processor, schema: str, time_mode: st
     return df.groupBy(key).transformWithStateInPandas(processor, schema, "append", time_mode)
 
 
+def _plain(column: pd.Series) -> list:
+    """Whole numbers or texts as Python's own values, None where there is none."""
+    known = column.notna()
+    if pd.api.types.is_float_dtype(column):  # whole numbers with gaps
+        column = column.astype("Int64")
+    return column.tolist() if known.all() else column.astype(object).where(known, None).tolist()
+
+
 class InOrder(StatefulProcessor):
-    """Takes each key's rows (``at``, a timestamp, ``row_id`` and ``value``) in order of time, however they come.
+    """Takes each key's rows (``key``, ``at``, a timestamp, ``row_id`` and ``value``) in order of time, however they come.
 
-    Rows wait in state until the watermark has passed them, because no earlier row can come then. A subclass
-    declares its own state in ``open`` and works in ``advance``.
+    Rows wait in state until the watermark has passed them, because no earlier row can come then. Each access to state
+    costs about the same, however much it moves. So keys share the state of a ``bucket``, and rows are stored as
+    columns, many at a time. A subclass works in ``advance``, one key after the other.
     """
 
     columns: tuple[str, ...]
+    key_type: str
 
-    def open(self, handle: StatefulProcessorHandle) -> None:
-        raise NotImplementedError
-
-    def advance(self, key, ready: list[tuple], passed: int) -> tuple[list[tuple], int | None]:
+    def advance(self, key, carried: tuple[int, int] | None, ready: list[tuple],
+                passed: int) -> tuple[list[tuple], tuple[int, int] | None, int | None]:
         """Output rows after the ``ready`` rows (time in microseconds, id, value), now that the watermark has come to
-        ``passed``, and the time at which the key must be looked at again."""
+        ``passed``; what the key carries on (a time and a total), and the time at which it must be looked at again."""
         raise NotImplementedError
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.waiting = handle.getListState("waiting", "at bigint, row_id bigint, value bigint")
-        self.open(handle)
+        self.handle, self.looked_at = handle, set()
+        self.waiting = handle.getListState(
+            "waiting", f"key array<{self.key_type}>, at array<bigint>, row_id array<bigint>, value array<bigint>")
+        self.carried = handle.getListState("carried", f"key {self.key_type}, at bigint, total bigint")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        first = []
         for part in rows:
             at = part["at"].astype("datetime64[us]").astype("int64")
-            values = [None if pd.isna(value) else int(value) for value in part["value"]]
-            self.waiting.appendList(list(zip(at.tolist(), part["row_id"].tolist(), values, strict=True)))
-            self._wake(int(at.min()))
+            self.waiting.appendValue((_plain(part["key"]), at.tolist(), _plain(part["row_id"]), _plain(part["value"])))
+            first.append(int(at.min()))
+        self._wake(first)
         yield pd.DataFrame(columns=self.columns)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        passed = timerValues.getCurrentWatermarkInMs() * 1000
-        waiting = sorted(self.waiting.get(), key=lambda row: row[:2])
-        ready = [tuple(row) for row in waiting if row[0] <= passed]
-        later = waiting[len(ready):]
-        out, again = self.advance(key[0], ready, passed)
-        if ready:
-            self.waiting.clear()
-            if later:
-                self.waiting.put(later)
-        for at in (again, later[0][0] if later else None):
-            if at is not None:
-                self._wake(at)
+        out = []
+        if key not in self.looked_at:  # one look does for all timers that the watermark has passed
+            self.looked_at.add(key)
+            out = self._look(timerValues.getCurrentWatermarkInMs() * 1000)
         yield pd.DataFrame(out, columns=self.columns, dtype=object)
 
-    def _wake(self, micros: int) -> None:
-        self.handle.registerTimer(-(-micros // 1000))
+    def _look(self, passed: int) -> list[tuple]:
+        ready, later, out, kept, wake = {}, [], [], [], []
+        for stored in self.waiting.get():
+            for key, at, row_id, value in zip(*stored, strict=True):
+                if at <= passed:
+                    ready.setdefault(key, []).append((at, row_id, value))
+                else:
+                    later.append((key, at, row_id, value))
+        carried = {key: (at, total) for key, at, total in self.carried.get()}
+        for key in ready.keys() | carried.keys():
+            rows, state, again = self.advance(
+                key, carried.get(key), sorted(ready.get(key, ()), key=lambda row: row[:2]), passed)
+            out += rows
+            if state is not None:
+                kept.append((key, *state))
+                wake.append(again)
+        if ready:
+            self.waiting.clear()
+            for start in range(0, len(later), STORED_ROWS):
+                self.waiting.appendValue(tuple(map(list, zip(*later[start:start + STORED_ROWS], strict=True))))
+        self.carried.clear()
+        if kept:
+            self.carried.put(kept)
+        self._wake(wake + [row[1] for row in later])
+        return out
+
+    def _wake(self, micros: list[int]) -> None:
+        if micros:
+            self.handle.registerTimer(-(-min(micros) // 1000))
 
     def close(self) -> None:
         pass
@@ -103,15 +136,13 @@ class SpanTimers(InOrder):
     gives a ``timer`` with the final total once the watermark has passed its end."""
 
     columns = ("uid", "span_start", "kind", "msg_id", "emit_ts", "total_money")
+    key_type = "bigint"
 
     def __init__(self, span_us: int):
         self.span_us = span_us
 
-    def open(self, handle: StatefulProcessorHandle) -> None:
-        self.span = handle.getValueState("span", "start bigint, total bigint")
-
-    def advance(self, key, ready: list[tuple], passed: int) -> tuple[list[tuple], int | None]:
-        start, total = self.span.get() or (None, 0)
+    def advance(self, key, carried, ready, passed):
+        start, total = carried or (None, 0)
         out = []
 
         def emit(kind: str, msg_id: int | None, at: int) -> None:
@@ -126,26 +157,20 @@ class SpanTimers(InOrder):
         if start is not None and start + self.span_us <= passed:
             emit("timer", None, start + self.span_us)
             start = None
-        if start is None:
-            self.span.clear()
-            return out, None
-        self.span.update((start, total))
-        return out, start + self.span_us
+        return (out, None, None) if start is None else (out, (start, total), start + self.span_us)
 
 
 class ExpiringSums(InOrder):
     """Running sums that start anew for a key idle for longer than a time to live; its state is removed then."""
 
     columns = ("seq", "id", "running_vc")
+    key_type = "string"
 
     def __init__(self, ttl_us: int):
         self.ttl_us = ttl_us
 
-    def open(self, handle: StatefulProcessorHandle) -> None:
-        self.sum = handle.getValueState("sum", "last bigint, total bigint")
-
-    def advance(self, key, ready: list[tuple], passed: int) -> tuple[list[tuple], int | None]:
-        last, total = self.sum.get() or (None, None)
+    def advance(self, key, carried, ready, passed):
+        last, total = carried or (None, None)
         out = []
         for at, seq, value in ready:
             if last is not None and at - last > self.ttl_us:
@@ -154,24 +179,27 @@ class ExpiringSums(InOrder):
             total = total if value is None else (total or 0) + value
             out.append((seq, key, total))
         if last is None or passed - last > self.ttl_us:
-            self.sum.clear()
-            return out, None
-        self.sum.update((last, total))
-        return out, last + self.ttl_us + 1000
+            return out, None, None
+        return out, (last, total), last + self.ttl_us + 1000
+
+
+def _in_order(rows: DataFrame, disorder: str, processor: InOrder, schema: str) -> DataFrame:
+    """Run the processor on a stream of ``key, row_id, at, value`` that comes at most ``disorder`` out of order."""
+    rows = rows.withWatermark("at", disorder).withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(BUCKETS)))
+    return process_keyed(rows, "bucket", processor, schema, "EventTime")
 
 
 def _held(spark: SparkSession, checkpoint: str, state: str) -> DataFrame:
-    """A state variable of the stream with this checkpoint, as a table."""
-    return spark.read.format("statestore").option("stateVarName", state).load(checkpoint)
+    """The elements of a list in the state of the stream with this checkpoint, as a table."""
+    return spark.read.format("statestore").option("stateVarName", state).load(checkpoint).select("list_element.*")
 
 
-def held_rows(spark: SparkSession, checkpoint: str, state: str, at: str, value: str) -> DataFrame:
+def held_rows(spark: SparkSession, checkpoint: str) -> DataFrame:
     """What a stream of :class:`InOrder` still holds, as ``key, row_id, at, value``: the rows that the watermark has not
-    passed, and for each key with a ``state`` one row without id, made of its fields ``at`` and ``value``."""
-    waiting = _held(spark, checkpoint, "waiting").select(F.col("key.key"), "list_element.row_id", "list_element.at", "list_element.value")
-    carried = _held(spark, checkpoint, state).select(
-        F.col("key.key"), F.lit(None).cast("bigint").alias("row_id"), F.col("value")[at].alias("at"), F.col("value")[value].alias("value"))
-    return waiting.unionByName(carried).withColumn("at", F.timestamp_micros("at"))
+    passed, and for each key that carries something on one row without id, made of its time and total."""
+    waiting = _held(spark, checkpoint, "waiting").select(F.inline(F.arrays_zip("key", "row_id", "at", "value")))
+    carried = _held(spark, checkpoint, "carried").select("key", F.lit(None).cast("bigint").alias("row_id"), "at", "total")
+    return waiting.toDF("key", "row_id", "at", "value").union(carried).withColumn("at", F.timestamp_micros("at"))
 
 
 def timer_totals_stream(orders: DataFrame, disorder: str, span_seconds: int = 5) -> DataFrame:
@@ -179,9 +207,8 @@ def timer_totals_stream(orders: DataFrame, disorder: str, span_seconds: int = 5)
     (``uid, msg_id, arrival_ts, money``) that come at most ``disorder`` out of order (see :class:`SpanTimers`)."""
     rows = orders.select(F.col("uid").alias("key"), F.col("msg_id").alias("row_id"), F.col("arrival_ts").alias("at"),
                          F.coalesce("money", F.lit(0)).alias("value"))
-    return process_keyed(rows.withWatermark("at", disorder), "key", SpanTimers(span_seconds * 1_000_000),
-                         "uid long, span_start timestamp, kind string, msg_id long, emit_ts timestamp, total_money long",
-                         "EventTime")
+    return _in_order(rows, disorder, SpanTimers(span_seconds * 1_000_000),
+                     "uid long, span_start timestamp, kind string, msg_id long, emit_ts timestamp, total_money long")
 
 
 def expiring_sum_stream(readings: DataFrame, disorder: str, ttl_seconds: int) -> DataFrame:
@@ -189,5 +216,4 @@ def expiring_sum_stream(readings: DataFrame, disorder: str, ttl_seconds: int) ->
     ``ttl_seconds`` loses (see :class:`ExpiringSums`)."""
     rows = readings.select(F.col("id").alias("key"), F.col("seq").alias("row_id"), F.col("ingest_ts").alias("at"),
                            F.col("vc").cast("bigint").alias("value"))
-    return process_keyed(rows.withWatermark("at", disorder), "key", ExpiringSums(ttl_seconds * 1_000_000),
-                         "seq long, id string, running_vc long", "EventTime")
+    return _in_order(rows, disorder, ExpiringSums(ttl_seconds * 1_000_000), "seq long, id string, running_vc long")
