@@ -7,6 +7,7 @@ the stored total and emits one row per input row.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -77,15 +78,19 @@ class InOrder(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle, self.looked_at = handle, set()
-        self.waiting = handle.getListState(
-            "waiting", f"key array<{self.key_type}>, at array<bigint>, row_id array<bigint>, value array<bigint>")
-        self.carried = handle.getListState("carried", f"key {self.key_type}, at bigint, total bigint")
+        # parts have names of their own: a list would be read again with everything that is added to it
+        self.waiting = handle.getMapState("waiting", "part string", (
+            f"key array<{self.key_type}>, at array<bigint>, row_id array<bigint>, value array<bigint>"))
+        self.carried = handle.getValueState("carried", f"key array<{self.key_type}>, at array<bigint>, total array<bigint>")
+
+    def _store(self, *columns: list) -> None:
+        self.waiting.updateValue((uuid.uuid4().hex,), columns)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         first = []
         for part in rows:
             at = part["at"].astype("datetime64[us]").astype("int64")
-            self.waiting.appendValue((_plain(part["key"]), at.tolist(), _plain(part["row_id"]), _plain(part["value"])))
+            self._store(_plain(part["key"]), at.tolist(), _plain(part["row_id"]), _plain(part["value"]))
             first.append(int(at.min()))
         self._wake(first)
         yield pd.DataFrame(columns=self.columns)
@@ -99,13 +104,13 @@ class InOrder(StatefulProcessor):
 
     def _look(self, passed: int) -> list[tuple]:
         ready, later, out, kept, wake = {}, [], [], [], []
-        for stored in self.waiting.get():
+        for stored in self.waiting.values():
             for key, at, row_id, value in zip(*stored, strict=True):
                 if at <= passed:
                     ready.setdefault(key, []).append((at, row_id, value))
                 else:
                     later.append((key, at, row_id, value))
-        carried = {key: (at, total) for key, at, total in self.carried.get()}
+        carried = {key: (at, total) for key, at, total in zip(*(self.carried.get() or ()), strict=True)}
         for key in ready.keys() | carried.keys():
             rows, state, again = self.advance(
                 key, carried.get(key), sorted(ready.get(key, ()), key=lambda row: row[:2]), passed)
@@ -116,10 +121,11 @@ class InOrder(StatefulProcessor):
         if ready:
             self.waiting.clear()
             for start in range(0, len(later), STORED_ROWS):
-                self.waiting.appendValue(tuple(map(list, zip(*later[start:start + STORED_ROWS], strict=True))))
-        self.carried.clear()
+                self._store(*map(list, zip(*later[start:start + STORED_ROWS], strict=True)))
         if kept:
-            self.carried.put(kept)
+            self.carried.update(tuple(map(list, zip(*kept, strict=True))))
+        else:
+            self.carried.clear()
         self._wake(wake + [row[1] for row in later])
         return out
 
@@ -189,17 +195,18 @@ def _in_order(rows: DataFrame, disorder: str, processor: InOrder, schema: str) -
     return process_keyed(rows, "bucket", processor, schema, "EventTime")
 
 
-def _held(spark: SparkSession, checkpoint: str, state: str) -> DataFrame:
-    """The elements of a list in the state of the stream with this checkpoint, as a table."""
-    return spark.read.format("statestore").option("stateVarName", state).load(checkpoint).select("list_element.*")
+def _held(spark: SparkSession, checkpoint: str, state: str, columns: str) -> DataFrame:
+    """Columns that the stream with this checkpoint has stored in a state variable, one row per entry."""
+    stored = spark.read.format("statestore").option("stateVarName", state).load(checkpoint).select(columns)
+    return stored.select(F.inline(F.arrays_zip(*stored.columns))).toDF(*stored.columns)
 
 
 def held_rows(spark: SparkSession, checkpoint: str) -> DataFrame:
     """What a stream of :class:`InOrder` still holds, as ``key, row_id, at, value``: the rows that the watermark has not
     passed, and for each key that carries something on one row without id, made of its time and total."""
-    waiting = _held(spark, checkpoint, "waiting").select(F.inline(F.arrays_zip("key", "row_id", "at", "value")))
-    carried = _held(spark, checkpoint, "carried").select("key", F.lit(None).cast("bigint").alias("row_id"), "at", "total")
-    return waiting.toDF("key", "row_id", "at", "value").union(carried).withColumn("at", F.timestamp_micros("at"))
+    waiting = _held(spark, checkpoint, "waiting", "user_map_value.*").select("key", "row_id", "at", "value")
+    carried = _held(spark, checkpoint, "carried", "value.*").select("key", F.lit(None).cast("bigint").alias("row_id"), "at", "total")
+    return waiting.union(carried).withColumn("at", F.timestamp_micros("at"))
 
 
 def timer_totals_stream(orders: DataFrame, disorder: str, span_seconds: int = 5) -> DataFrame:
