@@ -21,6 +21,8 @@ GRAM = 8
 _BEFORE, _AFTER = MIN_WORDS - GRAM, MIN_WORDS
 #: Suffixes that are compared at a time.
 _ROWS = 1 << 15
+#: Suffixes in a range, on average: a task holds one range in memory.
+RANGE_ROWS = 1 << 16
 _FACTORS = np.random.default_rng(3).integers(0, 2**63, _BEFORE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FOUND = ["doc_id", "start_word", "end_word", "other_id", "window"]
 _SUFFIX = "key bigint, after binary, before binary, doc_id bigint, at int"
@@ -213,13 +215,16 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, id_col: str = "doc_i
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     texts = texts.where("doc_id is not null")
     positions = stage(spark, texts.mapInArrow(_positions, "key bigint, doc_id bigint, at int"), "positions")
-    shared = positions.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a <> b")
-    shared = stage(spark, shared.select("key"), "grams")  # read anew, so that Spark can split a frequent key's join
+    shared = positions.groupBy("key").agg(
+        F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("n")).where("a <> b")
+    shared = stage(spark, shared.select("key", "n"), "grams")  # read anew, so that Spark can split a frequent key's join
+    # a given number of ranges stays: Spark would merge ranges by their compressed size, which is tiny for repetitive text
+    ranges = (shared.agg(F.sum("n")).first()[0] or 0) // RANGE_ROWS + 1
     wanted = (positions.join(shared, "key", "left_semi")
               .groupBy("doc_id").agg(F.collect_set("at").alias("wanted")))
     # one way at every size: the texts move to the positions, and only those are held in memory
     suffixes = texts.join(wanted.hint("shuffle_hash"), "doc_id").mapInArrow(_suffixes, _SUFFIX)
-    ordered = suffixes.repartitionByRange("key", "after", "doc_id").sortWithinPartitions("key", "after", "doc_id")
+    ordered = suffixes.repartitionByRange(ranges, "key", "after", "doc_id").sortWithinPartitions("key", "after", "doc_id")
     found = stage(spark, ordered.mapInArrow(
         _matches, "doc_id bigint, start_word int, end_word int, other_id bigint, window bigint"), "matches")
     edges = found.where("window is not null").drop("other_id")
