@@ -23,21 +23,16 @@ def parse(text: Column) -> Column:
     return F.call_function("try_parse_json", F.concat(F.lit("["), text, F.lit("\n,1]")))
 
 
-def only_value(parsed: Column) -> Column:
-    """The document itself, if nothing but white space follows it."""
+def only_value(parsed: Column, as_type: str = "variant") -> Column:
+    """The document itself as ``as_type``, if nothing but white space follows it and it has that type."""
     second = F.call_function("try_variant_get", parsed, F.lit("$[1]"), F.lit("string"))
     third = F.call_function("try_variant_get", parsed, F.lit("$[2]"))
-    return F.when((second == "1") & third.isNull(), F.call_function("try_variant_get", parsed, F.lit("$[0]")))
+    return F.when((second == "1") & third.isNull(), F.call_function("try_variant_get", parsed, F.lit("$[0]"), F.lit(as_type)))
 
 
-def is_object(text: Column, doc: Column) -> Column:
-    """True when the text parsed and its first non-blank character opens an object."""
-    return doc.isNotNull() & text.rlike(r"^[ \t\r\n]*\{")
-
-
-def field(doc: Column, key: str) -> Column:
-    """The VARIANT value under a top-level key (NULL when absent)."""
-    return _field(doc, key)
+def fields_type(keys: list[str]) -> str:
+    """The type of an object whose ``keys`` are read in one pass, each as a VARIANT (NULL when absent)."""
+    return "struct<" + ",".join(f"`{key.replace('`', '``')}`:variant" for key in keys) + ">"
 
 
 def as_text(value: Column) -> Column:

@@ -219,15 +219,18 @@ def cloned_sightings(df: DataFrame, key: str, time: str, place: str, arrival: Co
     these summaries finds the two earliest around each time unit. A row is flagged when the earliest arrival at a
     place other than its own came before it. Time is cut into cells, which also get the rows just outside them: a
     hot key is spread over its cells, few rows are sent twice, and each window holds at most two entries per time unit.
+    Most keys are at a single place in a cell; nothing there can be flagged, and they are left out early.
     """
     rows = df.withColumn("_arr", arrival)
     near = in_cells(rows.select(key, time, place, "_arr"), time, within).repartition(key, "_cell")
     seen = F.collect_list(F.struct(F.col("_first").alias("a"), F.col(place).alias("p")))
-    units = (near.groupBy(key, "_cell", time, place).agg(F.min("_arr").alias("_first"))
-             .groupBy(key, "_cell", time).agg(_two_earliest(seen).alias("_top")))
+    firsts = near.groupBy(key, "_cell", time, place).agg(F.min("_arr").alias("_first"))
+    cell = Window.partitionBy(key, "_cell")
+    firsts = firsts.withColumn("_moves", F.min(place).over(cell) != F.max(place).over(cell)).where("_moves")
+    units = firsts.groupBy(key, "_cell", time).agg(_two_earliest(seen).alias("_top"))
     around = Window.partitionBy(key, "_cell").orderBy(time).rangeBetween(-within, within)
     best = (units.withColumn("_near", F.collect_list("_top").over(around)).where(F.col("_cell") == _cell(F.col(time), within))
-            .select(key, time, _two_earliest(F.flatten("_near")).alias("_top")))
+            .select(key, time, _two_earliest(F.flatten("_near")).alias("_top")).where(F.size("_top") > 1))
     j = rows.join(best, [key, time], "left")
     other = F.filter(F.col("_top"), lambda e: e["p"] != F.col(place))
     first_other = F.get(other, 0)["a"]

@@ -15,14 +15,6 @@ from sluice.functions.time import parse_strict
 _READERS = {"string": J.json_string, "integer": J.json_integer, "number": J.json_number}
 
 
-def _first_key(values: Sequence[tuple[Column, Column]]) -> Column:
-    """The typed value of the first key that occurs; each entry is (raw value, typed value)."""
-    chosen = F.when(values[0][0].isNotNull(), values[0][1])
-    for raw, typed in values[1:]:
-        chosen = chosen.when(raw.isNotNull(), typed)
-    return chosen
-
-
 def decode_json(df: DataFrame, source: str, fields: Sequence[tuple[str, Sequence[str], str]],
                 required: Iterable[str], keep: Sequence[str] = (), valid: str = "valid") -> DataFrame:
     """Decode JSON text into typed columns.
@@ -33,25 +25,23 @@ def decode_json(df: DataFrame, source: str, fields: Sequence[tuple[str, Sequence
     the text is a JSON object and every ``required`` column is non-NULL; every decoded column of
     an invalid row is NULL, so invalid rows can be quarantined with ``where(~valid)``.
 
-    The text is parsed once (``try_parse_json``, NULL when invalid); each key is then read from
-    the parsed VARIANT once and its JSON type checked once, in separate projections so that no
-    step is evaluated twice per row.
+    The text is parsed once (``try_parse_json``, NULL when invalid), all keys are then read from
+    the parsed VARIANT in one pass, and the JSON type of each column's value is checked once, in
+    separate projections so that no step is evaluated twice per row.
     """
     keys = list(dict.fromkeys(k for _, ks, _ in fields for k in ks))
-    alias = {k: f"_k{i}" for i, k in enumerate(keys)}
-    text = F.col(source)
     # a repeated key does not spoil a message: its last value counts
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed = df.select(*keep, text.alias("_text"), J.parse(text).alias("_parsed"))
-    parsed = parsed.select(*keep, "_text", J.only_value(F.col("_parsed")).alias("_doc"))
-    fields_ = parsed.select(*keep, J.is_object(F.col("_text"), F.col("_doc")).alias("_obj"),
-                            *[J.field(F.col("_doc"), k).alias(alias[k]) for k in keys])
-    kinds = fields_.select(*keep, "_obj", *[F.col(a) for a in alias.values()],
-                           *[J.kind(F.col(a)).alias(a + "_t") for a in alias.values()],
-                           *[J.as_text(F.col(a)).alias(a + "_s") for a in alias.values()])
-    decoded = {name: _first_key([(F.col(alias[k]), J.typed(F.col(alias[k]), F.col(alias[k] + "_t"), kind,
-                                                           F.col(alias[k] + "_s"))) for k in ks])
-               for name, ks, kind in fields}
+    parsed = df.select(*keep, J.parse(F.col(source)).alias("_parsed"))
+    objects = parsed.select(*keep, J.only_value(F.col("_parsed"), J.fields_type(keys)).alias("_doc"))
+    raw = {name: f"_v{i}" for i, (name, _, _) in enumerate(fields)}
+    # a key that holds null occurs as well: its VARIANT is not NULL
+    values = objects.select(*keep, F.col("_doc").isNotNull().alias("_obj"),
+                            *[F.coalesce(*[F.col("_doc")[k] for k in ks]).alias(raw[name]) for name, ks, _ in fields])
+    kinds = values.select("*", *[J.kind(F.col(v)).alias(v + "_t") for v in raw.values()],
+                          *[J.as_text(F.col(v)).alias(v + "_s") for v in raw.values()])
+    decoded = {name: J.typed(F.col(raw[name]), F.col(raw[name] + "_t"), kind, F.col(raw[name] + "_s"))
+               for name, _, kind in fields}
     staged = kinds.select(*keep, "_obj", *[expr.alias(name) for name, expr in decoded.items()])
     ok = F.col("_obj")
     for name in required:

@@ -56,10 +56,9 @@ def decode_pays(raw: DataFrame) -> DataFrame:
                     ok.alias("valid"))
 
 
-def decode_sightings(raw: DataFrame) -> DataFrame:
+def decode_sightings(raw: DataFrame, keep: tuple[str, ...] = ("msg_id", "arrival_ts")) -> DataFrame:
     """Typed camera sightings; ``action_time`` stays in epoch seconds."""
-    return decode_json(raw, "value", SIGHTING_FIELDS, required=["action_time", "monitor_id", "car"],
-                       keep=["msg_id", "arrival_ts"])
+    return decode_json(raw, "value", SIGHTING_FIELDS, required=["action_time", "monitor_id", "car"], keep=keep)
 
 
 def orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,20 +16,22 @@ from sluice.streaming.tables import read_upserted, upsert
 
 WITHIN = 5
 """Seconds between two checkpoints that no car can have passed both in."""
-CELL = 16
-"""Seconds in which stored sightings are looked up together: more than twice ``WITHIN``, and whole cells fill a day."""
+CELL = 240
+"""Seconds in which stored sightings are looked up together: so many that few sightings are near a second cell, and
+whole cells fill a day."""
 
 
-def _cell(time: str) -> F.Column:
-    return F.floor(F.col(time) / F.lit(CELL))
+def _cell(time: F.Column) -> F.Column:
+    return F.floor(time / F.lit(CELL))
 
 
 def near_sightings(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Stored sightings of the new ones' cars within two ``WITHIN`` of them: all that a new sighting can flag, and all
-    that decides about these. Days without new sightings are not read."""
-    cells = new.select("car", F.explode(F.sequence(_cell("action_time") - 1, _cell("action_time") + 1)).alias("cell")).distinct()
+    """Stored sightings of the new ones' cars in the cells within two ``WITHIN`` of them: all that a new sighting can
+    flag, and all that decides about these. Days without new sightings are not read."""
+    first, last = (_cell(F.col("action_time") + F.lit(by)) for by in (-2 * WITHIN, 2 * WITHIN))
+    cells = new.select("car", F.explode(F.sequence(first, last)).alias("cell")).distinct()
     cells = cells.withColumn("day", F.floor(F.col("cell") * CELL / 86_400))
-    return stored.withColumn("cell", _cell("action_time")).join(cells, ["day", "car", "cell"], "left_semi").select(new.columns)
+    return stored.withColumn("cell", _cell(F.col("action_time"))).join(cells, ["day", "car", "cell"], "left_semi").select(new.columns)
 
 
 def take_sightings(spark: SparkSession, new: DataFrame, monitors: DataFrame, root: str, batch_id: int) -> None:
@@ -43,7 +45,8 @@ def take_sightings(spark: SparkSession, new: DataFrame, monitors: DataFrame, roo
     seen = new.withColumn("day", F.floor(F.col("action_time") / 86_400))
     J.write_batch(seen.hint("rebalance", "day"), f"{root}/sightings", batch_id, ("day",))
     stored = spark.read.schema(f"{', '.join(f'{c} {t}' for c, t in seen.dtypes)}, batch_id bigint").parquet(f"{root}/sightings")
-    near = near_sightings(stored.where(F.col("batch_id") != batch_id), new).unionByName(new)
+    earlier = stored.where(F.col("batch_id") != batch_id)
+    near = new if earlier.isEmpty() else near_sightings(earlier, new).unionByName(new)
     cloned = P.cloned_sightings(near, "car", "action_time", "monitor_id", WM.arrival_key("arrival_ts", "msg_id"), WITHIN)
     found = cloned.where("flagged").withColumn("violation", F.lit("cloned_plate")).withColumn(
         "limit_speed", F.lit(None).cast("double")).select(*new.columns, "limit_speed", "violation")
@@ -75,11 +78,11 @@ def car_violation_record(spark: SparkSession, data_dir: str, root: str | None =
     root = root or work_dir(spark, "violation-record")
 
     def take(batch: DataFrame, batch_id: int) -> None:
-        raw = batch.persist()
-        decoded = stage(spark, M.decode_sightings(raw), "sightings")
-        J.write_batch(raw.join(decoded.where("not valid"), "msg_id", "left_semi"), f"{root}/quarantine", batch_id)
+        # only undecodable messages keep their text
+        decoded = M.decode_sightings(batch, keep=tuple(batch.columns)).withColumn("value", F.when(~F.col("valid"), F.col("value")))
+        decoded = stage(spark, decoded, "sightings")
+        J.write_batch(decoded.where("not valid").select(batch.columns), f"{root}/quarantine", batch_id)
         take_sightings(spark, decoded.where("valid"), current_monitors(spark, data_dir), root, batch_id)
-        raw.unpersist()
 
     J.run_until_caught_up(stream_table(spark, data_dir, "car_sightings").writeStream.foreachBatch(take), f"{root}/checkpoint")
     return car_records(read_upserted(spark, f"{root}/violations"))

@@ -40,3 +40,10 @@ def test_several_runs_equal_one(spark, data_root, tmp_path, monkeypatch, job, ta
         assert len(stopped) == {0: 0, 1: 3 if job is revenue.order_revenue_daily else 1, 2: 0}[run]
     assert_same(result, sql, source)
     assert_same(job(spark, str(tmp_path), root), sql, source)
+
+
+def test_a_first_batch_looks_for_no_earlier_sightings(spark, data_root, monkeypatch):
+    calls, near = [], violations.near_sightings
+    monkeypatch.setattr(violations, "near_sightings", lambda *frames: (calls.append(1), near(*frames))[1])
+    assert violations.car_violation_record(spark, os.path.join(data_root, "sf0.001")).count() > 0
+    assert not calls

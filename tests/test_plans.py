@@ -3,7 +3,10 @@ built-in paths run without Python workers."""
 
 import os
 
-from sluice.plans import sensors, traffic
+from pyspark.sql import functions as F
+
+from sluice.operators import patterns
+from sluice.plans import messages, sensors, traffic
 
 
 def _plan(df) -> str:
@@ -29,3 +32,18 @@ def test_built_in_jobs_use_no_python_workers(spark, data_root):
     for job in (sensors.sensor_report, sensors.sensor_running_sum, traffic.plate_hit_counts):
         plan = _plan(job(spark, d))
         assert "Python" not in plan and "ArrowEval" not in plan and "BatchEvalPython" not in plan
+
+
+def test_messages_are_searched_for_all_keys_at_once(spark):
+    raw = spark.createDataFrame([], "msg_id long, arrival_ts timestamp, value string")
+    plan = messages.decode_sightings(raw)._jdf.queryExecution().analyzed().toString()
+    assert "try_variant_get" in plan and "$.action_time" not in plan
+
+
+def test_only_cars_that_move_are_searched_for_clones(spark):
+    """Made-up sightings: 50 cars that stay where they are, and one seen at two places."""
+    seen = [(n, f"car {n}", n, "x") for n in range(50)] + [(50, "car", 7, "x"), (51, "car", 9, "y")]
+    df = spark.createDataFrame(seen, "arrival long, car string, time long, place string")
+    flagged = patterns.cloned_sightings(df, "car", "time", "place", F.col("arrival"), 5)
+    assert [row["arrival"] for row in flagged.where("flagged").collect()] == [51] and flagged.count() == 52
+    assert "_moves" in flagged._jdf.queryExecution().analyzed().toString()
