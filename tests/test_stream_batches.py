@@ -17,6 +17,7 @@ from sluice.streaming import jobs
     (streams.sensor_resumable_totals, "sensor_readings"),
     (streams.order_late_updates_stream, "order_messages"),
     (streams.sighting_enrich_cached, "car_sightings"),
+    (streams.sighting_enrich_fresh, "car_sightings"),
 ], ids=lambda value: getattr(value, "__name__", ""))
 def test_small_files_share_a_batch(spark, data_root, tmp_path, monkeypatch, job, table):
     source, run, checkpoints = os.path.join(data_root, "sf0.001"), jobs.run_until_caught_up, []
