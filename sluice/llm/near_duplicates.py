@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 from collections.abc import Iterator
 
@@ -85,8 +86,10 @@ def _sizes(new: np.ndarray) -> np.ndarray:
     return np.diff(np.append(np.flatnonzero(new), len(new)))[np.cumsum(new) - 1]
 
 
-def _split_regions(labels: np.ndarray, new: np.ndarray, shared: int) -> np.ndarray:
-    """First rows of the parts of sorted regions: a region goes one value deeper until it can be compared in full."""
+def _split_regions(labels: np.ndarray, new: np.ndarray, shared: int) -> tuple[np.ndarray, np.ndarray]:
+    """First rows of the parts of sorted regions, and how many values the rows of a part share: a region goes one
+    value deeper until it can be compared in full."""
+    values = np.full(len(labels), shared)
     for depth in range(shared, DEPTH):
         large = _sizes(new) > FULL_REGION
         if not large.any():
@@ -94,12 +97,15 @@ def _split_regions(labels: np.ndarray, new: np.ndarray, shared: int) -> np.ndarr
         at = 1 + 2 * depth
         other = (labels[1:, at:at + 2] != labels[:-1, at:at + 2]).any(axis=1)
         new = new | np.concatenate(([True], other & large[1:]))
-    return new
+        values[large] = depth + 1
+    return new, values
 
 
 def _candidate_batches(batches: Iterator[pa.RecordBatch], shared: int) -> Iterator[pa.RecordBatch]:
     """One range of the sorted orders: pairs (a, b) that share ``shared`` leading values and are neighbours or in
-    one part of a region, and the members (a, region, label) of regions that are large or may go on in another range."""
+    one part of a region, and the members (a, region, label) of regions that are large or may go on in another range,
+    with the number of values (full) that a member shares with all it was compared with, null if its part was too
+    large for that or may go on."""
     table = pa.Table.from_batches(list(batches)) if batches else None
     if not table or not table.num_rows:
         return
@@ -109,8 +115,10 @@ def _candidate_batches(batches: Iterator[pa.RecordBatch], shared: int) -> Iterat
     new_region = np.concatenate(([True], (labels[1:, :1 + 2 * shared] != labels[:-1, :1 + 2 * shared]).any(axis=1)))
     region = np.cumsum(new_region) - 1
     large = _sizes(new_region) > FULL_REGION
-    new_part = _split_regions(labels, new_region, shared)
-    part = np.where(_sizes(new_part) > FULL_REGION, -1 - np.arange(len(ids)), np.cumsum(new_part))
+    new_part, values = _split_regions(labels, new_region, shared)
+    part, too_large = np.cumsum(new_part), _sizes(new_part) > FULL_REGION
+    partly = too_large | (part == 1) | (part == part[-1])
+    part = np.where(too_large, -1 - np.arange(len(ids)), part)
     left, right = [], []
     for step in range(1, FULL_REGION):
         group = region if step == 1 else part
@@ -120,18 +128,23 @@ def _candidate_batches(batches: Iterator[pa.RecordBatch], shared: int) -> Iterat
     a, b = np.concatenate(left), np.concatenate(right)
     yield pa.RecordBatch.from_arrays(
         [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.nulls(len(a), pa.int64()),
-         pa.nulls(len(a), pa.int64())], names=["a", "b", "region", "label"])
+         pa.nulls(len(a), pa.int64()), pa.nulls(len(a), pa.int64())], names=["a", "b", "region", "label", "full"])
     rows = np.flatnonzero(large | (region == 0) | (region == region[-1]))
     yield pa.RecordBatch.from_arrays(
         [pa.array(ids[rows]), pa.nulls(len(rows), pa.int64()), pa.array(_names(labels[rows], shared)),
-         pa.array(_names(labels[rows], DEPTH))], names=["a", "b", "region", "label"])
+         pa.array(_names(labels[rows], DEPTH)), pa.array(values[rows], pa.int64(), mask=partly[rows])],
+        names=["a", "b", "region", "label", "full"])
+
+
+def _values(column: pa.Array) -> np.ndarray:
+    """One row of hash values for each document."""
+    return np.frombuffer(b"".join(column.to_pylist()), "<u2").reshape(-1, TREES * DEPTH)
 
 
 def _own_label_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A label from each hash value on that a document (doc_id, labels) does not share with its hub (hub_labels)."""
     for batch in batches:
-        mine, hub = (np.frombuffer(b"".join(batch[name].to_pylist()), "<u2").reshape(-1, TREES * DEPTH)
-                     for name in ("labels", "hub_labels"))
+        mine, hub = (_values(batch[name]) for name in ("labels", "hub_labels"))
         row, at = np.nonzero(mine != hub)
         values = np.lib.stride_tricks.sliding_window_view(np.hstack((mine, mine[:, :DEPTH - 1])), DEPTH, axis=1)[row, at]
         labels = np.hstack((at.astype(np.uint8)[:, None], np.ascontiguousarray(values).view(np.uint8)))
@@ -142,6 +155,27 @@ def _own_label_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             names=["doc_id", "label"])
 
 
+def _uncertain(members: DataFrame, percent: int) -> DataFrame:
+    """Documents (a) that a neighbour at ``percent`` % may have missed with a probability above MISSED.
+
+    A tree finds such a neighbour when it shares the values (full) down to which the document was compared with all
+    others; a document without a row for a tree was compared in full at the least number of values.
+    """
+    similar, shared = min(percent, 99) / 100, _shared_values(percent)
+    least = math.log1p(-similar ** shared)
+    missed = F.coalesce(F.log1p(-F.pow(F.lit(similar), F.col("full"))), F.lit(0.0))
+    return (members.groupBy("a").agg(F.sum(missed - F.lit(least)).alias("more"))
+            .where(F.col("more") > math.log(MISSED) - TREES * least).select("a"))
+
+
+def _unsettled(with_hub: DataFrame, known: DataFrame) -> DataFrame:
+    """The members (a, hub) of those hubs whose members are not all in one component (node, component) yet."""
+    hubs = (with_hub.join(known.select(F.col("node").alias("a"), "component"), "a", "left")
+            .groupBy("hub").agg(F.min(F.coalesce("component", "a")).alias("first"),
+                                F.max(F.coalesce("component", "a")).alias("last")))
+    return with_hub.join(hubs.where("first < last").select("hub"), "hub", "left_semi").select("a", "hub")
+
+
 def _own_value_pairs(spark: SparkSession, hub_pairs: DataFrame, classes: DataFrame) -> DataFrame:
     """Pairs of documents in large regions that share a hash value which their hub (a, hub) does not have.
 
@@ -162,7 +196,7 @@ def _sorted_candidates(spark: SparkSession, orders: DataFrame, shared: int) -> D
     """Candidates and region members from sorted labels (doc_id, label), dealt out by range."""
     ordered = orders.repartitionByRange("label", "doc_id").sortWithinPartitions("label", "doc_id")
     return stage(spark, ordered.mapInArrow(lambda batches: _candidate_batches(batches, shared),
-                                           "a bigint, b bigint, region bigint, label bigint"), "candidates")
+                                           "a bigint, b bigint, region bigint, label bigint, full bigint"), "candidates")
 
 
 def _region_pairs(spark: SparkSession, members: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -208,6 +242,8 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_col: str = "d
        by its next values until its parts can be compared in full. Each of its documents is also compared with the
        region's one hub, the document that most often has the most common label, and with those that share
        a value which the hub does not have: so documents meet that have more in common than a template.
+       This is left out where the comparisons in full find such neighbours surely enough, and where hub pairs have
+       brought all of a hub's members into one component.
     3. Candidates are confirmed on their full sets: hub pairs first, then the neighbours that are
        not yet in one component.
 
@@ -236,18 +272,21 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_col: str = "d
                  .join(sizes.select(F.col("doc_id").alias("b"), F.col("n").alias("nb")), "b"))
         return pairs.where(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")).select("a", "b")
 
-    small, with_hub = _region_pairs(spark, found.where("region is not null").select("a", "region", "label"))
-    near_pairs = found.where("region is null").select("a", "b").unionByName(_own_value_pairs(spark, with_hub, classes))
+    members = found.where("region is not null").select("a", "region", "label", "full")
+    small, with_hub = _region_pairs(spark, members)
     hub_pairs = stage(spark, possible(small.unionByName(with_hub.select(
         F.least("a", "hub").alias("a"), F.greatest("a", "hub").alias("b")))), "pairs")
-    near_pairs = stage(spark, possible(near_pairs), "pairs")
+    near_pairs = found.where("region is null").select("a", "b")
+    uncertain = stage(spark, with_hub.join(_uncertain(members, percent), "a", "left_semi"), "uncertain")
     ends = hub_pairs.unionByName(near_pairs)
-    ends = ends.select(F.col("a").alias("doc_id")).union(ends.select("b")).distinct()
+    ends = ends.select(F.col("a").alias("doc_id")).union(ends.select("b")).union(uncertain.select("a")).distinct()
     # one way at every size: the texts move to the ids, and only the ids are held in memory
     sets = stage(spark, texts.join(ends.hint("shuffle_hash"), "doc_id", "left_semi").mapInArrow(
         _set_batches, "doc_id bigint, shingles array<bigint>"), "shingles")
     links = stage(spark, _confirmed(hub_pairs, sets, percent), "links")
     known = connected_components(spark, links)
+    own_pairs = _own_value_pairs(spark, _unsettled(with_hub, known).join(uncertain, ["a", "hub"], "left_semi"), classes)
+    near_pairs = stage(spark, possible(near_pairs.unionByName(own_pairs)), "pairs")
     rest = (near_pairs.join(known.select(F.col("node").alias("a"), F.col("component").alias("ca")), "a", "left")
             .join(known.select(F.col("node").alias("b"), F.col("component").alias("cb")), "b", "left")
             .where("ca is null or cb is null or ca <> cb").select("a", "b"))

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from corpus_pipeline import STAGES, drop_near_copies
 from corpus_pipeline import run as run_pipeline
-from sluice.llm import archives, fuse_filter, token_files
+from sluice.llm import archives, fuse_filter, near_duplicates, token_files
 from sluice.llm.exact_duplicates import duplicate_groups
 from sluice.llm.near_duplicates import near_duplicate_groups
 from sluice.llm.packing import END, pack_documents, packed_sequences, place_pieces, plan, read_definition, token_pieces
@@ -156,6 +156,21 @@ def test_near_duplicates_among_documents_of_one_template(spark):
     assert sum(component[a] == component[b] for a, b in twins) >= 0.9 * len(twins)
 
 
+def test_near_duplicates_in_one_group_are_not_searched_again(spark, monkeypatch):
+    """Copies with one changed word each are all linked to one document at once."""
+    words, searched, search = prose(150, 9).split(), [], near_duplicates._own_value_pairs
+
+    def counted(spark, members, classes):
+        searched.append(members.count())
+        return search(spark, members, classes)
+
+    monkeypatch.setattr(near_duplicates, "_own_value_pairs", counted)
+    rows = [(i, " ".join([*words[:i], f"new{i}", *words[i + 1:]])) for i in range(100)]
+    groups = near_duplicate_groups(spark, spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert {r.component_id for r in groups.collect()} == {0}
+    assert searched == [0]
+
+
 def test_pipeline_drops_near_copies_from_80_percent_on(spark):
     words = prose(204, 12).split()
     near, far = list(words), list(words)
