@@ -141,11 +141,29 @@ def _values(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), "<u2").reshape(-1, TREES * DEPTH)
 
 
+def _common_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each hub with many members (hub, labels) in a batch their number and the most frequent value of every hash
+    function, or 0 where less than a third of them share one."""
+    for batch in batches:
+        hubs, group, size = np.unique(batch["hub"].to_numpy(), return_inverse=True, return_counts=True)
+        common = np.zeros((len(hubs), TREES * DEPTH), "<u2")
+        for at, column in enumerate(_values(batch["labels"]).T):
+            found, times = np.unique(group << 16 | column, return_counts=True)
+            order = np.lexsort((times, found >> 16))
+            top = order[np.searchsorted(found[order] >> 16, np.arange(len(hubs)), "right") - 1]
+            common[:, at] = np.where(3 * times[top] >= size, found[top] & 0xFFFF, 0)
+        many = np.flatnonzero(size > FULL_REGION)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(hubs[many]), pa.array(size[many]), pa.array([common[i].tobytes() for i in many], pa.binary())],
+            names=["hub", "n", "common"])
+
+
 def _own_label_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A label from each hash value on that a document (doc_id, labels) does not share with its hub (hub_labels)."""
+    """A label from each hash value on that a document (doc_id, labels) shares neither with its hub (hub_labels) nor
+    with most of the hub's members (common)."""
     for batch in batches:
-        mine, hub = (_values(batch[name]) for name in ("labels", "hub_labels"))
-        row, at = np.nonzero(mine != hub)
+        mine, hub, common = (_values(batch[name]) for name in ("labels", "hub_labels", "common"))
+        row, at = np.nonzero((mine != hub) & (mine != common))
         values = np.lib.stride_tricks.sliding_window_view(np.hstack((mine, mine[:, :DEPTH - 1])), DEPTH, axis=1)[row, at]
         labels = np.hstack((at.astype(np.uint8)[:, None], np.ascontiguousarray(values).view(np.uint8)))
         ends = np.arange(len(row) + 1, dtype=np.int32) * labels.shape[1]
@@ -177,17 +195,21 @@ def _unsettled(with_hub: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _own_value_pairs(spark: SparkSession, hub_pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs of documents in large regions that share a hash value which their hub (a, hub) does not have.
+    """Pairs of documents in large regions that share a hash value which neither their hub (a, hub) nor most of its
+    members have.
 
     What a whole region shares, such as a template, cannot tell its documents apart; here every other value
     starts an order of its own, and a frequent one is split by the values after it.
     """
     labels = classes.select("doc_id", "labels")
     chosen = stage(spark, hub_pairs.where("a <> hub").groupBy("a").agg(F.min("hub").alias("hub"))
-                   .join(labels, F.col("a") == F.col("doc_id")).select("doc_id", "hub", "labels"), "members")
+                   .join(labels, F.col("a") == F.col("doc_id")).select("doc_id", "hub", "labels").repartitionByRange("hub", "doc_id"), "members")
+    common = (chosen.select("hub", "labels").mapInArrow(_common_batches, "hub bigint, n bigint, common binary")
+              .groupBy("hub").agg(F.max_by("common", F.struct("n", "common")).alias("common")))
     hubs = stage(spark, labels.join(chosen.select(F.col("hub").alias("doc_id")).distinct(), "doc_id")
-                 .select(F.col("doc_id").alias("hub"), F.col("labels").alias("hub_labels")), "hubs")
-    orders = chosen.join(hubs, "hub").select("doc_id", "labels", "hub_labels").mapInArrow(
+                 .select(F.col("doc_id").alias("hub"), F.col("labels").alias("hub_labels")).join(common, "hub", "left")
+                 .select("hub", "hub_labels", F.coalesce("common", "hub_labels").alias("common")), "hubs")
+    orders = chosen.join(hubs, "hub").select("doc_id", "labels", "hub_labels", "common").mapInArrow(
         _own_label_batches, "doc_id bigint, label binary")
     return _sorted_candidates(spark, orders, 1).where("region is null").select("a", "b")
 
@@ -241,7 +263,8 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_col: str = "d
        which may go on over several ranges. A region of up to 9 documents is compared in full. A larger one is split
        by its next values until its parts can be compared in full. Each of its documents is also compared with the
        region's one hub, the document that most often has the most common label, and with those that share
-       a value which the hub does not have: so documents meet that have more in common than a template.
+       a value which neither the hub nor most of its members have: so documents meet that have more in
+       common than a template.
        This is left out where the comparisons in full find such neighbours surely enough, and where hub pairs have
        brought all of a hub's members into one component.
     3. Candidates are confirmed on their full sets: hub pairs first, then the neighbours that are

@@ -171,6 +171,24 @@ def test_near_duplicates_in_one_group_are_not_searched_again(spark, monkeypatch)
     assert searched == [0]
 
 
+def test_documents_with_one_passage_in_common_are_few_candidates():
+    """Sets of 100 shingles, 60 of them in common; documents 0 and 1 share 30 more."""
+    draw = np.random.default_rng(3)
+    sets = draw.integers(0, 2**63, (300, 100)).astype(np.uint64)
+    sets[:, :60] = sets[0, :60]
+    sets[1, :90] = sets[0, :90]
+    labels = pa.array([near_duplicates._signature(s).tobytes() for s in sets], pa.binary())
+    hubs = pa.array([299] * len(sets))
+    common = next(near_duplicates._common_batches([pa.RecordBatch.from_arrays([hubs, labels], names=["hub", "labels"])]))
+    members = pa.RecordBatch.from_arrays(
+        [pa.array(range(len(sets))), labels, pa.array([labels[299].as_py()] * len(sets)),
+         pa.array([common["common"][0].as_py()] * len(sets))], names=["doc_id", "labels", "hub_labels", "common"])
+    orders = pa.Table.from_batches(near_duplicates._own_label_batches([members])).sort_by([("label", "ascending")])
+    found = pa.Table.from_batches(near_duplicates._candidate_batches(orders.to_batches(), 1)).to_pylist()
+    pairs = {(row["a"], row["b"]) for row in found if row["region"] is None}
+    assert (0, 1) in pairs and len(pairs) < 10 * len(sets)
+
+
 def test_pipeline_drops_near_copies_from_80_percent_on(spark):
     words = prose(204, 12).split()
     near, far = list(words), list(words)
