@@ -7,7 +7,7 @@ monitor ids compare exactly as written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.time import utc_day_of_ms
@@ -54,11 +54,13 @@ def sighting_enrich_static(spark: SparkSession, data_dir: str) -> DataFrame:
     return e.select("msg_id", "monitor_id", "car", "speed", "dim_road_id", "dim_area_id", "limit_speed")
 
 
-def speeding(sightings: DataFrame, monitors: DataFrame) -> DataFrame:
-    """Sightings faster than their checkpoint's limit, with ``limit_speed``, ``dim_area_id`` and ``violation``."""
+def speeding(sightings: DataFrame, monitors: DataFrame, also: Column | None = None) -> DataFrame:
+    """Sightings faster than their checkpoint's limit, with ``limit_speed``, ``dim_area_id`` and ``violation``.
+    Those that meet ``also`` are returned as well, with a NULL ``violation`` if they were not too fast."""
     e = E.enrich_static(sightings, monitors, "monitor_id", DIM_COLUMNS)
-    limit = F.coalesce(F.col("limit_speed"), F.lit(DEFAULT_LIMIT))
-    return e.where(F.col("speed") > limit).withColumn("limit_speed", limit).withColumn("violation", F.lit("speeding"))
+    e = e.withColumn("limit_speed", F.coalesce(F.col("limit_speed"), F.lit(DEFAULT_LIMIT)))
+    fast = F.col("speed") > F.col("limit_speed")
+    return e.where(fast if also is None else fast | also).withColumn("violation", F.when(fast, F.lit("speeding")))
 
 
 def _speeding(spark: SparkSession, data_dir: str, sightings: DataFrame | None = None) -> DataFrame:

@@ -46,15 +46,20 @@ def take_sightings(spark: SparkSession, new: DataFrame, monitors: DataFrame, roo
     J.write_batch(seen.hint("rebalance", "day"), f"{root}/sightings", batch_id, ("day",))
     stored = spark.read.schema(f"{', '.join(f'{c} {t}' for c, t in seen.dtypes)}, batch_id bigint").parquet(f"{root}/sightings")
     earlier = stored.where(F.col("batch_id") != batch_id)
-    near = new if earlier.isEmpty() else near_sightings(earlier, new).unionByName(new)
-    cloned = P.cloned_sightings(near, "car", "action_time", "monitor_id", WM.arrival_key("arrival_ts", "msg_id"), WITHIN)
-    found = cloned.where("flagged").withColumn("violation", F.lit("cloned_plate")).withColumn(
-        "limit_speed", F.lit(None).cast("double")).select(*new.columns, "limit_speed", "violation")
-    found = found.unionByName(speeding(new, monitors).select(found.columns))
-    upsert(f"{root}/violations", found.select(
+    near = new.withColumn("is_new", F.lit(True))
+    if not earlier.isEmpty():
+        near = near_sightings(earlier, new).withColumn("is_new", F.lit(False)).unionByName(near)
+    judged = P.cloned_sightings(near, "car", "action_time", "monitor_id", WM.arrival_key("arrival_ts", "msg_id"), WITHIN)
+    # one sighting can be both; stored ones had their speed judged when they were new
+    kinds = F.array(F.when(F.col("flagged"), F.lit("cloned_plate")), F.when(F.col("is_new"), F.col("violation")))
+    found = speeding(judged, monitors, also=F.col("flagged")).withColumn("violation", F.explode(F.array_compact(kinds)))
+    found = found.withColumn("limit_speed", F.when(F.col("violation") == "speeding", F.col("limit_speed")))
+    found = found.select(
         F.concat_ws("-", "violation", "msg_id").alias("violation_id"), "msg_id", "car", "violation",
-        F.col("action_time").alias("create_time"), "monitor_id", "speed", "limit_speed").dropDuplicates(["violation_id"]), ["violation_id"], "sightings",
-        batch_id)
+        F.col("action_time").alias("create_time"), "monitor_id", "speed", "limit_speed")
+    # few are repeated, so they are sorted once, where they meet, and not before they are sent there as well
+    found = found.repartition("violation_id").dropDuplicates(["violation_id"])
+    upsert(f"{root}/violations", found, ["violation_id"], "sightings", batch_id)
 
 
 def car_records(violations: DataFrame) -> DataFrame:

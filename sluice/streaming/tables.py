@@ -95,7 +95,9 @@ def upsert(target: str, changes: DataFrame, keys: list[str], source: str, batch_
         path = f"{target}/part-{version:09d}-{uuid.uuid4().hex[:12]}"
         merged = _newest(_rows(spark, taken, new.schema).unionByName(new), keys) if taken else new
         merged.write.parquet(path)
-        kept.append({"path": path, "rows": spark.read.schema(new.schema).parquet(path).count()})
+        if taken:  # rows that newer ones hid are gone
+            rows = spark.read.schema(new.schema).parquet(path).count()
+        kept.append({"path": path, "rows": rows})
     new.unpersist()
     publish(spark, f"{target}/listing.json", json.dumps(
         {"version": version, "batches": listing["batches"] | {source: batch_id}, "parts": kept, "keys": keys,

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import assert_same
 from sluice.plans import revenue, streams, violations
@@ -47,3 +48,30 @@ def test_a_first_batch_looks_for_no_earlier_sightings(spark, data_root, monkeypa
     monkeypatch.setattr(violations, "near_sightings", lambda *frames: (calls.append(1), near(*frames))[1])
     assert violations.car_violation_record(spark, os.path.join(data_root, "sf0.001")).count() > 0
     assert not calls
+
+
+def _take(spark, root, batch_id, rows, limit):
+    """Give made-up sightings ``(msg_id, car, monitor_id, action_time, speed)`` to the violation table as one batch."""
+    new = spark.createDataFrame(rows, "msg_id long, car string, monitor_id string, action_time long, speed double")
+    new.withColumn("arrival_ts", F.timestamp_seconds("msg_id")).write.parquet(f"{root}/batch-{batch_id}")
+    monitors = spark.createDataFrame([("m1", "r", "a", limit)], "monitor_id string, road_id string, area_id string, limit_speed double")
+    violations.take_sightings(spark, spark.read.parquet(f"{root}/batch-{batch_id}"), monitors, root, batch_id)
+    return sorted(tuple(row) for row in tables.read_upserted(spark, f"{root}/violations").select("violation_id", "limit_speed").collect())
+
+
+def test_a_sighting_is_judged_for_all_kinds_but_its_speed_only_once(spark, tmp_path):
+    first = [(2, "a", "m1", 100, 90.0), (2, "a", "m1", 100, 90.0), (3, "b", "m2", 100, None), (4, "b", "m1", 103, None), (5, "c", "m2", 100, 61.0),
+             (6, "a", "m1", 500, 50.0)]
+    found = [("cloned_plate-4", None), ("speeding-2", 80.0), ("speeding-5", 60.0)]
+    assert _take(spark, str(tmp_path), 0, first, 80.0) == found
+    # a message that arrived before them flags stored sightings; a new limit does not judge their speed again
+    both = [("cloned_plate-2", None), ("cloned_plate-4", None), ("cloned_plate-7", None), ("speeding-2", 80.0), ("speeding-5", 60.0), ("speeding-7", 40.0)]
+    assert _take(spark, str(tmp_path), 1, [(1, "a", "m3", 104, None), (7, "a", "m1", 105, 70.0)], 40.0) == both
+
+
+def test_new_sightings_are_read_twice_to_find_their_violations(spark, tmp_path, monkeypatch):
+    plans, upsert = [], violations.upsert
+    monkeypatch.setattr(violations, "upsert", lambda target, changes, *rest: (
+        plans.append(changes._jdf.queryExecution().optimizedPlan().collectLeaves().mkString("\n")), upsert(target, changes, *rest)))
+    _take(spark, str(tmp_path), 0, [(1, "a", "m1", 100, 90.0)], 80.0)
+    assert plans[0].count("action_time") == 2  # once for where each car was, once for the sightings themselves
