failed_login_triples: send each login once to find the logins next to it

Symptom: the job shuffled 57 MB for 2.3 MB of login events.
Evidence: to see its neighbours, every login was copied to five positions and gathered by a group-by that had to sort, and all of this was computed again for each of the three uses of the few candidates.
Fix: a user's positions are cut into stretches, and a window in each stretch reads the neighbours; only rows at a border are sent twice. The candidates are written once and read from there.
Effect: at 1 GB of input CPU 253 -> 215 s, shuffle 0.58 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.11 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 252 -> 107 MB; at 6 GB of input CPU 714 -> 452 s, shuffle 3.50 -> 1.24 GB, spill 2.80 -> 0.00 GB, read 0.55 -> 0.62 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 877 -> 172 MB; with hot keys, at 1 GB of input CPU 316 -> 206 s, shuffle 0.56 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.10 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 252 -> 107 MB.

@@ -1,7 +1,7 @@
 """Event patterns over per-key sequences, built from balanced keyed scans.
 
 Each operator numbers a key's rows in order with :func:`sluice.operators.scan.ordinal`,
-reads neighbours with equi-joins on (key, position) and carries run state with two-level
+reads neighbours within stretches of positions and carries run state with two-level
 prefix scans, so a key with most of the rows is still spread over many tasks.
 """
 
@@ -60,6 +60,7 @@ def consecutive_matches(df: DataFrame, key: str, ts: str, tiebreak: str, cond: C
     cands = cands.select(key, "pos", tiebreak, ts, col(n - 1, ts).alias("_end"),
                          F.when(run_start, F.col("pos")).alias("_run0"),
                          F.when(cluster_start, F.col("pos")).alias("_clu0"))
+    cands = stage(df.sparkSession, cands, "candidates")  # read three times below
     block = F.floor(F.col("pos") / F.lit(1 << 16))
     c = scan.running_many(cands, [key], ["pos"], block, [(F.col("_run0"), "max", "_run", True),
                                                          (F.col("_clu0"), "max", "_cluster", True)])

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from sluice.session import stage
 
 BLOCK = "_blk"
+STRETCH = 1 << 16
+"""Positions of a key that are looked at together."""
 
 _AGGS = {
     "sum": F.sum,
@@ -115,35 +117,20 @@ def neighbours(df: DataFrame, keys: Sequence[str], pos: str, columns: Sequence[s
     """Add the ``columns`` of the rows at positions ``pos + offset`` of the same key, named
     ``prefix(offset) + column``; NULL where there is no such row.
 
-    This is ``lag``/``lead`` without ordering a key in one task: every row is sent, tagged,
-    to the positions that read it, and one group-by on (key, position) gathers each row with
-    its neighbours. Groups hold at most ``1 + len(offsets)`` entries.
+    This is ``lag``/``lead`` without ordering a key in one task: its positions are cut into stretches, and
+    only the few rows that are read across a border are sent to both sides of it.
     """
-    keys = list(keys)
-    own = [c for c in df.columns]
-    self_struct = F.struct(*[F.col(c) for c in own])
-    vals = F.struct(*[F.col(c) for c in columns])
-    entries = [F.struct(F.lit(0).alias("o"), F.col(pos).alias("t"), self_struct.alias("row"),
-                        F.lit(None).cast(vals_type(df, columns)).alias("v"))]
-    for off in offsets:
-        entries.append(F.struct(F.lit(off).alias("o"), (F.col(pos) - F.lit(off)).alias("t"),
-                                F.lit(None).cast(self_struct_type(df)).alias("row"), vals.alias("v")))
-    sent = df.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.explode(F.array(*entries)).alias("e"))
-    gathered = sent.groupBy(*[f"_k_{k}" for k in keys], F.col("e.t").alias("_t")).agg(
-        F.max(F.when(F.col("e.o") == 0, F.col("e.row"))).alias("_row"),
-        *[F.max(F.when(F.col("e.o") == off, F.col("e.v"))).alias(f"_v{i}") for i, off in enumerate(offsets)])
-    out = gathered.where(F.col("_row").isNotNull())
-    return out.select(*[F.col("_row")[c].alias(c) for c in own],
-                      *[F.col(f"_v{i}")[c].alias(prefix(off) + c)
-                        for i, off in enumerate(offsets) for c in columns])
-
-
-def vals_type(df: DataFrame, columns: Sequence[str]) -> str:
-    return "struct<" + ",".join(f"`{c}`:{df.schema[c].dataType.simpleString()}" for c in columns) + ">"
-
-
-def self_struct_type(df: DataFrame) -> str:
-    return vals_type(df, df.columns)
+    def stretch(by: int) -> Column:
+        # no border is near the first positions, which all keys have
+        return F.floor((F.col(pos) + F.lit(by + STRETCH // 2)) / F.lit(STRETCH))
+
+    readers = F.sequence(stretch(-max(0, *offsets)), stretch(-min(0, *offsets)))
+    sent = df.withColumn("_stretch", F.explode(readers))
+    along = Window.partitionBy(*keys, "_stretch").orderBy(pos)
+    read = sent.select("*", *[F.first(F.struct(*columns)).over(along.rangeBetween(off, off)).alias(f"_v{i}")
+                              for i, off in enumerate(offsets)]).where(F.col("_stretch") == stretch(0))
+    return read.select(*df.columns, *[F.col(f"_v{i}")[c].alias(prefix(off) + c)
+                                      for i, off in enumerate(offsets) for c in columns])
 
 
 def neighbour(df: DataFrame, keys: Sequence[str], pos: str, columns: Sequence[str], offset: int,

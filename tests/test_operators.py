@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from sluice.operators import scan
 from sluice.operators import udfs as U
 from sluice.operators.aggregates import distinct_count, extremes, skew_safe_count
 from sluice.operators.records import parse_delimited, sql_over
@@ -140,3 +141,29 @@ def test_event_and_ingest_time_helpers(spark):
     assert "ingest_ts" in with_ingest_time(df).columns
     stamped = df.withColumn("ingest_ts", F.lit(None).cast("timestamp"))
     assert with_ingest_time(stamped).where("ingest_ts IS NULL").count() == 3
+
+
+def test_neighbours_are_found_across_stretches(spark, monkeypatch):
+    """Made-up rows, some without a key or a value, with a gap between positions 5 and 8."""
+    monkeypatch.setattr(scan, "STRETCH", 3, raising=False)
+    rows = [(key, pos, None if pos == 4 else f"{key}{pos}") for key in ("a", "b", None) for pos in (1, 2, 3, 4, 5, 8, 9)]
+    found = scan.neighbours(spark.createDataFrame(rows, "k string, pos bigint, v string"), ["k"], "pos", ["pos", "v"], [-2, -1, 1, 3])
+    values = {(key, pos): (pos, value) for key, pos, value in rows}
+    assert sorted(map(tuple, found.collect()), key=str) == sorted((
+        (*row, *[x for off in (-2, -1, 1, 3) for x in values.get((row[0], row[1] + off), (None, None))]) for row in rows), key=str)
+
+
+def test_rows_are_sent_once_to_find_their_neighbours(spark):
+    rows = spark.range(1, 101).selectExpr("'a' AS k", "id AS pos")
+    found = scan.neighbours(rows, ["k"], "pos", ["pos"], [-2, -1, 1, 2])
+    found.collect()
+    nodes, sent = [found._jdf.queryExecution().executedPlan()], []
+    while nodes:
+        node = nodes.pop()
+        plans = node.children() if "AdaptiveSparkPlan" not in node.nodeName() else None
+        nodes += [plans.apply(i) for i in range(plans.size())] if plans else [node.executedPlan()]
+        if "QueryStage" in node.nodeName():
+            nodes.append(node.plan())
+        if node.nodeName() == "Exchange":
+            sent.append(node.metrics().apply("shuffleRecordsWritten").value())
+    assert sent == [100]
